@@ -4,29 +4,32 @@ The patterns use possessive quantifiers throughout, so matching takes linear tim
 stack however long a cell is.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from celscope.functions.names import column
+from celscope.functions.numeric import finite
 from celscope.rules import MISSING_MARKERS
 
-# Spark's own cast is too generous: it also accepts '12d', '0x1p3' and 'inf'.
-_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+# Spark's cast also reads '12d' and '0x1p3'. Given only these characters it reads just decimal numbers.
+_NUMBER_CHARACTERS = r"\A[0123456789.eE+\- \t\n\x0b\f\r]++\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]|\z)"
 
 # Unicode white space and the four ASCII separators, as the inside of a character class.
 _BLANKS = r"\p{IsWhite_Space}\x1c-\x1f"
 _PADDING = rf"[{_BLANKS}]*+"
+_TRIMMED = rf"[^{_BLANKS}]++(?:{_PADDING}[^{_BLANKS}]++)*+"
+_PLAIN_ITEM = rf"[^,{_BLANKS}]++(?:{_PADDING}[^,{_BLANKS}]++)*+"
 
 _QUOTED = r"""(?:'(?:[^'\\\n]++|\\[^\n])*+'|"(?:[^"\\\n]++|\\[^\n])*+")"""
 _BRACKETED_LIST = rf"\A{_PADDING}\[\s*+(?:{_QUOTED}(?:\s*+,\s*+{_QUOTED})*+)?+\s*+\]{_PADDING}\z"
-_QUOTED_ITEM = rf"""(['"]){_PADDING}((?:{_PADDING}(?:[^'"\\{_BLANKS}]++|\\[^\n]|(?!\1)['"]))*+){_PADDING}\1"""
-_PLAIN_ITEM = rf"[^,{_BLANKS}]++(?:{_PADDING}[^,{_BLANKS}]++)*+"
-_TRIMMED = rf"[^{_BLANKS}]++(?:{_PADDING}[^{_BLANKS}]++)*+"
+_QUOTED_WORD = rf"""(?:[^'"\\{_BLANKS}]++|\\[^\n]|(?!\1)['"])"""
+_QUOTED_ITEM = rf"""(['"]){_PADDING}((?:{_PADDING}{_QUOTED_WORD})*+){_PADDING}\1"""
 _ESCAPE = r"""\\(['"\\])"""
 
+# Most lists look exactly like ['A', 'B']. With nothing to trim or unescape, they read twice as fast.
+_TIDY_LIST = r"\A\[(?:'\w[^'\\\n]*+(?<=[!-~])'(?:, (?=')|\]\z))++\z"
+
 
 def text(cell: Column | str) -> Column:
     """The cell exactly as written, or null if it is a missing marker."""
@@ -37,8 +40,7 @@ def text(cell: Column | str) -> Column:
 def number(cell: Column | str) -> Column:
     """The cell as a finite double: optional sign, ASCII digits, optional point and exponent."""
     cell = column(cell).cast("string")
-    value = cell.try_cast("double")
-    return F.when(cell.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
+    return F.when(cell.rlike(_NUMBER_CHARACTERS), finite(cell.try_cast("double")))
 
 
 def calendar_date(cell: Column | str) -> Column:
@@ -54,18 +56,18 @@ def items(cell: Column | str) -> Column:
     brackets and quotes left in.
     """
     cell = column(cell)
-    # Quoted items hold no line feed, so one can separate them while all are unescaped at once.
-    # A lambda per item would take the whole projection out of generated code.
-    lines = F.array_join(F.regexp_extract_all(cell, F.lit(_QUOTED_ITEM), 2), "\n")
-    quoted = F.array_remove(F.split(F.regexp_replace(lines, _ESCAPE, "$1"), "\n"), "")
+    tidy = F.split(F.replace(F.substring(cell, 3, F.length(cell) - 4), F.lit("', '"), F.lit("'")), "'")
+    escaped = F.array_remove(F.regexp_extract_all(cell, F.lit(_QUOTED_ITEM), 2), "")
+    quoted = F.transform(escaped, lambda item: F.regexp_replace(item, _ESCAPE, "$1"))
     return (
-        F.when(text(cell).isNull(), F.array().cast("array<string>"))
+        F.when(cell.rlike(_TIDY_LIST), tidy)
+        .when(cell.isNull() | cell.isin("[]", *MISSING_MARKERS), F.array().cast("array<string>"))
         .when(cell.rlike(_BRACKETED_LIST), quoted)
         .otherwise(F.regexp_extract_all(cell, F.lit(_PLAIN_ITEM), 0))
     )
 
 
-def tidy_items(array: Column | str) -> Column:
+def trimmed_items(array: Column | str) -> Column:
     """What :func:`items` gives for a column that already is an array."""
     present = F.array_compact(F.coalesce(column(array).cast("array<string>"), F.array()))
     return F.array_remove(F.transform(present, lambda item: F.regexp_extract(item, _TRIMMED, 0)), "")

@@ -5,13 +5,18 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from celscope.functions.names import column
+
 _SECONDS_PER_DAY = 86_400
 _LARGEST_BIGINT = math.nextafter(2.0**63, 0)
 
 
 def finite(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+    """The value, or null if it is NaN or infinite.
+
+    The remainder turns infinities into NaN and changes nothing else, and evaluates the value only once.
+    """
+    return F.nanvl(value % math.inf, F.lit(None).cast("double"))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -19,9 +24,15 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return finite(F.try_divide(numerator, denominator))
 
 
+def clipped(value: Column | str, lo: float, hi: float) -> Column:
+    """The value limited to a range; null stays null."""
+    value = column(value)
+    return F.when(value < lo, lo).when(value > hi, hi).otherwise(value)
+
+
 def truncated(value: Column) -> Column:
-    """A non-null double cut toward zero, saturating at the ends of the bigint range."""
-    return F.greatest(F.least(value, F.lit(_LARGEST_BIGINT)), F.lit(-_LARGEST_BIGINT)).cast("bigint")
+    """A double cut toward zero, saturating at the ends of the bigint range."""
+    return clipped(value, -_LARGEST_BIGINT, _LARGEST_BIGINT).cast("bigint")
 
 
 def for_display(value: Column | str, decimals: int) -> Column:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from celscope import rules
-from celscope.operators.correlation import pearson
+from celscope.operators.pearson import pearson
 
 # An eigenvector's sign is arbitrary. It is fixed by making its first entry above this size positive.
 _CLEAR_LOADING = 0.1

@@ -6,44 +6,41 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celscope.models import training
+from celscope.functions.numeric import clipped
+from celscope.models import linear
+from celscope.models.training import PREDICTIONS, Trained, report_quality
 from celscope.schema import KEY
 from celscope.sources.publication import Publication
+from celscope.sources.workspace import materialize
 
 HIGH_DROP_RATE = 0.1
 
 
-def train_drop_risk_model(catalog: DataFrame, output: str) -> training.Trained:
+def train_drop_risk_model(catalog: DataFrame, output: str) -> Trained:
     """Fit, save and apply the model. The stats supply only the label, ``high_drop``."""
+    high_drop = (F.col("drop_rate") >= HIGH_DROP_RATE).alias("high_drop")
+    examples = materialize(linear.examples(catalog, _measures(), high_drop))
     store = Publication(catalog.sparkSession, output)
     with store.release():
-        estimator = LogisticRegression(family="binomial", regParam=0.003, tol=1e-5)
-        training.fit_and_save(store, estimator, _vectors(catalog), _high_drop())
-        rated = predict_drop_risk(store, catalog)
-        predictions = store.replace(
-            training.PREDICTIONS,
-            rated.select(KEY, training.is_holdout().alias("holdout"), _high_drop().alias("high_drop"), "risk"),
-        )
-        return training.report_quality(store, predictions, _quality(predictions))
+        estimator = LogisticRegression(family="binomial", regParam=0.005, tol=1e-4)
+        linear.fit_and_save(store, estimator, examples, "high_drop")
+        predictions = store.replace(PREDICTIONS, _predict(store, examples).select(KEY, "holdout", "high_drop", "risk"))
+        return report_quality(store, predictions, _quality(predictions))
 
 
 def predict_drop_risk(store: Publication, titles: DataFrame) -> DataFrame:
-    """Add ``risk`` to enriched details, by the saved model. With no model, even odds."""
-    path = training.saved_model_path(store)
-    if not path:
-        return titles.withColumn("risk", F.lit(0.5))
-    rated = LogisticRegressionModel.load(path).transform(_vectors(titles))
-    return rated.select(titles["*"], vector_to_array(F.col("probability"))[1].alias("risk"))
+    """Every title's ``risk``, by a published model. The titles need no stats."""
+    return _predict(store, linear.examples(titles, _measures())).select(KEY, "risk")
 
 
-def _high_drop() -> Column:
-    return F.col("drop_rate") >= HIGH_DROP_RATE
+def _measures() -> list[Column]:
+    # Centred, so that the zero which stands for a missing score lies among the usual ones.
+    return [*linear.detail_measures(), clipped("score", 0.0, 10.0) - 6.5]
 
 
-def _vectors(titles: DataFrame) -> DataFrame:
-    # Centred, so that the zero which stands for a missing score lies among the usual ones.
-    score = training.clipped("score", 0.0, 10.0) - 6.5
-    return training.with_feature_vector(titles, [*training.detail_measures(), score])
+def _predict(store: Publication, examples: DataFrame) -> DataFrame:
+    risk = vector_to_array(F.col("probability"))[1]
+    return linear.apply_saved(store, LogisticRegressionModel, examples, risk, 0.5).withColumnRenamed("estimate", "risk")
 
 
 def _quality(predictions: DataFrame) -> dict[str, float | None]:

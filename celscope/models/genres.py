@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from celscope import rules
 from celscope.models import training
-from celscope.operators.selection import unnest
+from celscope.operators.pushdown import unnest
 from celscope.operators.skew import balanced_join
 from celscope.schema import KEY
 from celscope.sources.publication import Publication
@@ -76,14 +76,10 @@ def _tokens() -> Column:
 
 
 def _genre_priors(known: DataFrame) -> dict[str, float]:
-    """The share of titles that list each genre worth suggesting, commonest first; the commonest always is."""
-    titles, listings = known.agg(F.count("*"), F.sum(F.size("genres"))).first()
-    if not titles:
-        return {rules.UNKNOWN: 1.0}
-    counts = unnest(known, "genres", "genre").groupBy("genre").count()
-    commonest, *others = counts.orderBy(F.desc("count"), "genre").take(int(1 / _MIN_GENRE_SHARE))
-    frequent = [commonest, *(row for row in others if row["count"] >= _MIN_GENRE_SHARE * listings)]
-    return {genre: count / titles for genre, count in frequent}
+    """The share of titles that list each genre worth suggesting, commonest first."""
+    titles = known.count()
+    counts = training.frequent_items(known, "genres", _MIN_GENRE_SHARE)
+    return {genre: count / titles for genre, count in counts.items()} or {rules.UNKNOWN: 1.0}
 
 
 def _token_weights(known: DataFrame, priors: Mapping[str, float]) -> DataFrame:

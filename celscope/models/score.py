@@ -4,42 +4,46 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celscope.models import training
+from celscope.functions.numeric import clipped
+from celscope.models import linear
+from celscope.models.training import PREDICTIONS, Trained, report_quality
 from celscope.schema import KEY
 from celscope.sources.publication import Publication
+from celscope.sources.workspace import materialize
 
 _LOWEST, _HIGHEST = 0.0, 10.0
 
 
-def train_score_model(catalog: DataFrame, output: str) -> training.Trained:
+def train_score_model(catalog: DataFrame, output: str) -> Trained:
     """Fit, save and apply the model. Its holdout error is reported beside that of the training mean."""
+    examples = materialize(_examples(catalog))
     store = Publication(catalog.sparkSession, output)
     with store.release():
         # The normal equations need a single pass over the data.
-        estimator = LinearRegression(solver="normal", regParam=0.005)
-        mean = training.fit_and_save(store, estimator, _vectors(catalog), F.col("score"))
-        predictions = store.replace(training.PREDICTIONS, predict_scores(store, catalog))
+        mean = linear.fit_and_save(store, LinearRegression(solver="normal", regParam=0.005), examples, "score")
+        predictions = store.replace(PREDICTIONS, _predict(store, examples))
         quality = predictions.where("holdout").agg(
             F.count("score").alias("holdout_titles"),
             _rmse(F.col("predicted_score")).alias("rmse"),
             _rmse(F.lit(mean)).alias("baseline_rmse"),
         )
-        return training.report_quality(store, predictions, quality.first().asDict())
+        return report_quality(store, predictions, quality.first().asDict())
 
 
 def predict_scores(store: Publication, catalog: DataFrame) -> DataFrame:
-    """Every title's own and predicted score, by the saved model. With no model, the middle of the scale."""
-    if path := training.saved_model_path(store):
-        estimated = LinearRegressionModel.load(path).transform(_vectors(catalog))
-    else:
-        estimated = catalog.withColumn("prediction", F.lit((_LOWEST + _HIGHEST) / 2))
-    predicted = training.clipped("prediction", _LOWEST, _HIGHEST)
-    return estimated.select(KEY, training.is_holdout().alias("holdout"), "score", predicted.alias("predicted_score"))
-
-
-def _vectors(catalog: DataFrame) -> DataFrame:
-    retention = (training.clipped(name, 0.0, 1.0) for name in ("completion_ratio", "backlog_ratio", "drop_rate"))
-    return training.with_feature_vector(catalog, [*training.detail_measures(), *retention])
+    """Every title's own and predicted score, by a published model."""
+    return _predict(store, _examples(catalog))
+
+
+def _examples(catalog: DataFrame) -> DataFrame:
+    retention = (clipped(name, 0.0, 1.0) for name in ("completion_ratio", "backlog_ratio", "drop_rate"))
+    return linear.examples(catalog, [*linear.detail_measures(), *retention], "score")
+
+
+def _predict(store: Publication, examples: DataFrame) -> DataFrame:
+    on_scale = clipped("prediction", _LOWEST, _HIGHEST)
+    estimated = linear.apply_saved(store, LinearRegressionModel, examples, on_scale, (_LOWEST + _HIGHEST) / 2)
+    return estimated.selectExpr(KEY, "holdout", "score", "estimate AS predicted_score")
 
 
 def _rmse(estimate: Column) -> Column:

@@ -1,29 +1,22 @@
-"""What the predictive models share: the holdout, the feature vector, and the published outcome.
+"""What the predictive models share: the holdout, vocabularies, and the published outcome.
 
 A training run publishes the fitted model, the ``predictions`` made with that saved copy, and the
 holdout ``quality`` among the release's notes, all at once.
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celscope.functions.names import column
+from celscope.operators.pushdown import unnest
 from celscope.schema import KEY
 from celscope.sources.publication import Publication
-from celscope.sources.workspace import cached
 
-PREDICTIONS, MODEL, QUALITY = "predictions", "model", "quality"
+PREDICTIONS, QUALITY = "predictions", "quality"
 
 _HOLDOUT_EVERY = 5
-# Hashing needs no vocabulary, so unseen labels are harmless and the model's size is fixed.
-_HASH_BUCKETS = 256
 
 _log = logging.getLogger(__name__)
 
@@ -41,65 +34,15 @@ def is_holdout() -> Column:
     return F.col(KEY) % _HOLDOUT_EVERY == 0
 
 
-def clipped(value: Column | str, lo: float, hi: float) -> Column:
-    """The value limited to a range; null stays null."""
-    value = column(value)
-    return F.when(value < lo, lo).when(value > hi, hi).otherwise(value)
-
-
-def detail_measures() -> list[Column]:
-    """The numeric inputs from the details, but for score and rank, with heavy tails and dirt tamed."""
-    counts = ("members", "scored_by", "favorites", "episodes", "total_watch_time_hours")
-    return [
-        *(F.log1p(clipped(name, 0.0, 1e12)) for name in counts),
-        clipped((F.col("year_clean") - 2000) / 100, -1.0, 1.0),
-        F.sqrt(clipped("engagement_ratio", 0.0, 1.0)),
-        clipped("hype_vs_action_ratio", 0.0, 1.0),
-        F.col("top_tier_studio_flag").cast("double"),
-    ]
-
-
-def with_feature_vector(titles: DataFrame, measures: Sequence[Column]) -> DataFrame:
-    """Add ``features``: the measures, a flag for each missing one, and the title's hashed labels and studio."""
-    names = [f"measure_{index}" for index in range(len(measures))]
-    numbers = ", ".join(f"coalesce({name}, 0d), double({name} IS NULL)" for name in names)
-    labels = "concat(array(concat('type ', type), source_class, binge_category), genres_list, themes_list)"
-    rows = titles.withColumns(dict(zip(names, measures))).withColumns(
-        {
-            "numbers": array_to_vector(F.expr(f"array({numbers})")),
-            "labels": F.expr(labels),
-            "studio": F.array("primary_studio"),
-        }
-    )
-    stages = (
-        VectorSizeHint(inputCol="numbers", size=2 * len(measures), handleInvalid="optimistic"),
-        HashingTF(inputCol="labels", outputCol="hashed_labels", numFeatures=_HASH_BUCKETS, binary=True),
-        HashingTF(inputCol="studio", outputCol="hashed_studio", numFeatures=_HASH_BUCKETS),
-        VectorAssembler(inputCols=["numbers", "hashed_labels", "hashed_studio"], outputCol="features"),
-    )
-    for stage in stages:
-        rows = stage.transform(rows)
-    return rows
-
-
-def fit_and_save(store: Publication, estimator: Estimator, vectors: DataFrame, label: Column) -> float | None:
-    """Fit to all labelled titles outside the holdout, save the model, and return their mean label.
-
-    With no such title there is neither a model nor a mean.
+def frequent_items(rows: DataFrame, array: str, min_share: float) -> dict[str, int]:
+    """The counts of the commonest item and of all others with ``min_share`` of all items, commonest first.
+
+    No more than ``1 / min_share`` items can have that share, which bounds what is collected.
     """
-    training = vectors.where(~is_holdout() & label.isNotNull()).select("features", label.cast("double").alias("label"))
-    store.notes[MODEL] = None
-    with cached(training):
-        mean = training.agg(F.avg("label")).first()[0]
-        if mean is not None:
-            store.notes[MODEL] = store.new_part(MODEL)
-            estimator.fit(training).save(store.folder.path(store.notes[MODEL]))
-    return mean
-
-
-def saved_model_path(store: Publication) -> str | None:
-    """Where the release's model lies; None if there was nothing to learn from."""
-    return store.notes[MODEL] and store.folder.path(store.notes[MODEL])
+    counts = unnest(rows, array, "item").groupBy("item").agg(F.count("*").alias("n"))
+    shares = counts.withColumn("share", F.col("n") / rows.agg(F.sum(F.size(array))).scalar())
+    leading = shares.orderBy(F.desc("n"), "item").take(int(1 / min_share))
+    return {row.item: row.n for place, row in enumerate(leading) if place == 0 or row.share >= min_share}
 
 
 def report_quality(store: Publication, predictions: DataFrame, quality: dict[str, float | None]) -> Trained:

@@ -13,7 +13,8 @@ from celscope import rules
 from celscope.functions.features import era_order, or_unknown
 from celscope.functions.numeric import denoised, power_of_two_band
 from celscope.operators.ordered import moving_average, numbered, top_rows
-from celscope.operators.selection import genre_domain, unnest
+from celscope.operators.pushdown import unnest
+from celscope.operators.selection import genre_domain
 
 _SCORE_BAND_WIDTH = 0.25
 

@@ -1,51 +1,17 @@
-"""Pearson and Spearman correlations, in long form.
+"""Correlation reports, in long form: which measures qualify, their Pearson matrix, and Spearman's rho."""
 
-Each row is unfolded into its pairs of columns and aggregated by pair. Tasks therefore shuffle one
-small summary per pair, and each pair can skip its own nulls.
-"""
-
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celscope import rules
-from celscope.functions.names import quoted
-from celscope.functions.numeric import for_display, ratio
+from celscope.functions.numeric import for_display
+from celscope.operators.pearson import pearson
 from celscope.operators.ranks import average_ranks
 
 
-def pearson(rows: DataFrame, pairs: Iterable[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
-    """Per pair ``col_x``, ``col_y``: the ``n`` rows that have both values and their correlation ``r``.
-
-    ``r`` is null if either column is constant over those rows. ``titles`` counts all the group's
-    rows and ``non_null`` the values of the sparser column.
-    """
-    names_x, names_y = (list(names) for names in zip(*pairs))
-    entries = ", ".join(
-        f"named_struct('pair', {index}, 'x', double({quoted(x)}), 'y', double({quoted(y)}))"
-        for index, (x, y) in enumerate(zip(names_x, names_y))
-    )
-    x, y = F.col("x"), F.col("y")
-    paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    both_vary = (F.min(paired_x) < F.max(paired_x)) & (F.min(paired_y) < F.max(paired_y))
-    # The built-in corr fails on a constant column in ANSI mode.
-    r = ratio(F.covar_pop(x, y), F.stddev_pop(paired_x) * F.stddev_pop(paired_y))
-    return (
-        rows.selectExpr(*by, f"inline(array({entries}))")
-        .groupBy(*by, "pair")
-        .agg(
-            F.count(paired_x).alias("n"),
-            F.when(both_vary, r).alias("r"),
-            F.count("*").alias("titles"),
-            F.least(F.count(x), F.count(y)).alias("non_null"),
-        )
-        .withColumns({"col_x": F.get(F.lit(names_x), "pair"), "col_y": F.get(F.lit(names_y), "pair")})
-        .select(*by, "col_x", "col_y", "n", "r", "titles", "non_null")
-    )
-
-
 def min_valid(titles: Column) -> Column:
     """How many values a column needs to be correlated: a tenth of the titles, and at least 25."""
     share = F.floor(titles * rules.MIN_CORRELATION_PERCENT / 100)

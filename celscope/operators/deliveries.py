@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from celscope.functions import cells, csv_text
 from celscope.functions.features import first_match
 from celscope.operators.enrich import enrich_catalog
+from celscope.operators.pushdown import parse_once
 from celscope.schema import CELLS_BY_SIDE, KEY, required_columns
 
 DELIVERY = "delivery_id"
@@ -30,7 +31,7 @@ def inspect(deliveries: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
     """
     for side in sides:
         deliveries = _inspect_file(deliveries, side)
-    return deliveries.withColumn("sound", F.coalesce(*(f"{side}_problem" for side in sides)).isNull())
+    return parse_once(deliveries).withColumn("sound", F.coalesce(*(f"{side}_problem" for side in sides)).isNull())
 
 
 def verdicts(inspected: DataFrame) -> DataFrame:

@@ -16,13 +16,15 @@ from celscope.functions import cells, features
 from celscope.functions.names import quoted
 from celscope.functions.numeric import ratio
 from celscope.operators.joins import LEFT_SUFFIX, RIGHT_SUFFIX, join_one_to_one
+from celscope.operators.pushdown import parse_once
 from celscope.schema import CATALOG_COLUMNS, DETAIL_CELLS, KEY, LIST_CELLS, NUMBER_CELLS, STATS_CELLS
 
 
 def clean_cells(raw: DataFrame) -> DataFrame:
     """Read the declared cells that are present: measures as doubles, missing markers as null."""
     present = set(raw.columns) - _array_columns(raw)
-    return raw.withColumns({name: _cleaned(name) for name in (*DETAIL_CELLS, *STATS_CELLS) if name in present})
+    cleaned = {name: _cleaned(name) for name in (*DETAIL_CELLS, *STATS_CELLS) if name in present}
+    return parse_once(raw.withColumns(cleaned))
 
 
 def add_title_features(details: DataFrame, current_year: int = rules.CURRENT_YEAR) -> DataFrame:
@@ -52,6 +54,7 @@ def enrich_catalog(
     stats: DataFrame,
     keys: Sequence[str] = (KEY,),
     validate: bool = True,
+    null_keys: bool = True,
     current_year: int = rules.CURRENT_YEAR,
 ) -> DataFrame:
     """One row per raw details row: the 22 cleaned inputs, the 19 features, then any extra columns.
@@ -59,7 +62,7 @@ def enrich_catalog(
     If a declared column also occurs in the other input, both versions are kept under their suffixes
     and the plain name holds the one from the input that declares it.
     """
-    joined = join_one_to_one(clean_cells(details), clean_cells(stats), keys, validate)
+    joined = join_one_to_one(clean_cells(details), clean_cells(stats), keys, validate, null_keys)
     in_both = set(details.columns) & set(stats.columns)
     restored = {
         name: F.col(name + suffix)
@@ -97,7 +100,7 @@ def _title_feature_layers(current_year: int, arrays: frozenset[str]) -> tuple[di
     """The features in layers, each of which uses only cells and the layers before it."""
     from_cells = {
         "year_clean": features.release_year(F.col("year"), F.col("start_date")),
-        **{f"{name}_list": (cells.tidy_items if name in arrays else cells.items)(name) for name in LIST_CELLS},
+        **{f"{name}_list": (cells.trimmed_items if name in arrays else cells.items)(name) for name in LIST_CELLS},
         "engagement_ratio": ratio("favorites", "members"),
         "hype_vs_action_ratio": ratio("scored_by", "members"),
         "source_class": features.source_class(F.col("source")),

@@ -12,7 +12,7 @@ from celscope.functions.features import or_unknown
 from celscope.operators.breakdowns import means, title_count, with_moving_averages, yearly_stats
 from celscope.operators.distributions import box_summary, value_counts
 from celscope.operators.ordered import top_rows
-from celscope.operators.selection import unnest
+from celscope.operators.pushdown import unnest
 from celscope.schema import KEY
 
 

@@ -39,12 +39,16 @@ def require_unique_keys(sides: Mapping[str, DataFrame], keys: Sequence[str] = (K
 
 
 def join_one_to_one(
-    details: DataFrame, stats: DataFrame, keys: Sequence[str] = (KEY,), validate: bool = True
+    details: DataFrame,
+    stats: DataFrame,
+    keys: Sequence[str] = (KEY,),
+    validate: bool = True,
+    null_keys: bool = True,
 ) -> DataFrame:
-    """Every details row with its stats row, if any. A null key matches a null key.
+    """Every details row with its stats row, if any. A name on both sides gets the suffixes _x and _y.
 
-    A column name on both sides gets the suffixes ``_x`` and ``_y``. Validation fails on a repeated
-    key on either side, matched or not; skip it for tables whose keys are known to be unique.
+    ``validate`` fails on a repeated key on either side, matched or not, and ``null_keys`` lets a null
+    key match a null key. Both cost time, and can be switched off for keys known to be unique and set.
     """
     if validate:
         require_unique_keys({"details": details, "stats": stats}, keys)
@@ -52,7 +56,8 @@ def join_one_to_one(
     stats_keys = {key: f"_stats_{key}" for key in keys}
     left = details.withColumnsRenamed({name: name + LEFT_SUFFIX for name in shared})
     right = stats.withColumnsRenamed({name: name + RIGHT_SUFFIX for name in shared} | stats_keys)
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in stats_keys.items()]
+    equals = "<=>" if null_keys else "="
+    same_key = [F.expr(f"{key} {equals} {other}") for key, other in stats_keys.items()]
     return left.join(right, same_key, "left").drop(*stats_keys.values())
 
 

@@ -8,6 +8,7 @@ an executor repeats at most that pass.
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from celscope.sources.workspace import materialize
 
 DAMPING = 0.85
 INFLUENCE_TOLERANCE = 1e-8
+MAX_REMAINING_LINKS = 1000
 
 _STEPS_PER_PASS = 6
 _MAX_PASSES = 100
@@ -55,19 +57,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into whichever
     of itself and its neighbours has the lowest hash, and the links between the merged nodes form a
     smaller network. A new hash for every pass makes their number logarithmic even on long chains.
+    What little is left at the end is settled at once, which saves many passes over almost nothing.
     """
     merges = []
-    while not merges or not links.isEmpty():
+    while not merges or links.count() > MAX_REMAINING_LINKS:
         ends = links.selectExpr("explode(array(a, b)) AS node", "a", "b")
         choices = ends.selectExpr("node", "explode(array(a, b)) AS component")
         lot = F.struct(F.xxhash64(F.lit(len(merges)), "component"), "component")
         merge = materialize(choices.groupBy("node").agg(F.min_by("component", lot).alias("component")))
         merges.append(merge)
-        for end, other in ("ab", "ba"):
-            links = _relabel(links, end, merge, spread_by=other)
+        links = _relabel(_relabel(links, "a", merge, spread_by="b"), "b", merge, spread_by="a")
         links = materialize(links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
 
-    components = merges.pop()
+    components = _settle_remainder(links)
     for merge in reversed(merges):
         components = materialize(_relabel(merge, "component", components, spread_by="node"))
     return components
@@ -94,6 +96,21 @@ def studio_influence(
     return figures.select("studio", "partners", influence.alias("influence"))
 
 
+def _settle_remainder(links: DataFrame) -> DataFrame:
+    """The components of a contracted network that is known to have at most ``MAX_REMAINING_LINKS`` links."""
+    parent = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            node = parent[node]
+        return node
+
+    for a, b in links.collect():
+        parent[root(a)] = root(b)
+    labels = pa.table({"node": list(parent), "component": [root(node) for node in parent]})
+    return links.sparkSession.createDataFrame(labels, links.toDF(*labels.column_names).schema)
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in a column by their components, where ``labels`` has one."""
     table = labels.selectExpr(f"node AS {column}", "component AS label")

@@ -11,6 +11,7 @@ from celscope import rules
 from celscope.functions.features import first_match
 from celscope.functions.search import contains_match, pattern_error
 from celscope.operators import breakdowns, correlation, selection
+from celscope.operators.pushdown import unnest
 from celscope.operators.skew import balanced_join
 from celscope.schema import KEY
 
@@ -84,7 +85,7 @@ def facet_counts(catalog: DataFrame, presets: DataFrame) -> DataFrame:
     )
     titles = catalog.withColumn("genres_list", F.array_distinct("genres_list"))
     choices = F.when(is_type, F.array("type")).otherwise(F.col("genres_list"))
-    matches = selection.unnest(select_for_presets(titles, relaxed), choices, "value")
+    matches = unnest(select_for_presets(titles, relaxed), choices, "value")
     return matches.groupBy(PRESET, "control", "value").agg(breakdowns.title_count())
 
 

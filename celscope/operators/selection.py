@@ -12,6 +12,7 @@ from celscope.functions.names import quoted
 from celscope.functions.numeric import truncated
 from celscope.functions.search import contains_match, pattern_error
 from celscope.operators.ordered import running
+from celscope.operators.pushdown import unnest
 from celscope.schema import KEY
 from celscope.sources.workspace import materialize
 
@@ -113,14 +114,6 @@ def filter_options(catalog: DataFrame) -> DataFrame:
     return numbered.select("control", "value", F.col("running").cast("int").alias("position"))
 
 
-def unnest(rows: DataFrame, array: Column | str, name: str) -> DataFrame:
-    """One row per non-null item of the array.
-
-    Under a plain ``explode`` Spark adds emptiness checks, each of which would parse the list again.
-    """
-    return rows.withColumn(name, F.explode_outer(array)).where(F.col(name).isNotNull())
-
-
 def complete_cases(rows: DataFrame, columns: Sequence[str], positive: Sequence[str] = ()) -> DataFrame:
     """The rows that have a value in all ``columns`` and a value above zero in all ``positive`` ones."""
     rows = rows.dropna(subset=list(columns))

@@ -62,10 +62,14 @@ class HotKeys:
         return dealt.join(copied, [*self.keys, _SALT], how).drop(_SALT)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The table's size as the optimizer derives it from the sizes of its files. It runs no job."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as known from its files, is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    """Whether the table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def balanced_join(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from celscope import rules
 from celscope.operators.distributions import exact_quantiles
-from celscope.operators.selection import unnest
+from celscope.operators.pushdown import unnest
 from celscope.schema import KEY
 from celscope.sources.workspace import materialize
 

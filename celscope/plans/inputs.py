@@ -1,6 +1,6 @@
 """The starting points that the queries share.
 
-The snapshot tables were validated when they were accepted, so their keys are not checked again.
+The snapshot tables were validated when they were accepted, so their keys are known to be unique and set.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from celscope.operators.joins import join_one_to_one
 from celscope.operators.selection import complete_cases, select_titles
 from celscope.schema import KEY
 from celscope.sources.tables import read_table
+from celscope.sources.workspace import materialize
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -30,7 +31,7 @@ def titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole enriched catalogue."""
-    return enrich_catalog(*snapshot(spark, data_dir), validate=False)
+    return enrich_catalog(*snapshot(spark, data_dir), validate=False, null_keys=False)
 
 
 def selected_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +42,15 @@ def selected_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def selected_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default selection, with stats and their ratios."""
     stats = enrich_stats(read_table(spark, data_dir, "title_stats"))
-    return join_one_to_one(selected_titles(spark, data_dir), stats, validate=False)
+    return join_one_to_one(selected_titles(spark, data_dir), stats, validate=False, null_keys=False)
 
 
 def complete_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven scaling features of the selected titles that have them all."""
     features = selected_catalog(spark, data_dir).select(KEY, *rules.SCALING_FEATURES)
     return complete_cases(features, rules.SCALING_FEATURES)
+
+
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, parsed and joined only once, for the queries that pass over them several times."""
+    return materialize(complete_features(spark, data_dir))

@@ -6,22 +6,22 @@ from celscope.jobs import reports
 from celscope.operators import correlation, distributions, scaling, sketches, trends
 from celscope.plans import inputs
 from celscope.schema import KEY
-from celscope.sources.workspace import fresh_location, materialize
+from celscope.sources.workspace import fresh_location
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven features of the titles that have them all, each also normalised and standardised."""
-    return scaling.scale_features(inputs.complete_features(spark, data_dir))
+    return scaling.scale_features(inputs.stored_features(spark, data_dir))
 
 
 def scaling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check of the scaling: each feature's mean and variance in its three versions."""
-    return scaling.scaling_summary(inputs.complete_features(spark, data_dir))
+    return scaling.scaling_summary(inputs.stored_features(spark, data_dir))
 
 
 def scaled_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each feature in its original, min-max and z-score version."""
-    return scaling.scaled_histograms(inputs.complete_features(spark, data_dir))
+    return scaling.scaled_histograms(inputs.stored_features(spark, data_dir))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman correlations among the seven features, which heavy tails distort less."""
-    return correlation.spearman(materialize(inputs.complete_features(spark, data_dir)))
+    return correlation.spearman(inputs.stored_features(spark, data_dir))
 
 
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:

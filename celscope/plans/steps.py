@@ -167,13 +167,13 @@ def yearly_score_ma3(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven features on a scale from 0 to 1."""
-    scaled = scaling.scale_features(inputs.complete_features(spark, data_dir))
+    scaled = scaling.scale_features(inputs.stored_features(spark, data_dir))
     return scaled.select(KEY, *(f"{name}_minmax" for name in rules.SCALING_FEATURES))
 
 
 def scale_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven features in standard deviations from their means."""
-    scaled = scaling.scale_features(inputs.complete_features(spark, data_dir))
+    scaled = scaling.scale_features(inputs.stored_features(spark, data_dir))
     return scaled.select(KEY, *(f"{name}_zscore" for name in rules.SCALING_FEATURES))
 
 

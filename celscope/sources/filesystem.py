@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -41,13 +43,19 @@ class Folder:
         if self.exists(name) or not self._files.rename(self._entry(staging_name), self._entry(name)):
             raise FileExistsError(f"{self.path(name)} was created by another writer")
 
-    def create_temporary(self, name: str) -> str:
-        """Create a new folder that is removed when the application ends, and return its location."""
+    def create_temporary(self, name: str) -> Callable[[], None]:
+        """Create a new folder that goes when the application ends. The function returned removes it sooner."""
         if self.exists(name):
             raise FileExistsError(self.path(name))
-        self._files.mkdirs(self._entry(name))
-        self._files.deleteOnExit(self._entry(name))
-        return self.path(name)
+        created = self._entry(name)
+        self._files.mkdirs(created)
+        self._files.deleteOnExit(created)
+
+        def remove() -> None:
+            self._files.delete(created, True)
+            self._files.cancelDeleteOnExit(created)
+
+        return remove
 
     def _entry(self, name: str):
         return self._new_path(self.path(name))

@@ -2,12 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celscope.operators.skew import estimated_bytes
 from celscope.schema import TABLE_SCHEMAS
 
+# Spark gives a task at least this much of a file, which compressed is a lot of text to parse.
+_MIN_SPLIT_BYTES = 4 << 20
+_MIN_BYTES_TO_SPREAD = 512 << 10
+_MAX_SPREAD_TASKS = 16
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with its declared schema.
+
+    A table of a few megabytes would leave most cores idle while its cells are parsed, so it is dealt
+    out by its key first. Larger ones split by themselves and are not shuffled.
+    """
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    size = estimated_bytes(table)
+    tasks = min(spark.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS)
+    if _MIN_BYTES_TO_SPREAD <= size < tasks * _MIN_SPLIT_BYTES / 2:
+        return table.repartition(tasks, table.columns[0])
+    return table
 
 
 def stream_table(

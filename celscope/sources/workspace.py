@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from celscope.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -31,17 +34,29 @@ def fresh_location(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a table that lasts until the application ends.
+    """Compute the rows once into a table that lasts until the application, or its ``unit_of_work``, ends.
 
     This cuts the lineage. Unlike a checkpoint, the table also lets later steps prune columns and
     tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    location = Folder(spark, shared_folder(spark)).create_temporary(_unique_name("step")) + "/rows"
+    folder, name = Folder(spark, shared_folder(spark)), _unique_name("step")
+    remove = folder.create_temporary(name)
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove)
+    location = folder.path(f"{name}/rows")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def unit_of_work() -> Iterator[None]:
+    """Remove the tables materialized inside the block when it ends, so that a long run piles up none."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the actions inside the block. Lost blocks are recomputed from lineage."""

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from celscope.sources.incremental import append_batch
 from celscope.sources.publication import Publication
+from celscope.sources.workspace import unit_of_work
 
 
 def start_merging(
@@ -16,7 +17,7 @@ def start_merging(
     """Run ``merge`` on each micro-batch inside one release. The stream's offsets lie with the output."""
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        with store.release():
+        with unit_of_work(), store.release():
             merge(batch)
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", store.folder.path("_progress"))

@@ -14,7 +14,7 @@ from celscope.operators.joins import union_all
 from celscope.schema import FETCH_ORDER, KEY, STATS_CELLS
 from celscope.sources.incremental import KeyedTable
 from celscope.sources.publication import Publication
-from celscope.sources.workspace import cached
+from celscope.sources.workspace import materialize
 from celscope.streaming.runner import start_merging
 
 STATS = KeyedTable("stats", KEY, FETCH_ORDER)
@@ -51,10 +51,10 @@ def start_delivery_ingest(deliveries: DataFrame, output: str, every: str | None
     """
 
     def merge(batch: DataFrame) -> None:
-        with cached(inspect(batch)) as inspected:
-            DELIVERED_TITLES.upsert(store, load_sound(inspected).where(F.col(KEY).isNotNull()))
-            FAULTY_DELIVERIES.upsert(store, faulty(inspected))
-            KEYLESS_RECORDS.upsert(store, _keyless_records(inspected.where("sound")))
+        inspected = materialize(inspect(batch))
+        DELIVERED_TITLES.upsert(store, load_sound(inspected).where(F.col(KEY).isNotNull()))
+        FAULTY_DELIVERIES.upsert(store, faulty(inspected))
+        KEYLESS_RECORDS.upsert(store, _keyless_records(inspected.where("sound")))
 
     store = Publication(deliveries.sparkSession, output)
     return start_merging(deliveries, store, merge, every)
