@@ -36,7 +36,7 @@ def segment_titles(
     store = Publication(rows.sparkSession, output)
     with store.release():
         points = scale_features(rows, features, store.replace(SCALING, scaling_figures(rows, features)))
-        assigned = _assign(points.select(KEY, F.array(*coordinates).alias("point")), rows.count(), segments, seed)
+        assigned = _assign(points.select(KEY, F.array(*coordinates).alias("point")), segments, seed)
         centre = (F.avg(F.col("point")[index]).alias(name) for index, name in enumerate(coordinates))
         means = store.replace(SEGMENT_MEANS, assigned.groupBy("segment").agg(F.count("*").alias("titles"), *centre))
         squares = (F.pow(F.col("point")[index] - F.col(name), 2) for index, name in enumerate(coordinates))
@@ -44,8 +44,10 @@ def segment_titles(
         return store.replace(SEGMENTS, placed.select(KEY, "segment", F.sqrt(sum(squares)).alias("distance")))
 
 
-def _assign(points: DataFrame, count: int, segments: int, seed: int) -> DataFrame:
-    if not count:
+def _assign(points: DataFrame, segments: int, seed: int) -> DataFrame:
+    count, highest = points.agg(F.count("*"), F.max(F.array_max("point"))).first()
+    # With no z-score above zero there are no two different points, and KMeans fails on that.
+    if not highest:
         return points.withColumn("segment", F.lit(0))
     # Seeding draws by position, so a layout that depends on the data alone makes a rerun group alike.
     layout = points.repartition(max(count // _TITLES_PER_PARTITION, _MIN_PARTITIONS), KEY).sortWithinPartitions(KEY)

@@ -20,11 +20,10 @@ from celscope.operators.pushdown import parse_once
 from celscope.schema import CATALOG_COLUMNS, DETAIL_CELLS, KEY, LIST_CELLS, NUMBER_CELLS, STATS_CELLS
 
 
-def clean_cells(raw: DataFrame) -> DataFrame:
+def clean_cells(raw: DataFrame, declared: Sequence[str] = (*DETAIL_CELLS, *STATS_CELLS)) -> DataFrame:
     """Read the declared cells that are present: measures as doubles, missing markers as null."""
     present = set(raw.columns) - _array_columns(raw)
-    cleaned = {name: _cleaned(name) for name in (*DETAIL_CELLS, *STATS_CELLS) if name in present}
-    return parse_once(raw.withColumns(cleaned))
+    return parse_once(raw.withColumns({name: _cleaned(name) for name in declared if name in present}))
 
 
 def add_title_features(details: DataFrame, current_year: int = rules.CURRENT_YEAR) -> DataFrame:
@@ -62,7 +61,8 @@ def enrich_catalog(
     If a declared column also occurs in the other input, both versions are kept under their suffixes
     and the plain name holds the one from the input that declares it.
     """
-    joined = join_one_to_one(clean_cells(details), clean_cells(stats), keys, validate, null_keys)
+    details, stats = clean_cells(details, DETAIL_CELLS), clean_cells(stats, STATS_CELLS)
+    joined = join_one_to_one(details, stats, keys, validate, null_keys)
     in_both = set(details.columns) & set(stats.columns)
     restored = {
         name: F.col(name + suffix)

@@ -5,7 +5,8 @@ import pytest
 
 from celscope.operators import skew
 from celscope.session import get_session
-from tests.support import settings
+from tests.awkward import awkward_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
@@ -34,3 +40,16 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_path(request) -> str:
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+    return request.param
+
+
+@pytest.fixture
+def far_from_utc(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
+        yield

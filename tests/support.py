@@ -1,7 +1,7 @@
 """Builders of small input tables, and comparison of results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -9,12 +9,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from celscope.operators.enrich import enrich_catalog
 from celscope.plans.equivalent_sql import equivalent_sql
-from celscope.schema import TABLE_SCHEMAS
+from celscope.schema import DETAIL_CELLS, KEY, STATS_CELLS, TABLE_SCHEMAS
 
 START = datetime(2026, 1, 5, tzinfo=UTC)
+DETAILS_HEADER = ",".join([KEY, *DETAIL_CELLS])
+STATS_HEADER = ",".join([KEY, *STATS_CELLS])
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -27,6 +30,10 @@ _ARROW_TYPES = {
 }
 
 
+class Stop(Exception):
+    """Stands in for whatever ends a job halfway."""
+
+
 def at(**offset) -> datetime:
     """An instant so long after the start of the feeds."""
     return START + timedelta(**offset)
@@ -44,6 +51,27 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence])
     return spark.createDataFrame(arrow_table(TABLE_SCHEMAS.get(schema, schema), rows))
 
 
+def catalog_of(spark: SparkSession, titles: Iterable[Mapping]) -> DataFrame:
+    """The enriched catalogue of titles numbered from 0, whose details and stats cells are the values as text."""
+    rows = [
+        {name: str(value) for name, value in title.items() if value is not None} | {KEY: key}
+        for key, title in enumerate(titles)
+    ]
+    return enrich_catalog(frame(spark, "title_details", rows), frame(spark, "title_stats", rows), validate=False)
+
+
+def delivery(number: int, details: Sequence[str] = (), stats: Sequence[str] = ()) -> dict:
+    """A delivery whose files have the usual headers and these lines."""
+    files = {"details_csv": "\n".join([DETAILS_HEADER, *details]), "stats_csv": "\n".join([STATS_HEADER, *stats])}
+    return {"delivery_id": number, "received_at": START} | files
+
+
+def evaluate(spark: SparkSession, function: Callable[[str], Column], values: Iterable, kind: str = "string") -> list:
+    """A column function's result for each value."""
+    rows = frame(spark, f"place int, value {kind}", enumerate(values))
+    return [result for _, result in tuples(rows.select("place", function("value").alias("result")))]
+
+
 def add_file(data_dir: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Add the rows to an input table as one more file."""
     folder = data_dir / f"{table}.parquet"
