@@ -4,6 +4,8 @@ The patterns use possessive quantifiers throughout, so matching takes linear tim
 stack however long a cell is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,10 +45,14 @@ def number(cell: Column | str) -> Column:
     return F.when(cell.rlike(_NUMBER_CHARACTERS), finite(cell.try_cast("double")))
 
 
-def calendar_date(cell: Column | str) -> Column:
-    """The real ``YYYY-MM-DD`` date that the cell states. A time or offset after it never moves it."""
+def calendar_date(cell: Column | str, formats: Sequence[str] = ()) -> Column:
+    """The real date that the cell states as ``YYYY-MM-DD``, or else in one of the other ``formats``.
+
+    A time or offset after the date never moves it.
+    """
     cell = column(cell).cast("string")
-    return F.when(cell.rlike(_DATE), cell.try_cast("date"))
+    others = (F.try_to_date(cell, pattern) for pattern in formats)
+    return F.coalesce(F.when(cell.rlike(_DATE), cell.try_cast("date")), *others)
 
 
 def items(cell: Column | str) -> Column:

@@ -13,7 +13,7 @@ from celscope.functions.names import column
 from celscope.functions.numeric import finite
 
 
-def first_match(cases: Iterable[tuple[Column, object]], default: object) -> Column:
+def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The value of the first ``(condition, value)`` whose condition holds, else the default."""
     chain = None
     for condition, value in cases:
@@ -38,9 +38,9 @@ def era_order(era: Column | str) -> Column:
     return F.array_position(F.lit(labels), column(era)).cast("int")
 
 
-def release_year(year: Column, start_date: Column) -> Column:
+def release_year(year: Column, start_date: Column, date_formats: Sequence[str] = ()) -> Column:
     """The stated year, even where the start date disagrees; else the year of the start date."""
-    return F.coalesce(year, F.year(calendar_date(start_date)).cast("double"))
+    return F.coalesce(year, F.year(calendar_date(start_date, date_formats)).cast("double"))
 
 
 def age_in_years(year: Column, current_year: int = rules.CURRENT_YEAR) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celscope.jobs.refresh import CATALOG_STATE, refreshed_catalog
 from celscope.operators.enrich import enrich_catalog
+from celscope.rules import STANDARD_RULES, FeatureRules
 from celscope.schema import CATALOG_COLUMNS
 from celscope.sources.csv_files import read_csv_inputs
 from celscope.sources.publication import Publication, publish_table
@@ -11,12 +12,15 @@ from celscope.sources.publication import Publication, publish_table
 CATALOG = "catalog"
 
 
-def load_catalog(spark: SparkSession, input_dir: str, output: str, multiline: bool = True) -> DataFrame:
+def load_catalog(
+    spark: SparkSession, input_dir: str, output: str, multiline: bool = True, rules: FeatureRules = STANDARD_RULES
+) -> DataFrame:
     """Validate, join, clean and enrich ``details.csv`` and ``stats.csv``, and publish the result.
 
     An absent input, an absent column or a repeated key fails the job before anything is written.
     """
-    return publish_table(enrich_catalog(*read_csv_inputs(spark, input_dir, multiline)), output, CATALOG)
+    details, stats = read_csv_inputs(spark, input_dir, multiline)
+    return publish_table(enrich_catalog(details, stats, rules=rules), output, CATALOG)
 
 
 def read_catalog(spark: SparkSession, location: str) -> DataFrame:

@@ -24,7 +24,8 @@ _RUNS = "runs"
 def land_details(deliveries: DataFrame, output: str) -> DataFrame:
     """Land the raw records of every readable details file, and list the other files with their reason."""
     inspected = materialize(inspect(deliveries, ["details"]).drop("details_csv", "stats_csv"))
-    unreadable = inspected.where("details_records IS NULL").selectExpr(DELIVERY, "received_at", "details_problem AS reason")
+    reason = F.col("details_problem").alias("reason")
+    unreadable = inspected.where("details_records IS NULL").select(DELIVERY, "received_at", reason)
     store = _publish(inspected, output, {LANDING: read_records(inspected, "details"), UNREADABLE: unreadable})
     return current_rows(store, LANDING)
 

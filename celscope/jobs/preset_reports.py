@@ -58,7 +58,7 @@ def publish_wave(store: Publication, catalog: DataFrame, wave: DataFrame) -> Non
 
 def _manifest(wave: DataFrame, reports: DataFrame) -> DataFrame:
     """Describe each preset by what was really written for it."""
-    size = F.when(F.col("section") == "kpi", F.col("n")).when(F.col("metric") == "filtered_rows", F.col("value").cast("bigint"))
+    size = F.expr("CASE WHEN section = 'kpi' THEN n WHEN metric = 'filtered_rows' THEN bigint(value) END")
     contents = reports.groupBy(PRESET).agg(F.max(size).alias("titles"), F.collect_set("section").alias("sections"))
 
     def has(section: str) -> Column:

@@ -16,6 +16,7 @@ from celscope.operators.joins import require_unique_keys, union_all
 from celscope.schema import CATALOG_COLUMNS, DETAIL_CELLS, FETCH_ORDER, KEY, STATS_CELLS
 from celscope.sources.incremental import KeyedTable
 from celscope.sources.publication import Publication
+from celscope.sources.workspace import unit_of_work
 
 DETAILS = KeyedTable("details", KEY, FETCH_ORDER)
 CATALOG_STATE = KeyedTable("catalog_state", KEY, ["revision"])
@@ -61,8 +62,9 @@ def refresh_catalog(
     """Bring the enriched catalogue, at first that of the snapshot, up to date from both feeds."""
     store = Publication(details.sparkSession, output)
     if not store.has(CATALOG_STATE.name):
+        snapshot = _side(as_fetches(details), "details").join(_side(as_fetches(stats), "stats"), KEY, "full")
         with store.release():
-            _store_titles(store, _side(as_fetches(details), "details").join(_side(as_fetches(stats), "stats"), KEY, "full"))
+            _store_titles(store, snapshot)
     _merge_new_arrivals(store, [detail_updates, stats_updates], merge_into_catalog, batches)
     return refreshed_catalog(store)
 
@@ -70,7 +72,7 @@ def refresh_catalog(
 def merge_into_catalog(store: Publication, detail_batch: DataFrame, stats_batch: DataFrame) -> None:
     """Within a release, derive anew just the titles that these fetches touch."""
     fetched = union_all([_side(usable(detail_batch), "details"), _side(usable(stats_batch), "stats")])
-    candidates = union_all([fetched, CATALOG_STATE.read_keys(store, fetched, [*fetched.columns, "revision"])])
+    candidates = union_all([fetched, CATALOG_STATE.versions_of(store, fetched).select(*fetched.columns, "revision")])
     # The revision lets a stored snapshot side win over the blank side of the other feed's fetches.
     newest = (
         F.max_by(F.struct(*_stamp(side), *columns), F.struct(*_stamp(side), "revision")).alias(side)
@@ -86,7 +88,9 @@ def refreshed_catalog(store: Publication) -> DataFrame:
     return CATALOG_STATE.read(store).where("NOT removed").select(*CATALOG_COLUMNS, "details_fetch_id", "stats_fetch_id")
 
 
-def _merge_new_arrivals(store: Publication, feeds: Sequence[DataFrame], merge: Callable[..., None], batches: int) -> None:
+def _merge_new_arrivals(
+    store: Publication, feeds: Sequence[DataFrame], merge: Callable[..., None], batches: int
+) -> None:
     """Cut what arrived since the last release into batches of similar size, and publish them in turn."""
     if batches < 1:
         raise ValueError("at least one batch is needed")
@@ -100,7 +104,7 @@ def _merge_new_arrivals(store: Publication, feeds: Sequence[DataFrame], merge: C
     if last is None:
         return
     for through in sorted({*cuts[:-1], last}):
-        with store.release():
+        with unit_of_work(), store.release():
             merge(store, *(unmerged(feed).where(_received_by(through)) for feed in feeds))
             store.notes[MERGED_THROUGH] = through
 

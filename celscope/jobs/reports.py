@@ -27,7 +27,9 @@ class Report:
     empty_selection: bool
 
 
-def exploration_report(catalog: DataFrame, output: str, filters: Filters = Filters(), top_n: int = rules.TOP_N) -> Report:
+def exploration_report(
+    catalog: DataFrame, output: str, filters: Filters = Filters(), top_n: int = rules.TOP_N
+) -> Report:
     """Publish the selection's headline figures, breakdowns, rankings and yearly trend."""
     filters = filters.resolved(catalog)
     rows = sections.exploration_sections(select_titles(catalog, filters), catalog, top_n)

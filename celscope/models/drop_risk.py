@@ -46,7 +46,8 @@ def _predict(store: Publication, examples: DataFrame) -> DataFrame:
 def _quality(predictions: DataFrame) -> dict[str, float | None]:
     """How well the holdout is ranked, and how its mean risk compares with its true share."""
     holdout = predictions.where("holdout AND high_drop IS NOT NULL").selectExpr("risk", "double(high_drop) AS label")
-    quality = holdout.selectExpr("count(*) AS holdout_titles", "avg(risk) AS mean_risk", "avg(label) AS true_share").first()
+    figures = ("count(*) AS holdout_titles", "avg(risk) AS mean_risk", "avg(label) AS true_share")
+    quality = holdout.selectExpr(*figures).first()
     has_both_classes = quality.true_share not in (None, 0, 1)
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(holdout) if has_both_classes else None
     return quality.asDict() | {"auc": auc}

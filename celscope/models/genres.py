@@ -31,9 +31,8 @@ _ANY_TITLE = ""
 def train_genre_model(titles: DataFrame, output: str) -> training.Trained:
     """Fit, save and apply the model. Its holdout hit rate is reported beside that of the commonest genre."""
     store = Publication(titles.sparkSession, output)
-    examples = materialize(
-        titles.select(KEY, training.is_holdout().alias("holdout"), F.array_distinct("genres_list").alias("genres"), _tokens())
-    )
+    genres = F.array_distinct("genres_list").alias("genres")
+    examples = materialize(titles.select(KEY, training.is_holdout().alias("holdout"), genres, _tokens()))
     with store.release():
         known = examples.where("NOT holdout AND size(genres) > 0")
         priors = _genre_priors(known)
@@ -84,8 +83,8 @@ def _genre_priors(known: DataFrame) -> dict[str, float]:
 
 def _token_weights(known: DataFrame, priors: Mapping[str, float]) -> DataFrame:
     """Per token and genre, the log of how much likelier the token makes the genre."""
-    listed = (F.count_if(F.array_contains("genres", genre)) for genre in priors)
-    counts = unnest(known, "tokens", "token").groupBy("token").agg(F.count("*").alias("titles"), F.array(*listed).alias("listed"))
+    per_genre = F.array(*(F.count_if(F.array_contains("genres", genre)) for genre in priors)).alias("listed")
+    counts = unnest(known, "tokens", "token").groupBy("token").agg(F.count("*").alias("titles"), per_genre)
     is_prior = F.col("token") == _ANY_TITLE
 
     def weight(listed: Column, prior: Column) -> Column:

@@ -14,6 +14,7 @@ from celscope.sources.publication import Publication
 
 MODEL, LABELS = "model", "labels"
 
+_CATEGORIES = ("type", "source_class", "binge_category", "primary_studio")
 # A rarer label would be fitted to noise. The share also bounds the model's size.
 _MIN_LABEL_SHARE = 0.002
 _MIN_LABEL_TITLES = 30
@@ -33,9 +34,11 @@ def detail_measures() -> list[Column]:
 
 def examples(titles: DataFrame, measures: Sequence[Column], *carried: Column | str) -> DataFrame:
     """Each title reduced to its ``measures`` and its categorical ``labels``, plus the ``carried`` columns."""
-    single = (F.concat(F.lit(f"{name}: "), name) for name in ("type", "source_class", "binge_category", "primary_studio"))
+    single = (F.concat(F.lit(f"{name}: "), name) for name in _CATEGORIES)
     labels = F.array_distinct(F.concat(F.array(*single), "genres_list"))
-    return titles.select(KEY, is_holdout().alias("holdout"), *carried, F.array(*measures).alias("measures"), labels.alias(LABELS))
+    return titles.select(
+        KEY, is_holdout().alias("holdout"), *carried, F.array(*measures).alias("measures"), labels.alias(LABELS)
+    )
 
 
 def fit_and_save(store: Publication, estimator: Estimator, rows: DataFrame, target: str) -> float | None:

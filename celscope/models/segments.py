@@ -16,6 +16,8 @@ from celscope.sources.workspace import cached, materialize
 SCALING, SEGMENT_MEANS, SEGMENTS = "scaling", "segment_means", "segments"
 SEGMENT_COUNT = 8
 
+# The fit ends when no mean moves by more than this many standard deviations.
+_SETTLED = 0.01
 _MIN_PARTITIONS = 8
 _TITLES_PER_PARTITION = 1_000_000
 
@@ -51,6 +53,6 @@ def _assign(points: DataFrame, segments: int, seed: int) -> DataFrame:
         return points.withColumn("segment", F.lit(0))
     # Seeding draws by position, so a layout that depends on the data alone makes a rerun group alike.
     layout = points.repartition(max(count // _TITLES_PER_PARTITION, _MIN_PARTITIONS), KEY).sortWithinPartitions(KEY)
+    k_means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=200, tol=_SETTLED)
     with cached(layout):
-        model = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=200, tol=0.005).fit(layout)
-    return model.transform(points)
+        return k_means.fit(layout).transform(points)

@@ -18,7 +18,9 @@ def min_valid(titles: Column) -> Column:
     return F.greatest(share, F.lit(rules.MIN_CORRELATION_VALUES))
 
 
-def count_values(rows: DataFrame, columns: Sequence[str] = rules.CORRELATED_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
+def count_values(
+    rows: DataFrame, columns: Sequence[str] = rules.CORRELATED_COLUMNS, by: Sequence[str] = ()
+) -> DataFrame:
     """Per group, its ``titles`` and, under each column's name, the number of non-null values."""
     return rows.groupBy(*by).agg(F.count("*").alias("titles"), *(F.count(name).alias(name) for name in columns))
 

@@ -79,7 +79,7 @@ def _inspect_file(deliveries: DataFrame, side: str) -> DataFrame:
     never_closes = csv_text.is_unclosed(F.try_element_at(F.try_element_at(table, last), last))
     too_wide = F.exists(table, lambda fields: F.size(fields) > F.size(header))
     lacks_names = header.isNull() | (F.size(F.array_except(F.lit(required_columns(side)), header)) > 0)
-    unreadable = first_match([(text.isNull(), ABSENT), (never_closes | too_wide, MALFORMED), (lacks_names, BAD_HEADER)], None)
+    unreadable = first_match([(text.isNull(), ABSENT), (never_closes | too_wide, MALFORMED), (lacks_names, BAD_HEADER)])
     keys = F.transform(rows, lambda fields: _as_key(csv_text.unquoted(F.get(fields, _place(header, KEY)))))
     repeats = F.size(F.array_distinct(keys)) < F.size(rows)
 
@@ -89,7 +89,10 @@ def _inspect_file(deliveries: DataFrame, side: str) -> DataFrame:
         .withColumn(f"{side}_problem", unreadable)
         .withColumn(f"{side}_rows", F.when(problem.isNull(), F.slice(table, 2, F.size(table))))
         .withColumns(
-            {f"{side}_problem": F.coalesce(problem, F.when(repeats, REPEATED_KEY)), f"{side}_records": F.array_size(rows).cast("bigint")}
+            {
+                f"{side}_problem": F.coalesce(problem, F.when(repeats, REPEATED_KEY)),
+                f"{side}_records": F.array_size(rows).cast("bigint"),
+            }
         )
         .drop("table")
     )

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from celscope import rules
 from celscope.functions import cells, features
 from celscope.functions.names import quoted
 from celscope.functions.numeric import ratio
 from celscope.operators.joins import LEFT_SUFFIX, RIGHT_SUFFIX, join_one_to_one
 from celscope.operators.pushdown import parse_once
+from celscope.rules import ERAS, STANDARD_RULES, FeatureRules
 from celscope.schema import CATALOG_COLUMNS, DETAIL_CELLS, KEY, LIST_CELLS, NUMBER_CELLS, STATS_CELLS
 
 
@@ -26,9 +26,9 @@ def clean_cells(raw: DataFrame, declared: Sequence[str] = (*DETAIL_CELLS, *STATS
     return parse_once(raw.withColumns({name: _cleaned(name) for name in declared if name in present}))
 
 
-def add_title_features(details: DataFrame, current_year: int = rules.CURRENT_YEAR) -> DataFrame:
+def add_title_features(details: DataFrame, rules: FeatureRules = STANDARD_RULES) -> DataFrame:
     """Add the sixteen features that depend on cleaned details alone."""
-    for layer in _title_feature_layers(current_year, _array_columns(details)):
+    for layer in _title_feature_layers(rules, _array_columns(details)):
         details = details.withColumns(layer)
     return details
 
@@ -38,9 +38,9 @@ def add_retention_ratios(stats: DataFrame) -> DataFrame:
     return stats.withColumns(_retention_ratios())
 
 
-def enrich_details(details: DataFrame, current_year: int = rules.CURRENT_YEAR) -> DataFrame:
+def enrich_details(details: DataFrame, rules: FeatureRules = STANDARD_RULES) -> DataFrame:
     """Raw details rows, cleaned and with their features."""
-    return add_title_features(clean_cells(details), current_year)
+    return add_title_features(clean_cells(details), rules)
 
 
 def enrich_stats(stats: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def enrich_catalog(
     keys: Sequence[str] = (KEY,),
     validate: bool = True,
     null_keys: bool = True,
-    current_year: int = rules.CURRENT_YEAR,
+    rules: FeatureRules = STANDARD_RULES,
 ) -> DataFrame:
     """One row per raw details row: the 22 cleaned inputs, the 19 features, then any extra columns.
 
@@ -70,7 +70,7 @@ def enrich_catalog(
         for name in names
         if name in in_both
     }
-    catalog = add_retention_ratios(add_title_features(joined.withColumns(restored), current_year))
+    catalog = add_retention_ratios(add_title_features(joined.withColumns(restored), rules))
     declared = [name for name in CATALOG_COLUMNS if name in catalog.columns]
     extra = [name for name in catalog.columns if name not in CATALOG_COLUMNS]
     return catalog.selectExpr(*map(quoted, declared + extra))
@@ -96,26 +96,26 @@ def _retention_ratios() -> dict[str, Column]:
 
 
 @cache
-def _title_feature_layers(current_year: int, arrays: frozenset[str]) -> tuple[dict[str, Column], ...]:
+def _title_feature_layers(rules: FeatureRules, arrays: frozenset[str]) -> tuple[dict[str, Column], ...]:
     """The features in layers, each of which uses only cells and the layers before it."""
     from_cells = {
-        "year_clean": features.release_year(F.col("year"), F.col("start_date")),
+        "year_clean": features.release_year(F.col("year"), F.col("start_date"), rules.date_formats),
         **{f"{name}_list": (cells.trimmed_items if name in arrays else cells.items)(name) for name in LIST_CELLS},
         "engagement_ratio": ratio("favorites", "members"),
         "hype_vs_action_ratio": ratio("scored_by", "members"),
-        "source_class": features.source_class(F.col("source")),
-        "est_duration_min": features.episode_minutes(F.col("type")),
+        "source_class": features.source_class(F.col("source"), rules.source_keywords),
+        "est_duration_min": features.episode_minutes(F.col("type"), rules.episode_minutes),
     }
     from_year_and_lists = {
         "genre_count": F.size("genres_list"),
         "primary_studio": features.primary_studio(F.col("studios_list")),
-        "top_tier_studio_flag": features.top_tier_flag(F.col("studios_list")),
-        "release_era": features.band_label(F.col("year_clean"), rules.ERAS),
-        "age_years": features.age_in_years(F.col("year_clean"), current_year),
+        "top_tier_studio_flag": features.top_tier_flag(F.col("studios_list"), rules.top_tier_studios),
+        "release_era": features.band_label(F.col("year_clean"), ERAS),
+        "age_years": features.age_in_years(F.col("year_clean"), rules.current_year),
         "total_watch_time_hours": features.watch_hours(F.col("episodes"), F.col("est_duration_min")),
     }
     from_age_and_hours = {
         "popularity_to_age_ratio": ratio("members", "age_years"),
-        "binge_category": features.band_label(F.col("total_watch_time_hours"), rules.BINGE_BANDS),
+        "binge_category": features.band_label(F.col("total_watch_time_hours"), rules.binge_bands),
     }
     return from_cells, from_year_and_lists, from_age_and_hours

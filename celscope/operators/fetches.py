@@ -4,17 +4,20 @@ A fetch gives one title's whole row. It may arrive late by any amount, and again
 """
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from celscope.functions import cells
 from celscope.functions.features import first_match
 from celscope.functions.numeric import utc_day
 from celscope.operators.enrich import clean_cells, enrich_details, enrich_stats
 from celscope.operators.joins import union_all
 from celscope.operators.ordered import latest
+from celscope.operators.pushdown import parse_once
 from celscope.operators.temporal import as_of_join, collapse_runs
-from celscope.schema import DETAIL_CELLS, FETCH_ORDER, KEY, LIST_CELLS
+from celscope.schema import DETAIL_CELLS, FETCH_ORDER, KEY, LIST_CELLS, NUMBER_CELLS
 
 TRACKED_COLUMNS = ("type", "score", "episodes", "primary_studio")
 PAIRING_WINDOW = timedelta(minutes=10)
@@ -49,20 +52,19 @@ def title_history(detail_updates: DataFrame) -> DataFrame:
 
 def refresh_changes(snapshot: DataFrame, detail_updates: DataFrame) -> DataFrame:
     """The titles that their latest fetch adds, removes or changes. Respelling a value is no change."""
-    names = sorted(DETAIL_CELLS)
-    values = F.struct(*(F.col(f"{name}_list" if name in LIST_CELLS else name).alias(name) for name in names))
-    fetched = enrich_details(latest(usable(detail_updates), [KEY], FETCH_ORDER))
-    compared = fetched.select(KEY, "removed", values.alias("new")).join(
-        enrich_details(snapshot).select(KEY, values.alias("old")), KEY, "left"
+    row = F.struct(*DETAIL_CELLS)
+    fetched = latest(usable(detail_updates), [KEY], FETCH_ORDER).select(KEY, "removed", row.alias("new"))
+    removed, known = F.col("removed"), F.col("known")
+    compared = (
+        fetched.join(snapshot.select(KEY, row.alias("old")), KEY, "left")
+        .withColumn("known", F.col("old").isNotNull())
+        .withColumn("changed_columns", F.when(known & ~removed, _differing_columns()).otherwise(F.array()))
     )
-    removed, known = F.col("removed"), F.col("old").isNotNull()
-    differing = F.array_compact(F.array(*(F.expr(f"if(new.{name} <=> old.{name}, NULL, '{name}')") for name in names)))
-    kind = first_match([(removed, F.when(known, "removed")), (~known, "added"), (F.expr("new <> old"), "changed")], None)
-    return (
-        compared.withColumn("change_kind", kind)
-        .where(F.col("change_kind").isNotNull())
-        .select(KEY, "change_kind", F.when(known & ~removed, differing).otherwise(F.array()).alias("changed_columns"))
+    kind = first_match(
+        [(removed & known, "removed"), (~removed & ~known, "added"), (F.size("changed_columns") > 0, "changed")]
     )
+    changes = parse_once(compared).select(KEY, kind.alias("change_kind"), "changed_columns")
+    return changes.where(F.col("change_kind").isNotNull())
 
 
 def audience_daily_growth(stats_updates: DataFrame) -> DataFrame:
@@ -122,5 +124,17 @@ def pair_with_next_stats(details: DataFrame, stats: DataFrame, within: timedelta
     )
 
 
+@cache
+def _differing_columns() -> Column:
+    """The names of the cells that read differently in ``new`` and ``old``. Equal texts are not parsed."""
+
+    def differs(name: str) -> Column:
+        read = cells.number if name in NUMBER_CELLS else cells.items if name in LIST_CELLS else cells.text
+        new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
+        return ~(new.eqNullSafe(old) | read(new).eqNullSafe(read(old)))
+
+    return F.array_compact(F.array(*(F.when(differs(name), name) for name in sorted(DETAIL_CELLS))))
+
+
 def _is_usable() -> Column:
     return F.col(KEY).isNotNull() & F.col("fetched_at").isNotNull()

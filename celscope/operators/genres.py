@@ -25,7 +25,10 @@ def catalog_cube(catalog: DataFrame) -> DataFrame:
         }
     ).withColumn("genre", _each_and_total("genres_list"))
     finest = titles.groupBy("type", "release_era", "genre").agg(
-        title_count(), F.count("score").alias("scored"), F.sum("score").alias("score"), F.sum("members").alias("members")
+        title_count(),
+        F.count("score").alias("scored"),
+        F.sum("score").alias("score"),
+        F.sum("members").alias("members"),
     )
     subsets = [("type", "release_era", "genre"), ("type", "genre"), ("release_era", "genre"), ("genre",)]
     return finest.groupingSets(subsets, "type", "release_era", "genre").agg(

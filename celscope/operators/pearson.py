@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celscope.functions.names import quoted
-from celscope.functions.numeric import ratio
+from celscope.functions.numeric import clipped, ratio
 from celscope.sources.workspace import materialize
 
 # A variance below this share of the mean square has lost too many digits to cancellation.
@@ -35,7 +35,7 @@ def pearson(rows: DataFrame, pairs: Iterable[tuple[str, str]], by: Sequence[str]
         again = _centred_moments(values, {pair: places[pair] for pair in imprecise}, by)
         moments = moments.where(~F.col("pair").isin(imprecise)).drop("imprecise").unionByName(again)
 
-    r = ratio("covariance", F.sqrt("variance_x") * F.sqrt("variance_y"))
+    r = clipped(ratio("covariance", F.sqrt("variance_x") * F.sqrt("variance_y")), -1.0, 1.0)
     return moments.select(
         *by,
         F.get(F.lit(names_x), "pair").alias("col_x"),

@@ -47,5 +47,9 @@ def recompute_ranks(catalog: DataFrame) -> DataFrame:
         table = ranks.where(F.col("feature") == name).selectExpr(f"value AS {name}", f"top_rank AS {name}_rank")
         titles = balanced_join(titles, table, [name], "left", [KEY])
     return titles.selectExpr(
-        KEY, "score_rank", "members_rank", "rank - score_rank AS rank_shift", "popularity - members_rank AS popularity_shift"
+        KEY,
+        "score_rank",
+        "members_rank",
+        "rank - score_rank AS rank_shift",
+        "popularity - members_rank AS popularity_shift",
     )

@@ -41,12 +41,20 @@ def exploration_sections(
         selection.select("*", F.posexplode(F.concat(F.array(*labels.values()), "genres_list")).alias("slot", "label"))
         .withColumn("section", F.coalesce(F.get(F.lit(list(labels)), "slot"), F.lit("genre")))
         .groupBy(*by, section, "label", F.when(is_year, F.col("year_clean")).alias("year_clean"))
-        .agg(breakdowns.title_count("n"), F.count("score").alias("scored"), *breakdowns.means("score", "episodes", "members"))
+        .agg(
+            breakdowns.title_count("n"),
+            F.count("score").alias("scored"),
+            *breakdowns.means("score", "episodes", "members"),
+        )
         .where(~is_year | F.col("year_clean").isNotNull())
         .where((section != "studio") | breakdowns.studio_qualifies(F.col("label"), F.col("scored")))
     )
     sort_key = first_match(
-        [(section == "studio", -denoised("avg_score")), (section == "era", era_order("label")), (is_year, F.col("year_clean"))],
+        [
+            (section == "studio", -denoised("avg_score")),
+            (section == "era", era_order("label")),
+            (is_year, F.col("year_clean")),
+        ],
         -F.col("n"),
     )
     ranked = top_rows(groups, [*by, "section"], [sort_key], "label", F.when(section.isin("genre", "studio"), top_n))
@@ -70,15 +78,15 @@ def statistics_sections(
     A section with too little data is absent. The selection is read several times.
     """
     scores = distributions.value_counts(selection, "score", by)
-    box = distributions.box_summary(scores, by)
-    complete = complete_cases(selection, rules.SCALING_FEATURES)
+    histogram, box = distributions.histogram(scores, by), distributions.box_summary(scores, by)
+    scaled = scaling.scaling_summary(complete_cases(selection, rules.SCALING_FEATURES), [scaling_feature], by)
     matrix = correlation.correlation_matrix(selection, by=by)
     return union_all(
         [
             _overview(selection, catalog, by),
-            _section("histogram", distributions.histogram(scores, by), by, F.col("bin"), ["bin_lo", "bin_hi", "titles"]),
+            _section("histogram", histogram, by, F.col("bin"), ["bin_lo", "bin_hi", "titles"]),
             _section("box", box, by, F.lit("score"), box.drop(*by).columns),
-            _section("scaling", scaling.scaling_summary(complete, [scaling_feature], by), by, F.col("version"), ["mean", "variance"]),
+            _section("scaling", scaled, by, F.col("version"), ["mean", "variance"]),
             matrix.selectExpr(*by, "'correlation' AS section", "col_x AS item", "col_y AS metric", "r AS value"),
         ]
     )

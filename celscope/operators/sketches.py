@@ -65,7 +65,8 @@ def frequent_studios(catalog: DataFrame, min_share: float = 0.005, error: float
     never shuffled: each task sends one sketch.
     """
     cutoff = min_share - error / 2
-    sketch = F.expr(f"approx_top_k(studio, {math.ceil(1 / (min_share - error))}, {math.ceil(_COUNTERS_PER_UNIT_ERROR / error)})")
+    most_reported, counters = math.ceil(1 / (min_share - error)), math.ceil(_COUNTERS_PER_UNIT_ERROR / error)
+    sketch = F.expr(f"approx_top_k(studio, {most_reported}, {counters})")
     return (
         studio_credits(catalog)
         .agg(sketch.alias("frequent"), F.count("*").alias("all_credits"))

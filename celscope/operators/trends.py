@@ -26,7 +26,9 @@ _HUBER_TOLERANCE = 1e-10
 _OUTLIER_CURVATURES = (1e-9, 1e-3, 0.05, 1.0)
 
 
-def fit_line(points: DataFrame, x: Column, y: Column, by: Sequence[str] = (), figures: Sequence[Column] = ()) -> DataFrame:
+def fit_line(
+    points: DataFrame, x: Column, y: Column, by: Sequence[str] = (), figures: Sequence[Column] = ()
+) -> DataFrame:
     """The least-squares ``intercept`` and ``slope`` of ``n`` complete points; no row if x is constant."""
     slope = F.when(F.min(x) < F.max(x), F.regr_slope(y, x))
     fit = points.groupBy(*by).agg(
@@ -74,7 +76,8 @@ def robust_log_trend(rows: DataFrame, x: str, y: str, threshold: float = HUBER_T
         if start is None:
             return fit.drop("centre").limit(0)
         centred = points.withColumn("x", F.col("x") - start.centre)
-        level, slope = _minimise_huber(centred, np.array([start.intercept + start.slope * start.centre, start.slope]), threshold)
+        least_squares = np.array([start.intercept + start.slope * start.centre, start.slope])
+        level, slope = _minimise_huber(centred, least_squares, threshold)
     return rows.sparkSession.range(1).select(
         F.lit(start.n).cast("bigint").alias("n"),
         F.lit(level - slope * start.centre).alias("intercept"),

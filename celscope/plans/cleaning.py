@@ -28,7 +28,9 @@ def audience_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's release year, era, age and members per year of age."""
-    return inputs.titles(spark, data_dir).select(KEY, "year_clean", "release_era", "age_years", "popularity_to_age_ratio")
+    return inputs.titles(spark, data_dir).select(
+        KEY, "year_clean", "release_era", "age_years", "popularity_to_age_ratio"
+    )
 
 
 def source_classes(spark: SparkSession, data_dir: str) -> DataFrame:

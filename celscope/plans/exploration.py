@@ -39,7 +39,8 @@ def default_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_selection(spark: SparkSession, data_dir: str, filters: Filters = WELL_RATED_MOVIES) -> DataFrame:
     """The titles that pass a score range, a year range, a type and a choice of genres together."""
-    return selection.select_titles(inputs.titles(spark, data_dir), filters).select(KEY, "score", "year_clean", "genres_list")
+    selected = selection.select_titles(inputs.titles(spark, data_dir), filters)
+    return selected.select(KEY, "score", "year_clean", "genres_list")
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +96,13 @@ def score_members_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The headline figures, breakdowns, rankings and yearly trend, published together."""
-    return reports.exploration_report(inputs.titles(spark, data_dir), output or fresh_location(spark, "exploration")).rows
+    output = output or fresh_location(spark, "exploration")
+    return reports.exploration_report(inputs.titles(spark, data_dir), output).rows
 
 
-def explorer_export(spark: SparkSession, data_dir: str, output: str | None = None, pattern: str = EXAMPLE_SEARCH) -> DataFrame:
+def explorer_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, pattern: str = EXAMPLE_SEARCH
+) -> DataFrame:
     """All selected titles that match a search, exported with the explorer's usual columns."""
-    return reports.export_titles(inputs.catalog(spark, data_dir), output or fresh_location(spark, "export"), pattern=pattern)
+    catalog, filters = inputs.catalog(spark, data_dir), inputs.default_filters(spark, data_dir)
+    return reports.export_titles(catalog, output or fresh_location(spark, "export"), filters, pattern)

@@ -34,7 +34,8 @@ def title_history(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which titles the details feed adds, removes or changes against the snapshot, and in which columns."""
-    return fetches.refresh_changes(read_table(spark, data_dir, "title_details"), read_table(spark, data_dir, "detail_updates"))
+    snapshot, feed = read_table(spark, data_dir, "title_details"), read_table(spark, data_dir, "detail_updates")
+    return fetches.refresh_changes(snapshot, feed)
 
 
 def audience_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:

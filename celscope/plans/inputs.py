@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from celscope import rules
 from celscope.operators.enrich import enrich_catalog, enrich_details, enrich_stats
 from celscope.operators.joins import join_one_to_one
-from celscope.operators.selection import complete_cases, select_titles
+from celscope.operators.selection import Filters, complete_cases, select_titles
 from celscope.schema import KEY
 from celscope.sources.tables import read_table
 from celscope.sources.workspace import materialize
@@ -34,6 +34,11 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_catalog(*snapshot(spark, data_dir), validate=False, null_keys=False)
 
 
+def default_filters(spark: SparkSession, data_dir: str) -> Filters:
+    """The filters with nothing touched. Their ranges are found in the details alone."""
+    return Filters().resolved(titles(spark, data_dir))
+
+
 def selected_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default selection, without stats."""
     return select_titles(titles(spark, data_dir))

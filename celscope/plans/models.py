@@ -23,7 +23,8 @@ def feature_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_prediction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An estimated score for every title, unscored ones included."""
-    return train_score_model(inputs.catalog(spark, data_dir), output or fresh_location(spark, "score-model")).predictions
+    output = output or fresh_location(spark, "score-model")
+    return train_score_model(inputs.catalog(spark, data_dir), output).predictions
 
 
 def drop_risk_prediction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,13 +1,16 @@
+-- A row of weight 0 keeps the columns of an empty table in the report.
 WITH cells AS (
-    SELECT 'title_details' AS table_name, column_name, cell
-    FROM title_details UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
+    SELECT 'title_details' AS table_name, column_name, cell, weight
+    FROM (SELECT *, 1 AS weight FROM title_details UNION ALL BY NAME SELECT 0 AS weight)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         start_date, year, score, scored_by, members, favorites, rank, popularity, episodes))
     UNION ALL
-    SELECT 'title_stats', column_name, cell
-    FROM title_stats UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
+    SELECT 'title_stats', column_name, cell, weight
+    FROM (SELECT *, 1 AS weight FROM title_stats UNION ALL BY NAME SELECT 0 AS weight)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         watching, completed, on_hold, dropped, plan_to_watch, total))
 ), judged AS (
-    SELECT table_name, column_name, cell, count(*) AS n,
+    SELECT table_name, column_name, cell, sum(weight) AS n,
            CASE WHEN cell IS NULL OR list_contains(markers, cell) THEN 'missing'
                 WHEN column_name = 'start_date'
                  AND year(try_cast(regexp_extract(cell, '^(\d{4}-\d\d-\d\d)([T ]|$)', 1) AS DATE)) > 0

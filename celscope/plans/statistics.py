@@ -71,4 +71,5 @@ def robust_log_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statistics_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shape, missing values, distributions, the scaling check and correlations, published together."""
-    return reports.statistics_report(inputs.catalog(spark, data_dir), output or fresh_location(spark, "statistics")).rows
+    catalog, filters = inputs.catalog(spark, data_dir), inputs.default_filters(spark, data_dir)
+    return reports.statistics_report(catalog, output or fresh_location(spark, "statistics"), filters).rows

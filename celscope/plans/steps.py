@@ -95,14 +95,16 @@ def filter_score(spark: SparkSession, data_dir: str, filters: selection.Filters
     """The titles that pass the score range alone."""
     titles = inputs.titles(spark, data_dir)
     filters = filters.resolved(titles)
-    return titles.where(selection.score_passes(filters.score_lo, filters.score_hi, filters.include_unscored)).select(KEY, "score")
+    passes = selection.score_passes(filters.score_lo, filters.score_hi, filters.include_unscored)
+    return titles.where(passes).select(KEY, "score")
 
 
 def filter_year(spark: SparkSession, data_dir: str, filters: selection.Filters = RECENT_SERIES) -> DataFrame:
     """The titles that pass the year range alone."""
     titles = inputs.titles(spark, data_dir)
     filters = filters.resolved(titles)
-    return titles.where(selection.year_passes(filters.year_lo, filters.year_hi, filters.include_unknown_year)).select(KEY, "year_clean")
+    passes = selection.year_passes(filters.year_lo, filters.year_hi, filters.include_unknown_year)
+    return titles.where(passes).select(KEY, "year_clean")
 
 
 def filter_type(spark: SparkSession, data_dir: str, filters: selection.Filters = WELL_RATED_MOVIES) -> DataFrame:
@@ -117,7 +119,8 @@ def filter_genres(spark: SparkSession, data_dir: str, filters: selection.Filters
 
 def apply_filters(spark: SparkSession, data_dir: str, filters: selection.Filters = RECENT_SERIES) -> DataFrame:
     """The titles that pass all four filters, where open range ends take the catalogue's bounds."""
-    return selection.select_titles(inputs.titles(spark, data_dir), filters).select(KEY, "score", "year_clean", "type", "genres")
+    selected = selection.select_titles(inputs.titles(spark, data_dir), filters)
+    return selected.select(KEY, "score", "year_clean", "type", "genres")
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:

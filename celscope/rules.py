@@ -1,6 +1,8 @@
 """Business rules of the catalogue: labels, bands, lookup tables and report defaults."""
 
 import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 
@@ -91,3 +93,21 @@ HISTOGRAM_BINS = 40
 TREND_POINTS = 100
 MIN_CORRELATION_VALUES = 25
 MIN_CORRELATION_PERCENT = 10
+
+
+@dataclass(frozen=True, eq=False)
+class FeatureRules:
+    """The rules behind the derived features, for catalogues that need others than those above.
+
+    ``date_formats`` are Spark datetime patterns to try on start dates that are not ``YYYY-MM-DD``.
+    """
+
+    current_year: int = CURRENT_YEAR
+    date_formats: Sequence[str] = ()
+    binge_bands: Sequence[Band] = BINGE_BANDS
+    top_tier_studios: Sequence[str] = TOP_TIER_STUDIOS
+    source_keywords: Mapping[str, Sequence[str]] = field(default_factory=SOURCE_KEYWORDS.copy)
+    episode_minutes: Mapping[str, float] = field(default_factory=EPISODE_MINUTES.copy)
+
+
+STANDARD_RULES = FeatureRules()

@@ -3,11 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celscope.operators.ordered import latest
+from celscope.operators.skew import fits_broadcast
 from celscope.sources.publication import Publication
+from celscope.sources.workspace import materialize
 
 MAX_PARTS = 16
 
@@ -49,22 +51,29 @@ class KeyedTable:
 
     def upsert(self, store: Publication, rows: DataFrame, unique: bool = False) -> DataFrame:
         """Offer the rows, and read back those stored. ``unique`` promises that no key repeats among them."""
-        return append_batch(store, self.name, rows if unique else self._winners(rows), self._winners)
+        offered = rows if unique else latest(rows, [self.key], [F.expr(term) for term in self.order])
+        return append_batch(store, self.name, offered, compact=self._winners)
 
     def read(self, store: Publication) -> DataFrame:
-        """One row per key. Rows of the oldest part that no upsert has touched are not regrouped."""
+        """One row per key. While the upserted keys are few, the rest of the table is not shuffled."""
         parts = store.parts(self.name)
         if len(parts) < 2:
             return store.read(self.name)
         base, offered = store.read(self.name, parts[:1]), store.read(self.name, parts[1:])
         touched = offered.select(self.key)
-        contested = base.join(touched, self.key, "left_semi").unionByName(offered)
-        return base.join(touched, self.key, "left_anti").unionByName(self._winners(contested))
-
-    def read_keys(self, store: Publication, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The current rows of just these keys. The columns must include those that ``order`` uses."""
-        stored = store.read(self.name).select(*columns)
-        return self._winners(stored.join(keys.select(self.key).distinct(), self.key, "left_semi"))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, [self.key], [F.expr(term) for term in self.order])
+        if not fits_broadcast(touched):
+            return self._winners(base.unionByName(offered))
+        contested, untouched = (base.join(F.broadcast(touched), self.key, how) for how in ("left_semi", "left_anti"))
+        return self._winners(offered.unionByName(contested)).unionByName(untouched)
+
+    def versions_of(self, store: Publication, keys: DataFrame) -> DataFrame:
+        """The stored rows of just these keys, superseded ones included.
+
+        The keys are materialized first, so that Spark knows when they are few enough to broadcast.
+        """
+        return store.read(self.name).join(materialize(keys.select(self.key).distinct()), self.key, "left_semi")
+
+    def _winners(self, stored: DataFrame) -> DataFrame:
+        """A key has at most one row in each part, which bounds the window."""
+        newest_first = Window.partitionBy(self.key).orderBy(*(F.expr(term).desc() for term in self.order))
+        return stored.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

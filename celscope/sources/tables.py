@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from celscope.operators.skew import estimated_bytes
 from celscope.schema import TABLE_SCHEMAS
 
+FILES_PER_BATCH = 10_000
+
 # Spark gives a task at least this much of a file, which compressed is a lot of text to parse.
 _MIN_SPLIT_BYTES = 4 << 20
 _MIN_BYTES_TO_SPREAD = 512 << 10
@@ -25,12 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream with its declared schema; files added to its folder are new input."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a plain path only for a folder. As a glob it may also name a single file.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -24,7 +24,9 @@ DAILY_AUDIENCE, DAILY_MISSING = "daily_audience", "daily_missing"
 _LEDGER = "counted_fetches"
 
 
-def start_daily_audience(stats_updates: DataFrame, details: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_daily_audience(
+    stats_updates: DataFrame, details: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``DAILY_AUDIENCE``: fetches, distinct titles and mean completion and drop rate per day and type."""
     ratios = {"completion": "completion_ratio", "drop": "drop_rate"}
     types = clean_cells(details).select(KEY, "type")
@@ -48,8 +50,8 @@ def start_daily_audience(stats_updates: DataFrame, details: DataFrame, output: s
         store.replace(DAILY_AUDIENCE, totals.withColumns(means))
 
     store = Publication(details.sparkSession, output)
-    fetches = enrich_stats(usable(stats_updates)).select("fetch_id", KEY, utc_day("fetched_at").alias("fetch_day"), *ratios.values())
-    return start_merging(fetches, store, merge, every)
+    fetches = enrich_stats(usable(stats_updates)).withColumn("fetch_day", utc_day("fetched_at"))
+    return start_merging(fetches.select("fetch_id", "fetch_day", KEY, *ratios.values()), store, merge, every)
 
 
 def start_missing_monitor(
@@ -60,13 +62,14 @@ def start_missing_monitor(
     def merge(batch: DataFrame) -> None:
         counted = stored_on_same_days(store, _LEDGER, batch, "received_day")
         fresh = append_by_day(store, _LEDGER, unseen(batch, counted), "received_day")
-        additions = missing_profile(fresh, columns, ["received_day"]).selectExpr("received_day", "column_name", "rows AS fetches", "missing")
+        profile = missing_profile(fresh, columns, ["received_day"])
+        additions = profile.selectExpr("received_day", "column_name", "rows AS fetches", "missing")
         totals = _added_to_stored(store, DAILY_MISSING, additions, ["received_day", "column_name"])
         store.replace(DAILY_MISSING, with_missing_pct(totals, "fetches"))
 
     store = Publication(detail_updates.sparkSession, output)
-    listed = enrich_details(detail_updates.where("NOT removed"))
-    return start_merging(listed.select("fetch_id", utc_day("received_at").alias("received_day"), *columns), store, merge, every)
+    fetches = enrich_details(detail_updates.where("NOT removed")).withColumn("received_day", utc_day("received_at"))
+    return start_merging(fetches.select("fetch_id", "received_day", *columns), store, merge, every)
 
 
 def _added_to_stored(store: Publication, table: str, additions: DataFrame, keys: Sequence[str]) -> DataFrame:

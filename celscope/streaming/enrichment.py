@@ -15,7 +15,9 @@ from celscope.streaming.runner import append_by_day, start_merging, stored_on_sa
 ENRICHED = "enriched_fetches"
 
 
-def start_enrich_updates(detail_updates: DataFrame, stats: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_enrich_updates(
+    detail_updates: DataFrame, stats: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Append each usable fetch of a listed title to ``ENRICHED`` once, with its static stats and all features."""
 
     def merge(batch: DataFrame) -> None:

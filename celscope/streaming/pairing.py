@@ -44,14 +44,14 @@ def start_fetch_pairing(
             stats = stats.unionByName(_near(earlier_stats, new_details, within))
         PAIRS.upsert(store, pair_with_next_stats(details.distinct(), stats, within), unique=True)
 
-    both_feeds = union_all(
-        [
-            clean_cells(usable(detail_updates).where("NOT removed")).selectExpr(*_DETAILS_COLUMNS, "true AS is_details"),
-            enrich_stats(usable(stats_updates)).selectExpr(*_STATS_COLUMNS, "false AS is_details"),
-        ]
-    )
-    store = Publication(both_feeds.sparkSession, output)
-    return start_merging(both_feeds, store, merge, every)
+    store = Publication(detail_updates.sparkSession, output)
+    return start_merging(_as_one_stream(detail_updates, stats_updates), store, merge, every)
+
+
+def _as_one_stream(detail_updates: DataFrame, stats_updates: DataFrame) -> DataFrame:
+    details = clean_cells(usable(detail_updates).where("NOT removed")).select(*_DETAILS_COLUMNS)
+    stats = enrich_stats(usable(stats_updates)).select(*_STATS_COLUMNS)
+    return union_all([details.withColumn("is_details", F.lit(True)), stats.withColumn("is_details", F.lit(False))])
 
 
 def _near(stored: DataFrame, arrivals: DataFrame, within: timedelta) -> DataFrame:

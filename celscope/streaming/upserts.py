@@ -27,7 +27,9 @@ TITLE_SCORES = KeyedTable("title_scores", KEY, FETCH_ORDER)
 RANKING = "ranking"
 
 
-def start_stats_upsert(snapshot: DataFrame, stats_updates: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_stats_upsert(
+    snapshot: DataFrame, stats_updates: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``STATS``, at first the snapshot, at each title's latest fetch; quarantine unusable fetches."""
 
     def counts(fetches: DataFrame) -> DataFrame:

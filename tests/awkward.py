@@ -10,16 +10,29 @@ from tests.support import at
 HOT_TITLE = 7
 
 # Deliberately corrupted cell texts, invented for the tests.
-_JUNK = [None, "", " ", "N/A", "NaN", "-", "Unknown", "1,000", "12d", "0x1p3", "inf", "1e999", "\N{FULLWIDTH DIGIT ONE}"]
+_JUNK = [
+    None, "", " ", "N/A", "NaN", "-", "Unknown", "1,000", "12d", "0x1p3", "inf", "1e999", "\N{FULLWIDTH DIGIT ONE}"
+]
 _TITLES = [
     None, "NA", " padded ", "Dr. Moon", "DRUM, \"Live\"", "ÉTOILE", "etoile", "two\nlines", "back\\slash\\",
     "#1", "звезда", "long " * 2000 + "dr!",
 ]
 _TYPES = ["TV"] * 6 + ["Movie"] * 4 + ["movie", "TV ", "All", "Unknown", "CM", "null", None]
 _SOURCES = ["Manga", "Visual novel", "ORIGINAL game", " radio ", "Original", "Unknown", "N/A", None]
-_DATES = ["2001-01-01T00:00:00+09:00", "1999-12-31 23:59", "2020-02-29", "2021-02-29", "0000-00-00", "2001", "2011-04-03x", None]
+_DATES = [
+    "2001-01-01T00:00:00+09:00",
+    "1999-12-31 23:59",
+    "2020-02-29",
+    "2021-02-29",
+    "0000-00-00",
+    "2001",
+    "2011-04-03x",
+    None,
+]
 _YEARS = ["1999.5", "2000", "2010.0", "2011", "2020", "2021", "2026", "2027", None, None, None, "?"]
-_GENRES = ["Action"] * 5 + ["action", "Sci-Fi", "Children's", "Crime, Noir", "Drama", "Unknown", "Féerie", " Drama ", ""]
+_GENRES = ["Action"] * 5 + [
+    "action", "Sci-Fi", "Children's", "Crime, Noir", "Drama", "Unknown", "Féerie", " Drama ", ""
+]
 _STUDIOS = ["Hot"] * 9 + ["MADHOUSE", "Bones Film", "Unknown", "A & B, Ltd.", *(f"Studio {n}" for n in range(9))]
 _THEMES = ["Robots", "Orbit", "Clubs", "robots"]
 
@@ -77,7 +90,9 @@ def _details(draw: random.Random, steady: bool = False) -> dict:
         "themes": _list(draw, _THEMES),
     }
     if steady and draw.random() < 0.7:
-        row |= {"type": "TV", "score": draw.choice(["7", "7.0"]), "episodes": draw.choice([None, "?"]), "studios": "Hot"}
+        row |= {
+            "type": "TV", "score": draw.choice(["7", "7.0"]), "episodes": draw.choice([None, "?"]), "studios": "Hot"
+        }
     return row
 
 
@@ -111,7 +126,9 @@ def _delivery(draw: random.Random, number: int) -> dict:
         writer.writeheader()
         writer.writerows(cells(draw) | {KEY: key} for key in keys + keys[: draw.random() < 0.1])
         whole = draw.choice(["", "\N{BYTE ORDER MARK}"]) + text.getvalue()
-        return draw.choice([whole] * 20 + [whole.rstrip("\r\n"), whole + "5", whole + '"open', whole + "," * 30, "", None])
+        return draw.choice(
+            [whole] * 20 + [whole.rstrip("\r\n"), whole + "5", whole + '"open', whole + "," * 30, "", None]
+        )
 
     return {
         "delivery_id": number,

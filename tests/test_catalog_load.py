@@ -25,9 +25,25 @@ def test_every_absent_column_is_named(spark, tmp_path, output):
 
 
 def test_text_and_keys_survive_the_files_exactly(spark, tmp_path):
-    titles = ["a,b", '"', '""x', "back\\", '\\"', " pad ", "l\nf", "cr\r\nlf", "c\rr", "#1", "\N{BYTE ORDER MARK}x", "é" * 70_000, None]
+    titles = [
+        "a,b",
+        '"',
+        '""x',
+        "back\\",
+        '\\"',
+        " pad ",
+        "l\nf",
+        "cr\r\nlf",
+        "c\rr",
+        "#1",
+        "\N{BYTE ORDER MARK}x",
+        "é" * 70_000,
+        None,
+    ]
     keys = [-(2**63), 2**63 - 1, *range(len(titles) - 2)]
-    details = frame(spark, "title_details", [{"title_id": key, "title": text, "themes": text} for key, text in zip(keys, titles)])
+    details = frame(
+        spark, "title_details", [{"title_id": key, "title": text, "themes": text} for key, text in zip(keys, titles)]
+    )
     stats = frame(spark, "title_stats", [])
     write_csv_inputs(details, stats, str(tmp_path))
     for read, written in zip(read_csv_inputs(spark, str(tmp_path)), (details, stats)):
@@ -39,7 +55,11 @@ def test_columns_are_found_by_name_and_extras_pass_through(spark, tmp_path, outp
     inputs = write_inputs(
         tmp_path,
         [f"\N{BYTE ORDER MARK}note,image.url,{DETAILS_HEADER}", "left,x.png,1,One,TV,,,2001,7.5,,200"],
-        ["total,members,plan_to_watch,dropped,completed,watching,note,title_id", "8,999,1,1,2,4,right,1", "1,1,1,1,1,1,orphan,2"],
+        [
+            "total,members,plan_to_watch,dropped,completed,watching,note,title_id",
+            "8,999,1,1,2,4,right,1",
+            "1,1,1,1,1,1,orphan,2",
+        ],
     )
     catalog = load_catalog(spark, inputs, output, multiline)
     assert catalog.columns == [*CATALOG_COLUMNS, "members_x", "note_x", "image.url", "members_y", "note_y"]

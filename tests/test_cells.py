@@ -16,7 +16,9 @@ def test_missing_markers_match_exactly(spark):
 
 
 def test_numbers_in_every_spelling(spark):
-    cases = {"12": 12, " 012\t": 12, "+12.0": 12, "1.2E+01": 12, ".5": 0.5, "5.": 5, "-1": -1, "1e-999": 0, "\n7\r\n": 7}
+    cases = {
+        "12": 12, " 012\t": 12, "+12.0": 12, "1.2E+01": 12, ".5": 0.5, "5.": 5, "-1": -1, "1e-999": 0, "\n7\r\n": 7
+    }
     assert evaluate(spark, cells.number, cases) == list(cases.values())
 
 
@@ -24,7 +26,15 @@ def test_numbers_in_every_spelling(spark):
 def test_junk_is_no_number(spark, ansi):
     junk = [
         None, "", " ", ".", "-", "e5", "1e", "1 2", "--1", "1.2.3", "1,000", "12d", "12f", "0x1p3", "Unknown",
-        "NaN", "inf", "-Infinity", "1e999", "-1e999", "9" * 400, "\N{FULLWIDTH DIGIT ONE}", "1\N{NO-BREAK SPACE}", "\x001",
+        "NaN",
+        "inf",
+        "-Infinity",
+        "1e999",
+        "-1e999",
+        "9" * 400,
+        "\N{FULLWIDTH DIGIT ONE}",
+        "1\N{NO-BREAK SPACE}",
+        "\x001",
     ]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, cells.number, junk) == [None] * len(junk)
@@ -36,7 +46,9 @@ def test_dates_count_as_written(spark, zone):
         "2001-01-01T00:00:00+09:00": date(2001, 1, 1),
         "1999-12-31 23:59 and\nmore": date(1999, 12, 31),
         "2000-02-29": date(2000, 2, 29),
-    } | dict.fromkeys(["1900-02-29", "2001-02-30", "0000-00-00", "2001", "2001-1-1", " 2001-01-01", "2001-01-01x", "2001-01-01\n"])
+    }
+    cases |= dict.fromkeys(["1900-02-29", "2001-02-30", "0000-00-00", "2001", "2001-1-1"])
+    cases |= dict.fromkeys([" 2001-01-01", "2001-01-01x", "2001-01-01\n"])
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         assert evaluate(spark, cells.calendar_date, cases) == list(cases.values())
 
@@ -67,7 +79,10 @@ def test_lists(spark):
 
 def test_lists_survive_a_trip_through_their_text(spark):
     draw = random.Random(3)
-    lists = [["".join(draw.choices("ab é,'\"\\[]", k=draw.randint(0, 5))) for _ in range(draw.randint(0, 4))] for _ in range(3000)]
+    lists = [
+        ["".join(draw.choices("ab é,'\"\\[]", k=draw.randint(0, 5))) for _ in range(draw.randint(0, 4))]
+        for _ in range(3000)
+    ]
     expected = [[item.strip() for item in items if item.strip()] for items in lists]
     assert evaluate(spark, cells.items, map(repr, lists)) == expected
     assert evaluate(spark, cells.trimmed_items, [*lists, None, [None]], "array<string>") == [*expected, [], []]
@@ -75,4 +90,6 @@ def test_lists_survive_a_trip_through_their_text(spark):
 
 def test_very_long_lists_are_read_whole(spark):
     many, wide = [f"Studio {n}" for n in range(50_000)], ["it's a \"word\" " * 50_000 + "end"]
-    assert evaluate(spark, cells.items, [repr(many), f" {many}", ",".join(many), repr(wide)]) == [many, many, many, wide]
+    assert evaluate(
+        spark, cells.items, [repr(many), f" {many}", ",".join(many), repr(wide)]
+    ) == [many, many, many, wide]

@@ -19,7 +19,9 @@ def test_from_csv_to_report_and_export(spark, tmp_path, output, capsys):
     assert main(["load", str(tmp_path), catalog]) == 1
     assert "lacks details.csv and stats.csv" in capsys.readouterr().err
 
-    (tmp_path / "details.csv").write_text(f"{DETAILS_HEADER}\n1,Star,TV,,,2001,7\n2,Moon,TV,,,2002\n3,Sun,Movie,,,2003,8")
+    (tmp_path / "details.csv").write_text(
+        f"{DETAILS_HEADER}\n1,Star,TV,,,2001,7\n2,Moon,TV,,,2002\n3,Sun,Movie,,,2003,8"
+    )
     (tmp_path / "stats.csv").write_text(STATS_HEADER)
     assert main(["load", str(tmp_path), catalog]) == 0
     assert main(["exploration", catalog, output, "--type", "TV", "--include-unscored"]) == 0

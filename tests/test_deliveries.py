@@ -43,12 +43,20 @@ def test_records_survive_any_column_order_quoting_and_line_ending(spark):
     rows, expected = [], []
     for number in range(40):
         records = [
-            {"title_id": key} | {name: "".join(draw.choices(["N", "A", ",", '"', "\\", " ", "\n", "\r\n", "é"], k=draw.randint(0, 4))) for name in DETAIL_CELLS}
+            {"title_id": key} | {
+                name: "".join(draw.choices(["N", "A", ",", '"', "\\", " ", "\n", "\r\n", "é"], k=draw.randint(0, 4)))
+                for name in DETAIL_CELLS
+            }
             for key in range(draw.choice([0, 3, 400]))
         ]
         text = io.StringIO()
         header = draw.sample(["title_id", "extra", *DETAIL_CELLS], 17)
-        writer = csv.DictWriter(text, header, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator=draw.choice(["\n", "\r\n"]))
+        writer = csv.DictWriter(
+            text,
+            header,
+            quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
+            lineterminator=draw.choice(["\n", "\r\n"]),
+        )
         writer.writeheader()
         writer.writerows(records)
         rows.append(delivery(number) | {"details_csv": text.getvalue()})
@@ -61,9 +69,13 @@ def test_records_survive_any_column_order_quoting_and_line_ending(spark):
 
 
 def test_landing_keeps_repeats_and_lists_unreadable_files(spark, output):
-    rows = [delivery(1, ["5,A", "5,A"]) | {"stats_csv": None}, delivery(2, ['6,"open']), delivery(3) | {"details_csv": None}]
+    rows = [
+        delivery(1, ["5,A", "5,A"]) | {"stats_csv": None}, delivery(2, ['6,"open']), delivery(3) | {"details_csv": None}
+    ]
     landed = jobs.land_details(frame(spark, "csv_deliveries", rows), output)
-    assert tuples(landed, "delivery_id", "record_no", "title_id", "title", "type") == [(1, 1, 5, "A", None), (1, 2, 5, "A", None)]
+    assert tuples(landed, "delivery_id", "record_no", "title_id", "title", "type") == [
+        (1, 1, 5, "A", None), (1, 2, 5, "A", None)
+    ]
     unreadable = jobs.current_rows(Publication(spark, output), jobs.UNREADABLE)
     assert tuples(unreadable, "delivery_id", "reason") == [(2, "malformed"), (3, "absent")]
 
@@ -72,9 +84,16 @@ def test_loading_a_delivery_again_replaces_its_rows(spark, output):
     def load(*rows):
         loaded = jobs.load_deliveries(frame(spark, "csv_deliveries", rows), output)
         quarantine = jobs.current_rows(Publication(spark, output), jobs.QUARANTINE)
-        return tuples(loaded, "delivery_id", "title_id", "title", "has_stats"), tuples(quarantine, "delivery_id", "details_problem", "details_csv")
+        return tuples(loaded, "delivery_id", "title_id", "title", "has_stats"), tuples(
+            quarantine, "delivery_id", "details_problem", "details_csv"
+        )
 
-    first = [delivery(1, ["5,A", "6,B"], ["5", "9"]), delivery(2, ["5,C", "5,C"]), delivery(3, ["x,D"], ["y"]), delivery(4, ["5,E"])]
+    first = [
+        delivery(1, ["5,A", "6,B"], ["5", "9"]),
+        delivery(2, ["5,C", "5,C"]),
+        delivery(3, ["x,D"], ["y"]),
+        delivery(4, ["5,E"]),
+    ]
     assert load(*first) == (
         [(1, 5, "A", True), (1, 6, "B", False), (3, None, "D", True), (4, 5, "E", False)],
         [(2, "repeated_key", DETAILS_HEADER + "\n5,C\n5,C")],

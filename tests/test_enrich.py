@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from celscope.errors import RepeatedKeyError
 from celscope.operators import joins, quality
 from celscope.operators.enrich import enrich_catalog, enrich_details
+from celscope.rules import FeatureRules
 from celscope.schema import CATALOG_COLUMNS
 from tests.support import catalog_of, frame, tuples
 
@@ -18,7 +19,11 @@ def test_catalog_has_its_declared_columns(spark):
 
 
 def test_stated_year_beats_start_date(spark):
-    rows = [{"year": 2005, "start_date": "1999-01-01"}, {"year": "?", "start_date": "1999-01-01"}, {"start_date": "2001-02-30"}]
+    rows = [
+        {"year": 2005, "start_date": "1999-01-01"},
+        {"year": "?", "start_date": "1999-01-01"},
+        {"start_date": "2001-02-30"},
+    ]
     assert derived(spark, rows, "year_clean") == [2005, 1999, None]
 
 
@@ -36,9 +41,18 @@ def test_era_and_age_at_their_edges(spark):
     ]
 
 
-def test_current_year_is_a_setting(spark):
-    details = frame(spark, "title_details", [{"title_id": 1, "year": "2026"}])
-    assert tuples(enrich_details(details, current_year=2030), "age_years") == [(4,)]
+def test_rules_can_be_replaced(spark):
+    title = {"title_id": 1, "start_date": "Apr 3, 2026", "source": "Visual novel", "type": "TV", "studios": "Ours"}
+    rules = FeatureRules(
+        current_year=2030,
+        date_formats=["MMM d, yyyy"],
+        top_tier_studios=["OURS"],
+        source_keywords={"Game": ["visual novel"]},
+        episode_minutes={"TV": 45},
+    )
+    enriched = enrich_details(frame(spark, "title_details", [title]), rules)
+    columns = ("age_years", "top_tier_studio_flag", "source_class", "est_duration_min")
+    assert tuples(enriched, *columns) == [(4, 1, "Game", 45)]
 
 
 def test_ratios_are_unclamped_and_null_unless_finite(spark):
@@ -68,7 +82,9 @@ def test_primary_studio_and_top_tier_flag(spark):
 
 
 def test_watch_bands_include_their_upper_edge(spark):
-    cases = [("TV", 5), ("OVA", 12), ("Special", 39), ("TV", 125), ("movie", 130), ("Movie", 0), (None, -5), ("TV", 1e308)]
+    cases = [
+        ("TV", 5), ("OVA", 12), ("Special", 39), ("TV", 125), ("movie", 130), ("Movie", 0), (None, -5), ("TV", 1e308)
+    ]
     rows = [{"type": kind, "episodes": episodes} for kind, episodes in cases]
     assert derived(spark, rows, "total_watch_time_hours", "binge_category") == [
         (2, "Quick Watch (< 2h)"),
@@ -98,7 +114,11 @@ def test_join_keeps_all_details_and_matches_null_keys(spark):
 
 @pytest.mark.parametrize(
     ("left", "right", "message"),
-    [([1, 1], [1], "details has 1 in 2 rows"), ([1], [9, 9], "stats has 9 in 2"), ([None, None], [], "details has None")],
+    [
+        ([1, 1], [1], "details has 1 in 2 rows"),
+        ([1], [9, 9], "stats has 9 in 2"),
+        ([None, None], [], "details has None"),
+    ],
 )
 def test_repeated_key_fails_matched_or_not(spark, left, right, message):
     details = frame(spark, "title_details", [{"title_id": key} for key in left])

@@ -37,13 +37,17 @@ def by_title(rows):
 def test_score_model_beats_the_mean_without_seeing_the_holdout(spark, catalog, tmp_path, output):
     predictions = by_title(score.train_score_model(catalog, output).predictions)
     held, learnt = predictions[predictions.holdout], predictions[~predictions.holdout]
-    error, baseline = (np.sqrt(((held.score - guess) ** 2).mean()) for guess in (held.predicted_score, learnt.score.mean()))
+    error, baseline = (
+        np.sqrt(((held.score - guess) ** 2).mean()) for guess in (held.predicted_score, learnt.score.mean())
+    )
     assert len(predictions) == catalog.count()
     assert predictions.predicted_score.between(0, 10).all()
     assert error < 0.8 * baseline
 
     store = Publication(spark, output)
-    assert store.notes[QUALITY] == pytest.approx({"holdout_titles": held.score.count(), "rmse": error, "baseline_rmse": baseline})
+    assert store.notes[QUALITY] == pytest.approx(
+        {"holdout_titles": held.score.count(), "rmse": error, "baseline_rmse": baseline}
+    )
     assert by_title(score.predict_scores(store, catalog_of(spark, STRANGERS))).predicted_score.between(0, 10).all()
 
     again = score.train_score_model(tampered(catalog, "score", 1.0).drop("rank"), str(tmp_path / "again"))
@@ -61,7 +65,10 @@ def test_drop_risk_is_well_ranked_and_calibrated_without_seeing_the_holdout(spar
     assert held.risk.mean() == pytest.approx(held.high_drop.mean(), abs=0.03)
 
     details_only = catalog.drop(*STATS_CELLS, "completion_ratio", "backlog_ratio", "drop_rate")
-    assert_same_rows(drop_risk.predict_drop_risk(Publication(spark, output), details_only), trained.predictions.select("title_id", "risk"))
+    assert_same_rows(
+        drop_risk.predict_drop_risk(Publication(spark, output), details_only),
+        trained.predictions.select("title_id", "risk"),
+    )
 
     again = drop_risk.train_drop_risk_model(tampered(catalog, "drop_rate", 1.0), str(tmp_path / "again"))
     assert np.allclose(by_title(again.predictions).risk, predictions.risk, rtol=0, atol=1e-7)
@@ -76,8 +83,12 @@ def test_genre_model_beats_the_commonest_genre_without_seeing_the_holdout(spark,
     baseline = np.mean([known.index[0] in listed for listed in held.genres_list])
     assert titles.suggested_genre.isin(known.index).all()
     assert hit_rate > baseline + 0.25
-    assert trained.quality == pytest.approx({"holdout_titles": len(held), "hit_rate": hit_rate, "baseline_hit_rate": baseline})
-    strangers = genres.suggest_genres(Publication(spark, output), catalog_of(spark, STRANGERS).drop("genres", "genres_list"))
+    assert trained.quality == pytest.approx(
+        {"holdout_titles": len(held), "hit_rate": hit_rate, "baseline_hit_rate": baseline}
+    )
+    strangers = genres.suggest_genres(
+        Publication(spark, output), catalog_of(spark, STRANGERS).drop("genres", "genres_list")
+    )
     assert by_title(strangers).suggested_genre.isin(known.index).tolist() == [True, True]
 
     again = genres.train_genre_model(tampered(catalog, "genres_list", ["Leak"]), str(tmp_path / "again"))
@@ -110,7 +121,9 @@ def test_segments_are_tight_settled_and_repeatable(spark, features, tmp_path, ou
     assert (placed.distance**2).sum() < 0.5 * (points**2).sum().sum()
 
     store = Publication(spark, output)
-    assert np.allclose(store.read(segments.SEGMENT_MEANS).orderBy("segment").drop("segment", "titles").toPandas(), means)
+    assert np.allclose(
+        store.read(segments.SEGMENT_MEANS).orderBy("segment").drop("segment", "titles").toPandas(), means
+    )
     assert store.read(segments.SCALING).first().score_deviation == pytest.approx(values.score.std())
     assert_same_rows(segments.segment_titles(features.repartition(3, "score"), str(tmp_path / "again")), result)
 
@@ -126,7 +139,9 @@ def test_components_rebuild_the_correlation_matrix_of_the_varying_features(featu
     loadings = table.pivot(index="feature", columns="component", values="loading").loc[varying].to_numpy()
     per_component = table.groupby("component").first()
     assert len(table) == 36
-    assert np.allclose(loadings @ np.diag(per_component.eigenvalue) @ loadings.T, by_title(features)[varying].corr(), atol=1e-10)
+    assert np.allclose(
+        loadings @ np.diag(per_component.eigenvalue) @ loadings.T, by_title(features)[varying].corr(), atol=1e-10
+    )
     assert np.allclose(loadings.T @ loadings, np.eye(6))
     assert per_component.eigenvalue.is_monotonic_decreasing
     assert per_component.explained_share.sum() == pytest.approx(1)

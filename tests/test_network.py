@@ -51,7 +51,9 @@ def test_influence_matches_the_exact_pagerank(spark, either_path):
     moves = np.where(weights.any(axis=1, keepdims=True), weights, 1)
     moves /= moves.sum(axis=1, keepdims=True)
     ranks = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
-    expected = [(name, np.count_nonzero(row), pytest.approx(rank, rel=1e-7)) for name, row, rank in zip(names, weights, ranks)]
+    expected = [
+        (name, np.count_nonzero(row), pytest.approx(rank, rel=1e-7)) for name, row, rank in zip(names, weights, ranks)
+    ]
     assert tuples(network.studio_influence(catalog_of(spark, [{"studios": studios} for studios in lists]))) == expected
 
 

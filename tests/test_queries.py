@@ -42,7 +42,9 @@ def test_query_matches_its_sql_on_awkward_tables_with_hot_keys(spark, awkward_di
 
 def test_only_needed_columns_are_read_and_each_is_parsed_once(spark, data_root, plan_of):
     plan = plan_of(exploration.top_studios(spark, str(data_root / "sf0.001")))
-    assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<start_date:string,year:string,score:string,studios:string>"]
+    assert re.findall(r"ReadSchema: (.*)", plan) == [
+        "struct<start_date:string,year:string,score:string,studios:string>"
+    ]
     assert plan.count("try_cast(score") == 1
     assert "TakeOrderedAndProject" in plan
 
@@ -54,6 +56,8 @@ def test_rankings_per_group_are_cut_before_the_shuffle(spark, data_root, plan_of
 
 def test_filters_reach_the_files_of_a_published_catalog(spark, data_root, output, plan_of):
     catalog = publish_table(inputs.catalog(spark, str(data_root / "sf0.001")), output, CATALOG)
-    (pushed,) = re.findall(r"PushedFilters: (.*)", plan_of(select_titles(catalog, Filters(score_lo=7, selected_type="TV"))))
+    (pushed,) = re.findall(
+        r"PushedFilters: (.*)", plan_of(select_titles(catalog, Filters(score_lo=7, selected_type="TV")))
+    )
     assert "EqualTo(type,TV)" in pushed
     assert "GreaterThanOrEqual(score,7.0)" in pushed

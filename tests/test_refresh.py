@@ -24,7 +24,9 @@ def stop_after_first_batch(patch, merge_name):
 
 
 def unusable_ids(data_dir, feed):
-    return tuples(run_sql(data_dir, f"SELECT DISTINCT fetch_id FROM {feed} WHERE title_id IS NULL OR fetched_at IS NULL"))
+    return tuples(
+        run_sql(data_dir, f"SELECT DISTINCT fetch_id FROM {feed} WHERE title_id IS NULL OR fetched_at IS NULL")
+    )
 
 
 def test_late_fetch_neither_overwrites_nor_revives(spark, output):
@@ -32,7 +34,9 @@ def test_late_fetch_neither_overwrites_nor_revives(spark, output):
         stamps = {"fetched_at": at(days=fetched), "received_at": at(days=received)}
         return {"fetch_id": number, "title_id": key, "removed": title is None, "title": title} | stamps
 
-    snapshot = frame(spark, "title_details", [{"title_id": key, "title": "snapshot", "score": "N/A"} for key in (1, 2, 3)])
+    snapshot = frame(
+        spark, "title_details", [{"title_id": key, "title": "snapshot", "score": "N/A"} for key in (1, 2, 3)]
+    )
     first = [fetch(1, 1, 5, 5, "new"), fetch(2, 2, 5, 5), fetch(3, 99, 5, 5)]
     late = [fetch(4, 1, 1, 9, "old"), fetch(5, 2, 1, 9, "revived"), fetch(6, 4, 1, 9, "added")]
     refresh.upsert_details(snapshot, frame(spark, "detail_updates", first), output)

@@ -50,7 +50,9 @@ def test_statistics_report_names_the_sections_it_skips(spark, catalog, output, c
     report = reports.statistics_report(catalog, output, Filters(selected_type="Movie"))
     assert report.skipped == Publication(spark, output).notes["skipped_sections"] == ["scaling", "correlation"]
     assert "scaling, correlation" in caplog.text
-    assert tuples(report.rows.where("section = 'shape'"), "metric", "value") == [("columns", 41), ("filtered_rows", 8), ("rows", 120)]
+    assert tuples(report.rows.where("section = 'shape'"), "metric", "value") == [
+        ("columns", 41), ("filtered_rows", 8), ("rows", 120)
+    ]
 
 
 def test_statistics_report_checks_the_chosen_feature(catalog, output):
@@ -63,7 +65,10 @@ def test_statistics_report_checks_the_chosen_feature(catalog, output):
 
 @pytest.mark.parametrize(
     ("job", "expected"),
-    [(reports.exploration_report, sections.EXPLORATION_SECTIONS), (reports.statistics_report, sections.STATISTICS_SECTIONS)],
+    [
+        (reports.exploration_report, sections.EXPLORATION_SECTIONS),
+        (reports.statistics_report, sections.STATISTICS_SECTIONS),
+    ],
 )
 def test_empty_selection_is_reported_and_does_not_fail(catalog, output, job, expected):
     report = job(catalog, output, Filters(selected_genres=["Western"]))
@@ -77,7 +82,9 @@ def test_export(catalog, tmp_path, output):
 
     everything = Filters(include_unscored=True)
     assert_same_rows(reports.export_titles(catalog, output, everything, columns=[]), catalog)
-    assert tuples(reports.export_titles(catalog, output, everything, "TLE 11?$", ["title"])) == [(1, "Title 1"), (11, "Title 11")]
+    assert tuples(
+        reports.export_titles(catalog, output, everything, "TLE 11?$", ["title"])
+    ) == [(1, "Title 1"), (11, "Title 11")]
 
 
 def test_preset_run_resumes_and_matches_the_single_reports(spark, catalog, tmp_path, output, monkeypatch):

@@ -57,7 +57,14 @@ def test_filters(spark, filters, expected):
 
 @pytest.mark.parametrize(
     ("pattern", "expected"),
-    [("dr.", [0, 1]), ("étoile", [2]), ("ЗВЕЗДА", [4]), ("^moon|star$", []), (r"^\w+$", [1, 2, 3, 4]), ("", [0, 1, 2, 3, 4, 5, 6])],
+    [
+        ("dr.", [0, 1]),
+        ("étoile", [2]),
+        ("ЗВЕЗДА", [4]),
+        ("^moon|star$", []),
+        (r"^\w+$", [1, 2, 3, 4]),
+        ("", [0, 1, 2, 3, 4, 5, 6]),
+    ],
 )
 def test_search(spark, pattern, expected):
     titles = ["Dr. Moon", "Drum", "ÉTOILE", "etoile", "Звезда", "star\nmoon", None]
@@ -78,7 +85,9 @@ def test_explorer_columns_and_errors(spark):
 def test_any_number_of_saved_searches(spark):
     catalog = catalog_of(spark, [{"title": "a" * length, "score": 7, "year": 2000} for length in range(1, 101)])
     saved = [{"preset_id": length, "search_text": f"A{{{length}}}"} for length in range(1, 101)]
-    resolved = presets.resolve_presets(frame(spark, "filter_presets", [{"preset_id": 0, "search_text": "*"}, *saved]), catalog)
+    resolved = presets.resolve_presets(
+        frame(spark, "filter_presets", [{"preset_id": 0, "search_text": "*"}, *saved]), catalog
+    )
     expected = [(0, "invalid", 100, None), *((length, "searched", 100, 101 - length) for length in range(1, 101))]
     assert tuples(presets.title_search(catalog, resolved)) == expected
 
@@ -98,7 +107,9 @@ def test_genre_mentions_count_repeats_and_tie_by_name(spark):
 
 
 def test_moving_average_spans_observed_years_and_skips_nulls(spark):
-    rows = [{"year": year, "score": score} for year, score in [(1990, 6), (1991, None), (1995, 8), (2000, 10), (None, 1)]]
+    rows = [
+        {"year": year, "score": score} for year, score in [(1990, 6), (1991, None), (1995, 8), (2000, 10), (None, 1)]
+    ]
     trend = breakdowns.yearly_trend(catalog_of(spark, rows))
     assert tuples(trend, "year_clean", "avg_score_ma3") == [(1990, 6), (1991, 6), (1995, 7), (2000, 9)]
 
@@ -124,12 +135,17 @@ def test_small_selection_is_sampled_whole(spark):
 
 @pytest.mark.parametrize(
     ("query", "condition"),
-    [(exploration.sample_score_members, "members > 0"), (exploration.sample_score_completion, "completion_ratio IS NOT NULL")],
+    [
+        (exploration.sample_score_members, "members > 0"),
+        (exploration.sample_score_completion, "completion_ratio IS NOT NULL"),
+    ],
 )
 def test_samples_represent_the_eligible_titles(spark, data_root, query, condition):
     data_dir = str(data_root / "sf0.01")
     sample = query(spark, data_dir)
-    drawn, eligible = tuples(sample), tuples(inputs.selected_catalog(spark, data_dir).where(condition).select(sample.columns))
+    drawn, eligible = tuples(sample), tuples(
+        inputs.selected_catalog(spark, data_dir).where(condition).select(sample.columns)
+    )
     assert len(set(drawn)) == 2000
     assert set(drawn) <= set(eligible)
     scores = [row[-1] for row in eligible]

@@ -8,10 +8,14 @@ from tests.support import tuples
 
 
 def test_quantiles_lie_within_their_rank_error(spark):
-    rows = spark.range(200_000).selectExpr("exp(hash(id) / 2e8) AS tailed", "if(id % 4 = 0, NULL, double(id % 3)) AS tied", "double(NULL) AS absent")
+    rows = spark.range(200_000).selectExpr(
+        "exp(hash(id) / 2e8) AS tailed", "if(id % 4 = 0, NULL, double(id % 3)) AS tied", "double(NULL) AS absent"
+    )
     values = rows.toPandas()
     estimates = tuples(sketches.feature_quantiles(rows, rows.columns))
-    assert [row[:2] for row in estimates] == [(feature, pct) for feature in ("tailed", "tied") for pct in sketches.PERCENTILES]
+    assert [row[:2] for row in estimates] == [
+        (feature, pct) for feature in ("tailed", "tied") for pct in sketches.PERCENTILES
+    ]
     for feature, pct, n, estimate in estimates:
         assert n == values[feature].count()
         assert (values[feature] == estimate).any()
@@ -41,7 +45,9 @@ def test_frequent_studios_among_very_many(spark):
     ends = np.ceil(np.cumsum(list(shares.values())) * credits)
     studio = " ".join(f"WHEN place < {end} THEN '{name}'" for name, end in zip(shares, ends))
     catalog = spark.range(titles).selectExpr(
-        f"id * 7919 % {titles} AS place", f"CASE {studio} ELSE string(id) END AS name", "array(name, name) AS studios_list"
+        f"id * 7919 % {titles} AS place",
+        f"CASE {studio} ELSE string(id) END AS name",
+        "array(name, name) AS studios_list",
     )
     assert tuples(sketches.frequent_studios(catalog)) == [
         (name, pytest.approx(shares[name] * credits, abs=0.001 * credits), pytest.approx(credits, abs=1))

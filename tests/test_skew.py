@@ -1,7 +1,6 @@
 """Splitting hot keys must change no result, and must really split them."""
 
 import random
-from collections import defaultdict
 from datetime import timedelta
 from itertools import accumulate, groupby
 
@@ -42,8 +41,14 @@ def test_broadcast_follows_the_measured_size(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, as_if_large, how):
-    rows = frame(spark, "id bigint, key bigint", enumerate([None] * 50 + [-5] * 50 + skewed_keys(random.Random(1), 400)))
-    table = frame(spark, "key bigint, label string", [(0, "again"), (None, "null"), *((key, str(key)) for key in range(0, 200, 2))])
+    rows = frame(
+        spark, "id bigint, key bigint", enumerate([None] * 50 + [-5] * 50 + skewed_keys(random.Random(1), 400))
+    )
+    table = frame(
+        spark,
+        "key bigint, label string",
+        [(0, "again"), (None, "null"), *((key, str(key)) for key in range(0, 200, 2))],
+    )
     assert_same_rows(balanced_join(rows, table, ["key"], how, ["id"]), rows.join(table, "key", how))
 
 
@@ -68,7 +73,9 @@ def test_top_rows_with_a_limit_per_group(spark):
 
 
 def test_latest_takes_the_whole_row(spark):
-    rows = frame(spark, "key int, stamp int, value string", [(1, None, "old"), (1, 2, None), (1, 1, "mid"), (2, None, "only")])
+    rows = frame(
+        spark, "key int, stamp int, value string", [(1, None, "old"), (1, 2, None), (1, 1, "mid"), (2, None, "only")]
+    )
     assert tuples(latest(rows, ["key"], ["stamp"])) == [(1, 2, None), (2, None, "only")]
 
 
@@ -81,12 +88,20 @@ def test_as_of_join(spark, either_path, forward, tolerance):
     )
 
     def nearest(key, time):
-        gaps = [((when - time) if forward else (time - when), number if forward else -number, number) for own, when, number in versions if own == key]
+        gaps = [
+            ((when - time) if forward else (time - when), number if forward else -number, number)
+            for own, when, number in versions
+            if own == key
+        ]
         return min((gap for gap in gaps if timedelta(0) <= gap[0] <= (tolerance or timedelta.max)), default=[None])[-1]
 
     schema = "key bigint, time timestamp, id bigint"
-    matched = as_of_join(frame(spark, schema, events), frame(spark, schema, versions), "key", "time", "id", forward, tolerance)
-    assert tuples(matched.selectExpr("id", "match.id AS partner")) == [(number, nearest(key, time)) for key, time, number in events]
+    matched = as_of_join(
+        frame(spark, schema, events), frame(spark, schema, versions), "key", "time", "id", forward, tolerance
+    )
+    assert tuples(matched.selectExpr("id", "match.id AS partner")) == [
+        (number, nearest(key, time)) for key, time, number in events
+    ]
 
 
 @pytest.mark.parametrize("steadiness", [0.0, 0.97])

@@ -11,7 +11,9 @@ from tests.support import frame, tuples
 
 def numbers(spark, **columns):
     schema = ", ".join(["title_id bigint", *(f"{name} double" for name in columns)])
-    cells = ([None if value is None or np.isnan(value) else float(value) for value in values] for values in columns.values())
+    cells = (
+        [None if value is None or np.isnan(value) else float(value) for value in values] for values in columns.values()
+    )
     return frame(spark, schema, ((key, *row) for key, row in enumerate(zip(*cells))))
 
 
@@ -38,7 +40,9 @@ def test_scaling_summary(spark):
     ("values", "expected"), [([0, 5, 10, None], [(1, 0, 5, 1), (2, 5, 10, 2)]), ([3, 3], [(1, 3, 3, 2)]), ([None], [])]
 )
 def test_histogram(spark, values, expected):
-    assert tuples(distributions.histogram(distributions.value_counts(numbers(spark, x=values), "x"), bins=2)) == expected
+    assert tuples(
+        distributions.histogram(distributions.value_counts(numbers(spark, x=values), "x"), bins=2)
+    ) == expected
 
 
 @pytest.mark.parametrize(
@@ -69,7 +73,8 @@ def test_pearson_skips_nulls_by_pair_at_any_offset(spark, offset):
     rows = numbers(spark, a=table.a + offset, b=table.b, c=table.c)
     measured = tuples(pearson(rows, combinations("abc", 2)), "col_x", "col_y", "n", "r")
     assert measured == [
-        (x, y, len(table[[x, y]].dropna()), pytest.approx(table[x].corr(table[y]), abs=1e-6)) for x, y in combinations("abc", 2)
+        (x, y, len(table[[x, y]].dropna()), pytest.approx(table[x].corr(table[y]), abs=1e-6))
+        for x, y in combinations("abc", 2)
     ]
 
 
@@ -86,7 +91,9 @@ def test_coverage_threshold(spark, titles, needed):
 
     rows = numbers(spark, few=column(needed - 1), enough=column(needed), full=column(titles))
     coverage = correlation.coverage(correlation.count_values(rows, ["few", "enough"]))
-    assert tuples(coverage, "column_name", "min_valid", "eligible") == [("enough", needed, True), ("few", needed, False)]
+    assert tuples(coverage, "column_name", "min_valid", "eligible") == [
+        ("enough", needed, True), ("few", needed, False)
+    ]
     assert tuples(correlation.correlation_matrix(rows, ["few", "enough"])) == []
     assert tuples(correlation.correlation_matrix(rows, ["few", "enough", "full"])) == [
         ("enough", "enough", needed, 1),

@@ -40,7 +40,9 @@ def test_batches_disorder_and_a_replay_do_not_matter(spark, tmp_path, output, mo
 
 def test_pair_is_corrected_when_an_earlier_partner_arrives(spark, tmp_path, output):
     def fetch(number, **offset):
-        return {"fetch_id": number, "title_id": 1, "fetched_at": at(**offset), "received_at": at(days=60), "removed": False}
+        return {
+            "fetch_id": number, "title_id": 1, "fetched_at": at(**offset), "received_at": at(days=60), "removed": False
+        }
 
     def partner_after(*stats):
         add_file(tmp_path, "stats_updates", stats)
@@ -53,16 +55,26 @@ def test_pair_is_corrected_when_an_earlier_partner_arrives(spark, tmp_path, outp
 
 
 def test_faulty_deliveries_and_keyless_records_are_quarantined(spark, tmp_path, output):
-    add_file(tmp_path, "csv_deliveries", [delivery(1, ["5,Kept", "x,Keyless"], ["?,3"]), delivery(2, ["6,Lost"], ["6", "6"])])
+    add_file(
+        tmp_path, "csv_deliveries", [delivery(1, ["5,Kept", "x,Keyless"], ["?,3"]), delivery(2, ["6,Lost"], ["6", "6"])]
+    )
     assert tuples(streams.stream_delivery_ingest(spark, str(tmp_path), output), "title_id", "title") == [(5, "Kept")]
     store = Publication(spark, output)
-    assert tuples(upserts.FAULTY_DELIVERIES.read(store), "delivery_id", "details_problem", "stats_problem") == [(2, None, "repeated_key")]
-    assert tuples(upserts.KEYLESS_RECORDS.read(store), "side", "title", "watching") == [("details", "Keyless", None), ("stats", None, "3")]
+    assert tuples(
+        upserts.FAULTY_DELIVERIES.read(store), "delivery_id", "details_problem", "stats_problem"
+    ) == [(2, None, "repeated_key")]
+    assert tuples(upserts.KEYLESS_RECORDS.read(store), "side", "title", "watching") == [
+        ("details", "Keyless", None), ("stats", None, "3")
+    ]
 
 
 def test_running_stream_publishes_after_each_batch(spark, tmp_path, output):
     for number, key in enumerate([1, None]):
-        add_file(tmp_path, "stats_updates", [{"fetch_id": number, "title_id": key, "fetched_at": at(), "received_at": at(), "total": "4"}])
+        add_file(
+            tmp_path,
+            "stats_updates",
+            [{"fetch_id": number, "title_id": key, "fetched_at": at(), "received_at": at(), "total": "4"}],
+        )
     snapshot = frame(spark, "title_stats", [{"title_id": 1, "watching": "9", "total": "9"}])
     feed = stream_table(spark, str(tmp_path), "stats_updates", files_per_batch=1)
     running = upserts.start_stats_upsert(snapshot, feed, output, every="100 milliseconds")
