@@ -9,64 +9,77 @@ from pyspark.sql import functions as F
 
 from celscope.jobs.catalog import CATALOG
 from celscope.operators import sections
-from celscope.operators.joins import union_all
 from celscope.operators.presets import PRESET, resolve_presets, select_for_presets
 from celscope.sources.incremental import append_batch
 from celscope.sources.publication import Publication
-from celscope.sources.workspace import materialize
+from celscope.sources.workspace import unit_of_work
 
 EXPLORATION, STATISTICS, MANIFEST = "exploration", "statistics", "manifest"
+PRESETS_PER_WAVE = 32
 
+_MANIFEST_SCHEMA = (
+    f"{PRESET} bigint, view_name string, titles bigint, status string, has_scaling boolean, has_correlation boolean"
+)
 
-def run_preset_reports(catalog: DataFrame, presets: DataFrame, output: str, presets_per_wave: int = 64) -> DataFrame:
+
+def run_preset_reports(
+    catalog: DataFrame, presets: DataFrame, output: str, presets_per_wave: int = PRESETS_PER_WAVE
+) -> DataFrame:
     """Publish the report of each preset that the manifest lacks, and return the manifest.
 
-    The catalogue is computed and stored once, so a restart reports on the same data. Presets are
-    taken in waves that share their passes over it; a wave's reports and manifest rows appear together.
+    The catalogue is computed and stored once, so a restart reports on the same data. Presets of one
+    view are taken in waves that share their passes over it. A wave's reports and its manifest rows
+    are published together.
     """
     if presets_per_wave < 1:
         raise ValueError("a wave needs at least one preset")
     store = Publication(catalog.sparkSession, output)
-    if not store.has(CATALOG):
+    if not store.has(MANIFEST):
         with store.release():
             store.replace(CATALOG, catalog)
+            store.declare(MANIFEST, _MANIFEST_SCHEMA)
     catalog = store.read(CATALOG)
     presets = resolve_presets(presets, catalog)
 
-    while True:
-        pending = presets.join(store.read(MANIFEST), PRESET, "left_anti") if store.has(MANIFEST) else presets
-        wave = [row[PRESET] for row in pending.select(PRESET).orderBy(PRESET).take(presets_per_wave)]
-        if wave or not store.has(MANIFEST):
-            publish_wave(store, catalog, presets.where(F.col(PRESET).isin(wave)))
-        if len(wave) < presets_per_wave:
-            return store.read(MANIFEST)
-
-
-def publish_wave(store: Publication, catalog: DataFrame, wave: DataFrame) -> None:
-    """Write the reports of some resolved presets and enter them in the manifest, as one release."""
-    explored = select_for_presets(catalog, wave.where("NOT statistics_view"))
-    studied = select_for_presets(catalog, wave.where("statistics_view"))
-    studied = materialize(studied.select(PRESET, *sections.STATISTICS_COLUMNS))
-    views = {
-        EXPLORATION: sections.exploration_sections(explored, catalog, F.col("top_n"), [PRESET, "top_n"]).drop("top_n"),
-        STATISTICS: sections.statistics_sections(studied, catalog, by=[PRESET]),
-    }
-    with store.release():
-        written = [store.append(view, rows, partition_by=[PRESET]) for view, rows in views.items()]
-        append_batch(store, MANIFEST, _manifest(wave, union_all(written)))
-
-
-def _manifest(wave: DataFrame, reports: DataFrame) -> DataFrame:
+    for view, report in ((EXPLORATION, _exploration_reports), (STATISTICS, _statistics_reports)):
+        of_view = presets.where(F.col("statistics_view") == (view == STATISTICS))
+        while pending := _next_pending(store, of_view, presets_per_wave):
+            wave = of_view.where(F.col(PRESET).isin(pending))
+            with unit_of_work(), store.release():
+                written = store.append(view, report(catalog, wave), partition_by=[PRESET])
+                append_batch(store, MANIFEST, _manifest(wave, view, written))
+    return store.read(MANIFEST)
+
+
+def _next_pending(store: Publication, presets: DataFrame, limit: int) -> list[int]:
+    pending = presets.select(PRESET).join(store.read(MANIFEST), PRESET, "left_anti")
+    return [row[PRESET] for row in pending.orderBy(PRESET).take(limit)]
+
+
+def _exploration_reports(catalog: DataFrame, wave: DataFrame) -> DataFrame:
+    selections = select_for_presets(catalog, wave)
+    return sections.exploration_sections(selections, catalog, F.col("top_n"), [PRESET, "top_n"]).drop("top_n")
+
+
+def _statistics_reports(catalog: DataFrame, wave: DataFrame) -> DataFrame:
+    # Matching the stored catalogue again for each section is cheaper than storing every match.
+    selections = select_for_presets(catalog, wave).select(PRESET, *sections.STATISTICS_COLUMNS)
+    return sections.statistics_sections(selections, catalog, by=[PRESET])
+
+
+def _manifest(wave: DataFrame, view: str, reports: DataFrame) -> DataFrame:
     """Describe each preset by what was really written for it."""
-    size = F.expr("CASE WHEN section = 'kpi' THEN n WHEN metric = 'filtered_rows' THEN bigint(value) END")
-    contents = reports.groupBy(PRESET).agg(F.max(size).alias("titles"), F.collect_set("section").alias("sections"))
+    size = "if(section = 'kpi', n, 0)" if view == EXPLORATION else "if(metric = 'filtered_rows', value, 0)"
+    contents = reports.groupBy(PRESET).agg(
+        F.max(F.expr(size)).cast("bigint").alias("titles"), F.collect_set("section").alias("sections")
+    )
 
     def has(section: str) -> Column:
         return F.when(F.col("statistics_view"), F.array_contains("sections", section)).alias(f"has_{section}")
 
     return wave.join(contents, PRESET, "left").select(
         PRESET,
-        F.when(F.col("statistics_view"), STATISTICS).otherwise(EXPLORATION).alias("view_name"),
+        F.lit(view).alias("view_name"),
         F.coalesce("titles", F.lit(0)).alias("titles"),
         F.when(F.col("titles") > 0, "written").otherwise("empty").alias("status"),
         has("scaling"),

@@ -100,7 +100,7 @@ def _merge_new_arrivals(
 
     pending = union_all(unmerged(feed).select(F.unix_micros("received_at").alias("arrival")) for feed in feeds)
     shares = [number / batches for number in range(1, batches + 1)]
-    cuts, last = pending.agg(F.percentile_approx("arrival", shares), F.max("arrival")).first()
+    cuts, last = pending.agg(F.percentile_approx("arrival", shares, accuracy=100 * batches), F.max("arrival")).first()
     if last is None:
         return
     for through in sorted({*cuts[:-1], last}):

@@ -10,18 +10,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celscope.functions import cells
-from celscope.functions.features import first_match
+from celscope.functions.features import band_label, first_match
 from celscope.functions.numeric import utc_day
 from celscope.operators.enrich import clean_cells, enrich_details, enrich_stats
 from celscope.operators.joins import union_all
 from celscope.operators.ordered import latest
 from celscope.operators.pushdown import parse_once
 from celscope.operators.temporal import as_of_join, collapse_runs
+from celscope.rules import Band
 from celscope.schema import DETAIL_CELLS, FETCH_ORDER, KEY, LIST_CELLS, NUMBER_CELLS
 
 TRACKED_COLUMNS = ("type", "score", "episodes", "primary_studio")
 PAIRING_WINDOW = timedelta(minutes=10)
 
+# How long after it was made a fetch arrived, in seconds.
+DELAY_BANDS = (
+    Band("early", 0, includes_upper=False),
+    Band("within a minute", 60),
+    Band("within an hour", 3_600),
+    Band("within a day", 86_400),
+    Band("within a week", 604_800),
+    Band("later"),
+)
+
 
 def usable(feed: DataFrame) -> DataFrame:
     """The fetches that say which title they describe, and when."""
@@ -41,6 +52,16 @@ def as_fetches(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def feed_delays(feed: DataFrame) -> DataFrame:
+    """Per band of delay, or 'unusable': the distinct fetches, their surplus copies and the longest delay."""
+    seconds = F.when(_is_usable(), (F.unix_micros("received_at") - F.unix_micros("fetched_at")) / 1e6)
+    fetches = feed.groupBy("fetch_id", seconds.alias("seconds")).agg(F.count("*").alias("rows"))
+    band = F.when(F.col("seconds").isNull(), "unusable").otherwise(band_label(F.col("seconds"), DELAY_BANDS))
+    return fetches.groupBy(band.alias("delay")).agg(
+        F.count("*").alias("fetches"), F.sum(F.col("rows") - 1).alias("copies"), F.max("seconds").alias("max_seconds")
+    )
+
+
 def title_history(detail_updates: DataFrame) -> DataFrame:
     """Each title's versions of type, score, episodes and primary studio, with their validity periods."""
     tracked = (F.when(~F.col("removed"), F.col(name)).alias(name) for name in TRACKED_COLUMNS)

@@ -7,6 +7,7 @@ an executor repeats at most that pass.
 """
 
 import math
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -66,12 +67,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         lot = F.struct(F.xxhash64(F.lit(len(merges)), "component"), "component")
         merge = materialize(choices.groupBy("node").agg(F.min_by("component", lot).alias("component")))
         merges.append(merge)
-        links = _relabel(_relabel(links, "a", merge, spread_by="b"), "b", merge, spread_by="a")
-        links = materialize(links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+        between = _relabel(links, ["a", "b"], merge).where("a <> b")
+        links = materialize(between.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
 
     components = _settle_remainder(links)
     for merge in reversed(merges):
-        components = materialize(_relabel(merge, "component", components, spread_by="node"))
+        components = materialize(_relabel(merge, ["component"], components))
     return components
 
 
@@ -111,11 +112,14 @@ def _settle_remainder(links: DataFrame) -> DataFrame:
     return links.sparkSession.createDataFrame(labels, links.toDF(*labels.column_names).schema)
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
-    """Replace the nodes in a column by their components, where ``labels`` has one."""
-    table = labels.selectExpr(f"node AS {column}", "component AS label")
-    joined = balanced_join(rows, table, [column], "left", [spread_by])
-    return joined.withColumn(column, F.coalesce("label", column)).drop("label")
+def _relabel(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    """Replace the nodes in the columns by their components, where ``labels`` has one."""
+    relabelled = rows
+    for column in columns:
+        table = labels.selectExpr(f"node AS {column}", "component AS label")
+        joined = balanced_join(relabelled, table, [column], "left", rows.columns, keys_like=rows)
+        relabelled = joined.withColumn(column, F.coalesce("label", column)).drop("label")
+    return relabelled
 
 
 def _partner_counts(members: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from celscope.operators.skew import HotKeys, piece_count
+from celscope.operators.skew import HotKeys, in_few_tasks, piece_count
 
 SLICE = "_slice"
 _CANDIDATES_PER_CUT = 8
@@ -28,8 +28,8 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first rows of the whole table. The last step merges a fixed number of short lists."""
-    return rows.coalesce(piece_count(rows.sparkSession)).orderBy(*order).limit(limit)
+    """The first rows of the whole table, found without sorting it."""
+    return in_few_tasks(rows).orderBy(*order).limit(limit)
 
 
 def numbered(summary: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
@@ -68,13 +68,7 @@ def slice_number(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
     """
     if not hot:
         return F.lit(None).cast("int")
-    place = F.struct(*order)
-    places = rows.where(hot.matches).select(place.alias("place"), F.xxhash64(*hot.keys, *order).alias("lot"))
-    candidates = first_rows(places, ["lot"], hot.pieces * _CANDIDATES_PER_CUT)
-    spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % _CANDIDATES_PER_CUT == 0)
-    cuts_json = candidates.agg(F.to_json(spaced)).first()[0]
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(places.schema["place"].dataType))
-
+    place, cuts = F.struct(*order), _cut_points(rows, hot, order)
     strides = F.lit([2**power for power in reversed(range(hot.pieces.bit_length()))])
     binary_search = F.aggregate(
         strides,
@@ -117,3 +111,14 @@ def running(
         .where(F.col(order[0]).isNotNull())
         .drop(SLICE)
     )
+
+
+def _cut_points(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
+    """A constant, sorted array of at most ``hot.pieces`` places that are evenly spread over the hot rows."""
+    wanted = hot.pieces * _CANDIDATES_PER_CUT
+    lot = F.abs(F.xxhash64(*hot.keys, *order) / 2.0**63)
+    drawn = rows.where(hot.matches & (lot <= 2 * wanted / hot.rows))
+    candidates = first_rows(drawn, [lot], wanted).select(F.struct(*order).alias("place"))
+    spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % _CANDIDATES_PER_CUT == 0)
+    as_json = candidates.agg(F.to_json(spaced)).first()[0]
+    return F.from_json(F.lit(as_json), ArrayType(candidates.schema["place"].dataType))

@@ -1,8 +1,8 @@
 """Pearson correlations of many pairs of columns at once, each pair over the rows that have both."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celscope.functions.names import quoted
@@ -12,7 +12,8 @@ from celscope.sources.workspace import materialize
 # A variance below this share of the mean square has lost too many digits to cancellation.
 _MIN_RELATIVE_VARIANCE = 1e-5
 
-_Pairs = Sequence[tuple[int, int]]
+# The number of each pair, with the indexes i of its two columns ``v<i>``.
+_Pairs = Mapping[int, tuple[int, int]]
 
 
 def pearson(rows: DataFrame, pairs: Iterable[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
@@ -26,14 +27,14 @@ def pearson(rows: DataFrame, pairs: Iterable[tuple[str, str]], by: Sequence[str]
     """
     names_x, names_y = (list(names) for names in zip(*pairs))
     columns = list(dict.fromkeys(names_x + names_y))
-    places = [(columns.index(x), columns.index(y)) for x, y in zip(names_x, names_y)]
+    indexed = {pair: (columns.index(x), columns.index(y)) for pair, (x, y) in enumerate(zip(names_x, names_y))}
     values = rows.selectExpr(*by, *(f"double({quoted(name)}) AS v{i}" for i, name in enumerate(columns)))
 
-    moments = materialize(_moments_from_sums(values, len(columns), places, by))
-    imprecise = {row.pair for row in moments.where("varies AND imprecise").select("pair").distinct().collect()}
-    if imprecise:
-        again = _centred_moments(values, {pair: places[pair] for pair in imprecise}, by)
-        moments = moments.where(~F.col("pair").isin(imprecise)).drop("imprecise").unionByName(again)
+    moments = materialize(_moments_from_sums(_sums_by_null_pattern(values, indexed, by), indexed, by))
+    doubtful = [row.pair for row in moments.where("varies AND imprecise").select("pair").distinct().collect()]
+    if doubtful:
+        remeasured = _centred_moments(values, {pair: indexed[pair] for pair in doubtful}, by)
+        moments = moments.where(~F.col("pair").isin(doubtful)).drop("imprecise").unionByName(remeasured)
 
     r = clipped(ratio("covariance", F.sqrt("variance_x") * F.sqrt("variance_y")), -1.0, 1.0)
     return moments.select(
@@ -47,57 +48,71 @@ def pearson(rows: DataFrame, pairs: Iterable[tuple[str, str]], by: Sequence[str]
     )
 
 
-def _moments_from_sums(values: DataFrame, width: int, places: _Pairs, by: Sequence[str]) -> DataFrame:
-    """Sum the rows that have the same nulls in one go; a pair then adds up the patterns that hold it."""
-    patterns = values.selectExpr("*", *(f"v{i} IS NOT NULL AS has{i}" for i in range(width)))
-    flags = [f"has{i}" for i in range(width)]
-    sums = patterns.groupBy(*by, *flags).agg(
+def _sums_by_null_pattern(values: DataFrame, pairs: _Pairs, by: Sequence[str]) -> DataFrame:
+    """Totals over the rows that have the same columns, so that a row costs one update and not one per pair."""
+    columns = values.drop(*by).columns
+
+    def per_column(template: str, name: str) -> Column:
+        return _array(template.format(v=column) for column in columns).alias(name)
+
+    return values.groupBy(*by, *(F.col(column).isNull() for column in columns)).agg(
         F.count("*").alias("rows"),
-        F.expr(f"{_array(flags)} AS has"),
-        *(F.expr(f"{_array(f'{fn}(v{i})' for i in range(width))} AS {fn}s") for fn in ("min", "max", "sum")),
-        F.expr(f"{_array(f'sum(v{i} * v{i})' for i in range(width))} AS squares"),
-        F.expr(f"{_array(f'sum(v{x} * v{y})' for x, y in places)} AS products"),
+        per_column("min({v})", "lows"),
+        per_column("max({v})", "highs"),
+        per_column("sum({v})", "sums"),
+        per_column("sum({v} * {v})", "squares"),
+        _array(f"sum(v{x} * v{y})" for x, y in pairs.values()).alias("products"),
     )
-    each_pair = _array(f"({pair}, {x}, {y})" for pair, (x, y) in enumerate(places))
-
-    def paired(aggregate: str) -> str:
-        return f"{aggregate} FILTER (WHERE has[x] AND has[y])"
-
-    def mean(total: str) -> str:
-        return f"{paired(f'sum({total})')} / {paired('sum(rows)')}"
-
-    figures = {
-        "titles": "sum(rows)",
-        "non_null": "least(sum(if(has[x], rows, 0)), sum(if(has[y], rows, 0)))",
-        "n": f"coalesce({paired('sum(rows)')}, 0)",
-        "varies": " AND ".join(f"{paired(f'min(mins[{at}])')} < {paired(f'max(maxs[{at}])')}" for at in "xy"),
-        "x": mean("sums[x]"),
-        "y": mean("sums[y]"),
-        "xx": mean("squares[x]"),
-        "yy": mean("squares[y]"),
-        "xy": mean("products[pair]"),
-    }
+
+
+def _moments_from_sums(patterns: DataFrame, pairs: _Pairs, by: Sequence[str]) -> DataFrame:
+    """Each pair's moments, from the patterns that have both its columns."""
+    rows = F.col("rows")
+    has_x, has_y = (F.get("lows", side).isNotNull() for side in ("x", "y"))
+    has_both = has_x & has_y
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, rows).otherwise(0))
+
+    n = count(has_both)
+
+    def mean(totals: str, index: str) -> Column:
+        return F.try_divide(F.sum(F.when(has_both, F.get(totals, index))), n)
+
+    def varies(side: str) -> Column:
+        return F.min(F.when(has_both, F.get("lows", side))) < F.max(F.when(has_both, F.get("highs", side)))
+
+    each_pair = F.inline(_array(f"struct({pair} AS pair, {x} AS x, {y} AS y)" for pair, (x, y) in pairs.items()))
     return (
-        sums.selectExpr("*", f"inline({each_pair}) AS (pair, x, y)")
+        patterns.select("*", each_pair)
         .groupBy(*by, "pair")
-        .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
+        .agg(
+            F.sum(rows).alias("titles"),
+            F.least(count(has_x), count(has_y)).alias("non_null"),
+            n.alias("n"),
+            (varies("x") & varies("y")).alias("varies"),
+            mean("sums", "x").alias("x"),
+            mean("sums", "y").alias("y"),
+            mean("squares", "x").alias("xx"),
+            mean("squares", "y").alias("yy"),
+            mean("products", "pair").alias("xy"),
+        )
         .selectExpr(
-            *by,
-            *("pair", "titles", "non_null", "n", "varies"),
+            "* EXCEPT (x, y, xx, yy, xy)",
             "xy - x * y AS covariance",
             "xx - x * x AS variance_x",
             "yy - y * y AS variance_y",
-            f"variance_x < {_MIN_RELATIVE_VARIANCE} * xx OR variance_y < {_MIN_RELATIVE_VARIANCE} * yy AS imprecise",
+            f"least(try_divide(variance_x, xx), try_divide(variance_y, yy)) < {_MIN_RELATIVE_VARIANCE} AS imprecise",
         )
     )
 
 
-def _centred_moments(values: DataFrame, places: dict[int, tuple[int, int]], by: Sequence[str]) -> DataFrame:
-    """The same figures from one row per pair and input row. ``corr`` itself fails on a constant column."""
-    each_pair = _array(f"({pair} AS pair, v{x} AS x, v{y} AS y)" for pair, (x, y) in places.items())
+def _centred_moments(values: DataFrame, pairs: _Pairs, by: Sequence[str]) -> DataFrame:
+    """The same moments from one row per pair and input row. ``corr`` itself fails on a constant column."""
+    each_pair = F.inline(_array(f"struct({pair} AS pair, v{x} AS x, v{y} AS y)" for pair, (x, y) in pairs.items()))
     x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
     return (
-        values.selectExpr(*by, f"inline({each_pair})")
+        values.select(*by, each_pair)
         .groupBy(*by, "pair")
         .agg(
             F.count("*").alias("titles"),
@@ -111,5 +126,6 @@ def _centred_moments(values: DataFrame, places: dict[int, tuple[int, int]], by:
     )
 
 
-def _array(elements: Iterable[str]) -> str:
-    return f"array({', '.join(elements)})"
+def _array(elements: Iterable[str]) -> Column:
+    """An array of SQL expressions. One long text is far quicker to build than as many columns."""
+    return F.expr(f"array({', '.join(elements)})")

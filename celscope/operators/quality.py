@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from celscope import rules
 from celscope.functions import cells
 from celscope.operators.joins import union_all
+from celscope.operators.pushdown import unnest
 from celscope.schema import KEY, NUMBER_CELLS, STATUS_CELLS
+from celscope.sources.workspace import materialize
 
 _READERS = {"start_date": cells.calendar_date} | dict.fromkeys(NUMBER_CELLS, cells.number)
 _TOTAL_TOLERANCE = 0.5
@@ -72,6 +74,26 @@ def audience_audit(catalog: DataFrame) -> DataFrame:
     return catalog.select(KEY, F.inline(F.array(*findings))).where(F.col("rule_name").isNotNull())
 
 
+def spelling_variants(catalog: DataFrame) -> DataFrame:
+    """Types, genres, themes and studios that differ from a commoner one only in case or spacing.
+
+    Reports compare labels exactly, so each ``variant`` takes its ``titles`` away from the ``usual`` label.
+    """
+    lists = {"type": F.array("type")} | {
+        kind: F.array_distinct(f"{kind}s_list") for kind in ("genre", "theme", "studio")
+    }
+    labels = catalog.select(*(array.alias(kind) for kind, array in lists.items())).unpivot([], None, "kind", "labels")
+    spellings = materialize(
+        unnest(labels, "labels", "variant")
+        .groupBy("kind", "variant")
+        .agg(F.count("*").alias("titles"))
+        .withColumn("folded", F.lower(F.regexp_replace("variant", r"[\s\p{Z}]", "")))
+    )
+    commonest = F.min_by("variant", F.struct(-F.col("titles"), "variant"))
+    usual = spellings.groupBy("kind", "folded").agg(commonest.alias("usual"), F.max("titles").alias("usual_titles"))
+    return spellings.join(usual, ["kind", "folded"]).where("variant <> usual").drop("folded")
+
+
 def _readings(table_name: str, table: DataFrame) -> DataFrame:
     """One row of weight 1 per cell, and one of weight 0 per column so that an empty table is listed too."""
     names = [name for name in table.columns if name in _READERS]

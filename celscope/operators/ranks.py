@@ -42,11 +42,11 @@ def average_ranks(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def recompute_ranks(catalog: DataFrame) -> DataFrame:
     """Each title's rank by score and by members, and how far the reported positions lie from them."""
     titles = catalog.select(KEY, "score", "members", "rank", "popularity")
-    ranks = value_ranks(titles, ["score", "members"])
+    ranks, ranked = value_ranks(titles, ["score", "members"]), titles
     for name in ("score", "members"):
         table = ranks.where(F.col("feature") == name).selectExpr(f"value AS {name}", f"top_rank AS {name}_rank")
-        titles = balanced_join(titles, table, [name], "left", [KEY])
-    return titles.selectExpr(
+        ranked = balanced_join(ranked, table, [name], "left", [KEY], keys_like=titles)
+    return ranked.selectExpr(
         KEY,
         "score_rank",
         "members_rank",

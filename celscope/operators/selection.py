@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celscope import rules
 from celscope.errors import InputError, InvalidPatternError
+from celscope.functions.features import first_match
 from celscope.functions.names import quoted
 from celscope.functions.numeric import truncated
 from celscope.functions.search import contains_match, pattern_error
@@ -45,6 +48,15 @@ class Filters:
         bounds = filter_bounds(catalog).first()
         return replace(self, **{end: bounds[DEFAULT_BOUNDS[end]] for end in open_ends})
 
+    def conditions(self) -> dict[str, Column]:
+        """The four tests of resolved filters, the cheapest first."""
+        return {
+            "type": type_passes(self.selected_type),
+            "score": score_passes(self.score_lo, self.score_hi, self.include_unscored),
+            "year": year_passes(self.year_lo, self.year_hi, self.include_unknown_year),
+            "genres": genres_pass(self.selected_genres),
+        }
+
 
 def score_passes(lo: Column | float, hi: Column | float, include_unscored: Column | bool = False) -> Column:
     """Whether the score lies in the range; a missing one passes only on request."""
@@ -70,13 +82,23 @@ def genres_pass(wanted: Column | Sequence[str]) -> Column:
 
 def select_titles(catalog: DataFrame, filters: Filters = Filters()) -> DataFrame:
     """The titles that pass the type, score, year and genre filters together."""
-    filters = filters.resolved(catalog)
-    return catalog.where(
-        type_passes(filters.selected_type)
-        & score_passes(filters.score_lo, filters.score_hi, filters.include_unscored)
-        & year_passes(filters.year_lo, filters.year_hi, filters.include_unknown_year)
-        & genres_pass(filters.selected_genres)
-    )
+    return catalog.where(reduce(and_, filters.resolved(catalog).conditions().values()))
+
+
+def selection_funnel(catalog: DataFrame, filters: Filters = Filters()) -> DataFrame:
+    """How many titles, and how many members, are selected, and how many each reason keeps out.
+
+    A title counts under the first reason that applies.
+    """
+    passes = {name: F.coalesce(test, F.lit(False)) for name, test in filters.resolved(catalog).conditions().items()}
+    reasons = [
+        (~passes["type"], "other type"),
+        (~passes["score"], F.when(F.col("score").isNull(), "unscored").otherwise("score out of range")),
+        (~passes["year"], F.when(F.col("year_clean").isNull(), "undated").otherwise("year out of range")),
+        (~passes["genres"], "other genres"),
+    ]
+    outcomes = catalog.groupBy(first_match(reasons, "selected").alias("outcome"))
+    return outcomes.agg(F.count("*").alias("titles"), F.sum("members").alias("total_members"))
 
 
 def filter_bounds(catalog: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from celscope import rules
 from celscope.functions.numeric import utc_day
 from celscope.operators.fetches import usable
+from celscope.operators.skew import in_few_tasks
 from celscope.operators.studios import studio_credits
 from celscope.schema import KEY
 
@@ -27,7 +28,7 @@ def feature_quantiles(
     rank_error: float = 0.0002,
 ) -> DataFrame:
     """Percentiles of each feature's ``n`` non-null values, at most ``rank_error * n`` places off."""
-    values = rows.unpivot([], list(features), "feature", "value")
+    values = in_few_tasks(rows).unpivot([], list(features), "feature", "value")
     estimates = F.percentile_approx("value", [pct / 100 for pct in percentiles], math.ceil(1 / rank_error))
     summary = values.groupBy("feature").agg(F.count("value").alias("n"), estimates.alias("estimate"))
     return (
@@ -42,7 +43,7 @@ def distinct_titles_by_day(feed: DataFrame) -> DataFrame:
 
     One sketch is built per day; the longer spans are unions of those, not further passes.
     """
-    days = usable(feed).groupBy(utc_day("fetched_at").alias("fetch_day"))
+    days = in_few_tasks(usable(feed)).groupBy(utc_day("fetched_at").alias("fetch_day"))
     daily = days.agg(F.count("*").alias("feed_rows"), F.hll_sketch_agg(KEY, _HLL_PRECISION).alias("sketch"))
 
     def titles_since(days_back: int) -> Column:
@@ -68,7 +69,7 @@ def frequent_studios(catalog: DataFrame, min_share: float = 0.005, error: float
     most_reported, counters = math.ceil(1 / (min_share - error)), math.ceil(_COUNTERS_PER_UNIT_ERROR / error)
     sketch = F.expr(f"approx_top_k(studio, {most_reported}, {counters})")
     return (
-        studio_credits(catalog)
+        in_few_tasks(studio_credits(catalog))
         .agg(sketch.alias("frequent"), F.count("*").alias("all_credits"))
         .select(F.inline("frequent").alias("studio", "credits"), "all_credits")
         .where(F.col("credits") >= cutoff * F.col("all_credits"))

@@ -21,15 +21,25 @@ def piece_count(spark: SparkSession) -> int:
     return min(_PIECES_PER_TASK * tasks, _MAX_PIECES)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in at most ``piece_count`` partitions, without a shuffle.
+
+    Each task of a top-k or a sketch sends its summary to one final task. This keeps their number
+    fixed instead of growing with the input.
+    """
+    return rows.coalesce(piece_count(rows.sparkSession))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of at most ``pieces`` keys, each holding more than a piece's share of the rows.
+    """The hashes of at most ``pieces`` keys, each with more than a piece's share, and about ``rows`` rows in all.
 
     They only decide how work is spread. A key wrongly included or left out changes no result.
     """
 
     keys: Sequence[str]
     hashes: Sequence[int]
+    rows: int
     pieces: int
 
     @classmethod
@@ -37,9 +47,10 @@ class HotKeys:
         """Scan the key columns once with a frequent-items sketch. No keys means one group of all rows."""
         pieces = piece_count(rows.sparkSession)
         sketch = F.expr(f"approx_top_k(hash, {pieces}, {pieces * _COUNTERS_PER_PIECE})")
-        total, frequent = rows.select(_key_hash(keys).alias("hash")).agg(F.count("*"), sketch).first()
-        limit = max(total / pieces, MIN_HOT_ROWS)
-        return cls(keys, [item for item, count in frequent if count > limit], pieces)
+        hashes = in_few_tasks(rows.select(_key_hash(keys).alias("hash")))
+        total, frequent = hashes.agg(F.count("*"), sketch).first()
+        hot = {item: count for item, count in frequent if count > max(total / pieces, MIN_HOT_ROWS)}
+        return cls(keys, list(hot), sum(hot.values()), pieces)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -73,16 +84,22 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def balanced_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that no hot key in ``rows`` can stall.
 
     ``table`` should be read from files, so that its size is known. It is broadcast if that size
-    allows; otherwise both sides are shuffled, with the hot keys salted by ``spread_by``.
+    allows; otherwise both sides are shuffled, with the hot keys salted by ``spread_by``. They are
+    looked for in ``rows``, or in ``keys_like`` if that has the same keys and is cheaper to read.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return HotKeys.find(rows, keys).join(rows, table, how, spread_by)
+    return HotKeys.find(rows if keys_like is None else keys_like, keys).join(rows, table, how, spread_by)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -37,6 +37,11 @@ def default_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.selected_titles(spark, data_dir).select(KEY, "score", "year_clean")
 
 
+def selection_funnel(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
+    """How many titles and members the filters keep out, by reason; even the default ones lose some."""
+    return selection.selection_funnel(inputs.titles(spark, data_dir), filters)
+
+
 def custom_selection(spark: SparkSession, data_dir: str, filters: Filters = WELL_RATED_MOVIES) -> DataFrame:
     """The titles that pass a score range, a year range, a type and a choice of genres together."""
     selected = selection.select_titles(inputs.titles(spark, data_dir), filters)
@@ -96,8 +101,8 @@ def score_members_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The headline figures, breakdowns, rankings and yearly trend, published together."""
-    output = output or fresh_location(spark, "exploration")
-    return reports.exploration_report(inputs.titles(spark, data_dir), output).rows
+    titles, filters = inputs.titles(spark, data_dir, spread=True), inputs.default_filters(spark, data_dir)
+    return reports.exploration_report(titles, output or fresh_location(spark, "exploration"), filters).rows
 
 
 def explorer_export(

@@ -1,11 +1,13 @@
 """Batch work on the feeds of later fetches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from celscope.jobs import refresh
 from celscope.operators import fetches, sketches
+from celscope.operators.joins import union_all
 from celscope.plans import inputs
-from celscope.schema import KEY
+from celscope.schema import CELLS_BY_SIDE, KEY
 from celscope.sources.publication import publish_table
 from celscope.sources.tables import read_table
 from celscope.sources.workspace import fresh_location
@@ -48,6 +50,12 @@ def audience_as_of_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.audience_as_of_details(read_table(spark, data_dir, "title_details"), *inputs.feeds(spark, data_dir))
 
 
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the fetches of each feed arrive, and how many are unusable or sent again."""
+    sides = zip(CELLS_BY_SIDE, inputs.feeds(spark, data_dir))
+    return union_all(fetches.feed_delays(feed).select(F.lit(side).alias("side"), "*") for side, feed in sides)
+
+
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many titles had their stats refreshed each day, each week and so far."""
     return sketches.distinct_titles_by_day(read_table(spark, data_dir, "stats_updates"))

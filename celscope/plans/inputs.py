@@ -24,9 +24,9 @@ def feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "detail_updates"), read_table(spark, data_dir, "stats_updates")
 
 
-def titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All titles with the features that need no stats, and so no join."""
-    return enrich_details(read_table(spark, data_dir, "title_details"))
+def titles(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """All titles with the features that need no stats, and so no join. For ``spread`` see ``read_table``."""
+    return enrich_details(read_table(spark, data_dir, "title_details", spread))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def selected_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selected_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default selection, with stats and their ratios."""
-    stats = enrich_stats(read_table(spark, data_dir, "title_stats"))
+    stats = enrich_stats(read_table(spark, data_dir, "title_stats", spread=False))
     return join_one_to_one(selected_titles(spark, data_dir), stats, validate=False, null_keys=False)
 
 

@@ -12,33 +12,33 @@ from celscope.sources.workspace import fresh_location
 
 def preset_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every preset's ranges and headline figures."""
-    return presets.kpis(inputs.titles(spark, data_dir), _presets(spark, data_dir))
+    return presets.kpis(_titles(spark, data_dir), _presets(spark, data_dir))
 
 
 def preset_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every preset's most listed genres, each ranking at its own length."""
-    return presets.top_genres(inputs.titles(spark, data_dir), _presets(spark, data_dir))
+    return presets.top_genres(_titles(spark, data_dir), _presets(spark, data_dir))
 
 
 def preset_top_studios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every preset's best-scoring studios, each ranking at its own length."""
-    return presets.top_studios(inputs.titles(spark, data_dir), _presets(spark, data_dir))
+    return presets.top_studios(_titles(spark, data_dir), _presets(spark, data_dir))
 
 
 def preset_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every preset's yearly counts, mean scores and moving averages."""
-    selections = presets.select_for_presets(inputs.titles(spark, data_dir), _presets(spark, data_dir))
+    selections = presets.select_for_presets(_titles(spark, data_dir), _presets(spark, data_dir))
     return breakdowns.yearly_trend(selections, [PRESET])
 
 
 def preset_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of every saved title search within its preset's selection."""
-    return presets.title_search(inputs.titles(spark, data_dir), _presets(spark, data_dir))
+    return presets.title_search(_titles(spark, data_dir), _presets(spark, data_dir))
 
 
 def preset_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every preset, how many titles each other choice of type or genre would select."""
-    return presets.facet_counts(inputs.titles(spark, data_dir), _presets(spark, data_dir))
+    return presets.facet_counts(_titles(spark, data_dir), _presets(spark, data_dir))
 
 
 def preset_correlation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +58,9 @@ def preset_report_run(spark: SparkSession, data_dir: str, output: str | None = N
     return run_preset_reports(inputs.catalog(spark, data_dir), saved, output or fresh_location(spark, "preset-reports"))
 
 
+def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.titles(spark, data_dir, spread=True)
+
+
 def _presets(spark: SparkSession, data_dir: str) -> DataFrame:
     return presets.resolve_presets(read_table(spark, data_dir, "filter_presets"), inputs.titles(spark, data_dir))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from celscope import rules
 from celscope.operators import breakdowns, correlation, distributions, joins, quality, scaling, selection
 from celscope.operators.enrich import clean_cells
+from celscope.operators.selection import Filters
 from celscope.plans import inputs
 from celscope.plans.exploration import EXAMPLE_SEARCH, WELL_RATED_MOVIES
 from celscope.schema import KEY, LIST_CELLS, STATS_CELLS
 from celscope.sources.tables import read_table
 
-RECENT_SERIES = selection.Filters(score_lo=7.0, year_lo=2011, selected_type="TV", selected_genres=("Drama", "Comedy"))
+RECENT_SERIES = Filters(score_lo=7.0, year_lo=2011, selected_type="TV", selected_genres=("Drama", "Comedy"))
 
 
 def join_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,33 +92,27 @@ def enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.catalog(spark, data_dir)
 
 
-def filter_score(spark: SparkSession, data_dir: str, filters: selection.Filters = WELL_RATED_MOVIES) -> DataFrame:
+def filter_score(spark: SparkSession, data_dir: str, filters: Filters = WELL_RATED_MOVIES) -> DataFrame:
     """The titles that pass the score range alone."""
-    titles = inputs.titles(spark, data_dir)
-    filters = filters.resolved(titles)
-    passes = selection.score_passes(filters.score_lo, filters.score_hi, filters.include_unscored)
-    return titles.where(passes).select(KEY, "score")
+    return _passing(inputs.titles(spark, data_dir), filters, "score").select(KEY, "score")
 
 
-def filter_year(spark: SparkSession, data_dir: str, filters: selection.Filters = RECENT_SERIES) -> DataFrame:
+def filter_year(spark: SparkSession, data_dir: str, filters: Filters = RECENT_SERIES) -> DataFrame:
     """The titles that pass the year range alone."""
-    titles = inputs.titles(spark, data_dir)
-    filters = filters.resolved(titles)
-    passes = selection.year_passes(filters.year_lo, filters.year_hi, filters.include_unknown_year)
-    return titles.where(passes).select(KEY, "year_clean")
+    return _passing(inputs.titles(spark, data_dir), filters, "year").select(KEY, "year_clean")
 
 
-def filter_type(spark: SparkSession, data_dir: str, filters: selection.Filters = WELL_RATED_MOVIES) -> DataFrame:
+def filter_type(spark: SparkSession, data_dir: str, filters: Filters = WELL_RATED_MOVIES) -> DataFrame:
     """The titles that pass the choice of type alone."""
-    return inputs.titles(spark, data_dir).where(selection.type_passes(filters.selected_type)).select(KEY, "type")
+    return _passing(inputs.titles(spark, data_dir), filters, "type").select(KEY, "type")
 
 
-def filter_genres(spark: SparkSession, data_dir: str, filters: selection.Filters = WELL_RATED_MOVIES) -> DataFrame:
+def filter_genres(spark: SparkSession, data_dir: str, filters: Filters = WELL_RATED_MOVIES) -> DataFrame:
     """The titles that pass the choice of genres alone."""
-    return inputs.titles(spark, data_dir).where(selection.genres_pass(filters.selected_genres)).select(KEY, "genres")
+    return _passing(inputs.titles(spark, data_dir), filters, "genres").select(KEY, "genres")
 
 
-def apply_filters(spark: SparkSession, data_dir: str, filters: selection.Filters = RECENT_SERIES) -> DataFrame:
+def apply_filters(spark: SparkSession, data_dir: str, filters: Filters = RECENT_SERIES) -> DataFrame:
     """The titles that pass all four filters, where open range ends take the catalogue's bounds."""
     selected = selection.select_titles(inputs.titles(spark, data_dir), filters)
     return selected.select(KEY, "score", "year_clean", "type", "genres")
@@ -198,3 +193,7 @@ def corr_eligible_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the whole catalogue, unscored and undated titles included."""
     return correlation.correlation_matrix(inputs.catalog(spark, data_dir))
+
+
+def _passing(titles: DataFrame, filters: Filters, test: str) -> DataFrame:
+    return titles.where(filters.resolved(titles).conditions()[test])

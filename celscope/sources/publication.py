@@ -47,9 +47,9 @@ class Publication:
         if not self.has(table):
             raise MissingInputError(f"no table {table!r} is published at {self.folder.location}")
         schema = StructType.fromJson(self._tables[table]["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path(table))
-        rows = reader.parquet(*map(self.folder.path, parts or self.parts(table)))
-        return rows.selectExpr(*map(quoted, schema.names))
+        paths = [self.folder.path(part) for part in parts or self.parts(table)]
+        options = {"basePath": self.folder.path(table)} if paths else {}
+        return self.spark.read.load(paths, "parquet", schema, **options).selectExpr(*map(quoted, schema.names))
 
     @contextmanager
     def release(self) -> Iterator[None]:
@@ -64,6 +64,10 @@ class Publication:
             self.version, self._tables, self.notes = before
             raise
 
+    def declare(self, table: str, schema: str) -> None:
+        """Start a table that has these columns and no rows yet."""
+        self._tables[table] = {"schema": StructType.fromDDL(schema).jsonValue(), "parts": []}
+
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), keep: Sequence[str] = ()
     ) -> DataFrame:

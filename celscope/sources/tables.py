@@ -13,16 +13,16 @@ _MIN_BYTES_TO_SPREAD = 512 << 10
 _MAX_SPREAD_TASKS = 16
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read a table with its declared schema.
 
     A table of a few megabytes would leave most cores idle while its cells are parsed, so it is dealt
-    out by its key first. Larger ones split by themselves and are not shuffled.
+    out by its key first. Larger ones split by themselves and are never shuffled. Pass ``spread=False``
+    when too few cells will be parsed for it to pay.
     """
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    size = estimated_bytes(table)
     tasks = min(spark.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS)
-    if _MIN_BYTES_TO_SPREAD <= size < tasks * _MIN_SPLIT_BYTES / 2:
+    if spread and _MIN_BYTES_TO_SPREAD <= estimated_bytes(table) < tasks * _MIN_SPLIT_BYTES / 2:
         return table.repartition(tasks, table.columns[0])
     return table
 

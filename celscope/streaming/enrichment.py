@@ -23,7 +23,7 @@ def start_enrich_updates(
     def merge(batch: DataFrame) -> None:
         listed = usable(batch).where("NOT removed").drop("removed").withColumn("fetch_day", utc_day("fetched_at"))
         fresh = unseen(listed, stored_on_same_days(store, ENRICHED, listed, "fetch_day"))
-        enriched = balanced_join(enrich_details(fresh), enrich_stats(stats), [KEY], "left", ["fetch_id"])
+        enriched = balanced_join(enrich_details(fresh), enrich_stats(stats), [KEY], "left", ["fetch_id"], listed)
         append_by_day(store, ENRICHED, enriched, "fetch_day")
         DETAILS_QUARANTINE.upsert(store, unusable(batch))
 

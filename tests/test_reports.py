@@ -102,19 +102,19 @@ def test_preset_run_resumes_and_matches_the_single_reports(spark, catalog, tmp_p
     )
     describe = preset_reports._manifest
 
-    def stop_in_second_wave(wave, written):
-        if wave.count() == 1:
+    def stop_in_last_wave(wave, view, written):
+        if tuples(wave, "preset_id") == [(4,)]:
             raise Stop
-        return describe(wave, written)
+        return describe(wave, view, written)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(preset_reports, "_manifest", stop_in_second_wave)
-        preset_reports.run_preset_reports(catalog, presets, output, presets_per_wave=3)
+        patch.setattr(preset_reports, "_manifest", stop_in_last_wave)
+        preset_reports.run_preset_reports(catalog, presets, output, presets_per_wave=2)
     stopped = Publication(spark, output)
     assert tuples(stopped.read(preset_reports.MANIFEST), "preset_id") == [(1,), (2,), (3,)]
     assert stopped.read(preset_reports.STATISTICS).where("preset_id = 4").isEmpty()
 
-    manifest = preset_reports.run_preset_reports(catalog.limit(0), presets, output, presets_per_wave=3)
+    manifest = preset_reports.run_preset_reports(catalog.limit(0), presets, output, presets_per_wave=2)
     assert tuples(manifest.drop("titles")) == [
         (1, "exploration", "written", None, None),
         (2, "statistics", "empty", None, None),
@@ -122,7 +122,7 @@ def test_preset_run_resumes_and_matches_the_single_reports(spark, catalog, tmp_p
         (4, "statistics", "written", True, True),
     ]
     finished = Publication(spark, output)
-    assert finished.parts(preset_reports.EXPLORATION)[0] == stopped.parts(preset_reports.EXPLORATION)[0]
+    assert finished.parts(preset_reports.EXPLORATION) == stopped.parts(preset_reports.EXPLORATION)
     assert_same_rows(
         finished.read(preset_reports.EXPLORATION).drop("preset_id"),
         reports.exploration_report(catalog, str(tmp_path / "one"), explored, top_n=2).rows,
