@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from celscope.operators.enrich import add_retention_ratios, add_title_features, clean_cells
 from celscope.operators.fetches import as_fetches, unusable, usable
 from celscope.operators.joins import require_unique_keys, union_all
+from celscope.operators.ordered import latest
 from celscope.schema import CATALOG_COLUMNS, DETAIL_CELLS, FETCH_ORDER, KEY, STATS_CELLS
 from celscope.sources.incremental import KeyedTable
 from celscope.sources.publication import Publication
-from celscope.sources.workspace import unit_of_work
+from celscope.sources.workspace import materialize, unit_of_work
 
 DETAILS = KeyedTable("details", KEY, FETCH_ORDER)
 CATALOG_STATE = KeyedTable("catalog_state", KEY, ["revision"])
@@ -62,18 +63,18 @@ def refresh_catalog(
     """Bring the enriched catalogue, at first that of the snapshot, up to date from both feeds."""
     store = Publication(details.sparkSession, output)
     if not store.has(CATALOG_STATE.name):
-        snapshot = _side(as_fetches(details), "details").join(_side(as_fetches(stats), "stats"), KEY, "full")
         with store.release():
-            _store_titles(store, snapshot)
+            _store_titles(store, _side_by_side(as_fetches(details), as_fetches(stats)))
     _merge_new_arrivals(store, [detail_updates, stats_updates], merge_into_catalog, batches)
     return refreshed_catalog(store)
 
 
 def merge_into_catalog(store: Publication, detail_batch: DataFrame, stats_batch: DataFrame) -> None:
     """Within a release, derive anew just the titles that these fetches touch."""
-    fetched = union_all([_side(usable(detail_batch), "details"), _side(usable(stats_batch), "stats")])
+    details, stats = (latest(usable(batch), [KEY], FETCH_ORDER) for batch in (detail_batch, stats_batch))
+    fetched = materialize(_side_by_side(details, stats))
     candidates = union_all([fetched, CATALOG_STATE.versions_of(store, fetched).select(*fetched.columns, "revision")])
-    # The revision lets a stored snapshot side win over the blank side of the other feed's fetches.
+    # The revision lets a stored snapshot side win over a side that the batch leaves blank.
     newest = (
         F.max_by(F.struct(*_stamp(side), *columns), F.struct(*_stamp(side), "revision")).alias(side)
         for side, columns in _SIDE_COLUMNS.items()
@@ -121,9 +122,14 @@ def _stamp(side: str) -> list[str]:
     return [f"{side}_{name}" for name in FETCH_ORDER]
 
 
-def _side(fetches: DataFrame, side: str) -> DataFrame:
-    stamped = clean_cells(fetches).withColumnsRenamed(dict(zip(FETCH_ORDER, _stamp(side))))
-    return stamped.select(KEY, *_stamp(side), *_SIDE_COLUMNS[side])
+def _side_by_side(details: DataFrame, stats: DataFrame) -> DataFrame:
+    """One cleaned row per title that has a details fetch, a stats fetch or both, with the stamp of each."""
+
+    def stamped(fetches: DataFrame, side: str) -> DataFrame:
+        renamed = clean_cells(fetches).withColumnsRenamed(dict(zip(FETCH_ORDER, _stamp(side))))
+        return renamed.select(KEY, *_stamp(side), *_SIDE_COLUMNS[side])
+
+    return stamped(details, "details").join(stamped(stats, "stats"), KEY, "full")
 
 
 def _store_titles(store: Publication, titles: DataFrame) -> None:

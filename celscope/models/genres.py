@@ -39,7 +39,7 @@ def train_genre_model(titles: DataFrame, output: str) -> training.Trained:
         store.notes[GENRES] = list(priors)
         store.replace(WEIGHTS, _token_weights(known, priors))
 
-        judged = _suggest(store, examples).join(examples, KEY).select(
+        checked = _suggest(store, examples).join(examples, KEY).select(
             KEY,
             "holdout",
             (F.size("genres") > 0).alias("has_genres"),
@@ -47,7 +47,7 @@ def train_genre_model(titles: DataFrame, output: str) -> training.Trained:
             F.array_contains("genres", F.col("suggested_genre")).alias("hit"),
             F.array_contains("genres", next(iter(priors))).alias("baseline_hit"),
         )
-        predictions = store.replace(training.PREDICTIONS, judged)
+        predictions = store.replace(training.PREDICTIONS, checked)
         quality = predictions.where("holdout AND has_genres").selectExpr(
             "count(*) AS holdout_titles", "avg(int(hit)) AS hit_rate", "avg(int(baseline_hit)) AS baseline_hit_rate"
         )

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from celscope.functions.numeric import clipped
 from celscope.models.training import frequent_items, is_holdout
 from celscope.schema import KEY
 from celscope.sources.publication import Publication
+from celscope.sources.workspace import cached
 
-MODEL, LABELS = "model", "labels"
+MODEL, MEASURES, LABELS = "model", "measures", "labels"
 
 _CATEGORIES = ("type", "source_class", "binge_category", "primary_studio")
 # A rarer label would be fitted to noise. The share also bounds the model's size.
@@ -37,7 +39,7 @@ def examples(titles: DataFrame, measures: Sequence[Column], *carried: Column | s
     single = (F.concat(F.lit(f"{name}: "), name) for name in _CATEGORIES)
     labels = F.array_distinct(F.concat(F.array(*single), "genres_list"))
     return titles.select(
-        KEY, is_holdout().alias("holdout"), *carried, F.array(*measures).alias("measures"), labels.alias(LABELS)
+        KEY, is_holdout().alias("holdout"), *carried, F.array(*measures).alias(MEASURES), labels.alias(LABELS)
     )
 
 
@@ -47,12 +49,13 @@ def fit_and_save(store: Publication, estimator: Estimator, rows: DataFrame, targ
     With no such example there is neither a model nor a mean.
     """
     known = rows.where(f"NOT holdout AND {target} IS NOT NULL").withColumn("label", F.col(target).cast("double"))
-    mean = known.agg(F.avg("label")).first()[0]
+    mean, measures = known.agg(F.avg("label"), F.first(F.size(MEASURES))).first()
     store.notes[MODEL] = None if mean is None else store.new_part(MODEL)
     if store.notes[MODEL]:
-        counts = frequent_items(known, LABELS, _MIN_LABEL_SHARE)
-        store.notes[LABELS] = [label for label, titles in counts.items() if titles >= _MIN_LABEL_TITLES]
-        estimator.fit(_with_features(known, store.notes[LABELS])).save(store.folder.path(store.notes[MODEL]))
+        labels = frequent_items(known, LABELS, _MIN_LABEL_SHARE, _MIN_LABEL_TITLES)
+        store.notes |= {LABELS: list(labels), MEASURES: measures}
+        with cached(_with_features(store, known).select("features", "label")) as vectors:
+            estimator.fit(vectors).save(store.folder.path(store.notes[MODEL]))
     return mean
 
 
@@ -61,13 +64,16 @@ def apply_saved(store: Publication, kind: type[Model], rows: DataFrame, estimate
     if not store.notes[MODEL]:
         return rows.withColumn("estimate", F.lit(fallback))
     model = kind.load(store.folder.path(store.notes[MODEL]))
-    return model.transform(_with_features(rows, store.notes[LABELS])).withColumn("estimate", estimate)
+    return model.transform(_with_features(store, rows)).withColumn("estimate", estimate)
 
 
-def _with_features(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Add the vector of the measures, a flag for each missing one, and a flag for each known label."""
-    values = F.transform("measures", lambda measure: F.coalesce(measure, F.lit(0.0)))
-    gaps = F.transform("measures", lambda measure: measure.isNull().cast("double"))
-    known = F.lit(list(labels)).cast("array<string>")
-    flags = F.transform(known, lambda label: F.array_position(LABELS, label).cast("boolean").cast("double"))
-    return rows.withColumn("features", array_to_vector(F.concat(values, gaps, flags)))
+def _with_features(store: Publication, rows: DataFrame) -> DataFrame:
+    """Add the vector of the measures, a flag for each missing one, and a flag for each label the model knows."""
+    numbers = (f"coalesce(measures[{at}], 0d), double(measures[{at}] IS NULL)" for at in range(store.notes[MEASURES]))
+    stages = [
+        VectorSizeHint(inputCol="numbers", size=2 * store.notes[MEASURES], handleInvalid="optimistic"),
+        CountVectorizerModel.from_vocabulary(store.notes[LABELS], inputCol=LABELS, outputCol="flags"),
+        VectorAssembler(inputCols=["numbers", "flags"], outputCol="features"),
+    ]
+    vector = array_to_vector(F.expr(f"array({', '.join(numbers)})"))
+    return PipelineModel(stages).transform(rows.withColumn("numbers", vector))

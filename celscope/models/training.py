@@ -34,15 +34,15 @@ def is_holdout() -> Column:
     return F.col(KEY) % _HOLDOUT_EVERY == 0
 
 
-def frequent_items(rows: DataFrame, array: str, min_share: float) -> dict[str, int]:
-    """The counts of the commonest item and of all others with ``min_share`` of all items, commonest first.
+def frequent_items(rows: DataFrame, array: str, min_share: float, min_count: int = 1) -> dict[str, int]:
+    """The counts of the commonest item and of all others that reach both minimums, commonest first.
 
-    No more than ``1 / min_share`` items can have that share, which bounds what is collected.
+    No more than ``1 / min_share`` items can have that share of all items, which bounds what is collected.
     """
     counts = unnest(rows, array, "item").groupBy("item").agg(F.count("*").alias("n"))
-    shares = counts.withColumn("share", F.col("n") / rows.agg(F.sum(F.size(array))).scalar())
-    leading = shares.orderBy(F.desc("n"), "item").take(int(1 / min_share))
-    return {row.item: row.n for place, row in enumerate(leading) if place == 0 or row.share >= min_share}
+    needed = F.greatest(min_share * rows.agg(F.sum(F.size(array))).scalar(), F.lit(min_count))
+    leading = counts.withColumn("needed", needed).orderBy(F.desc("n"), "item").take(int(1 / min_share))
+    return {row.item: row.n for place, row in enumerate(leading) if place == 0 or row.n >= row.needed}
 
 
 def report_quality(store: Publication, predictions: DataFrame, quality: dict[str, float | None]) -> Trained:

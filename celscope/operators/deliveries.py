@@ -1,6 +1,6 @@
 """Delivered pairs of CSV files, each file being the text of one cell.
 
-A file is split and judged where it lies, without a shuffle, so a faulty one affects nothing but its
+A file is split and checked where it lies, without a shuffle, so a faulty one affects nothing but its
 own row. A cell cannot outgrow a task; inputs that could are read by ``sources.csv_files`` instead.
 """
 

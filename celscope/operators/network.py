@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celscope.errors import ConvergenceError
@@ -62,12 +62,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     while not merges or links.count() > MAX_REMAINING_LINKS:
-        ends = links.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        choices = ends.selectExpr("node", "explode(array(a, b)) AS component")
-        lot = F.struct(F.xxhash64(F.lit(len(merges)), "component"), "component")
-        merge = materialize(choices.groupBy("node").agg(F.min_by("component", lot).alias("component")))
-        merges.append(merge)
-        between = _relabel(links, ["a", "b"], merge).where("a <> b")
+        merges.append(materialize(_merge_targets(links, len(merges))))
+        between = _relabel(links, ["a", "b"], merges[-1]).where("a <> b")
         links = materialize(between.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
 
     components = _settle_remainder(links)
@@ -97,6 +93,23 @@ def studio_influence(
     return figures.select("studio", "partners", influence.alias("influence"))
 
 
+def _merge_targets(links: DataFrame, pass_number: int) -> DataFrame:
+    """The ``component`` that each ``node`` merges into in this pass.
+
+    In every other pass a node with a single neighbour joins it whatever the hashes say, so that a hub
+    takes in all its leaves at once. The passes between merge the lone links that this would swap.
+    """
+
+    def with_lot(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(pass_number), node).alias("lot"), F.col(node).alias("node"))
+
+    neighbours = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    lowest = F.min(with_lot("neighbour"))
+    is_leaf = (F.min("neighbour") == F.max("neighbour")) & F.lit(pass_number % 2 == 0)
+    target = F.when(is_leaf, lowest).otherwise(F.least(lowest, with_lot("node")))
+    return neighbours.groupBy("node").agg(target["node"].alias("component"))
+
+
 def _settle_remainder(links: DataFrame) -> DataFrame:
     """The components of a contracted network that is known to have at most ``MAX_REMAINING_LINKS`` links."""
     parent = {}
@@ -123,31 +136,39 @@ def _relabel(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> Data
 
 
 def _partner_counts(members: DataFrame) -> DataFrame:
-    """The exact number of other studios that share a team with each studio.
+    """The exact number of other studios that share a team with each studio, without pairing up large teams.
 
-    The partners in a studio's largest team are counted from that team's size, without being listed.
-    Only members of its smaller teams are looked at, to add those who are not in the largest.
+    Studios that are in exactly the same teams are twins with equally many partners, so one stands for
+    them all. The partners in its largest team, its home, are counted from that team's size alone.
     """
-    largest = materialize(
-        members.groupBy("studio")
-        .agg(F.max(F.struct("size", "team")).alias("largest"))
-        .selectExpr("studio", "largest.team AS home", "largest.size - 1 AS at_home")
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "team")) for half in (0, 1))).alias("signature")
+    studios = materialize(members.groupBy("studio").agg(signature, F.max(F.struct("size", "team")).alias("home")))
+    delegates = materialize(
+        studios.groupBy("signature", "home").agg(F.min("studio").alias("studio"), F.count("*").alias("twins"))
+    )
+    seats = balanced_join(members.select("team", "studio"), delegates, ["studio"], "inner", ["team"])
+    away = _partners_away_from_home(materialize(seats.selectExpr("team", "studio", "twins", "home.team AS home")))
+    counts = delegates.join(away, "studio", "left").selectExpr(
+        "signature", "home.size - 1 + coalesce(away, 0) AS partners"
     )
-    roster = members.selectExpr("team", "studio AS partner")
-    away = balanced_join(members.select("team", "studio"), largest, ["studio"], "inner", ["team"]).where("team <> home")
-    met_away = (
-        balanced_join(away, roster, ["team"], "inner", ["studio"])
-        .select("studio", "home", "partner")
+    return balanced_join(studios, materialize(counts), ["signature"], "inner", ["studio"]).select("studio", "partners")
+
+
+def _partners_away_from_home(seats: DataFrame) -> DataFrame:
+    """How many studios each delegate meets in its smaller teams that are not in its home team."""
+    roster = seats.selectExpr("team", "studio AS partner", "twins")
+    return (
+        balanced_join(seats.where("team <> home").drop("twins"), roster, ["team"], "inner", ["studio"])
+        .drop("team")
         .distinct()
-        .join(roster.withColumnRenamed("team", "home"), ["home", "partner"], "left_anti")
+        .join(roster.selectExpr("team AS home", "partner"), ["home", "partner"], "left_anti")
         .groupBy("studio")
-        .agg(F.count("*").alias("away"))
+        .agg(F.sum("twins").alias("away"))
     )
-    return largest.join(met_away, "studio", "left").selectExpr("studio", "at_home + coalesce(away, 0) AS partners")
 
 
 def _visits(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Solve ``visits = 1 + damping * inflow`` until no studio changes by more than ``tolerance`` of itself.
+    """Solve ``visits = 1 + damping * inflow`` until it holds for every studio within a relative ``tolerance``.
 
     A studio offers each partner its visits divided by its total link weight. Summing the offers per
     team and taking off a member's own gives what it receives from all the others at once.
@@ -161,11 +182,12 @@ def _visits(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
 
     offer = F.col("visits") / F.col("strength")
     received = F.col("titles") * (F.sum(offer).over(Window.partitionBy("team")) - offer)
-    earlier = F.max("previous")
+    due, current, earlier = 1 + damping * F.sum("received"), F.max("visits"), F.max("previous")
     advanced = (
         F.max("strength").alias("strength"),
-        (earlier + relaxation * (1 + damping * F.sum("received") - earlier)).alias("visits"),
-        F.max("visits").alias("previous"),
+        (earlier + relaxation * (due - earlier)).alias("visits"),
+        current.alias("previous"),
+        (F.abs(due - current) <= tolerance * current).alias("settled"),
     )
 
     strengths = members.groupBy("studio").agg(F.sum(F.col("titles") * (F.col("size") - 1)).alias("strength"))
@@ -175,6 +197,6 @@ def _visits(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
             seated = hot.join(seats, state, "inner", ["team"])
             state = seated.withColumn("received", received).groupBy("studio").agg(*advanced)
         state = materialize(state)
-        if state.where(F.abs(F.col("visits") - F.col("previous")) > tolerance * F.col("visits")).isEmpty():
+        if state.where("NOT settled").isEmpty():
             return state.select("studio", "visits")
     raise ConvergenceError(f"influence did not settle in {_MAX_PASSES * _STEPS_PER_PASS} steps")

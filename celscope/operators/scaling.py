@@ -31,7 +31,7 @@ class Scale(NamedTuple):
         return cls(*(F.col(f"{feature}_{figure}") for figure in cls._fields))
 
     def unless_constant(self, scaled: Column) -> Column:
-        """Constancy is judged by the extremes, since a summed deviation can miss zero by a hair."""
+        """Constancy is decided by the extremes, since a summed deviation can miss zero by a hair."""
         return F.coalesce(F.when(self.lo < self.hi, scaled), F.lit(0.0))
 
     def min_max(self, value: Column) -> Column:

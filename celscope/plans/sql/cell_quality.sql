@@ -9,7 +9,7 @@ WITH cells AS (
     FROM (SELECT *, 1 AS weight FROM title_stats UNION ALL BY NAME SELECT 0 AS weight)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         watching, completed, on_hold, dropped, plan_to_watch, total))
-), judged AS (
+), outcomes AS (
     SELECT table_name, column_name, cell, sum(weight) AS n,
            CASE WHEN cell IS NULL OR list_contains(markers, cell) THEN 'missing'
                 WHEN column_name = 'start_date'
@@ -28,5 +28,5 @@ SELECT table_name, column_name,
        sum(if(outcome = 'unreadable', n, 0))::BIGINT AS unreadable,
        sum(if(outcome = 'readable', n, 0))::BIGINT AS readable,
        first(cell ORDER BY n DESC, cell) FILTER (outcome = 'unreadable') AS top_unreadable
-FROM judged
+FROM outcomes
 GROUP BY ALL

@@ -1,5 +1,5 @@
 -- Each delivery with the first problem and the record count of both its files.
-WITH judged AS (
+WITH checked AS (
     SELECT delivery_id, side,
            coalesce(unreadable, CASE WHEN most > 1 THEN 'repeated_key' END) AS problem,
            CASE WHEN unreadable IS NULL THEN len(records) END AS records
@@ -13,6 +13,6 @@ WITH judged AS (
 SELECT delivery_id, d.problem AS details_problem, s.problem AS stats_problem,
        d.records AS details_records, s.records AS stats_records,
        d.problem IS NULL AND s.problem IS NULL AS sound
-FROM judged d
-JOIN judged s USING (delivery_id)
+FROM checked d
+JOIN checked s USING (delivery_id)
 WHERE d.side = 'details' AND s.side = 'stats'

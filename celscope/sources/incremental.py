@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from celscope.operators.ordered import latest
 from celscope.operators.skew import fits_broadcast
 from celscope.sources.publication import Publication
-from celscope.sources.workspace import materialize
 
 MAX_PARTS = 16
 
@@ -67,11 +66,8 @@ class KeyedTable:
         return self._winners(offered.unionByName(contested)).unionByName(untouched)
 
     def versions_of(self, store: Publication, keys: DataFrame) -> DataFrame:
-        """The stored rows of just these keys, superseded ones included.
-
-        The keys are materialized first, so that Spark knows when they are few enough to broadcast.
-        """
-        return store.read(self.name).join(materialize(keys.select(self.key).distinct()), self.key, "left_semi")
+        """The stored rows of just these keys, superseded ones included."""
+        return store.read(self.name).join(keys.select(self.key), self.key, "left_semi")
 
     def _winners(self, stored: DataFrame) -> DataFrame:
         """A key has at most one row in each part, which bounds the window."""

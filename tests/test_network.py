@@ -44,8 +44,7 @@ def test_groups_match_the_transitive_closure(spark, either_path, monkeypatch):
     assert tuples(network.studio_groups(catalog_of(spark, [{"studios": studios} for studios in lists]))) == expected
 
 
-def test_influence_matches_the_exact_pagerank(spark, either_path):
-    lists = studio_lists()
+def assert_exact_pagerank(spark, lists):
     names, weights = link_weights(lists)
     size = len(names)
     moves = np.where(weights.any(axis=1, keepdims=True), weights, 1)
@@ -57,11 +56,20 @@ def test_influence_matches_the_exact_pagerank(spark, either_path):
     assert tuples(network.studio_influence(catalog_of(spark, [{"studios": studios} for studios in lists]))) == expected
 
 
-def test_one_huge_team_is_never_unfolded_into_pairs(spark):
-    size = 50_000
-    catalog = catalog_of(spark, [{"studios": [f"S{n:05d}" for n in range(size)]}])
-    assert tuples(network.studio_groups(catalog).drop("studio").distinct()) == [("S00000", size)]
-    assert tuples(network.studio_influence(catalog).drop("studio").distinct()) == [(size - 1, pytest.approx(1 / size))]
+def test_influence_matches_the_exact_pagerank(spark, either_path):
+    assert_exact_pagerank(spark, studio_lists())
+
+
+def test_influence_does_not_stop_because_two_steps_agree(spark):
+    """On this network every second step repeats the one before it, long before the values are right."""
+    assert_exact_pagerank(spark, [["A", "X"], ["A", "Y"], *[["B", "X"], ["B", "Y"]] * 2])
+
+
+def test_huge_overlapping_teams_are_never_unfolded_into_pairs(spark):
+    names = [f"S{n:05d}" for n in range(45_000)]
+    catalog = catalog_of(spark, [{"studios": names[:30_000]}, {"studios": names[15_000:]}])
+    assert tuples(network.studio_groups(catalog).drop("studio").distinct()) == [("S00000", 45_000)]
+    assert tuples(network.studio_influence(catalog).groupBy("partners").count()) == [(29_999, 30_000), (44_999, 15_000)]
 
 
 def test_network_without_links(spark):
