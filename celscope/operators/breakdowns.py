@@ -105,7 +105,7 @@ def studio_qualifies(studio: Column, scored_titles: Column, min_scored: int = ru
     As one condition it runs after the aggregate; split in two, the name test would be pushed below
     it and parse every studio list a second time.
     """
-    return F.when(studio != rules.UNKNOWN, scored_titles) - min_scored >= 0
+    return F.when(studio != rules.UNKNOWN, scored_titles >= min_scored)
 
 
 def top_tier_by_era(selection: DataFrame) -> DataFrame:

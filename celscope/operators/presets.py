@@ -44,7 +44,7 @@ def resolve_presets(presets: DataFrame, catalog: DataFrame) -> DataFrame:
 def select_for_presets(catalog: DataFrame, presets: DataFrame) -> DataFrame:
     """One row per resolved preset and title that it selects, with the columns of both."""
     answers_to = F.array_distinct(F.array(F.lit(rules.ALL_TYPES), "type"))
-    offers = catalog.withColumn("selected_type", F.explode(answers_to))
+    offers = catalog.drop(*presets.columns).withColumn("selected_type", F.explode(answers_to))
     return balanced_join(offers, presets, ["selected_type"], "inner", [KEY]).where(
         selection.score_passes(F.col("score_lo"), F.col("score_hi"), F.col("include_unscored"))
         & selection.year_passes(F.col("year_lo"), F.col("year_hi"), F.col("include_unknown_year"))

@@ -37,8 +37,9 @@ def exploration_sections(
         "year": F.lit(None),
     }
     section, is_year = F.col("section"), F.col("section") == "year"
+    memberships = F.posexplode(F.concat(F.array(*labels.values()), "genres_list")).alias("slot", "label")
     groups = (
-        selection.select("*", F.posexplode(F.concat(F.array(*labels.values()), "genres_list")).alias("slot", "label"))
+        selection.select(*by, "year_clean", "score", "episodes", "members", memberships)
         .withColumn("section", F.coalesce(F.get(F.lit(list(labels)), "slot"), F.lit("genre")))
         .groupBy(*by, section, "label", F.when(is_year, F.col("year_clean")).alias("year_clean"))
         .agg(

@@ -1,22 +1,31 @@
 """A catalogue as two headed CSV inputs, ``details.csv`` and ``stats.csv``.
 
-Each input is a file or a folder of files. A file that may hold quoted line breaks cannot be split
-between tasks, so a large input should come as many files.
+Each input is a file or a folder of files, each with its own header. A file that may hold quoted line
+breaks cannot be split between tasks, so a large input should come as many files.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celscope.errors import MissingInputError
 from celscope.functions import cells
 from celscope.functions.names import quoted
+from celscope.operators.joins import union_all
 from celscope.schema import CELLS_BY_SIDE, KEY, required_columns
 from celscope.sources.filesystem import Folder
 
 _RECORDS_PER_FILE = 500_000
 
-# Quotes are escaped by doubling, and padding belongs to the cell.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are escaped by doubling, no other character is special, and padding belongs to the cell.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_csv_inputs(spark: SparkSession, input_dir: str, multiline: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -30,8 +39,12 @@ def read_csv_inputs(spark: SparkSession, input_dir: str, multiline: bool = True)
     absent = [f"{side}.csv" for side in CELLS_BY_SIDE if not folder.exists(f"{side}.csv")]
     if absent:
         raise MissingInputError(f"{folder.location} lacks {' and '.join(absent)}")
-    details, stats = (_read_side(spark, folder.path(f"{side}.csv"), side, multiline) for side in CELLS_BY_SIDE)
-    return details, stats
+
+    def read(side: str) -> DataFrame:
+        groups = _paths_by_header(spark, folder.path(f"{side}.csv"))
+        return union_all(_read_alike(spark, paths, side, multiline) for paths in groups)
+
+    return read("details"), read("stats")
 
 
 def write_csv_inputs(details: DataFrame, stats: DataFrame, output_dir: str) -> None:
@@ -40,12 +53,24 @@ def write_csv_inputs(details: DataFrame, stats: DataFrame, output_dir: str) -> N
         table.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(f"{output_dir}/{side}.csv")
 
 
-def _read_side(spark: SparkSession, path: str, side: str, multiline: bool) -> DataFrame:
-    # Without enforceSchema, a file whose header differs from the others fails instead of being misread.
-    raw = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+def _paths_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The input's files, grouped by their first line, because Spark reads all it is given by one header."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) == 1:
+        return [[path]]
+    openings = lines.where("_metadata.file_block_start = 0 AND value <> ''").groupBy("_metadata.file_path")
+    headers = openings.agg(F.first(F.xxhash64("value")).alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
+    if not groups:
+        raise MissingInputError(f"{path} holds no file with a header")
+    return sorted(sorted(map(unquote, group.files)) for group in groups) if len(groups) > 1 else [[path]]
+
+
+def _read_alike(spark: SparkSession, paths: list[str], side: str, multiline: bool) -> DataFrame:
+    raw = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(paths)
     lacking = [name for name in required_columns(side) if name not in raw.columns]
     if lacking:
-        raise MissingInputError(f"{path} lacks the columns {', '.join(lacking)}")
+        raise MissingInputError(f"{paths[0]} lacks the columns {', '.join(lacking)}")
 
     declared = CELLS_BY_SIDE[side]
     extra = [name for name in raw.columns if name not in (KEY, *declared)]

@@ -33,6 +33,7 @@ class Publication:
         listing = json.loads(self.folder.read_text(_listing_name(self.version))) if self.version else {}
         self.notes: dict = listing.get("notes", {})
         self._tables: dict = listing.get("tables", {})
+        self._releasing = False
 
     def has(self, table: str) -> bool:
         """Whether the table has been written."""
@@ -56,6 +57,7 @@ class Publication:
         """Publish the writes and notes of the block together. Until then only this object sees them."""
         before = copy.deepcopy((self.version, self._tables, self.notes))
         self.version += 1
+        self._releasing = True
         try:
             yield
             listing = json.dumps({"notes": self.notes, "tables": self._tables})
@@ -63,6 +65,8 @@ class Publication:
         except BaseException:
             self.version, self._tables, self.notes = before
             raise
+        finally:
+            self._releasing = False
 
     def declare(self, table: str, schema: str) -> None:
         """Start a table that has these columns and no rows yet."""
@@ -83,6 +87,8 @@ class Publication:
 
     def new_part(self, table: str) -> str:
         """The name of a folder that no earlier attempt at this release can have used."""
+        if not self._releasing:
+            raise RuntimeError("tables can only be written inside a release")
         return f"{table}/{_PART}=v{self.version:08d}-{uuid.uuid4().hex[:12]}"
 
     def _latest_version(self) -> int:

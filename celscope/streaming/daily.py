@@ -18,7 +18,7 @@ from celscope.operators.fetches import usable
 from celscope.operators.quality import missing_profile, with_missing_pct
 from celscope.schema import KEY
 from celscope.sources.publication import Publication
-from celscope.streaming.runner import append_by_day, start_merging, stored_on_same_days, unseen
+from celscope.streaming.runner import append_by_day, earlier_fetches, narrowed_to, start_merging, unseen
 
 DAILY_AUDIENCE, DAILY_MISSING = "daily_audience", "daily_missing"
 _LEDGER = "counted_fetches"
@@ -32,7 +32,7 @@ def start_daily_audience(
     types = clean_cells(details).select(KEY, "type")
 
     def merge(batch: DataFrame) -> None:
-        counted = stored_on_same_days(store, _LEDGER, batch, "fetch_day")
+        counted = earlier_fetches(store, _LEDGER, batch, "fetch_day", KEY)
         fresh = append_by_day(store, _LEDGER, unseen(batch, counted), "fetch_day")
         per_title = fresh.groupBy("fetch_day", KEY).agg(
             F.count("*").alias("fetches"),
@@ -42,7 +42,7 @@ def start_daily_audience(
         known_titles = counted.select("fetch_day", KEY).distinct().withColumn("titles", F.lit(0))
         additions = (
             per_title.join(known_titles, ["fetch_day", KEY], "left")
-            .join(types, KEY, "left")
+            .join(narrowed_to(types, fresh, [KEY]), KEY, "left")
             .withColumns({"titles": F.coalesce("titles", F.lit(1)), "type": or_unknown("type")})
         )
         totals = _added_to_stored(store, DAILY_AUDIENCE, additions.drop(KEY), ["fetch_day", "type"])
@@ -60,7 +60,7 @@ def start_missing_monitor(
     """Keep ``DAILY_MISSING``: per day of arrival and column, the share of fetches without a value."""
 
     def merge(batch: DataFrame) -> None:
-        counted = stored_on_same_days(store, _LEDGER, batch, "received_day")
+        counted = earlier_fetches(store, _LEDGER, batch, "received_day")
         fresh = append_by_day(store, _LEDGER, unseen(batch, counted), "received_day")
         profile = missing_profile(fresh, columns, ["received_day"])
         additions = profile.selectExpr("received_day", "column_name", "rows AS fetches", "missing")

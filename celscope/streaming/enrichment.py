@@ -10,7 +10,7 @@ from celscope.operators.fetches import unusable, usable
 from celscope.operators.skew import balanced_join
 from celscope.schema import KEY
 from celscope.sources.publication import Publication
-from celscope.streaming.runner import append_by_day, start_merging, stored_on_same_days, unseen
+from celscope.streaming.runner import append_by_day, earlier_fetches, narrowed_to, start_merging, unseen
 
 ENRICHED = "enriched_fetches"
 
@@ -22,8 +22,9 @@ def start_enrich_updates(
 
     def merge(batch: DataFrame) -> None:
         listed = usable(batch).where("NOT removed").drop("removed").withColumn("fetch_day", utc_day("fetched_at"))
-        fresh = unseen(listed, stored_on_same_days(store, ENRICHED, listed, "fetch_day"))
-        enriched = balanced_join(enrich_details(fresh), enrich_stats(stats), [KEY], "left", ["fetch_id"], listed)
+        fresh = unseen(listed, earlier_fetches(store, ENRICHED, listed, "fetch_day"))
+        counts = enrich_stats(narrowed_to(stats, listed, [KEY]))
+        enriched = balanced_join(enrich_details(fresh), counts, [KEY], "left", ["fetch_id"], listed)
         append_by_day(store, ENRICHED, enriched, "fetch_day")
         DETAILS_QUARANTINE.upsert(store, unusable(batch))
 

@@ -12,7 +12,7 @@ from celscope.operators.joins import union_all
 from celscope.schema import FETCH_ORDER, KEY
 from celscope.sources.incremental import KeyedTable
 from celscope.sources.publication import Publication
-from celscope.streaming.runner import start_merging
+from celscope.streaming.runner import narrowed_to, start_merging
 
 # Any partner beats none, and an earlier one beats a later one.
 PAIRS = KeyedTable("pairs", "fetch_id", ["~unix_micros(stats_fetched_at)", "~stats_fetch_id"])
@@ -55,13 +55,13 @@ def _as_one_stream(detail_updates: DataFrame, stats_updates: DataFrame) -> DataF
 
 
 def _near(stored: DataFrame, arrivals: DataFrame, within: timedelta) -> DataFrame:
-    """The stored fetches in the same or a neighbouring time slot as an arrival of the same title."""
+    """At least the stored fetches in the same or a neighbouring time slot as an arrival of the same title."""
     width = max(within // timedelta(microseconds=1), 1)
     slot = F.expr(f"unix_micros(fetched_at) div {width}")
     first, last = arrivals.agg(F.min(slot), F.max(slot)).first()
     if first is None:
         return stored.limit(0)
     earliest, latest = (F.timestamp_micros(F.lit(edge * width)) for edge in (first - 2, last + 2))
-    wanted = arrivals.select(KEY, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+    wanted = arrivals.select(KEY, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
     in_span = stored.where(F.col("fetched_at").between(earliest, latest)).withColumn("slot", slot)
-    return in_span.join(wanted, [KEY, "slot"], "left_semi").drop("slot")
+    return narrowed_to(in_span, wanted, [KEY, "slot"]).drop("slot")

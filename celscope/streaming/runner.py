@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from celscope.operators.skew import fits_broadcast
 from celscope.sources.incremental import append_batch
 from celscope.sources.publication import Publication
-from celscope.sources.workspace import unit_of_work
+from celscope.sources.workspace import materialize, unit_of_work
 
 
 def start_merging(
@@ -24,24 +25,34 @@ def start_merging(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def stored_on_same_days(store: Publication, table: str, batch: DataFrame, day: str) -> DataFrame:
-    """The table's rows on the days that the batch touches, which is where any earlier copy must be.
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the table's rows that match a key of the batch.
+
+    If the batch's keys are few enough to broadcast, all other rows are dropped during the scan, so
+    that a small batch never shuffles a large table.
+    """
+    wanted = materialize(batch.select(*keys).distinct())
+    return table.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else table
+
+
+def earlier_fetches(store: Publication, table: str, batch: DataFrame, day: str, key: str = "fetch_id") -> DataFrame:
+    """At least the stored fetches that share a day and a ``key`` with the batch, as any earlier copy does.
 
     The table has the batch's columns. At most one date per calendar day is collected.
     """
     if not store.has(table):
         return batch.limit(0)
     days = [row[day] for row in batch.select(day).distinct().collect()]
-    return store.read(table).where(F.col(day).isin(days))
+    return narrowed_to(store.read(table).where(F.col(day).isin(days)), batch, [key])
 
 
-def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str] = ("fetch_id",)) -> DataFrame:
-    """One row for each key of the batch that is not among the stored rows."""
-    return batch.dropDuplicates(list(keys)).join(stored.select(*keys), list(keys), "left_anti")
+def unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each fetch of the batch once, unless it is among the earlier ones."""
+    return batch.dropDuplicates(["fetch_id"]).join(earlier.select("fetch_id"), "fetch_id", "left_anti")
 
 
 def append_by_day(store: Publication, table: str, rows: DataFrame, day: str) -> DataFrame:
-    """Append the rows in order of day, so that :func:`stored_on_same_days` can skip most of them."""
+    """Append the rows in order of day, so that :func:`earlier_fetches` can skip most of them."""
 
     def in_order(rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(day)

@@ -1,6 +1,7 @@
 """Builders of small input tables, and comparison of results."""
 
 import math
+import random
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -72,6 +73,12 @@ def evaluate(spark: SparkSession, function: Callable[[str], Column], values: Ite
     return [result for _, result in tuples(rows.select("place", function("value").alias("result")))]
 
 
+def random_texts(count: int, pieces: Sequence[str], longest: int) -> list[str]:
+    """Repeatable nonsense, each text made of up to ``longest`` of the pieces."""
+    draw = random.Random(count)
+    return ["".join(draw.choices(pieces, k=draw.randint(1, longest))) for _ in range(count)]
+
+
 def add_file(data_dir: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Add the rows to an input table as one more file."""
     folder = data_dir / f"{table}.parquet"

@@ -4,7 +4,7 @@ from celscope.errors import MissingInputError, RepeatedKeyError
 from celscope.jobs.catalog import load_catalog, read_catalog
 from celscope.schema import CATALOG_COLUMNS
 from celscope.sources.csv_files import read_csv_inputs, write_csv_inputs
-from tests.support import DETAILS_HEADER, STATS_HEADER, assert_same_rows, frame, tuples
+from tests.support import DETAILS_HEADER, STATS_HEADER, assert_same_rows, frame, random_texts, tuples
 
 
 def write_inputs(folder, details, stats):
@@ -40,6 +40,7 @@ def test_text_and_keys_survive_the_files_exactly(spark, tmp_path):
         "é" * 70_000,
         None,
     ]
+    titles += random_texts(5000, "a,\"'\\ \t\r\n#\0", longest=6)
     keys = [-(2**63), 2**63 - 1, *range(len(titles) - 2)]
     details = frame(
         spark, "title_details", [{"title_id": key, "title": text, "themes": text} for key, text in zip(keys, titles)]
@@ -67,6 +68,26 @@ def test_columns_are_found_by_name_and_extras_pass_through(spark, tmp_path, outp
     assert tuples(catalog, *columns) == [("One", 200, None, 0.25, "x.png", "left", "right", "999")]
 
 
+def test_files_of_one_input_may_differ_in_their_columns(spark, tmp_path):
+    (tmp_path / "details.csv").write_text(DETAILS_HEADER)
+    stats = tmp_path / "stats.csv"
+    stats.mkdir()
+    with pytest.raises(MissingInputError, match="holds no file"):
+        read_csv_inputs(spark, str(tmp_path))
+
+    (stats / "a 100%.csv").write_text(f"{STATS_HEADER}\n1,10,,,,,11")
+    (stats / "b.csv").write_text("note,total,plan_to_watch,dropped,completed,watching,title_id\r\nx,22,,,,20,2\r\n")
+    (stats / "c.csv").write_text(f"{STATS_HEADER}\n3,30,,,,,33")
+    (stats / "empty.csv").touch()
+    _, read = read_csv_inputs(spark, str(tmp_path))
+    expected = [(1, "10", "11", None), (2, "20", "22", "x"), (3, "30", "33", None)]
+    assert tuples(read, "title_id", "watching", "total", "note") == expected
+
+    (stats / "headless.csv").write_text("4,40,,,,,44")
+    with pytest.raises(MissingInputError, match="headless.csv lacks the columns title_id"):
+        read_csv_inputs(spark, str(tmp_path))
+
+
 def test_failed_load_publishes_nothing_and_can_be_run_again(spark, tmp_path, output):
     repeating = [STATS_HEADER, "9", "9"]
     with pytest.raises(RepeatedKeyError):

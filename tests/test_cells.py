@@ -1,11 +1,13 @@
+import math
 import random
+import re
 from datetime import date
 
 import pytest
 
 from celscope.functions import cells
 from celscope.rules import MISSING_MARKERS
-from tests.support import evaluate, settings
+from tests.support import evaluate, random_texts, settings
 
 # The junk in this file is deliberately corrupted text, made up for the tests.
 
@@ -40,6 +42,17 @@ def test_junk_is_no_number(spark, ansi):
         assert evaluate(spark, cells.number, junk) == [None] * len(junk)
 
 
+def test_numbers_agree_with_python_on_random_text(spark):
+    def read(cell):
+        try:
+            return float(cell) if math.isfinite(float(cell)) else None
+        except ValueError:
+            return None
+
+    texts = random_texts(5000, "0129.eE+- \tdx", longest=6)
+    assert evaluate(spark, cells.number, texts) == list(map(read, texts))
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Kiritimati", "America/Los_Angeles"])
 def test_dates_count_as_written(spark, zone):
     cases = {
@@ -88,6 +101,18 @@ def test_lists_survive_a_trip_through_their_text(spark):
     assert evaluate(spark, cells.trimmed_items, [*lists, None, [None]], "array<string>") == [*expected, [], []]
 
 
+def test_broken_lists_agree_with_a_plain_reading(spark):
+    quoted = "'[^']*'" + '|"[^"]*"'
+
+    def read(cell):
+        is_list = re.fullmatch(rf"\[ *(({quoted})( *, *({quoted}))*)? *\]", cell.strip())
+        pieces = [item[1:-1] for item in re.findall(quoted, cell)] if is_list else cell.split(",")
+        return list(filter(None, map(str.strip, pieces)))
+
+    texts = [f"['{text}']" for text in random_texts(5000, ["', '", "', '", *"ab,' \"[]"], longest=7)]
+    assert evaluate(spark, cells.items, texts) == list(map(read, texts))
+
+
 def test_very_long_lists_are_read_whole(spark):
     many, wide = [f"Studio {n}" for n in range(50_000)], ["it's a \"word\" " * 50_000 + "end"]
     assert evaluate(

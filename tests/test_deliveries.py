@@ -7,7 +7,7 @@ from celscope.operators import deliveries
 from celscope.rules import MISSING_MARKERS
 from celscope.schema import DETAIL_CELLS
 from celscope.sources.publication import Publication
-from tests.support import DETAILS_HEADER, STATS_HEADER, delivery, frame, tuples
+from tests.support import DETAILS_HEADER, STATS_HEADER, delivery, frame, random_texts, tuples
 
 
 def test_each_file_gets_its_first_problem(spark):
@@ -38,6 +38,21 @@ def test_each_file_gets_its_first_problem(spark):
     ]
 
 
+def test_verdicts_agree_with_pythons_csv_reader_on_random_text(spark):
+    def verdict(body):
+        # A quote that never closes swallows the closing line.
+        *records, last = filter(None, csv.reader(io.StringIO(body + "\nend", newline="")))
+        if last != ["end"] or any(len(record) > 7 for record in records):
+            return "malformed", None
+        keys = {record[0] if record[0].isdigit() else None for record in records}
+        return "repeated_key" if len(keys) < len(records) else None, len(records)
+
+    bodies = random_texts(3000, ["1", "2", " ", ",", ",,,", ',"', '",', '"\n', ',""', "\n", "\r\n"], longest=12)
+    rows = frame(spark, "csv_deliveries", (delivery(number, stats=[body]) for number, body in enumerate(bodies)))
+    verdicts = tuples(deliveries.inspect(rows), "delivery_id", "stats_problem", "stats_records")
+    assert verdicts == [(number, *verdict(body)) for number, body in enumerate(bodies)]
+
+
 def test_records_survive_any_column_order_quoting_and_line_ending(spark):
     draw = random.Random(1)
     rows, expected = [], []

@@ -39,6 +39,11 @@ def test_stopped_release_leaves_no_trace(spark, output):
     assert tuples(Publication(spark, output).read("a")) == [(0,), (7,)]
 
 
+def test_write_outside_a_release_is_refused(spark, output):
+    with pytest.raises(RuntimeError, match="inside a release"):
+        Publication(spark, output).append("a", spark.range(1))
+
+
 def test_latest_release_is_found(spark, output):
     for version in range(10):
         store = Publication(spark, output)

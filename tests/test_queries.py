@@ -45,7 +45,7 @@ def test_only_needed_columns_are_read_and_each_is_parsed_once(spark, data_root,
     assert re.findall(r"ReadSchema: (.*)", plan) == [
         "struct<start_date:string,year:string,score:string,studios:string>"
     ]
-    assert plan.count("try_cast(score") == 1
+    assert plan.count("try_cast(score") == plan.count("substring(studios") == 1
     assert "TakeOrderedAndProject" in plan
 
 

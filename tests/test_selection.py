@@ -84,6 +84,7 @@ def test_explorer_columns_and_errors(spark):
 
 def test_any_number_of_saved_searches(spark):
     catalog = catalog_of(spark, [{"title": "a" * length, "score": 7, "year": 2000} for length in range(1, 101)])
+    catalog = catalog.withColumn("status", F.lit("an extra column of the input"))
     saved = [{"preset_id": length, "search_text": f"A{{{length}}}"} for length in range(1, 101)]
     resolved = presets.resolve_presets(
         frame(spark, "filter_presets", [{"preset_id": 0, "search_text": "*"}, *saved]), catalog

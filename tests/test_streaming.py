@@ -3,6 +3,7 @@ from pyspark.errors import StreamingQueryException
 
 from celscope.jobs.refresh import STATS_QUARANTINE
 from celscope.plans import streams
+from celscope.plans.index import all_queries
 from celscope.sources.filesystem import Folder
 from celscope.sources.publication import Publication
 from celscope.sources.tables import stream_table
@@ -11,7 +12,7 @@ from tests.awkward import awkward_tables
 from tests.support import Stop, add_file, assert_matches_sql, at, delivery, frame, tuples, write_tables
 
 STREAMED = ("detail_updates", "stats_updates", "csv_deliveries")
-QUERIES = [name for name in vars(streams) if name.startswith("stream_") and name != "stream_table"]
+QUERIES = [name for name, query in all_queries().items() if query.__module__ == streams.__name__]
 
 
 @pytest.mark.parametrize("name", QUERIES)
