@@ -1,7 +1,7 @@
 """Lenient readers of raw CSV cells. Junk becomes null or an empty list and never fails a job.
 
-The patterns use possessive quantifiers throughout, so matching takes linear time and constant
-stack however long a cell is.
+Repeated groups in the patterns are possessive, so matching takes linear time and constant stack
+however long a cell is.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from celscope.functions.numeric import finite
 from celscope.rules import MISSING_MARKERS
 
 # Spark's cast also reads '12d' and '0x1p3'. Given only these characters it reads just decimal numbers.
-_NUMBER_CHARACTERS = r"\A[0123456789.eE+\- \t\n\x0b\f\r]++\z"
+_NUMBER_CHARACTERS = r"\A[0123456789.eE+\- \t\n\x0b\f\r]+\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]|\z)"
 
 # Unicode white space and the four ASCII separators, as the inside of a character class.

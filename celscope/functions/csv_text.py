@@ -7,21 +7,43 @@ files each have their own header and must be rejected when broken, so they are s
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_BARE = r"[^,\r\n]*+"
+_INSIDE_QUOTES = r'(?>[^"]*)(?>""[^"]*)*+'
+_BARE = r"(?>[^,\r\n]*)"
 
 # A quote only opens a field as its first character. One that never closes takes the rest of the text.
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_BARE}'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_OPEN_FIELD = rf'\A"{_INSIDE_QUOTES}\z'
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_BARE}'
+_FIELDS = rf"{_FIELD}(?:,{_FIELD})*+"
+_RECORD_START = r"(?=[^\r\n])"
 _QUOTED_FIELD = rf'\A"({_INSIDE_QUOTES})"'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+def without_mark(file_text: Column) -> Column:
+    """The text without a leading byte-order mark, as the other functions expect it."""
+    return F.when(file_text.startswith(_BYTE_ORDER_MARK), F.substr(file_text, F.lit(2))).otherwise(file_text)
+
+
+def first_record(file_text: Column) -> Column:
+    """The file's header record, or null if it has no record at all."""
+    return F.nullif(F.regexp_extract(file_text, _RECORD_START + _FIELDS, 0), F.lit(""))
+
+
 def records(file_text: Column) -> Column:
-    """The file's records, header included, without a byte-order mark and without empty lines."""
-    unmarked = F.when(file_text.startswith(_BYTE_ORDER_MARK), F.substr(file_text, F.lit(2)))
-    return F.regexp_extract_all(unmarked.otherwise(file_text), F.lit(_RECORD), 0)
+    """The file's records, header included, without empty lines."""
+    return F.regexp_extract_all(file_text, F.lit(_RECORD_START + _FIELDS), 0)
+
+
+def field_of_each_record(file_text: Column, index: Column) -> Column:
+    """The field at ``index``, still quoted, of each of the :func:`records`; empty where one is too short."""
+    pattern = F.format_string(rf"{_RECORD_START}(?:(?:{_FIELD},){{%d}}+({_FIELD}))?+{_FIELDS}", index)
+    return F.regexp_extract_all(file_text, pattern, 1)
+
+
+def is_well_formed(file_text: Column, width: Column) -> Column:
+    """Whether all quotes close and no record has more than ``width`` fields."""
+    record = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{0,%1$d}}+"
+    return F.regexp_count(file_text, F.format_string(rf"\A{record}(?:[\r\n]++{record})*+\z", width - 1)) > 0
 
 
 def fields(record: Column) -> Column:
@@ -29,11 +51,6 @@ def fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 
-def is_unclosed(field: Column) -> Column:
-    """Whether the field opens a quote and never closes it. Only the last field of a file can."""
-    return field.rlike(_OPEN_FIELD)
-
-
 def unquoted(field: Column) -> Column:
     """The field's text, with enclosing quotes removed and doubled quotes made single."""
     inside = F.replace(F.regexp_replace(field, _QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))

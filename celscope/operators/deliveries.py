@@ -1,7 +1,8 @@
 """Delivered pairs of CSV files, each file being the text of one cell.
 
-A file is split and checked where it lies, without a shuffle, so a faulty one affects nothing but its
-own row. A cell cannot outgrow a task; inputs that could are read by ``sources.csv_files`` instead.
+A file is checked and cut into records where it lies, without a shuffle, so a faulty one affects
+nothing but its own row. That takes a few linear scans of one cell. All further work is on records,
+which are spread over the cluster first, however many of them one delivery holds.
 """
 
 from collections.abc import Sequence
@@ -11,23 +12,25 @@ from pyspark.sql import functions as F
 
 from celscope.functions import cells, csv_text
 from celscope.functions.features import first_match
-from celscope.operators.enrich import enrich_catalog
+from celscope.operators.enrich import add_retention_ratios, enrich_details
+from celscope.operators.joins import join_one_to_one
 from celscope.operators.pushdown import parse_once
-from celscope.schema import CELLS_BY_SIDE, KEY, required_columns
+from celscope.schema import CATALOG_COLUMNS, CELLS_BY_SIDE, KEY, required_columns
 
 DELIVERY = "delivery_id"
 SIDES = tuple(CELLS_BY_SIDE)
 ABSENT, MALFORMED, BAD_HEADER, REPEATED_KEY = "absent", "malformed", "bad_header", "repeated_key"
 
-_KEY_TEXT = r"\A\d{1,18}\z"
+_KEY_FIELD = r'\A("?)\d{1,18}\1\z'
+_RECORDS_PER_PIECE = 5000
 
 
 def inspect(deliveries: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
     """Add the verdict on each delivery, and per side what it takes to read the file.
 
     ``<side>_problem`` is the file's first problem, and ``sound`` says that no side has one.
-    ``<side>_header`` holds the column names. ``<side>_rows`` holds the fields of the data records and
-    ``<side>_records`` their number; both are null unless the file is readable.
+    ``<side>_header`` holds the column names. ``<side>_lines`` and ``<side>_keys`` hold the data records
+    and their keys, and ``<side>_records`` their number; these are null unless the file is readable.
     """
     for side in sides:
         deliveries = _inspect_file(deliveries, side)
@@ -46,55 +49,81 @@ def faulty(inspected: DataFrame) -> DataFrame:
     return inspected.where("NOT sound").select(DELIVERY, "received_at", *kept)
 
 
-def read_records(inspected: DataFrame, side: str) -> DataFrame:
-    """One row per record of the side's readable files, with raw cells found by each file's own header."""
-    names = (KEY, *CELLS_BY_SIDE[side])
+def keyed_records(inspected: DataFrame, side: str) -> DataFrame:
+    """One row per record of the side's readable files, with its number and key.
+
+    The column named after the side holds its text, and where its file's header puts each cell.
+    """
     header = F.col(f"{side}_header")
-    places = F.transform(F.lit(list(names)), lambda name: _place(header, name))
-    records = inspected.withColumn("places", places).select(
-        DELIVERY, "received_at", "places", F.posexplode(f"{side}_rows").alias("index", "fields")
+    places = F.transform(F.lit(list(CELLS_BY_SIDE[side])), lambda name: _place(header, name))
+    each_record = F.posexplode(F.arrays_zip(F.col(f"{side}_lines").alias("line"), F.col(f"{side}_keys").alias(KEY)))
+    return (
+        inspected.withColumn("places", places)
+        .select(DELIVERY, "received_at", "places", each_record.alias("index", "record"))
+        .selectExpr(
+            DELIVERY,
+            "received_at",
+            "index + 1L AS record_no",
+            f"record.{KEY}",
+            f"struct(record.line, places) AS {side}",
+        )
     )
-    picked = records.withColumn("cells", F.transform("places", lambda at: csv_text.unquoted(F.get("fields", at))))
-    return picked.select(
-        DELIVERY,
-        "received_at",
-        (F.col("index").cast("bigint") + 1).alias("record_no"),
-        _as_key(F.get("cells", 0)).alias(KEY),
-        *(cells.text(F.get("cells", at)).alias(name) for at, name in enumerate(names) if name != KEY),
+
+
+def with_cells(records: DataFrame, side: str) -> DataFrame:
+    """Replace the side's column of :func:`keyed_records` by its raw cells, with missing markers as null."""
+    picked = F.transform(f"{side}.places", lambda at: csv_text.unquoted(F.get("fields", at)))
+    split = parse_once(records.withColumn("fields", csv_text.fields(F.col(f"{side}.line"))))
+    return split.withColumn("cells", F.transform(picked, cells.text)).selectExpr(
+        *records.drop(side).columns, *(f"cells[{at}] AS {name}" for at, name in enumerate(CELLS_BY_SIDE[side]))
     )
 
 
+def read_records(inspected: DataFrame, side: str) -> DataFrame:
+    """The records of the side's readable files, with raw cells found by each file's own header."""
+    pieces = keyed_records(inspected, side).repartition(DELIVERY, F.floor(F.col("record_no") / _RECORDS_PER_PIECE))
+    return with_cells(pieces, side)
+
+
 def load_sound(inspected: DataFrame) -> DataFrame:
     """Each sound delivery as an enriched catalogue of its own; ``has_stats`` marks matched titles."""
-    sound = inspected.where("sound")
-    details = read_records(sound, "details")
-    stats = read_records(sound, "stats").drop("received_at", "record_no").withColumn("has_stats", F.lit(True))
-    return enrich_catalog(details, stats, [DELIVERY, KEY], validate=False).fillna({"has_stats": False})
+    details, stats = (keyed_records(inspected.where("sound"), side) for side in SIDES)
+    pairs = join_one_to_one(details, stats.select(DELIVERY, KEY, "stats"), [DELIVERY, KEY], validate=False)
+    raw = with_cells(with_cells(pairs.withColumn("has_stats", F.col("stats").isNotNull()), "details"), "stats")
+    enriched = add_retention_ratios(enrich_details(raw))
+    return enriched.selectExpr(DELIVERY, "received_at", "record_no", "has_stats", *CATALOG_COLUMNS)
 
 
 def _inspect_file(deliveries: DataFrame, side: str) -> DataFrame:
-    text, header, rows, problem = (F.col(f"{side}_{part}") for part in ("csv", "header", "rows", "problem"))
-    table, last = F.col("table"), F.lit(-1)
+    header, problem, lines, keys, records = (
+        f"{side}_{part}" for part in ("header", "problem", "lines", "keys", "records")
+    )
+    text = F.col("text")
+
+    names = F.transform(csv_text.fields(csv_text.first_record(text)), csv_text.unquoted)
+    unreadable = first_match(
+        [
+            (text.isNull(), ABSENT),
+            (F.col(header).isNull(), BAD_HEADER),
+            (~csv_text.is_well_formed(text, F.size(header)), MALFORMED),
+            (F.size(F.array_except(F.lit(required_columns(side)), header)) > 0, BAD_HEADER),
+        ]
+    )
+    key_fields = F.when(F.col(problem).isNull(), csv_text.field_of_each_record(text, _place(F.col(header), KEY)))
+    repeated = F.when(F.size(F.array_distinct(keys)) < F.col(records), REPEATED_KEY)
 
-    never_closes = csv_text.is_unclosed(F.try_element_at(F.try_element_at(table, last), last))
-    too_wide = F.exists(table, lambda fields: F.size(fields) > F.size(header))
-    lacks_names = header.isNull() | (F.size(F.array_except(F.lit(required_columns(side)), header)) > 0)
-    unreadable = first_match([(text.isNull(), ABSENT), (never_closes | too_wide, MALFORMED), (lacks_names, BAD_HEADER)])
-    keys = F.transform(rows, lambda fields: _as_key(csv_text.unquoted(F.get(fields, _place(header, KEY)))))
-    repeats = F.size(F.array_distinct(keys)) < F.size(rows)
+    def after_header(entries: Column | str) -> Column:
+        return F.when(F.col(problem).isNull(), F.slice(entries, 2, F.col(records).cast("int")))
 
     return (
-        deliveries.withColumn("table", F.transform(csv_text.records(text), csv_text.fields))
-        .withColumn(f"{side}_header", F.transform(F.get(table, 0), csv_text.unquoted))
-        .withColumn(f"{side}_problem", unreadable)
-        .withColumn(f"{side}_rows", F.when(problem.isNull(), F.slice(table, 2, F.size(table))))
-        .withColumns(
-            {
-                f"{side}_problem": F.coalesce(problem, F.when(repeats, REPEATED_KEY)),
-                f"{side}_records": F.array_size(rows).cast("bigint"),
-            }
-        )
-        .drop("table")
+        deliveries.withColumn("text", csv_text.without_mark(F.col(f"{side}_csv")))
+        .withColumn(header, names)
+        .withColumn(problem, unreadable)
+        .withColumn(keys, F.transform(key_fields, _as_key))
+        .withColumn(records, F.array_size(keys).cast("bigint") - 1)
+        .withColumns({keys: after_header(keys), lines: after_header(csv_text.records(text))})
+        .withColumn(problem, F.coalesce(problem, repeated))
+        .drop("text")
     )
 
 
@@ -103,5 +132,5 @@ def _place(header: Column, name: Column | str) -> Column:
     return (F.array_position(header, name) - 1).cast("int")
 
 
-def _as_key(cell: Column) -> Column:
-    return F.when(cell.rlike(_KEY_TEXT), cell.try_cast("bigint"))
+def _as_key(field: Column) -> Column:
+    return F.when(field.rlike(_KEY_FIELD), F.btrim(field, F.lit('"')).try_cast("bigint"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def parse_once(parsed: DataFrame) -> DataFrame:
-    """The same rows, with later filters held above the parsing. Columns are still pruned through it.
+    """The same rows, with later filters and lambdas kept apart from the parsing. Columns are still pruned through it.
 
     Nothing is pushed through a projection that has a non-deterministic column. Filters on raw
     columns, which can reach the reader, therefore belong before this step.

@@ -59,7 +59,7 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys for which delivered files are rejected, so that their sender can mend them."""
     inspected = deliveries.inspect(read_table(spark, data_dir, "csv_deliveries"))
-    sides = {side: deliveries.read_records(inspected, side) for side in deliveries.SIDES}
+    sides = {side: deliveries.keyed_records(inspected, side) for side in deliveries.SIDES}
     return joins.repeated_keys(sides, [DELIVERY, KEY])
 
 

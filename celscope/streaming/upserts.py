@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from celscope import rules
 from celscope.jobs.refresh import STATS_QUARANTINE
 from celscope.operators.breakdowns import top_studios
-from celscope.operators.deliveries import DELIVERY, SIDES, faulty, inspect, load_sound, read_records
+from celscope.operators.deliveries import DELIVERY, SIDES, faulty, inspect, keyed_records, load_sound, with_cells
 from celscope.operators.enrich import clean_cells, enrich_details
 from celscope.operators.fetches import as_fetches, unusable, usable
 from celscope.operators.joins import union_all
@@ -56,7 +56,7 @@ def start_delivery_ingest(deliveries: DataFrame, output: str, every: str | None
         inspected = materialize(inspect(batch))
         DELIVERED_TITLES.upsert(store, load_sound(inspected).where(F.col(KEY).isNotNull()))
         FAULTY_DELIVERIES.upsert(store, faulty(inspected))
-        KEYLESS_RECORDS.upsert(store, _keyless_records(inspected.where("sound")))
+        KEYLESS_RECORDS.upsert(store, union_all(_keyless_records(inspected, side) for side in SIDES))
 
     store = Publication(deliveries.sparkSession, output)
     return start_merging(deliveries, store, merge, every)
@@ -90,6 +90,7 @@ def start_top_studios(
     return start_merging(scores(usable(detail_updates)), store, merge, every)
 
 
-def _keyless_records(sound: DataFrame) -> DataFrame:
-    records = union_all(read_records(sound, side).withColumn("side", F.lit(side)) for side in SIDES)
-    return records.where(F.col(KEY).isNull()).withColumn("record", F.concat_ws("/", DELIVERY, "side", "record_no"))
+def _keyless_records(inspected: DataFrame, side: str) -> DataFrame:
+    keyless = keyed_records(inspected.where("sound"), side).where(F.col(KEY).isNull())
+    identity = F.concat_ws("/", DELIVERY, F.lit(side), "record_no")
+    return with_cells(keyless, side).withColumns({"side": F.lit(side), "record": identity})
