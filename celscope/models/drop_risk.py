@@ -23,7 +23,7 @@ def train_drop_risk_model(catalog: DataFrame, output: str) -> Trained:
     store = Publication(catalog.sparkSession, output)
     with store.release():
         estimator = LogisticRegression(family="binomial", regParam=0.005, tol=1e-4)
-        linear.fit_and_save(store, estimator, examples, "high_drop")
+        linear.fit_and_save(store, estimator, examples, F.col("high_drop"))
         predictions = store.replace(PREDICTIONS, _predict(store, examples).select(KEY, "holdout", "high_drop", "risk"))
         return report_quality(store, predictions, _quality(predictions))
 

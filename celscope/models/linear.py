@@ -43,12 +43,12 @@ def examples(titles: DataFrame, measures: Sequence[Column], *carried: Column | s
     )
 
 
-def fit_and_save(store: Publication, estimator: Estimator, rows: DataFrame, target: str) -> float | None:
+def fit_and_save(store: Publication, estimator: Estimator, rows: DataFrame, target: Column) -> float | None:
     """Fit to all examples outside the holdout that have the target, save the model, and return their mean.
 
     With no such example there is neither a model nor a mean.
     """
-    known = rows.where(f"NOT holdout AND {target} IS NOT NULL").withColumn("label", F.col(target).cast("double"))
+    known = rows.withColumn("label", target.cast("double")).where("NOT holdout AND label IS NOT NULL")
     mean, measures = known.agg(F.avg("label"), F.first(F.size(MEASURES))).first()
     store.notes[MODEL] = None if mean is None else store.new_part(MODEL)
     if store.notes[MODEL]:

@@ -20,7 +20,8 @@ def train_score_model(catalog: DataFrame, output: str) -> Trained:
     store = Publication(catalog.sparkSession, output)
     with store.release():
         # The normal equations need a single pass over the data.
-        mean = linear.fit_and_save(store, LinearRegression(solver="normal", regParam=0.005), examples, "score")
+        estimator = LinearRegression(solver="normal", regParam=0.005)
+        mean = linear.fit_and_save(store, estimator, examples, clipped("score", _LOWEST, _HIGHEST))
         predictions = store.replace(PREDICTIONS, _predict(store, examples))
         quality = predictions.where("holdout").agg(
             F.count("score").alias("holdout_titles"),

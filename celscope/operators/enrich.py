@@ -1,11 +1,9 @@
 """From raw details and stats to the enriched catalogue: clean the cells, join, derive the features.
 
 Everything but the join is a projection, so Spark reads and parses only the columns a query uses.
-Expressions are built once per process, because building them costs more than a small query does.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +12,11 @@ from pyspark.sql.types import ArrayType
 from celscope.functions import cells, features
 from celscope.functions.names import quoted
 from celscope.functions.numeric import ratio
+from celscope.functions.reuse import built_once
 from celscope.operators.joins import LEFT_SUFFIX, RIGHT_SUFFIX, join_one_to_one
 from celscope.operators.pushdown import parse_once
 from celscope.rules import ERAS, STANDARD_RULES, FeatureRules
-from celscope.schema import CATALOG_COLUMNS, DETAIL_CELLS, KEY, LIST_CELLS, NUMBER_CELLS, STATS_CELLS
+from celscope.schema import CATALOG_COLUMNS, DETAIL_CELLS, LIST_CELLS, NUMBER_CELLS, STATS_CELLS
 
 
 def clean_cells(raw: DataFrame, declared: Sequence[str] = (*DETAIL_CELLS, *STATS_CELLS)) -> DataFrame:
@@ -51,7 +50,6 @@ def enrich_stats(stats: DataFrame) -> DataFrame:
 def enrich_catalog(
     details: DataFrame,
     stats: DataFrame,
-    keys: Sequence[str] = (KEY,),
     validate: bool = True,
     null_keys: bool = True,
     rules: FeatureRules = STANDARD_RULES,
@@ -59,10 +57,11 @@ def enrich_catalog(
     """One row per raw details row: the 22 cleaned inputs, the 19 features, then any extra columns.
 
     If a declared column also occurs in the other input, both versions are kept under their suffixes
-    and the plain name holds the one from the input that declares it.
+    and the plain name holds the one from the input that declares it. ``validate`` and ``null_keys``
+    are those of ``join_one_to_one``.
     """
     details, stats = clean_cells(details, DETAIL_CELLS), clean_cells(stats, STATS_CELLS)
-    joined = join_one_to_one(details, stats, keys, validate, null_keys)
+    joined = join_one_to_one(details, stats, validate=validate, null_keys=null_keys)
     in_both = set(details.columns) & set(stats.columns)
     restored = {
         name: F.col(name + suffix)
@@ -81,12 +80,12 @@ def _array_columns(table: DataFrame) -> frozenset[str]:
     return frozenset(f.name for f in table.schema if f.name in LIST_CELLS and isinstance(f.dataType, ArrayType))
 
 
-@cache
+@built_once
 def _cleaned(name: str) -> Column:
     return cells.number(name) if name in NUMBER_CELLS else cells.text(name)
 
 
-@cache
+@built_once
 def _retention_ratios() -> dict[str, Column]:
     return {
         "completion_ratio": ratio("completed", "total"),
@@ -95,7 +94,7 @@ def _retention_ratios() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _title_feature_layers(rules: FeatureRules, arrays: frozenset[str]) -> tuple[dict[str, Column], ...]:
     """The features in layers, each of which uses only cells and the layers before it."""
     from_cells = {

@@ -4,7 +4,6 @@ A fetch gives one title's whole row. It may arrive late by any amount, and again
 """
 
 from datetime import timedelta
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from celscope.functions import cells
 from celscope.functions.features import band_label, first_match
 from celscope.functions.numeric import utc_day
+from celscope.functions.reuse import built_once
 from celscope.operators.enrich import clean_cells, enrich_details, enrich_stats
 from celscope.operators.joins import union_all
 from celscope.operators.ordered import latest
@@ -145,7 +145,7 @@ def pair_with_next_stats(details: DataFrame, stats: DataFrame, within: timedelta
     )
 
 
-@cache
+@built_once
 def _differing_columns() -> Column:
     """The names of the cells that read differently in ``new`` and ``old``. Equal texts are not parsed."""
 

@@ -84,6 +84,9 @@ def with_group_figures(
     With no grouping columns ``figures`` is a single row, and its values become constants.
     """
     if by:
-        return balanced_join(rows, materialize(figures), by, "inner", spread_by)
+        # Structs are equal even where their fields are null, so a null group keeps its rows.
+        group = F.struct(*by)
+        table = materialize(figures.withColumn("_group", group).drop(*by))
+        return balanced_join(rows.withColumn("_group", group), table, ["_group"], "inner", spread_by).drop("_group")
     constants = zip(figures.schema, figures.first())
     return rows.withColumns({field.name: F.lit(value).cast(field.dataType) for field, value in constants})

@@ -15,6 +15,8 @@ from celscope.operators.skew import HotKeys, in_few_tasks, piece_count
 SLICE = "_slice"
 _CANDIDATES_PER_CUT = 8
 _MOVING_AVERAGE_ROWS = 3
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+_SHORT_LIMIT = 1000
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -42,12 +44,13 @@ def top_rows(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``position``.
 
-    Spark applies a constant limit within each task, before the shuffle. A limit given as a column
-    may differ between groups, null meaning all rows, and is first applied to hashed pieces of them.
+    Spark applies a short, constant limit within each task, before the shuffle. Any other is first applied
+    to hashed pieces of each group. Given as a column it may differ between groups, null meaning all rows.
     """
     order = [*order, F.col(tie_break)]
-    if isinstance(limit, int):
+    if isinstance(limit, int) and limit < _SHORT_LIMIT:
         return numbered(rows, by, order).where(F.col("position") <= limit)
+    limit = F.lit(limit)
     within_limit = limit.isNull() | (F.col("position") <= limit)
     piece = F.pmod(F.xxhash64(tie_break), F.lit(piece_count(rows.sparkSession)))
     finalists = numbered(rows, [*by, piece], order).where(within_limit)

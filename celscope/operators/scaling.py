@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celscope import rules
-from celscope.functions.numeric import bin_number, for_display, grid_point
+from celscope.functions.numeric import bin_number, for_display, grid_point, ratio
 from celscope.operators.joins import with_group_figures
 
 ORIGINAL, MIN_MAX, Z_SCORE = "Original", "Min-Max", "Z-Score"
@@ -36,11 +36,11 @@ class Scale(NamedTuple):
 
     def min_max(self, value: Column) -> Column:
         """The value on a scale from 0 at the lowest to 1 at the highest."""
-        return self.unless_constant(F.try_divide(value - self.lo, self.hi - self.lo))
+        return self.unless_constant(ratio(value - self.lo, self.hi - self.lo))
 
     def z_score(self, value: Column) -> Column:
         """The value in standard deviations from the mean."""
-        return self.unless_constant(F.try_divide(value - self.mean, self.deviation))
+        return self.unless_constant(ratio(value - self.mean, self.deviation))
 
 
 _AGGREGATES = dict(zip(Scale._fields, (F.min, F.max, F.avg, F.stddev_samp)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from celscope import rules
 from celscope.errors import ConvergenceError
 from celscope.functions.features import or_unknown
-from celscope.functions.numeric import denoised, grid_point
+from celscope.functions.numeric import clipped, denoised, grid_point
 from celscope.operators.joins import with_group_figures
 from celscope.operators.ordered import top_rows
 from celscope.operators.selection import complete_cases
@@ -20,10 +20,10 @@ MIN_TITLES_PER_TYPE = 10
 HUBER_THRESHOLD = 0.5
 
 _MAX_HUBER_PASSES = 200
-_HUBER_TOLERANCE = 1e-10
+_HUBER_TOLERANCE = 1e-11
 # How much curvature a step credits to the points beyond the threshold. At 1 it is a step of
 # reweighted least squares, which always descends; towards 0 it is Newton's, which finishes fast.
-_OUTLIER_CURVATURES = (1e-9, 1e-3, 0.05, 1.0)
+_OUTLIER_CURVATURES = (1e-9, 1e-6, 3e-5, 1e-3, 0.03, 1.0)
 
 
 def fit_line(
@@ -70,19 +70,17 @@ def robust_log_trend(rows: DataFrame, x: str, y: str, threshold: float = HUBER_T
     is one row of ``n``, ``intercept`` and ``slope``, or none if ``x`` is constant.
     """
     complete = complete_cases(rows, [y], positive=[x])
+    result = rows.sparkSession.range(1)
     with cached(complete.select(F.log10(x).alias("x"), F.col(y).alias("y"))) as points:
-        fit = fit_line(points, F.col("x"), F.col("y"), figures=[F.avg("x").alias("centre")])
-        start = fit.first()
-        if start is None:
-            return fit.drop("centre").limit(0)
-        centred = points.withColumn("x", F.col("x") - start.centre)
-        least_squares = np.array([start.intercept + start.slope * start.centre, start.slope])
-        level, slope = _minimise_huber(centred, least_squares, threshold)
-    return rows.sparkSession.range(1).select(
-        F.lit(start.n).cast("bigint").alias("n"),
-        F.lit(level - slope * start.centre).alias("intercept"),
-        F.lit(slope).alias("slope"),
-    )
+        n, varies, centre, median = points.selectExpr(
+            "count(*)", "min(x) < max(x)", "avg(x)", "double(percentile_approx(y, 0.5, 100))"
+        ).first()
+        if varies:
+            level, slope = _minimise_huber(points.withColumn("x", F.col("x") - centre), [median, 0.0], threshold)
+            intercept = level - slope * centre
+        else:
+            result, intercept, slope = result.limit(0), 0.0, 0.0
+    return result.select(F.lit(n).cast("bigint"), F.lit(intercept), F.lit(slope)).toDF("n", "intercept", "slope")
 
 
 def _line_at(x: Column) -> Column:
@@ -96,41 +94,46 @@ def _fitted_grid(complete: DataFrame, x: str, regressor: Column, y: str, points:
     return fit.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
 
 
-def _minimise_huber(points: DataFrame, line: np.ndarray, threshold: float) -> list[float]:
-    """Descend from ``line``. Each pass over the points tries several steps and keeps the best."""
-    best = _best_line(points, [line], threshold)
+def _minimise_huber(points: DataFrame, line: list[float], threshold: float) -> list[float]:
+    """Descend from ``line``. Each pass over the points tries several steps and takes the best."""
+    here = _best_step(points, line, [np.zeros(2)], threshold)
     for _ in range(_MAX_HUBER_PASSES):
-        inner, outer = np.reshape(best.inner, (2, 2)), np.reshape(best.outer, (2, 2))
-        steps = [np.linalg.lstsq(inner + share * outer, best.pull, rcond=None)[0] for share in _OUTLIER_CURVATURES]
-        if np.abs(steps).max() < _HUBER_TOLERANCE:
-            return best.line
-        challenger = _best_line(points, [best.line + step for step in steps], threshold)
-        if not challenger.loss < best.loss:
-            return best.line
-        best = challenger
+        inner, outer = np.reshape(here.inner, (2, 2)), np.reshape(here.outer, (2, 2))
+        steps = [np.linalg.lstsq(inner + share * outer, here.pull, rcond=None)[0] for share in _OUTLIER_CURVATURES]
+        if np.abs(steps[-1]).max() < _HUBER_TOLERANCE:
+            return line
+        here = _best_step(points, line, steps, threshold)
+        if here.loss_change >= 0:
+            return line
+        line = np.add(line, here.step).tolist()
     raise ConvergenceError(f"the robust line did not settle in {_MAX_HUBER_PASSES} passes")
 
 
-def _best_line(points: DataFrame, lines: Sequence[np.ndarray], threshold: float) -> Row:
-    """The line of least loss, with its negative gradient and the curvature of inliers and of outliers."""
-    x, residual, weight = F.col("x"), F.col("residual"), F.col("weight")
-    is_inlier = F.abs(residual) <= threshold
+def _best_step(points: DataFrame, line: list[float], steps: Sequence[np.ndarray], threshold: float) -> Row:
+    """The step that lowers the loss most, with the gradient and the inliers' and outliers' curvature after it.
+
+    Each point's change of loss is summed, and not its loss, which one wild value could swamp.
+    """
+    x, move = F.col("x"), F.col("move")
+    before = F.col("y") - (line[0] + line[1] * x)
+    after = before - move
+    old_pull, pull = (clipped(residual, -threshold, threshold) for residual in (before, after))
+    is_inlier = F.abs(after) <= threshold
 
-    def curvature(point_weight: Column) -> Column:
-        mixed = F.sum(point_weight * x)
-        return F.array(F.sum(point_weight), mixed, mixed, F.sum(point_weight * x * x))
+    def curvature(weight: Column) -> Column:
+        mixed = F.sum(weight * x)
+        return F.array(F.sum(weight), mixed, mixed, F.sum(weight * x * x))
 
     return (
-        points.withColumn("line", F.explode(F.lit([line.tolist() for line in np.unique(lines, axis=0)])))
-        .withColumn("residual", F.col("y") - F.col("line")[0] - F.col("line")[1] * x)
-        .withColumn("weight", threshold / F.greatest(F.abs(residual), F.lit(threshold)))
-        .groupBy("line")
+        points.withColumn("step", F.explode(F.lit(np.unique(steps, axis=0).tolist())))
+        .withColumn("move", F.col("step")[0] + F.col("step")[1] * x)
+        .groupBy("step")
         .agg(
-            F.sum(weight * (1 - weight / 2) * residual * residual).alias("loss"),
-            F.array(F.sum(weight * residual), F.sum(weight * residual * x)).alias("pull"),
+            F.sum((pull - old_pull) * (before - (pull + old_pull) / 2) - pull * move).alias("loss_change"),
+            F.array(F.sum(pull), F.sum(pull * x)).alias("pull"),
             curvature(is_inlier.cast("double")).alias("inner"),
-            curvature(F.when(is_inlier, 0.0).otherwise(weight)).alias("outer"),
+            curvature(F.when(is_inlier, 0.0).otherwise(F.try_divide(pull, after))).alias("outer"),
         )
-        .orderBy("loss", "line")
+        .orderBy("loss_change", "step")
         .first()
     )

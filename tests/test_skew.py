@@ -72,6 +72,11 @@ def test_top_rows_with_a_limit_per_group(spark):
     assert top.where("name = 'all'").count() == 100
 
 
+def test_long_ranking_is_whole(spark):
+    top = top_rows(spark.range(5000), [], [F.desc("id")], "id", 1500)
+    assert tuples(top, "position", "id") == [(position, 5000 - position) for position in range(1, 1501)]
+
+
 def test_latest_takes_the_whole_row(spark):
     rows = frame(
         spark, "key int, stamp int, value string", [(1, None, "old"), (1, 2, None), (1, 1, "mid"), (2, None, "only")]

@@ -53,6 +53,12 @@ def test_box_summary(spark, values, expected):
     assert tuples(distributions.box_summary(distributions.value_counts(numbers(spark, x=values), "x"))) == expected
 
 
+def test_null_is_a_group_like_any_other(spark, either_path):
+    rows = numbers(spark, group=[None, None, 1], x=[1, 3, 5])
+    boxes = distributions.box_summary(distributions.value_counts(rows, "x", ["group"]), ["group"])
+    assert tuples(boxes, "group", "n", "median") == [(1, 1, 5), (None, 2, 2)]
+
+
 def test_outliers_name_the_fence_they_cross(spark):
     rows = numbers(spark, x=[-50, 2, 3, 4, 100])
     assert tuples(distributions.outliers(rows, "x")) == [(0, -50, "low", -1), (4, 100, "high", 7)]
@@ -124,11 +130,12 @@ def test_no_line_without_two_different_x(spark, fit, xs):
     assert tuples(fit(numbers(spark, x=xs, y=range(len(xs))), "x", "y")) == []
 
 
-@pytest.mark.parametrize(("size", "noise"), [(2000, 0.4), (7, 30.0), (2, 1.0)])
-def test_robust_line_is_a_stationary_point_of_the_huber_loss(spark, size, noise):
+@pytest.mark.parametrize(("size", "noise", "blunder"), [(2000, 0.4, 0), (7, 30.0, 0), (2, 1.0, 0), (100, 0.4, 1e300)])
+def test_robust_line_is_a_stationary_point_of_the_huber_loss(spark, size, noise, blunder):
     draw = np.random.default_rng(4)
     log_x = draw.uniform(0, 6, size)
     y = 5 + 0.4 * log_x + noise * draw.standard_t(2, size)
+    y[0] += blunder
     ((n, intercept, slope),) = tuples(trends.robust_log_trend(numbers(spark, x=10**log_x, y=y), "x", "y"))
     pull = np.clip(y - intercept - slope * log_x, -0.5, 0.5)
     assert n == size
