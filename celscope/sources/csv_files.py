@@ -54,7 +54,10 @@ def write_csv_inputs(details: DataFrame, stats: DataFrame, output_dir: str) -> N
 
 
 def _paths_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The input's files, grouped by their first line, because Spark reads all it is given by one header."""
+    """The input's files, grouped by their first line, because Spark reads all it is given by one header.
+
+    Only file names are collected, which is no more than Spark's own listing holds.
+    """
     lines = spark.read.text(path)
     if len(lines.inputFiles()) == 1:
         return [[path]]

@@ -30,8 +30,8 @@ _DATES = [
     None,
 ]
 _YEARS = ["1999.5", "2000", "2010.0", "2011", "2020", "2021", "2026", "2027", None, None, None, "?"]
-_GENRES = ["Action"] * 5 + [
-    "action", "Sci-Fi", "Children's", "Crime, Noir", "Drama", "Unknown", "Féerie", " Drama ", ""
+_GENRES = [
+    *["Action"] * 5, "action", "Sci-Fi", "Children's", "Crime, Noir", "Drama", "Unknown", "Féerie", " Drama ", ""
 ]
 _STUDIOS = ["Hot"] * 9 + ["MADHOUSE", "Bones Film", "Unknown", "A & B, Ltd.", *(f"Studio {n}" for n in range(9))]
 _THEMES = ["Robots", "Orbit", "Clubs", "robots"]
