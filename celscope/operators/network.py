@@ -7,20 +7,18 @@ an executor repeats at most that pass.
 """
 
 import math
-from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celscope.errors import ConvergenceError
+from celscope.operators.components import connected_components
 from celscope.operators.skew import HotKeys, balanced_join
 from celscope.operators.studios import credited_studios
 from celscope.sources.workspace import materialize
 
 DAMPING = 0.85
 INFLUENCE_TOLERANCE = 1e-8
-MAX_REMAINING_LINKS = 1000
 
 _STEPS_PER_PASS = 6
 _MAX_PASSES = 100
@@ -46,30 +44,10 @@ def studio_groups(catalog: DataFrame) -> DataFrame:
         members.select("studio")
         .distinct()
         .join(connected_components(links).withColumnRenamed("node", "studio"), "studio", "left")
-        .withColumn("component", F.coalesce("component", "studio"))
+        .select("studio", F.coalesce("component", "studio").alias("group_name"))
     )
-    groups = labelled.groupBy("component").agg(F.min("studio").alias("group_name"), F.count("*").alias("group_size"))
-    return balanced_join(labelled, materialize(groups), ["component"], "inner", ["studio"]).drop("component")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected links ``a``-``b``, with one node that stands for its ``component``.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into whichever
-    of itself and its neighbours has the lowest hash, and the links between the merged nodes form a
-    smaller network. A new hash for every pass makes their number logarithmic even on long chains.
-    What little is left at the end is settled at once, which saves many passes over almost nothing.
-    """
-    merges = []
-    while not merges or links.count() > MAX_REMAINING_LINKS:
-        merges.append(materialize(_merge_targets(links, len(merges))))
-        between = _relabel(links, ["a", "b"], merges[-1]).where("a <> b")
-        links = materialize(between.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-
-    components = _settle_remainder(links)
-    for merge in reversed(merges):
-        components = materialize(_relabel(merge, ["component"], components))
-    return components
+    sizes = materialize(labelled.groupBy("group_name").agg(F.count("*").alias("group_size")))
+    return balanced_join(labelled, sizes, ["group_name"], "inner", ["studio"]).select(*labelled.columns, "group_size")
 
 
 def studio_influence(
@@ -93,48 +71,6 @@ def studio_influence(
     return figures.select("studio", "partners", influence.alias("influence"))
 
 
-def _merge_targets(links: DataFrame, pass_number: int) -> DataFrame:
-    """The ``component`` that each ``node`` merges into in this pass.
-
-    In every other pass a node with a single neighbour joins it whatever the hashes say, so that a hub
-    takes in all its leaves at once. The passes between merge the lone links that this would swap.
-    """
-
-    def with_lot(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(pass_number), node).alias("lot"), F.col(node).alias("node"))
-
-    neighbours = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    lowest = F.min(with_lot("neighbour"))
-    is_leaf = (F.min("neighbour") == F.max("neighbour")) & F.lit(pass_number % 2 == 0)
-    target = F.when(is_leaf, lowest).otherwise(F.least(lowest, with_lot("node")))
-    return neighbours.groupBy("node").agg(target["node"].alias("component"))
-
-
-def _settle_remainder(links: DataFrame) -> DataFrame:
-    """The components of a contracted network that is known to have at most ``MAX_REMAINING_LINKS`` links."""
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            node = parent[node]
-        return node
-
-    for a, b in links.collect():
-        parent[root(a)] = root(b)
-    labels = pa.table({"node": list(parent), "component": [root(node) for node in parent]})
-    return links.sparkSession.createDataFrame(labels, links.toDF(*labels.column_names).schema)
-
-
-def _relabel(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
-    """Replace the nodes in the columns by their components, where ``labels`` has one."""
-    relabelled = rows
-    for column in columns:
-        table = labels.selectExpr(f"node AS {column}", "component AS label")
-        joined = balanced_join(relabelled, table, [column], "left", rows.columns, keys_like=rows)
-        relabelled = joined.withColumn(column, F.coalesce("label", column)).drop("label")
-    return relabelled
-
-
 def _partner_counts(members: DataFrame) -> DataFrame:
     """The exact number of other studios that share a team with each studio, without pairing up large teams.
 

@@ -13,7 +13,7 @@ from celscope.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_open_units: ContextVar[tuple[ExitStack, ...]] = ContextVar("open_units", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,18 +33,26 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{_unique_name(label)}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a table that lasts until the application, or its ``unit_of_work``, ends.
+def temporary_location(spark: SparkSession, label: str, outlive_unit: bool = False) -> str:
+    """A new folder in the shared one that lasts until the application, or its ``unit_of_work``, ends.
+
+    With ``outlive_unit`` it belongs to whatever encloses the innermost unit, as that unit's result must.
+    """
+    folder, name = Folder(spark, shared_folder(spark)), _unique_name(label)
+    remove = folder.create_temporary(name)
+    if units := _open_units.get()[: -1 if outlive_unit else None]:
+        units[-1].callback(remove)
+    return folder.path(name)
+
+
+def materialize(rows: DataFrame, outlive_unit: bool = False) -> DataFrame:
+    """Compute the rows once into a table in a ``temporary_location``.
 
     This cuts the lineage. Unlike a checkpoint, the table also lets later steps prune columns and
     tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    folder, name = Folder(spark, shared_folder(spark)), _unique_name("step")
-    remove = folder.create_temporary(name)
-    if cleanup := _cleanup.get():
-        cleanup.callback(remove)
-    location = folder.path(f"{name}/rows")
+    location = f"{temporary_location(spark, 'step', outlive_unit)}/rows"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
@@ -53,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def unit_of_work() -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends, so that a long run piles up none."""
     with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        cleanup.callback(_open_units.reset, _open_units.set((*_open_units.get(), cleanup)))
         yield
 
 

@@ -34,9 +34,7 @@ def link_weights(lists):
     return names, weights
 
 
-def test_groups_match_the_transitive_closure(spark, either_path, monkeypatch):
-    if either_path == "large":
-        monkeypatch.setattr(network, "MAX_REMAINING_LINKS", 3)
+def test_groups_match_the_transitive_closure(spark, either_path):
     lists = studio_lists()
     names, weights = link_weights(lists)
     reachable = np.linalg.matrix_power((weights + np.eye(len(names))) > 0, len(names))
