@@ -5,16 +5,18 @@ is shuffled or cut it into ordered slices that different tasks can take.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from celscope.operators.skew import HotKeys, in_few_tasks, piece_count
+from celscope.operators.skew import HotKeys, piece_count
 
 SLICE = "_slice"
 _CANDIDATES_PER_CUT = 8
 _MOVING_AVERAGE_ROWS = 3
+_LOT_BITS = 64
 # The default of spark.sql.optimizer.windowGroupLimitThreshold.
 _SHORT_LIMIT = 1000
 
@@ -29,9 +31,18 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return winners.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first rows of the whole table, found without sorting it."""
-    return in_few_tasks(rows).orderBy(*order).limit(limit)
+def lowest_lots(rows: DataFrame, lot: Column, size: int, tie_break: str) -> DataFrame:
+    """The ``size`` rows with the lowest ``lot``, a uniform 64-bit hash, or all if there are fewer.
+
+    A plain top-k sends ``size`` rows from every task to a single one. Here the lots are first counted
+    by their binary magnitude, and only the magnitudes needed, with about twice ``size`` rows at most,
+    are let through to it.
+    """
+    magnitude = F.floor(F.log2(lot / 2 + 2.0**62 + 1))
+    counts = sorted(rows.groupBy(magnitude).count().collect())
+    so_far = accumulate(count for _, count in counts)
+    needed = next((found for (found, _), total in zip(counts, so_far) if total >= size), _LOT_BITS)
+    return rows.where(magnitude <= needed).orderBy(lot, tie_break).limit(size)
 
 
 def numbered(summary: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
@@ -121,7 +132,7 @@ def _cut_points(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
     wanted = hot.pieces * _CANDIDATES_PER_CUT
     lot = F.abs(F.xxhash64(*hot.keys, *order) / 2.0**63)
     drawn = rows.where(hot.matches & (lot <= 2 * wanted / hot.rows))
-    candidates = first_rows(drawn, [lot], wanted).select(F.struct(*order).alias("place"))
+    candidates = drawn.orderBy(lot).limit(wanted).select(F.struct(*order).alias("place"))
     spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % _CANDIDATES_PER_CUT == 0)
     as_json = candidates.agg(F.to_json(spaced)).first()[0]
     return F.from_json(F.lit(as_json), ArrayType(candidates.schema["place"].dataType))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celscope import rules
-from celscope.operators.ordered import first_rows
+from celscope.operators.ordered import lowest_lots
 from celscope.operators.selection import complete_cases
 from celscope.schema import KEY
 
@@ -14,7 +14,7 @@ def sample_titles(rows: DataFrame, size: int = rules.SAMPLE_SIZE, seed: int = ru
 
     Unlike ``DataFrame.sample``, the size is exact and the draw does not depend on partitioning.
     """
-    return first_rows(rows, [F.xxhash64(F.lit(seed), KEY), KEY], size)
+    return lowest_lots(rows, F.xxhash64(F.lit(seed), KEY), size, KEY)
 
 
 def scatter_sample(

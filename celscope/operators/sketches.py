@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from celscope import rules
 from celscope.functions.numeric import utc_day
 from celscope.operators.fetches import usable
-from celscope.operators.skew import in_few_tasks
+from celscope.operators.skew import frequent_items, merge_lane
 from celscope.operators.studios import studio_credits
 from celscope.schema import KEY
 
@@ -19,6 +19,8 @@ PERCENTILES = (1, 25, 50, 75, 99)
 _HLL_PRECISION = 14
 # A frequent-items sketch is off by at most 3.5 * items / counters; this leaves a wide margin.
 _COUNTERS_PER_UNIT_ERROR = 16
+# A KLL sketch of size k misses a rank by under 3 / k of the values, with 99% confidence.
+_KLL_SIZE_PER_UNIT_ERROR = 3
 
 
 def feature_quantiles(
@@ -27,10 +29,14 @@ def feature_quantiles(
     percentiles: Sequence[int] = PERCENTILES,
     rank_error: float = 0.0002,
 ) -> DataFrame:
-    """Percentiles of each feature's ``n`` non-null values, at most ``rank_error * n`` places off."""
-    values = in_few_tasks(rows).unpivot([], list(features), "feature", "value")
-    estimates = F.percentile_approx("value", [pct / 100 for pct in percentiles], math.ceil(1 / rank_error))
-    summary = values.groupBy("feature").agg(F.count("value").alias("n"), estimates.alias("estimate"))
+    """Percentiles of each feature's ``n`` non-null values, almost surely within ``rank_error * n`` places."""
+    values = rows.unpivot([], list(features), "feature", "value").where("value IS NOT NULL")
+    size = math.ceil(_KLL_SIZE_PER_UNIT_ERROR / rank_error)
+    lanes = values.select("*", merge_lane()).groupBy("feature", "lane")
+    sketches = lanes.agg(F.count("*").alias("n"), F.kll_sketch_agg_double("value", size).alias("sketch"))
+    merged = F.expr(f"kll_merge_agg_double(sketch, {size})")
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit([pct / 100 for pct in percentiles]))
+    summary = sketches.groupBy("feature").agg(F.sum("n").alias("n"), estimates.alias("estimate"))
     return (
         summary.withColumn("pct", F.lit(list(percentiles)))
         .select("feature", "n", F.inline(F.arrays_zip("pct", "estimate")))
@@ -43,8 +49,12 @@ def distinct_titles_by_day(feed: DataFrame) -> DataFrame:
 
     One sketch is built per day; the longer spans are unions of those, not further passes.
     """
-    days = in_few_tasks(usable(feed)).groupBy(utc_day("fetched_at").alias("fetch_day"))
-    daily = days.agg(F.count("*").alias("feed_rows"), F.hll_sketch_agg(KEY, _HLL_PRECISION).alias("sketch"))
+    lanes = usable(feed).select(KEY, utc_day("fetched_at").alias("fetch_day"), merge_lane()).groupBy("fetch_day", "lane")
+    daily = (
+        lanes.agg(F.count("*").alias("feed_rows"), F.hll_sketch_agg(KEY, _HLL_PRECISION).alias("sketch"))
+        .groupBy("fetch_day")
+        .agg(F.sum("feed_rows").alias("feed_rows"), F.hll_union_agg("sketch").alias("sketch"))
+    )
 
     def titles_since(days_back: int) -> Column:
         span = Window.orderBy(F.unix_date("fetch_day")).rangeBetween(days_back, Window.currentRow)
@@ -67,10 +77,8 @@ def frequent_studios(catalog: DataFrame, min_share: float = 0.005, error: float
     """
     cutoff = min_share - error / 2
     most_reported, counters = math.ceil(1 / (min_share - error)), math.ceil(_COUNTERS_PER_UNIT_ERROR / error)
-    sketch = F.expr(f"approx_top_k(studio, {most_reported}, {counters})")
     return (
-        in_few_tasks(studio_credits(catalog))
-        .agg(sketch.alias("frequent"), F.count("*").alias("all_credits"))
-        .select(F.inline("frequent").alias("studio", "credits"), "all_credits")
+        frequent_items(studio_credits(catalog), F.col("studio"), most_reported, counters)
+        .select(F.inline("frequent").alias("studio", "credits"), F.col("total").alias("all_credits"))
         .where(F.col("credits") >= cutoff * F.col("all_credits"))
     )

@@ -12,6 +12,8 @@ MIN_HOT_ROWS = 20_000
 _PIECES_PER_TASK = 4
 _MAX_PIECES = 4096
 _COUNTERS_PER_PIECE = 16
+# The square root of a million scan tasks, so that both steps merge equally many sketches at 100 TB.
+_MERGE_LANES = 1024
 _SALT = "_salt"
 
 
@@ -21,13 +23,22 @@ def piece_count(spark: SparkSession) -> int:
     return min(_PIECES_PER_TASK * tasks, _MAX_PIECES)
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """The rows in at most ``piece_count`` partitions, without a shuffle.
+def merge_lane() -> Column:
+    """A grouping key for merging sketches in two steps, so that no task receives one from every scan task.
 
-    Each task of a top-k or a sketch sends its summary to one final task. This keeps their number
-    fixed instead of growing with the input.
+    All rows of a task share a lane, so it still builds a single sketch.
     """
-    return rows.coalesce(piece_count(rows.sparkSession))
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+
+
+def frequent_items(rows: DataFrame, item: Column, most: int, counters: int) -> DataFrame:
+    """A row with the exact ``total`` and the ``most`` ``frequent`` items' estimated counts; none for no rows."""
+    lanes = rows.select(merge_lane(), item.alias("item")).groupBy("lane")
+    sketch = F.expr(f"approx_top_k_accumulate(item, {counters})")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})")
+    # Spark cannot combine zero sketches, which an ungrouped aggregate would ask of an empty partition.
+    everything = lanes.agg(F.count("*").alias("total"), sketch.alias("sketch")).groupBy(F.lit("all"))
+    return everything.agg(F.sum("total").alias("total"), frequent.alias("frequent")).select("total", "frequent")
 
 
 @dataclass(frozen=True)
@@ -46,9 +57,8 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Scan the key columns once with a frequent-items sketch. No keys means one group of all rows."""
         pieces = piece_count(rows.sparkSession)
-        sketch = F.expr(f"approx_top_k(hash, {pieces}, {pieces * _COUNTERS_PER_PIECE})")
-        hashes = in_few_tasks(rows.select(_key_hash(keys).alias("hash")))
-        total, frequent = hashes.agg(F.count("*"), sketch).first()
+        found = frequent_items(rows, _key_hash(keys), pieces, pieces * _COUNTERS_PER_PIECE).collect()
+        total, frequent = found[0] if found else (0, [])
         hot = {item: count for item, count in frequent if count > max(total / pieces, MIN_HOT_ROWS)}
         return cls(keys, list(hot), sum(hot.values()), pieces)
 
