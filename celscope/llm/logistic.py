@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_STEPS = 200
+_STEPS = 120
 _FIRST_STEP, _LONGEST_STEP = 0.05, 1.0
 _SPEED_UP, _SLOW_DOWN = 1.2, 0.5
 
@@ -30,7 +30,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: SparseRows, targets: np.ndarray, l1: float = 0.0, l2: float = 0.0, floor: float | np.ndarray = -np.inf
+    features: SparseRows,
+    targets: np.ndarray,
+    l1: float = 0.0,
+    l2: float = 0.0,
+    floor: float | np.ndarray = -np.inf,
+    with_bias: bool = True,
 ) -> tuple[np.ndarray, float]:
     """The weights, none under its ``floor``, and the bias with the least penalised sum of log losses.
 
@@ -39,12 +44,12 @@ def fit_logistic(
     """
     known = ~np.isnan(targets)
     weights = np.zeros(features.shape[1] + 1)
-    weights[-1] = np.log((targets[known].sum() + 0.5) / ((1 - targets[known]).sum() + 1))
+    weights[-1] = with_bias * np.log((targets[known].sum() + 0.5) / ((1 - targets[known]).sum() + 1))
     steps, last = np.full_like(weights, _FIRST_STEP), np.zeros_like(weights)
     for _ in range(_STEPS):
         errors = np.where(known, sigmoid(features.times(weights) + weights[-1]) - targets, 0)
         penalty = l1 * np.where(weights[:-1] < 0, -1, 1) + l2 * weights[:-1]
-        direction = np.sign(np.append(features.transposed_times(errors) + penalty, errors.sum()))
+        direction = np.sign(np.append(features.transposed_times(errors) + penalty, with_bias * errors.sum()))
         turned, kept_on = direction * last < 0, direction * last > 0
         steps = np.minimum(steps * np.select([turned, kept_on], [_SLOW_DOWN, _SPEED_UP], 1), _LONGEST_STEP)
         last = np.where(turned, 0, direction)

@@ -3,8 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celscope.llm import bpe, exact_dedup, jaccard, mixing, toxicity, urls
-from celscope.llm.tables import read_corpus
+from celscope.llm import (
+    bpe,
+    cross_entropy,
+    exact_dedup,
+    importance,
+    jaccard,
+    mixing,
+    neighbours,
+    personal_data,
+    toxicity,
+    urls,
+)
+from celscope.llm.span_labelers import BASE_KINDS
+from celscope.llm.tables import join_keys, read_corpus
+from celscope.sources.workspace import materialize
 
 COPY_RULE = exact_dedup.CopyRule(ignore_white_space=True, prefer_longest=True)
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -56,6 +69,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(pages, rules.toDF("host", "path", "verdict")).drop("url")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of base spans by kind, their SHA-256, and all its spans as ``kind:start:end``."""
+    docs = read_corpus(spark, data_dir)
+    found = personal_data.find_personal_data(docs, personal_data.train_span_model(docs))
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.base AND span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        f"sha2({listed('filter(spans, span -> span.base)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and the SHA-256 of its ids and of the text decoded from them."""
     encoded = bpe.encode_texts(read_corpus(spark, data_dir), bpe.ByteBpe.from_file(), packed=True, round_trip=True)
@@ -64,10 +99,30 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance weight against those reviewed as good, and whether it is drawn.
+
+    The share drawn is the share of good documents among the reviewed ones, or everything if there are none.
+    """
+    docs = _marked_if_good(spark, data_dir)
+    share = read_corpus(spark, data_dir, "labels").agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    return importance.resample(docs, importance.fit_log_ratios(docs, "good"), k=round(share * docs.count()))
+
+
 def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that differ only in white space, of which the longest stays."""
     return exact_dedup.exact_copies(read_corpus(spark, data_dir), COPY_RULE)
 
 
+def entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cross-entropy under a model of those reviewed as good, less that under a model of all."""
+    return cross_entropy.cross_entropy_difference(_marked_if_good(spark, data_dir), "good")
+
+
+def _marked_if_good(spark: SparkSession, data_dir: str) -> DataFrame:
+    good = materialize(_good_documents(spark, data_dir).withColumn("good", F.lit(True)))
+    return join_keys(read_corpus(spark, data_dir).select("doc_id", "text"), good, ["doc_id"], "left")
+
+
 def _good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()

@@ -104,19 +104,21 @@ def mix(values: np.ndarray) -> np.ndarray:
 def spaced_words(texts: pa.Array) -> Ragged:
     """The runs between ASCII white space, with A-Z in lower case."""
     text = _terminated(pc.ascii_lower(texts))
-    return _hash_runs(text, (text.values != _SPACE) & ~_within(text.values, "\t", "\r"))
+    return _hash_spans(text, *_runs(_is_visible(text.values)))
 
 
-def plain_words(texts: pa.Array) -> Ragged:
-    """The runs of letters and digits of any script, in lower case and without the usual punctuation."""
+def words_and_marks(texts: pa.Array) -> Ragged:
+    """The runs of letters and digits of any script, in lower case, and the runs of punctuation between them."""
     text = _terminated(pc.utf8_lower(texts))
-    data = text.values
-    inside = (data >= 0x80) | _within(data, "a", "z") | _within(data, "0", "9")
-    # The UTF-8 forms of Latin-1 punctuation, and of general (U+2000-203F) and CJK (U+3000-303F) punctuation.
-    latin = np.flatnonzero(data == 0xC2)
-    wide = np.flatnonzero(((data[:-1] | 1) == 0xE3) & (data[1:] == 0x80))
-    inside[np.concatenate([latin, latin + 1, wide, wide + 1, wide + 2])] = False
-    return _hash_runs(text, inside)
+    return _hash_spans(text, *_runs(_is_visible(text.values).view(np.uint8) + _is_alphanumeric(text.values)))
+
+
+def words_and_stems(texts: pa.Array, stem_bytes: int) -> Ragged:
+    """The runs of letters and digits of any script, in lower case, each followed by its first few bytes."""
+    text = _terminated(pc.utf8_lower(texts))
+    starts, ends = _runs(_is_alphanumeric(text.values))
+    words, stems = (_hash_spans(text, starts, stop) for stop in (ends, np.minimum(ends, starts + stem_bytes)))
+    return Ragged(np.column_stack([words.values, ~stems.values]).ravel(), 2 * words.offsets)
 
 
 def ngrams(words: Ragged, n: int, whole_if_short: bool = False) -> Ragged:
@@ -175,10 +177,28 @@ def _within(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))
 
 
-def _hash_runs(text: Ragged, inside: np.ndarray) -> Ragged:
-    """Hash each run of bytes marked ``inside``, reading it eight bytes at a time however long it is."""
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data != _SPACE) & ~_within(data, "\t", "\r")
+
+
+def _is_alphanumeric(data: np.ndarray) -> np.ndarray:
+    """Beyond ASCII, this holds for all but Latin-1, general (U+2000-203F) and CJK (U+3000-303F) punctuation."""
+    inside = (data >= 0x80) | _within(data, "a", "z") | _within(data, "0", "9")
+    latin = np.flatnonzero(data == 0xC2)
+    wide = np.flatnonzero(((data[:-1] | 1) == 0xE3) & (data[1:] == 0x80))
+    inside[np.concatenate([latin, latin + 1, wide, wide + 1, wide + 2])] = False
+    return inside
+
+
+def _runs(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of one non-zero kind. The last place must be of kind zero."""
+    edges = np.flatnonzero(kinds != np.roll(kinds, 1))
+    opening = np.flatnonzero(kinds[edges])
+    return edges[opening], edges[opening + 1]
+
+
+def _hash_spans(text: Ragged, starts: np.ndarray, ends: np.ndarray) -> Ragged:
+    """Hash each span of bytes, reading it eight bytes at a time however long it is."""
     pieces = (ends - starts + 7) // 8
     first_pieces = np.cumsum(pieces) - pieces
     at = np.repeat(starts - 8 * first_pieces, pieces) + 8 * np.arange(pieces.sum())

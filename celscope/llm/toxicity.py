@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from celscope.llm.logistic import SparseRows, fit_logistic, sigmoid
 from celscope.llm.tables import MAX_EXAMPLES, labelled_sample
-from celscope.llm.text import Ragged, plain_words, text_of, with_computed
+from celscope.llm.text import Ragged, text_of, with_computed, words_and_stems
 
 # Words that sort texts already labelled toxic into finer categories. They never make a text toxic.
 CATEGORY_SEEDS = {
@@ -29,12 +29,14 @@ CATEGORY_SEEDS = {
     "degradation": ("disgusting", "filth", "garbage", "pathetic", "scum", "subhuman", "trash", "vermin", "worthless"),
 }
 FOLDS = 3
+STEM_BYTES = 4
 WORDS_PER_LINK = 20_000
 THRESHOLD = 0.5
 
 _L1, _L2 = 0.2, 0.002
 # Words are screened by a G-test. This is the 99.9% point of its distribution for an unrelated word.
 _MIN_EVIDENCE = 10.8
+_MIN_LIFT = 3
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,11 @@ class ToxicityChain:
         return found
 
 
+def word_sets(texts: pa.Array) -> Ragged:
+    """The distinct words of each text. Their stems count as words too, and cover forms never seen in training."""
+    return words_and_stems(texts, STEM_BYTES).distinct()
+
+
 def train_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -81,7 +88,8 @@ def train_chain(
     overall = F.col(categories[-1]).cast("double")
     targets = {name: overall * F.col("text").rlike(_any_word(words)).cast("int") for name, words in seeds.items()}
     targets |= {name: F.col(name).cast("double") for name in categories}
-    worded = with_computed(examples.withColumns(targets), F.col("text"), _packed_word_sets, "text binary")
+    labelled = examples.withColumns(targets)
+    worded = with_computed(labelled, F.col("text"), lambda texts: [word_sets(texts).pack()], "text binary")
     sample = worded.toArrow().sort_by("doc_id")
     texts = Ragged.unpack(sample["text"], np.uint64)
     return fit_chain(texts, {name: sample[name].to_numpy() for name in targets}, folds)
@@ -117,7 +125,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = THR
     """
 
     def score(texts):
-        found = chain.predict(plain_words(texts).distinct())
+        found = chain.predict(word_sets(texts))
         return [*found.T, found[:, -1] > threshold]
 
     columns = "".join(f"p_{name} double, " for name in chain.links)
@@ -134,10 +142,6 @@ def _any_word(words: Sequence[str]) -> str:
     return rf"(?iu)\b(?:{'|'.join(map(re.escape, words))})\b"
 
 
-def _packed_word_sets(texts: pa.Array) -> list[pa.Array]:
-    return [plain_words(texts).distinct().pack()]
-
-
 def _features(texts: Ragged, words: np.ndarray, earlier: np.ndarray) -> SparseRows:
     """Whether a text has each of the words, and then the earlier links' probabilities."""
     columns = pd.Index(words).get_indexer(texts.values)
@@ -152,8 +156,8 @@ def _features(texts: Ragged, words: np.ndarray, earlier: np.ndarray) -> SparseRo
 
 
 def _telling_words(in_positive: np.ndarray, in_negative: np.ndarray, positives: int, negatives: int) -> np.ndarray:
-    """The words that positive examples use more often than chance would have it, most telling first."""
-    words = np.flatnonzero(in_positive * negatives > in_negative * positives)
+    """The words that positive examples use several times as often, and not by chance; most telling first."""
+    words = np.flatnonzero(in_positive * negatives > _MIN_LIFT * in_negative * positives)
     seen = np.stack([in_positive[words], in_negative[words]])
     sizes = np.array([[positives], [negatives]])
     evidence = np.zeros(len(words))
