@@ -62,7 +62,7 @@ def fit_rates(
 ) -> DataFrame:
     """Add the ``rate`` at which each document brings the domains their ``weights`` of ``budget`` times all tokens.
 
-    Descent starts from equal rates, so they stay as even as the targets allow, and it has Nesterov's
+    Many sets of rates may do so. Descent starts from equal ones, to end near them, and has Nesterov's
     momentum. Dividing each domain's error by its natural share makes 1 a safe step size. It ends when
     the gradient has all but vanished, so targets out of reach are met as closely as they can be.
     A domain without tokens passes its weight on to the others.

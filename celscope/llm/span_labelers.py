@@ -21,13 +21,16 @@ _BASE_PATTERNS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-# Looser formats, each behind a cheap test of whether a text can hold it at all. The span is the last group.
+# Looser formats, each behind a cheap test of whether a text can hold it at all. The span is the first group.
+_ASSIGNMENT = r"(?i)(?:pass(?:wor)?d|secret|token|key) ?[:=]"
+_KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[op]_|sk[_-]|xox[bp]-)"
 LOOSE_PATTERNS = (
     ("email", r"[\[(]at[\])]", r"(?<![\w.+-])([\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++)"),
+    ("card", r"(\d{4}[ -]?){4}", r"(?<!\d)(\d{4}([ -]?)\d{4}\2\d{4}\2\d{4})(?!\d)"),
     ("phone", r"\d{3}[ .-]\d{4}", r"(?<![\d+])((?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)"),
     ("national_id", r"\d{3}-\d\d-\d{4}", r"(?<![\d-])(\d{3}-\d\d-\d{4})(?![\d-])"),
-    ("secret", r"(?i)(pass(wor)?d|secret|token|key) ?[:=]", r"(?i)(?:pass(?:wor)?d|secret|token|key) ?[:=] ?[\"']?([^\s\"']{6,})"),
-    ("secret", r"AKIA|ASIA|AIza|gh[op]_|sk[_-]|xox[bp]-", r"\b((?:AKIA|ASIA|AIza|gh[op]_|sk[_-]|xox[bp]-)[\w-]{12,})"),
+    ("secret", _ASSIGNMENT, _ASSIGNMENT + r""" ?["']?([^\s"']{6,})"""),
+    ("secret", _KEY_PREFIX, rf"\b({_KEY_PREFIX}[\w-]{{12,}})"),
     ("address", r"\d [A-Z][a-z]+ [A-Z]", r"\b(\d{1,5}(?: [A-Z][a-z]++){2,3})"),
     ("person", r"[A-Z][a-z]+ [A-Z][a-z]", r"\b(?=([A-Z][a-z]++ [A-Z][a-z]++)\b)"),
 )
