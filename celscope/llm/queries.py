@@ -1,5 +1,7 @@
 """Each operator applied to the whole tables of a data folder, with the settings used in production."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ URL_RULES = (
 )
 
 
+def equivalent_sql(query: str) -> str:
+    """The DuckDB statement with which the tests cross-check ``copy_groups`` or ``url_verdicts``."""
+    return (files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain:
     """The classifier chain that the folder's labelled documents train."""
     return toxicity.train_chain(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels"))
