@@ -2,12 +2,14 @@
 
 Every stored row keeps the stamp of the fetch that gave it, and a removed title keeps a row that says
 so. A late, older fetch can therefore neither overwrite a newer one nor revive a title. Each batch is
-published together with the arrival time it reaches, which is where a restart continues.
+published together with a ledger of its fetches. A later run merges whatever the ledgers lack, however
+early it claims to have been received.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celscope.operators.enrich import add_retention_ratios, add_title_features, clean_cells
@@ -15,7 +17,7 @@ from celscope.operators.fetches import as_fetches, unusable, usable
 from celscope.operators.joins import require_unique_keys, union_all
 from celscope.operators.ordered import latest
 from celscope.schema import CATALOG_COLUMNS, DETAIL_CELLS, FETCH_ORDER, KEY, STATS_CELLS
-from celscope.sources.incremental import KeyedTable
+from celscope.sources.incremental import KeyedTable, append_batch
 from celscope.sources.publication import Publication
 from celscope.sources.workspace import materialize, unit_of_work
 
@@ -23,9 +25,9 @@ DETAILS = KeyedTable("details", KEY, FETCH_ORDER)
 CATALOG_STATE = KeyedTable("catalog_state", KEY, ["revision"])
 DETAILS_QUARANTINE = KeyedTable("details_quarantine", "fetch_id", ["received_at"])
 STATS_QUARANTINE = KeyedTable("stats_quarantine", "fetch_id", ["received_at"])
+DETAILS_LEDGER, STATS_LEDGER = "merged_detail_fetches", "merged_stats_fetches"
 
 BATCHES = 3
-MERGED_THROUGH = "merged_through_micros"
 
 # The columns that a fetch of each side replaces together.
 _SIDE_COLUMNS = {"details": ("removed", *DETAIL_CELLS), "stats": STATS_CELLS}
@@ -37,7 +39,7 @@ def upsert_details(snapshot: DataFrame, detail_updates: DataFrame, output: str,
     if not store.has(DETAILS.name):
         with store.release():
             DETAILS.create(store, _stored_details(as_fetches(snapshot)))
-    _merge_new_arrivals(store, [detail_updates], merge_details, batches)
+    _merge_new_arrivals(store, {DETAILS_LEDGER: detail_updates}, merge_details, batches)
     return live_details(store)
 
 
@@ -65,7 +67,8 @@ def refresh_catalog(
     if not store.has(CATALOG_STATE.name):
         with store.release():
             _store_titles(store, _side_by_side(as_fetches(details), as_fetches(stats)))
-    _merge_new_arrivals(store, [detail_updates, stats_updates], merge_into_catalog, batches)
+    feeds = {DETAILS_LEDGER: detail_updates, STATS_LEDGER: stats_updates}
+    _merge_new_arrivals(store, feeds, merge_into_catalog, batches)
     return refreshed_catalog(store)
 
 
@@ -90,28 +93,29 @@ def refreshed_catalog(store: Publication) -> DataFrame:
 
 
 def _merge_new_arrivals(
-    store: Publication, feeds: Sequence[DataFrame], merge: Callable[..., None], batches: int
+    store: Publication, feeds: Mapping[str, DataFrame], merge: Callable[..., None], batches: int
 ) -> None:
-    """Cut what arrived since the last release into batches of similar size, and publish them in turn."""
+    """Cut the fetches that are not in their feed's ledger into batches of similar size, and publish them in turn."""
     if batches < 1:
         raise ValueError("at least one batch is needed")
 
-    def unmerged(feed: DataFrame) -> DataFrame:
-        return feed.where(~_received_by(store.notes[MERGED_THROUGH])) if MERGED_THROUGH in store.notes else feed
-
-    pending = union_all(unmerged(feed).select(F.unix_micros("received_at").alias("arrival")) for feed in feeds)
-    shares = [number / batches for number in range(1, batches + 1)]
-    cuts, last = pending.agg(F.percentile_approx("arrival", shares, accuracy=100 * batches), F.max("arrival")).first()
-    if last is None:
-        return
-    for through in sorted({*cuts[:-1], last}):
-        with unit_of_work(), store.release():
-            merge(store, *(unmerged(feed).where(_received_by(through)) for feed in feeds))
-            store.notes[MERGED_THROUGH] = through
-
-
-def _received_by(micros: int) -> Column:
-    return F.col("received_at") <= F.timestamp_micros(F.lit(micros))
+    def unmerged(ledger: str, feed: DataFrame) -> DataFrame:
+        return materialize(feed.join(store.read(ledger), "fetch_id", "left_anti")) if store.has(ledger) else feed
+
+    arrival = F.coalesce(F.unix_micros("received_at"), F.lit(0))
+    with unit_of_work():
+        pending = {ledger: unmerged(ledger, feed) for ledger, feed in feeds.items()}
+        quantiles = F.percentile_approx(arrival, [step / batches for step in range(1, batches + 1)], 100 * batches)
+        arrivals = union_all(feed.select("received_at") for feed in pending.values())
+        first, cuts, last = arrivals.agg(F.min(arrival), quantiles, F.max(arrival)).first()
+        if last is None:
+            return
+        for after, through in pairwise(sorted({first - 1, *cuts[:-1], last})):
+            batch = {ledger: feed.where((arrival > after) & (arrival <= through)) for ledger, feed in pending.items()}
+            with unit_of_work(), store.release():
+                merge(store, *batch.values())
+                for ledger, fetches in batch.items():
+                    append_batch(store, ledger, fetches.select("fetch_id"), compact=lambda ids: ids.distinct())
 
 
 def _stored_details(fetches: DataFrame) -> DataFrame:

@@ -86,3 +86,20 @@ def test_refresh_publishes_nothing_if_a_title_has_two_rows(spark, output):
     with pytest.raises(RepeatedKeyError):
         refresh.refresh_catalog(details, *others, output)
     assert Publication(spark, output).version == 0
+
+
+def test_later_runs_merge_fetches_whatever_their_arrival_time(spark, output):
+    """The stats feed lags behind, one new fetch ties with the last one merged, and one is older still."""
+
+    def fetch(number, key, received, **cells):
+        stamps = {"fetched_at": at(days=1), "received_at": at(days=received)}
+        return {"fetch_id": number, "title_id": key, "removed": False} | stamps | cells
+
+    def refreshed(details, stats):
+        snapshot = (frame(spark, "title_details", []), frame(spark, "title_stats", [{"title_id": 1, "total": "1"}]))
+        feeds = (frame(spark, "detail_updates", details), frame(spark, "stats_updates", stats))
+        return refresh.refresh_catalog(*snapshot, *feeds, output, batches=1)
+
+    refreshed([fetch(7, 1, 5)], [])
+    catalog = refreshed([fetch(7, 1, 5), fetch(2, 2, 5), fetch(3, 3, 2)], [fetch(7, 1, 4, total="99")])
+    assert tuples(catalog, "title_id", "stats_fetch_id", "total") == [(1, 7, 99), (2, None, None), (3, None, None)]
