@@ -9,6 +9,10 @@ class MissingInputError(InputError):
     """A file, a column or a published table is absent."""
 
 
+class MalformedInputError(InputError):
+    """A CSV file has broken quoting, or a record with more fields than its header."""
+
+
 class RepeatedKeyError(InputError):
     """A table that must have one row per key has several."""
 

@@ -8,6 +8,7 @@ from celscope.rules import STANDARD_RULES, FeatureRules
 from celscope.schema import CATALOG_COLUMNS
 from celscope.sources.csv_files import read_csv_inputs
 from celscope.sources.publication import Publication, publish_table
+from celscope.sources.workspace import unit_of_work
 
 CATALOG = "catalog"
 
@@ -17,10 +18,11 @@ def load_catalog(
 ) -> DataFrame:
     """Validate, join, clean and enrich ``details.csv`` and ``stats.csv``, and publish the result.
 
-    An absent input, an absent column or a repeated key fails the job before anything is written.
+    An absent input or column, a malformed file or a repeated key fails the job before anything is published.
     """
-    details, stats = read_csv_inputs(spark, input_dir, multiline)
-    return publish_table(enrich_catalog(details, stats, rules=rules), output, CATALOG)
+    with unit_of_work():
+        details, stats = read_csv_inputs(spark, input_dir, multiline)
+        return publish_table(enrich_catalog(details, stats, rules=rules), output, CATALOG)
 
 
 def read_catalog(spark: SparkSession, location: str) -> DataFrame:

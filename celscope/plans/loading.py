@@ -11,12 +11,13 @@ from celscope.plans import inputs
 from celscope.schema import KEY
 from celscope.sources.csv_files import read_csv_inputs, write_csv_inputs
 from celscope.sources.tables import read_table
-from celscope.sources.workspace import fresh_location
+from celscope.sources.workspace import fresh_location, temporary_location, unit_of_work
 
 
 def catalog_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the snapshot as CSV, load it from there and publish the enriched catalogue."""
-    return load_catalog(spark, _exported_csv(spark, data_dir), output or fresh_location(spark, "catalog"))
+    with unit_of_work():
+        return load_catalog(spark, _exported_csv(spark, data_dir), output or fresh_location(spark, "catalog"))
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,6 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported_csv(spark: SparkSession, data_dir: str) -> str:
-    folder = fresh_location(spark, "csv")
+    folder = temporary_location(spark, "csv")
     write_csv_inputs(*inputs.snapshot(spark, data_dir), folder)
     return folder

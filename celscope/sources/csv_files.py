@@ -1,22 +1,31 @@
 """A catalogue as two headed CSV inputs, ``details.csv`` and ``stats.csv``.
 
-Each input is a file or a folder of files, each with its own header. A file that may hold quoted line
+Each input is a file or a folder of files, each with its own header. A file that holds quoted line
 breaks cannot be split between tasks, so a large input should come as many files.
+
+Spark's reader repairs broken files silently, and reads all it is given by one header. A plain scan of the
+lines therefore finds each file's header and checks that its quotes close. The files are then parsed
+once, into a stored table that everything else works from.
 """
 
+import re
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from celscope.errors import MissingInputError
-from celscope.functions import cells
+from celscope.errors import MalformedInputError, MissingInputError
+from celscope.functions import cells, csv_text
+from celscope.functions.features import first_match
 from celscope.functions.names import quoted
 from celscope.operators.joins import union_all
 from celscope.schema import CELLS_BY_SIDE, KEY, required_columns
 from celscope.sources.filesystem import Folder
+from celscope.sources.workspace import materialize
 
 _RECORDS_PER_FILE = 500_000
+_RAGGED_RECORD, _OVERLONG_IN = "_ragged_record", "_overlong_in"
 
 # Quotes are escaped by doubling, no other character is special, and padding belongs to the cell.
 _DIALECT = {
@@ -32,17 +41,32 @@ def read_csv_inputs(spark: SparkSession, input_dir: str, multiline: bool = True)
     """Read details and stats by header name, failing first with the name of every absent input.
 
     The declared columns come first, as a bigint key and text cells, and extra columns follow.
-    Missing markers become null. Pass ``multiline=False`` for files known to have no quoted line
-    breaks, which lets Spark split them.
+    Missing markers become null. Broken quoting or an overlong record is an error that names the file.
+    So is a quoted line break, if ``multiline`` is false or the file mixes LF and CRLF endings.
     """
     folder = Folder(spark, input_dir)
     absent = [f"{side}.csv" for side in CELLS_BY_SIDE if not folder.exists(f"{side}.csv")]
     if absent:
         raise MissingInputError(f"{folder.location} lacks {' and '.join(absent)}")
 
+    outlines = materialize(union_all(_outline_files(spark, folder, side) for side in CELLS_BY_SIDE))
+    leaves_open = F.col("unbalanced" if multiline else "breaks_in_quotes")
+    mixes_endings = F.expr("breaks_in_quotes AND if(crlf, has_lf_record, has_crlf_record)")
+    fault = first_match([(leaves_open, " leaves a quote open"), (mixes_endings, " mixes line endings")])
+    layouts = (
+        outlines.groupBy("side", "header", "crlf")
+        .agg(F.max("breaks_in_quotes").alias("breaks_in_quotes"), F.min(F.concat("file", fault)).alias("fault"))
+        .collect()
+    )
+    if faults := [layout.fault for layout in layouts if layout.fault]:
+        raise MalformedInputError(unquote(min(faults)))
+
     def read(side: str) -> DataFrame:
-        groups = _paths_by_header(spark, folder.path(f"{side}.csv"))
-        return union_all(_read_alike(spark, paths, side, multiline) for paths in groups)
+        path, own = folder.path(f"{side}.csv"), sorted(layout for layout in layouts if layout.side == side)
+        if not own:
+            raise MissingInputError(f"{path} holds no file with a header")
+        groups = sorted(([path] if len(own) == 1 else _paths_of(outlines, layout), layout) for layout in own)
+        return _stored(union_all(_read_alike(spark, paths, layout) for paths, layout in groups))
 
     return read("details"), read("stats")
 
@@ -53,34 +77,95 @@ def write_csv_inputs(details: DataFrame, stats: DataFrame, output_dir: str) -> N
         table.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(f"{output_dir}/{side}.csv")
 
 
-def _paths_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The input's files, grouped by their first line, because Spark reads all it is given by one header.
+def _outline_files(spark: SparkSession, folder: Folder, side: str) -> DataFrame:
+    """Per ``file``: a hash of its ``header``, its line endings, and whether it, or any line of it, ends inside quotes.
 
-    Only file names are collected, which is no more than Spark's own listing holds.
+    With doubled quotes removed, a quote at the start of a field switches between inside and outside,
+    and any other quote is always followed by outside. So only the switches after the last other one count.
     """
-    lines = spark.read.text(path)
-    if len(lines.inputFiles()) == 1:
-        return [[path]]
-    openings = lines.where("_metadata.file_block_start = 0 AND value <> ''").groupBy("_metadata.file_path")
-    headers = openings.agg(F.first(F.xxhash64("value")).alias("header"))
-    groups = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
-    if not groups:
-        raise MissingInputError(f"{path} holds no file with a header")
-    return sorted(sorted(map(unquote, group.files)) for group in groups) if len(groups) > 1 else [[path]]
-
-
-def _read_alike(spark: SparkSession, paths: list[str], side: str, multiline: bool) -> DataFrame:
-    raw = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(paths)
+    line = F.concat(F.lit(","), csv_text.without_mark(F.col("value")))
+    marked = F.replace(F.replace(line, F.lit('""')), F.lit(',"'), F.lit("\n"))
+    switches = F.size(F.split(F.substring_index("marked", '"', -1), "\n")) - 1
+    lines = (
+        spark.read.text(folder.path(f"{side}.csv"), lineSep="\n")
+        .where(~F.col("value").isin("", "\r"))
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line"),
+            F.xxhash64("value").alias("header"),
+            F.col("value").endswith("\r").alias("crlf"),
+            marked.alias("marked"),
+        )
+        .withColumns({"settles": F.col("marked").contains('"'), "unbalanced": switches % 2 == 1})
+        .selectExpr(
+            "*",
+            "unbalanced AS breaks_in_quotes",
+            "settles AND NOT unbalanced AND crlf AS has_crlf_record",
+            "settles AND NOT unbalanced AND NOT crlf AS has_lf_record",
+        )
+    )
+    return _joined_up(_joined_up(lines, ["file", "split"], "line"), ["file"], "split").withColumn("side", F.lit(side))
+
+
+def _joined_up(pieces: DataFrame, whole: list[str], place: str) -> DataFrame:
+    """The outline of each ``whole`` from those of its pieces, taken in order of ``place``."""
+    return (
+        pieces.groupBy(*whole)
+        .agg(
+            *(F.min_by(name, place).alias(name) for name in ("header", "crlf")),
+            *(F.max(name).alias(name) for name in ("breaks_in_quotes", "has_crlf_record", "has_lf_record")),
+            F.max(F.when(F.col("settles"), F.col(place)).otherwise(-1)).alias("settled_at"),
+            F.collect_list(F.when(F.col("unbalanced"), F.col(place))).alias("switches"),
+        )
+        .selectExpr(
+            "* EXCEPT (settled_at, switches)",
+            "settled_at >= 0 AS settles",
+            "size(filter(switches, place -> place >= settled_at)) % 2 = 1 AS unbalanced",
+        )
+    )
+
+
+def _paths_of(outlines: DataFrame, layout: Row) -> list[str]:
+    """Needed only if the headers of an input differ. The names are no more than Spark's own listing holds."""
+    alike = outlines.where((F.col("side") == layout.side) & (F.col("header") == layout.header))
+    return sorted(unquote(row.file) for row in alike.select("file").collect())
+
+
+def _stored(records: DataFrame) -> DataFrame:
+    try:
+        stored = materialize(records)
+    except Py4JJavaError as error:
+        if "TextParsingException" in str(error) and (failed := re.search(r"reading file (\S+)\.\s", str(error))):
+            raise MalformedInputError(f"{unquote(failed[1])} has text after a closing quote") from error
+        raise
+    if overlong := stored.agg(F.min(_OVERLONG_IN)).first()[0]:
+        raise MalformedInputError(f"{unquote(overlong)} has a record with more fields than its header")
+    return stored.drop(_OVERLONG_IN)
+
+
+def _read_alike(spark: SparkSession, paths: list[str], layout: Row) -> DataFrame:
+    side, options = layout.side, _DIALECT | {"enforceSchema": False}
+    if layout.breaks_in_quotes:
+        # Naming the line ending stops the parser from rewriting quoted ones.
+        options |= {"multiLine": True, "lineSep": "\r\n" if layout.crlf else "\n"}
+    header = spark.read.options(**options).csv(paths).schema
+    width = len(header)
+    raw = spark.read.options(**options, unescapedQuoteHandling="RAISE_ERROR").csv(
+        paths, header.add(_RAGGED_RECORD, "string"), columnNameOfCorruptRecord=_RAGGED_RECORD
+    )
     lacking = [name for name in required_columns(side) if name not in raw.columns]
     if lacking:
         raise MissingInputError(f"{paths[0]} lacks the columns {', '.join(lacking)}")
 
     declared = CELLS_BY_SIDE[side]
-    extra = [name for name in raw.columns if name not in (KEY, *declared)]
+    extra = [name for name in raw.columns if name not in (KEY, *declared, _RAGGED_RECORD)]
+    is_overlong = F.size(csv_text.fields(csv_text.first_record(F.col(_RAGGED_RECORD)))) > width
     return raw.select(
         F.col(KEY).try_cast("bigint"),
         *(
             (cells.text(quoted(name)) if name in raw.columns else F.lit(None).cast("string")).alias(name)
             for name in (*declared, *extra)
         ),
+        F.when(F.col(_RAGGED_RECORD).isNotNull() & is_overlong, F.col("_metadata.file_path")).alias(_OVERLONG_IN),
     )

@@ -1,10 +1,16 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
-from celscope.errors import MissingInputError, RepeatedKeyError
+from celscope.errors import MalformedInputError, MissingInputError, RepeatedKeyError
 from celscope.jobs.catalog import load_catalog, read_catalog
+from celscope.plans import loading
 from celscope.schema import CATALOG_COLUMNS
 from celscope.sources.csv_files import read_csv_inputs, write_csv_inputs
-from tests.support import DETAILS_HEADER, STATS_HEADER, assert_same_rows, frame, random_texts, tuples
+from celscope.sources.publication import Publication
+from celscope.sources.workspace import shared_folder
+from tests.support import DETAILS_HEADER, STATS_HEADER, assert_same_rows, frame, random_texts, settings, tuples
 
 
 def write_inputs(folder, details, stats):
@@ -100,3 +106,38 @@ def test_failed_load_publishes_nothing_and_can_be_run_again(spark, tmp_path, out
     with pytest.raises(RepeatedKeyError):
         load_catalog(spark, write_inputs(tmp_path, [DETAILS_HEADER, "2,Two"], repeating), output)
     assert tuples(read_catalog(spark, output), "title_id", "title") == [(1, "One")]
+
+
+# Records that are broken on purpose.
+@pytest.mark.parametrize(
+    ("records", "multiline", "complaint"),
+    [
+        (['1,"Open', "2,Two", "3,Three"], True, "leaves a quote open"),
+        (['1,"One"', '2,"Cut ""off""'], True, "leaves a quote open"),
+        (['1,"Two', 'lines"'], False, "leaves a quote open"),
+        (['1,"Two', 'lines"', '2,"Two"\r', "3"], True, "mixes line endings"),
+        (['1,"Open', '2,"Two, too",TV'], True, "has text after a closing quote"),
+        (["1,One", "2,Hello, World" + "," * 14, "3"], True, "has a record with more fields"),
+        (["1,Hello, World" + ",x" * 14], False, "has a record with more fields"),
+    ],
+)
+def test_malformed_file_is_named_and_nothing_is_published(spark, tmp_path, output, records, multiline, complaint):
+    with pytest.raises(MalformedInputError, match=f"details.csv {complaint}"):
+        load_catalog(spark, write_inputs(tmp_path, [DETAILS_HEADER, *records], [STATS_HEADER]), output, multiline)
+    assert Publication(spark, output).version == 0
+
+
+def test_quoted_line_ends_and_stray_quotes_survive_in_a_crlf_file_that_is_scanned_in_splits(spark, tmp_path):
+    cells = {'"a\r\nb"': "a\r\nb", '5" disc': '5" disc', '"c,"': "c,", '"\n\n"",\n"': '\n\n",\n', "plain": "plain"}
+    records = [f"{key},{cell}" for key, cell in enumerate([*cells] * 20)]
+    inputs = write_inputs(tmp_path, ["\r\n".join([DETAILS_HEADER, *records, ""])], [STATS_HEADER])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
+        details, _ = read_csv_inputs(spark, inputs)
+    assert tuples(details, "title_id", "title") == list(enumerate([*cells.values()] * 20))
+
+
+def test_load_leaves_no_staged_files_behind(spark, data_root, output):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    loading.catalog_load(spark, str(data_root / "sf0.001"), output)
+    assert set(shared.iterdir()) == before
