@@ -15,6 +15,14 @@ from celscope.sources.workspace import materialize
 
 HIGH_DROP_RATE = 0.1
 
+_LOGISTIC = linear.Family(
+    LogisticRegressionModel,
+    margin=lambda: vector_to_array(F.col("rawPrediction"))[1],
+    mean=lambda margin: 1 / (1 + F.exp(-margin)),
+    slope=lambda risk: risk * (1 - risk),
+    shrinkage=5.0,
+)
+
 
 def train_drop_risk_model(catalog: DataFrame, output: str) -> Trained:
     """Fit, save and apply the model. The stats supply only the label, ``high_drop``."""
@@ -23,7 +31,7 @@ def train_drop_risk_model(catalog: DataFrame, output: str) -> Trained:
     store = Publication(catalog.sparkSession, output)
     with store.release():
         estimator = LogisticRegression(family="binomial", regParam=0.005, tol=1e-4)
-        linear.fit_and_save(store, estimator, examples, F.col("high_drop"))
+        linear.fit_and_save(store, _LOGISTIC, estimator, examples, F.col("high_drop"))
         predictions = store.replace(PREDICTIONS, _predict(store, examples).select(KEY, "holdout", "high_drop", "risk"))
         return report_quality(store, predictions, _quality(predictions))
 
@@ -39,8 +47,7 @@ def _measures() -> list[Column]:
 
 
 def _predict(store: Publication, examples: DataFrame) -> DataFrame:
-    risk = vector_to_array(F.col("probability"))[1]
-    return linear.apply_saved(store, LogisticRegressionModel, examples, risk, 0.5).withColumnRenamed("estimate", "risk")
+    return linear.apply_saved(store, _LOGISTIC, examples, 0.5).withColumnRenamed("estimate", "risk")
 
 
 def _quality(predictions: DataFrame) -> dict[str, float | None]:

@@ -1,15 +1,15 @@
 """Suggesting a genre from a title's words, themes, studios, type and source, by naive Bayes.
 
-The model is a table with one row per token, because words and studios grow with the catalogue.
-Training is one grouped count, and prediction a join and a sum.
+The model is a table with a row for every token and genre that were seen together, however seldom,
+because words, studios and genres all grow with the catalogue. Each token also nominates the genre that is
+likeliest given it alone. A title is given the best of its tokens' nominees, weighed by all its tokens.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celscope import rules
+from celscope.functions.features import or_unknown
+from celscope.functions.numeric import denoised
 from celscope.models import training
 from celscope.operators.pushdown import unnest
 from celscope.operators.skew import balanced_join
@@ -17,11 +17,8 @@ from celscope.schema import KEY
 from celscope.sources.publication import Publication
 from celscope.sources.workspace import materialize
 
-WEIGHTS, GENRES = "weights", "genres"
+WEIGHTS, NOMINEES = "weights", "nominees"
 
-# Genres with a smaller share of all listings are misspellings and fragments, not worth suggesting.
-_MIN_GENRE_SHARE = 0.005
-_MIN_TOKEN_TITLES = 5
 # A token's genre shares are smoothed as if this many average titles had it too.
 _PRIOR_TITLES = 40
 # Every title has this token, and its weights are the genres' log priors.
@@ -34,10 +31,10 @@ def train_genre_model(titles: DataFrame, output: str) -> training.Trained:
     genres = F.array_distinct("genres_list").alias("genres")
     examples = materialize(titles.select(KEY, training.is_holdout().alias("holdout"), genres, _tokens()))
     with store.release():
-        known = examples.where("NOT holdout AND size(genres) > 0")
-        priors = _genre_priors(known)
-        store.notes[GENRES] = list(priors)
-        store.replace(WEIGHTS, _token_weights(known, priors))
+        weights = store.replace(WEIGHTS, _token_weights(examples.where("NOT holdout AND size(genres) > 0")))
+        likeliest = F.min_by("genre", F.struct(-F.col("support"), "genre")).alias("genre")
+        nominees = store.replace(NOMINEES, weights.groupBy("token").agg(likeliest))
+        commonest = nominees.where(F.col("token") == _ANY_TITLE).agg(or_unknown(F.min("genre"))).first()[0]
 
         checked = _suggest(store, examples).join(examples, KEY).select(
             KEY,
@@ -45,7 +42,7 @@ def train_genre_model(titles: DataFrame, output: str) -> training.Trained:
             (F.size("genres") > 0).alias("has_genres"),
             "suggested_genre",
             F.array_contains("genres", F.col("suggested_genre")).alias("hit"),
-            F.array_contains("genres", next(iter(priors))).alias("baseline_hit"),
+            F.array_contains("genres", commonest).alias("baseline_hit"),
         )
         predictions = store.replace(training.PREDICTIONS, checked)
         quality = predictions.where("holdout AND has_genres").selectExpr(
@@ -74,35 +71,32 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(F.lit([_ANY_TITLE]), *map(tagged, sources))).alias("tokens")
 
 
-def _genre_priors(known: DataFrame) -> dict[str, float]:
-    """The share of titles that list each genre worth suggesting, commonest first."""
-    titles = known.count()
-    counts = training.frequent_items(known, "genres", _MIN_GENRE_SHARE)
-    return {genre: count / titles for genre, count in counts.items()} or {rules.UNKNOWN: 1.0}
-
-
-def _token_weights(known: DataFrame, priors: Mapping[str, float]) -> DataFrame:
-    """Per token and genre, the log of how much likelier the token makes the genre."""
-    per_genre = F.array(*(F.count_if(F.array_contains("genres", genre)) for genre in priors)).alias("listed")
-    counts = unnest(known, "tokens", "token").groupBy("token").agg(F.count("*").alias("titles"), per_genre)
-    is_prior = F.col("token") == _ANY_TITLE
-
-    def weight(listed: Column, prior: Column) -> Column:
-        lift = (listed / prior + _PRIOR_TITLES) / (F.col("titles") + _PRIOR_TITLES)
-        return F.log(F.when(is_prior, prior).otherwise(lift))
-
-    supported = counts.where(is_prior | (F.col("titles") >= _MIN_TOKEN_TITLES))
-    return supported.select("token", F.zip_with("listed", F.lit(list(priors.values())), weight).alias(WEIGHTS))
+def _token_weights(known: DataFrame) -> DataFrame:
+    """Per token and genre, their smoothed count ``support``, and the log of its ratio to that of an unseen pair."""
+    pairs = unnest(unnest(known, "genres", "genre"), "tokens", "token")
+    counts = materialize(pairs.groupBy("token", "genre").agg(F.count("*").alias("listed")))
+    is_prior, prior = F.col("token") == _ANY_TITLE, F.col("prior")
+    priors = counts.where(is_prior).select("genre", (F.col("listed") / max(known.count(), 1)).alias("prior"))
+    support = F.col("listed") + _PRIOR_TITLES * prior
+    weight = F.log(F.when(is_prior, prior).otherwise(support / (_PRIOR_TITLES * prior)))
+    return balanced_join(counts, materialize(priors), ["genre"], "inner", ["token"]).select(
+        "token", "genre", support.alias("support"), weight.alias("weight")
+    )
 
 
 def _suggest(store: Publication, examples: DataFrame) -> DataFrame:
-    genres = store.notes[GENRES]
     tokens = unnest(examples, "tokens", "token").select(KEY, "token")
-    evidence = balanced_join(tokens, store.read(WEIGHTS), ["token"], "left", [KEY])
-    sums = ", ".join(f"coalesce(sum({WEIGHTS}[{index}]), 0d)" for index in range(len(genres)))
-    best = F.array_position("sums", F.array_max("sums")).cast("int")
+    nominated = balanced_join(tokens, store.read(NOMINEES), ["token"], "left", [KEY])
+    ballots = (
+        nominated.groupBy(KEY)
+        .agg(F.collect_list("token").alias("tokens"), F.collect_set("genre").alias("genres"))
+        .select(KEY, "tokens", F.explode_outer("genres").alias("genre"))
+        .select(KEY, "genre", F.explode("tokens").alias("token"))
+    )
     return (
-        evidence.groupBy(KEY)
-        .agg(F.expr(f"array({sums})").alias("sums"))
-        .select(KEY, F.element_at(F.lit(genres), best).alias("suggested_genre"))
+        balanced_join(ballots, store.read(WEIGHTS).drop("support"), ["token", "genre"], "left", [KEY])
+        .groupBy(KEY, "genre")
+        .agg(denoised(F.sum("weight")).alias("weight"))
+        .groupBy(KEY)
+        .agg(or_unknown(F.min_by("genre", F.struct(-F.col("weight"), "genre"))).alias("suggested_genre"))
     )

@@ -1,25 +1,45 @@
-"""Fitting, saving and loading a linear model of titles, together with the labels it knows."""
+"""Fitting, saving and loading a linear model of titles with an effect for every studio.
 
-from collections.abc import Sequence
+Types, classes and genres are hashed into flags, so none is left out for being rare. Studios grow with the
+catalogue and have a table of their own: what the linear part leaves unexplained of each studio's titles,
+shrunk towards zero the fewer they are.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celscope.functions.numeric import clipped
-from celscope.models.training import frequent_items, is_holdout
+from celscope.models.training import is_holdout
+from celscope.operators.skew import balanced_join
 from celscope.schema import KEY
 from celscope.sources.publication import Publication
 from celscope.sources.workspace import cached
 
-MODEL, MEASURES, LABELS = "model", "measures", "labels"
+MODEL, MEASURES, LABELS, STUDIO_EFFECTS = "model", "measures", "labels", "studio_effects"
+
+_CATEGORIES = ("type", "source_class", "binge_category")
+_STUDIO = "primary_studio"
+_LABEL_BUCKETS = 512
+
+
+@dataclass(frozen=True)
+class Family:
+    """How a kind of model gives a ``margin``, the ``mean`` of the target at a margin, and that mean's ``slope``.
+
+    ``shrinkage`` is the sum of slopes at which a studio keeps half of its raw effect.
+    """
 
-_CATEGORIES = ("type", "source_class", "binge_category", "primary_studio")
-# A rarer label would be fitted to noise. The share also bounds the model's size.
-_MIN_LABEL_SHARE = 0.002
-_MIN_LABEL_TITLES = 30
+    model: type[Model]
+    margin: Callable[[], Column]
+    mean: Callable[[Column], Column]
+    slope: Callable[[Column], Column]
+    shrinkage: float
 
 
 def detail_measures() -> list[Column]:
@@ -38,12 +58,13 @@ def examples(titles: DataFrame, measures: Sequence[Column], *carried: Column | s
     """Each title reduced to its ``measures`` and its categorical ``labels``, plus the ``carried`` columns."""
     single = (F.concat(F.lit(f"{name}: "), name) for name in _CATEGORIES)
     labels = F.array_distinct(F.concat(F.array(*single), "genres_list"))
-    return titles.select(
-        KEY, is_holdout().alias("holdout"), *carried, F.array(*measures).alias(MEASURES), labels.alias(LABELS)
-    )
+    inputs = (F.array(*measures).alias(MEASURES), labels.alias(LABELS), _STUDIO)
+    return titles.select(KEY, is_holdout().alias("holdout"), *carried, *inputs)
 
 
-def fit_and_save(store: Publication, estimator: Estimator, rows: DataFrame, target: Column) -> float | None:
+def fit_and_save(
+    store: Publication, family: Family, estimator: Estimator, rows: DataFrame, target: Column
+) -> float | None:
     """Fit to all examples outside the holdout that have the target, save the model, and return their mean.
 
     With no such example there is neither a model nor a mean.
@@ -52,27 +73,32 @@ def fit_and_save(store: Publication, estimator: Estimator, rows: DataFrame, targ
     mean, measures = known.agg(F.avg("label"), F.first(F.size(MEASURES))).first()
     store.notes[MODEL] = None if mean is None else store.new_part(MODEL)
     if store.notes[MODEL]:
-        labels = frequent_items(known, LABELS, _MIN_LABEL_SHARE, _MIN_LABEL_TITLES)
-        store.notes |= {LABELS: list(labels), MEASURES: measures}
-        with cached(_with_features(store, known).select("features", "label")) as vectors:
-            estimator.fit(vectors).save(store.folder.path(store.notes[MODEL]))
+        store.notes[MEASURES] = measures
+        with cached(_with_features(store, known).select("features", "label", _STUDIO)) as vectors:
+            model = estimator.fit(vectors)
+            model.save(store.folder.path(store.notes[MODEL]))
+            fitted = model.transform(vectors).withColumn("mean", family.mean(family.margin()))
+            effect = F.sum(F.col("label") - F.col("mean")) / (F.sum(family.slope(F.col("mean"))) + family.shrinkage)
+            store.replace(STUDIO_EFFECTS, fitted.groupBy(_STUDIO).agg(effect.alias("effect")))
     return mean
 
 
-def apply_saved(store: Publication, kind: type[Model], rows: DataFrame, estimate: Column, fallback: float) -> DataFrame:
-    """Add ``estimate``, an expression over the saved model's output; ``fallback`` if there is no model."""
+def apply_saved(store: Publication, family: Family, rows: DataFrame, fallback: float) -> DataFrame:
+    """Add the saved model's ``estimate``, or ``fallback`` if there is no model. An unseen studio has no effect."""
     if not store.notes[MODEL]:
         return rows.withColumn("estimate", F.lit(fallback))
-    model = kind.load(store.folder.path(store.notes[MODEL]))
-    return model.transform(_with_features(store, rows)).withColumn("estimate", estimate)
+    model = family.model.load(store.folder.path(store.notes[MODEL]))
+    with_effects = balanced_join(rows, store.read(STUDIO_EFFECTS), [_STUDIO], "left", [KEY]).fillna({"effect": 0.0})
+    estimate = family.mean(family.margin() + F.col("effect"))
+    return model.transform(_with_features(store, with_effects)).withColumn("estimate", estimate)
 
 
 def _with_features(store: Publication, rows: DataFrame) -> DataFrame:
-    """Add the vector of the measures, a flag for each missing one, and a flag for each label the model knows."""
+    """Add the vector of the measures, a flag for each missing one, and the hashed flags of the labels."""
     numbers = (f"coalesce(measures[{at}], 0d), double(measures[{at}] IS NULL)" for at in range(store.notes[MEASURES]))
     stages = [
         VectorSizeHint(inputCol="numbers", size=2 * store.notes[MEASURES], handleInvalid="optimistic"),
-        CountVectorizerModel.from_vocabulary(store.notes[LABELS], inputCol=LABELS, outputCol="flags"),
+        HashingTF(numFeatures=_LABEL_BUCKETS, binary=True, inputCol=LABELS, outputCol="flags"),
         VectorAssembler(inputCols=["numbers", "flags"], outputCol="features"),
     ]
     vector = array_to_vector(F.expr(f"array({', '.join(numbers)})"))

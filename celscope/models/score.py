@@ -12,6 +12,13 @@ from celscope.sources.publication import Publication
 from celscope.sources.workspace import materialize
 
 _LOWEST, _HIGHEST = 0.0, 10.0
+_RIDGE = linear.Family(
+    LinearRegressionModel,
+    margin=lambda: F.col("prediction"),
+    mean=lambda margin: clipped(margin, _LOWEST, _HIGHEST),
+    slope=lambda _: F.lit(1.0),
+    shrinkage=10.0,
+)
 
 
 def train_score_model(catalog: DataFrame, output: str) -> Trained:
@@ -21,7 +28,7 @@ def train_score_model(catalog: DataFrame, output: str) -> Trained:
     with store.release():
         # The normal equations need a single pass over the data.
         estimator = LinearRegression(solver="normal", regParam=0.005)
-        mean = linear.fit_and_save(store, estimator, examples, clipped("score", _LOWEST, _HIGHEST))
+        mean = linear.fit_and_save(store, _RIDGE, estimator, examples, clipped("score", _LOWEST, _HIGHEST))
         predictions = store.replace(PREDICTIONS, _predict(store, examples))
         quality = predictions.where("holdout").agg(
             F.count("score").alias("holdout_titles"),
@@ -42,8 +49,7 @@ def _examples(catalog: DataFrame) -> DataFrame:
 
 
 def _predict(store: Publication, examples: DataFrame) -> DataFrame:
-    on_scale = clipped("prediction", _LOWEST, _HIGHEST)
-    estimated = linear.apply_saved(store, LinearRegressionModel, examples, on_scale, (_LOWEST + _HIGHEST) / 2)
+    estimated = linear.apply_saved(store, _RIDGE, examples, (_LOWEST + _HIGHEST) / 2)
     return estimated.selectExpr(KEY, "holdout", "score", "estimate AS predicted_score")
 
 

@@ -1,4 +1,4 @@
-"""What the predictive models share: the holdout, vocabularies, and the published outcome.
+"""What the predictive models share: the holdout and the published outcome.
 
 A training run publishes the fitted model, the ``predictions`` made with that saved copy, and the
 holdout ``quality`` among the release's notes, all at once.
@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celscope.operators.pushdown import unnest
 from celscope.schema import KEY
 from celscope.sources.publication import Publication
 
@@ -34,17 +33,6 @@ def is_holdout() -> Column:
     return F.col(KEY) % _HOLDOUT_EVERY == 0
 
 
-def frequent_items(rows: DataFrame, array: str, min_share: float, min_count: int = 1) -> dict[str, int]:
-    """The counts of the commonest item and of all others that reach both minimums, commonest first.
-
-    No more than ``1 / min_share`` items can have that share of all items, which bounds what is collected.
-    """
-    counts = unnest(rows, array, "item").groupBy("item").agg(F.count("*").alias("n"))
-    needed = F.greatest(min_share * rows.agg(F.sum(F.size(array))).scalar(), F.lit(min_count))
-    leading = counts.withColumn("needed", needed).orderBy(F.desc("n"), "item").take(int(1 / min_share))
-    return {row.item: row.n for place, row in enumerate(leading) if place == 0 or row.n >= row.needed}
-
-
 def report_quality(store: Publication, predictions: DataFrame, quality: dict[str, float | None]) -> Trained:
     """Note the holdout quality in the release and in the log."""
     store.notes[QUALITY] = quality

@@ -95,6 +95,24 @@ def test_genre_model_beats_the_commonest_genre_without_seeing_the_holdout(spark,
     assert_same_rows(again.predictions.drop("has_genres"), trained.predictions.drop("has_genres"))
 
 
+def test_rare_genre_is_suggested_where_it_is_well_signalled(spark, output):
+    usual = [{"title": f"Tale {n}", "themes": [f"Theme {n % 7}"], "genres": [f"Genre {n % 7}"]} for n in range(3000)]
+    rare = [{"title": "Tale", "themes": ["Tea"], "studios": ["Kettle"], "genres": ["Ceremony"]}] * 5
+    predictions = genres.train_genre_model(catalog_of(spark, usual + rare), output).predictions
+    suggested = predictions.where("suggested_genre = 'Ceremony'")
+    assert tuples(suggested, "title_id") == [(key,) for key in range(3000, 3005)]
+
+
+@pytest.mark.parametrize(
+    ("train", "column"), [(score.train_score_model, "predicted_score"), (drop_risk.train_drop_risk_model, "risk")]
+)
+def test_small_studio_affects_the_estimates_of_its_titles(spark, output, train, column):
+    usual = [{"studios": ["Big"], "score": 5 + n % 2, "dropped": n % 2, "total": 2} for n in range(2000)]
+    small = [{"studios": ["Small"], "score": 9, "dropped": 1, "total": 2}] * 5
+    estimates = by_title(train(catalog_of(spark, usual + small), output).predictions)[column]
+    assert estimates[2000] > 1.1 * estimates[0]
+
+
 @pytest.mark.parametrize(
     ("train", "column", "learnt", "fallback"),
     [
