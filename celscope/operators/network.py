@@ -1,9 +1,9 @@
 """The network of studios that work together: connected groups, partners and influence.
 
 The network is kept as teams, a team being one distinct set of studios with the number of titles
-that credit it. A team of k studios costs k rows, never the k * k of its pairs, and a line-up that
-recurs on many titles costs no more than one that occurs once. Every pass is materialized, so losing
-an executor repeats at most that pass.
+that credit it. Groups and influence need k rows for a team of k studios, and a line-up that recurs on
+many titles costs no more than one that occurs once. Only counting partners lists pairs of studios, and
+only for teams of up to ``SMALL_TEAM``. Every pass is stored, so losing an executor repeats at most that pass.
 """
 
 import math
@@ -19,6 +19,7 @@ from celscope.sources.workspace import materialize
 
 DAMPING = 0.85
 INFLUENCE_TOLERANCE = 1e-8
+SMALL_TEAM = 32
 
 _STEPS_PER_PASS = 6
 _MAX_PASSES = 100
@@ -72,9 +73,37 @@ def studio_influence(
 
 
 def _partner_counts(members: DataFrame) -> DataFrame:
-    """The exact number of other studios that share a team with each studio, without pairing up large teams.
+    """The exact number of other studios that share a team with each studio."""
+    is_large = F.col("size") > SMALL_TEAM
+    large, small = members.where(is_large), members.where(~is_large)
+    counts = _partners_in_large_teams(large).union(_partners_in_small_teams_only(small, large))
+    return counts.groupBy("studio").agg(F.sum("partners").alias("partners"))
 
-    Studios that are in exactly the same teams are twins with equally many partners, so one stands for
+
+def _partners_in_small_teams_only(small: DataFrame, large: DataFrame) -> DataFrame:
+    """A row for each end of each pair that shares a small team but no large one.
+
+    A pair is looked for in the large teams of whichever studio has fewer, so a hub's are not gone through.
+    """
+    loads = materialize(large.groupBy("studio").agg(F.count("*").alias("load")))
+    seats = balanced_join(small, loads, ["studio"], "left", ["team"])
+    rosters = seats.groupBy("team").agg(F.sort_array(F.collect_list(F.struct("load", "studio")))["studio"].alias("all"))
+    pairs = materialize(
+        rosters.select("all", F.posexplode("all").alias("place", "studio"))
+        .selectExpr("studio", "explode(slice(all, place + 2, size(all))) AS partner")
+        .distinct()
+    )
+    met_in_large = balanced_join(pairs, large.select("team", "studio"), ["studio"], "inner", ["partner"]).join(
+        large.selectExpr("team", "studio AS partner"), ["team", "partner"], "left_semi"
+    )
+    others = pairs.join(met_in_large, ["studio", "partner"], "left_anti")
+    return others.selectExpr("explode(array(studio, partner)) AS studio", "1L AS partners")
+
+
+def _partners_in_large_teams(members: DataFrame) -> DataFrame:
+    """The size of the union of each studio's large teams, less itself.
+
+    Studios that are in exactly the same large teams are twins with the same union, so one stands for
     them all. The partners in its largest team, its home, are counted from that team's size alone.
     """
     signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "team")) for half in (0, 1))).alias("signature")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from celscope.operators import network
-from tests.support import catalog_of, tuples
+from tests.support import catalog_of, frame, tuples
 
 
 def studio_lists():
@@ -17,6 +17,7 @@ def studio_lists():
         *map(list, pairwise(chain)),
         [f"Crowd {n}" for n in range(40)],
         [f"Crowd {n}" for n in range(25, 65)],
+        ["Crowd 0", "Crowd 1", "Crowd 30", "Crowd 64", "Guest"],
         *[["b", "B"], ["B", "b", "b"]] * 20,
         ["Loner"],
         ["Alone", "Unknown"],
@@ -70,6 +71,13 @@ def test_huge_overlapping_teams_are_never_unfolded_into_pairs(spark):
     assert tuples(network.studio_influence(catalog).groupBy("partners").count()) == [(29_999, 30_000), (44_999, 15_000)]
 
 
+def test_huge_teams_stay_folded_when_every_studio_also_has_a_private_credit(spark):
+    names = [f"S{n:05d}" for n in range(45_000)]
+    teams = [names[:30_000], names[15_000:], *([name, f"Friend of {name}"] for name in names)]
+    influence = network.studio_influence(frame(spark, "studios_list array<string>", zip(teams)), tolerance=1.0)
+    assert tuples(influence.groupBy("partners").count()) == [(1, 45_000), (30_000, 30_000), (45_000, 15_000)]
+
+
 def test_network_without_links(spark):
     catalog = catalog_of(spark, [{"studios": ["A"]}, {"studios": ["B"]}])
     assert tuples(network.studio_groups(catalog)) == [("A", "A", 1), ("B", "B", 1)]
