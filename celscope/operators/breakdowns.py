@@ -95,6 +95,13 @@ def top_studios(
 ) -> DataFrame:
     """The first-listed studios with the best mean score, among those with enough scored titles."""
     studios = selection.groupBy(*by, "primary_studio").agg(F.count("score").alias("scored_titles"), *means("score"))
+    return rank_studios(studios, top_n, by, min_scored)
+
+
+def rank_studios(
+    studios: DataFrame, top_n: Column | int, by: Sequence[str] = (), min_scored: int = rules.MIN_SCORED_TITLES
+) -> DataFrame:
+    """The same ranking, from each ``primary_studio`` with its ``scored_titles`` and ``avg_score``."""
     qualified = studios.where(studio_qualifies(F.col("primary_studio"), F.col("scored_titles"), min_scored))
     return top_rows(qualified, by, [denoised("avg_score").desc()], "primary_studio", top_n)
 

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from celscope import rules
 from celscope.jobs.refresh import STATS_QUARANTINE
-from celscope.operators.breakdowns import top_studios
+from celscope.operators.breakdowns import rank_studios
 from celscope.operators.deliveries import DELIVERY, SIDES, faulty, inspect, keyed_records, load_sound, with_cells
 from celscope.operators.enrich import clean_cells, enrich_details
 from celscope.operators.fetches import as_fetches, unusable, usable
 from celscope.operators.joins import union_all
+from celscope.operators.ordered import latest
 from celscope.schema import FETCH_ORDER, KEY, STATS_CELLS
 from celscope.sources.incremental import KeyedTable
 from celscope.sources.publication import Publication
@@ -24,8 +25,12 @@ FAULTY_DELIVERIES = KeyedTable("faulty_deliveries", DELIVERY, ["received_at"])
 KEYLESS_RECORDS = KeyedTable("keyless_records", "record", ["received_at"])
 
 TITLE_SCORES = KeyedTable("title_scores", KEY, FETCH_ORDER)
+STUDIO_TALLIES = KeyedTable("studio_tallies", "tally", ["revision"])
 RANKING = "ranking"
 
+# Every double is a whole multiple of 2 to this power, and that multiple fits a bigint.
+_EXPONENT = "int(greatest(floor(log2(abs(score))) - 54, -1074))"
+
 
 def start_stats_upsert(
     snapshot: DataFrame, stats_updates: DataFrame, output: str, every: str | None = None
@@ -67,29 +72,51 @@ def start_top_studios(
 ) -> StreamingQuery:
     """Publish the ``RANKING`` of studios after every batch of added, changed and removed titles.
 
-    Only each title's studio and score are kept. The ranking is aggregated from that narrow table and
-    not adjusted by differences, so superseded scores leave no trace, not even in the last digit.
+    A batch takes the old scores of the titles it touches out of their studios' tallies and puts the new
+    ones in. Scores are summed as whole numbers per binary exponent, so superseded ones leave no trace,
+    not even in the last digit. Titles and tallies are published together, so a replay changes neither.
     """
 
     def scores(fetches: DataFrame) -> DataFrame:
         score = F.when(~F.col("removed"), F.col("score")).alias("score")
         return enrich_details(fetches).select(KEY, *FETCH_ORDER, "primary_studio", score)
 
-    def rank() -> None:
-        store.replace(RANKING, top_studios(TITLE_SCORES.read(store), top_n))
+    def publish_tallies(amounts: DataFrame) -> None:
+        STUDIO_TALLIES.upsert(store, _summed(amounts).withColumn("revision", F.lit(store.version)), unique=True)
+        studios = STUDIO_TALLIES.read(store).groupBy("tally.primary_studio").agg(
+            F.sum("titles").alias("scored_titles"),
+            F.expr("try_divide(sum(double(units) * pow(2, tally.exponent)), sum(titles)) AS avg_score"),
+        )
+        store.replace(RANKING, rank_studios(studios, top_n))
 
     def merge(batch: DataFrame) -> None:
-        TITLE_SCORES.upsert(store, batch)
-        rank()
+        offered = materialize(latest(batch, [KEY], FETCH_ORDER))
+        old = materialize(latest(TITLE_SCORES.versions_of(store, offered), [KEY], FETCH_ORDER))
+        new = TITLE_SCORES.upsert(store, offered.unionByName(old))
+        changes = materialize(_summed(_amounts(new, 1).union(_amounts(old, -1))))
+        before = latest(STUDIO_TALLIES.versions_of(store, changes), ["tally"], ["revision"])
+        publish_tallies(changes.unionByName(before.drop("revision")))
 
     store = Publication(snapshot.sparkSession, output)
     if not store.has(TITLE_SCORES.name):
         with store.release():
-            TITLE_SCORES.create(store, scores(as_fetches(snapshot)))
-            rank()
+            publish_tallies(_amounts(TITLE_SCORES.create(store, scores(as_fetches(snapshot))), 1))
     return start_merging(scores(usable(detail_updates)), store, merge, every)
 
 
+def _amounts(titles: DataFrame, sign: int) -> DataFrame:
+    """What each scored title adds to the ``tally`` of its studio and exponent, or with a sign of -1 takes from it."""
+    return titles.where("score IS NOT NULL").selectExpr(
+        f"struct(primary_studio, {_EXPONENT} AS exponent) AS tally",
+        f"{sign} AS titles",
+        f"CAST({sign} * bigint(score / pow(2, {_EXPONENT})) AS decimal(38, 0)) AS units",
+    )
+
+
+def _summed(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("tally").agg(F.sum("titles").alias("titles"), F.sum("units").alias("units"))
+
+
 def _keyless_records(inspected: DataFrame, side: str) -> DataFrame:
     keyless = keyed_records(inspected.where("sound"), side).where(F.col(KEY).isNull())
     identity = F.concat_ws("/", DELIVERY, F.lit(side), "record_no")

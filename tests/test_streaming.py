@@ -88,3 +88,17 @@ def test_running_stream_publishes_after_each_batch(spark, tmp_path, output):
     assert store.version == 3
     assert tuples(upserts.STATS.read(store), "title_id", "watching", "total") == [(1, None, 4)]
     assert tuples(STATS_QUARANTINE.read(store), "fetch_id", "reason") == [(1, "no title_id")]
+
+
+def test_ranking_updates_only_touched_studios_and_forgets_a_wild_score(spark, tmp_path, output):
+    def ranking_after(number, **cells):
+        stamps = {"fetch_id": number, "fetched_at": at(days=number), "received_at": at(days=9), "removed": False}
+        add_file(tmp_path, "detail_updates", [titles[0] | stamps | cells])
+        return tuples(streams.stream_top_studios(spark, str(tmp_path), output))
+
+    titles = [{"title_id": key, "studios": "AB"[key % 2], "score": "7.25"} for key in range(20)]
+    add_file(tmp_path, "title_details", titles)
+    assert ranking_after(1, score="-1e300") == [("A", 10, pytest.approx(-1e299), 2), ("B", 10, 7.25, 1)]
+    assert ranking_after(2, score="0") == [("A", 10, 6.525, 2), ("B", 10, 7.25, 1)]
+    store, table = Publication(spark, output), upserts.STUDIO_TALLIES.name
+    assert set(tuples(store.read(table, store.parts(table)[1:]).select("tally.primary_studio"))) == {("A",)}
