@@ -4,6 +4,8 @@ The output holds the ``catalog`` that the run works from, the tables ``explorati
 ``statistics`` with one folder per preset, and the ``manifest`` of finished presets.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from celscope.sources.publication import Publication
 from celscope.sources.workspace import unit_of_work
 
 EXPLORATION, STATISTICS, MANIFEST = "exploration", "statistics", "manifest"
+PROFILE = "catalog_profile"
 PRESETS_PER_WAVE = 32
 
 _MANIFEST_SCHEMA = (
@@ -36,12 +39,13 @@ def run_preset_reports(
     store = Publication(catalog.sparkSession, output)
     if not store.has(MANIFEST):
         with store.release():
-            store.replace(CATALOG, catalog)
+            store.notes[PROFILE] = sections.catalog_profile(store.replace(CATALOG, catalog))
             store.declare(MANIFEST, _MANIFEST_SCHEMA)
     catalog = store.read(CATALOG)
     presets = resolve_presets(presets, catalog)
 
-    for view, report in ((EXPLORATION, _exploration_reports), (STATISTICS, _statistics_reports)):
+    reports = {EXPLORATION: _exploration_reports, STATISTICS: partial(_statistics_reports, store.notes[PROFILE])}
+    for view, report in reports.items():
         of_view = presets.where(F.col("statistics_view") == (view == STATISTICS))
         while pending := _next_pending(store, of_view, presets_per_wave):
             wave = of_view.where(F.col(PRESET).isin(pending))
@@ -61,10 +65,10 @@ def _exploration_reports(catalog: DataFrame, wave: DataFrame) -> DataFrame:
     return sections.exploration_sections(selections, catalog, F.col("top_n"), [PRESET, "top_n"]).drop("top_n")
 
 
-def _statistics_reports(catalog: DataFrame, wave: DataFrame) -> DataFrame:
-    # Matching the stored catalogue again for each section is cheaper than storing every match.
+def _statistics_reports(profile: dict, catalog: DataFrame, wave: DataFrame) -> DataFrame:
+    # Matching the stored catalogue again for each pass is cheaper than storing every match.
     selections = select_for_presets(catalog, wave).select(PRESET, *sections.STATISTICS_COLUMNS)
-    return sections.statistics_sections(selections, catalog, by=[PRESET])
+    return sections.statistics_sections(selections, profile, by=[PRESET])
 
 
 def _manifest(wave: DataFrame, view: str, reports: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def statistics_report(
         raise InputError(f"the scaling feature must be one of {', '.join(rules.SCALING_FEATURES)}")
     filters = filters.resolved(catalog)
     selection = materialize(select_titles(catalog, filters).select(*sections.STATISTICS_COLUMNS))
-    rows = sections.statistics_sections(selection, catalog, scaling_feature)
+    rows = sections.statistics_sections(selection, sections.catalog_profile(catalog), scaling_feature)
     return _publish(rows, output, sections.STATISTICS_SECTIONS, asdict(filters) | {"scaling_feature": scaling_feature})
 
 

@@ -46,12 +46,12 @@ class Scale(NamedTuple):
 _AGGREGATES = dict(zip(Scale._fields, (F.min, F.max, F.avg, F.stddev_samp)))
 
 
-def scaling_figures(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with ``<feature>_lo``, ``_hi``, ``_mean`` and ``_deviation``."""
+def scaling_figures(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row with ``<feature>_lo``, ``_hi``, ``_mean`` and ``_deviation``."""
     figures = (
         aggregate(name).alias(f"{name}_{figure}") for name in features for figure, aggregate in _AGGREGATES.items()
     )
-    return rows.groupBy(*by).agg(*figures)
+    return rows.agg(*figures)
 
 
 def scale_features(
@@ -66,22 +66,32 @@ def scale_features(
     return with_group_figures(rows, figures).select(*rows.columns, *scaled)
 
 
-def scaling_summary(
-    rows: DataFrame, features: Sequence[str] = rules.SCALING_FEATURES, by: Sequence[str] = ()
-) -> DataFrame:
-    """The measured mean and sample variance, to four decimals, of each feature in its three versions."""
-    scale, value = Scale.of("value"), F.col("value")
-    versions = {ORIGINAL: value, MIN_MAX: scale.min_max(value), Z_SCORE: scale.z_score(value)}
+def scaling_summary(rows: DataFrame, features: Sequence[str] = rules.SCALING_FEATURES) -> DataFrame:
+    """The mean and sample variance, to four decimals, of each feature in its three versions."""
+    moments = rows.agg(*(version_moments(F.col(name)).alias(name) for name in features))
+    return moments.unpivot([], None, "feature", "versions").select("feature", F.inline("versions"))
+
+
+def version_moments(value: Column) -> Column:
+    """An aggregate: the ``version``, ``mean`` and ``variance`` of all three versions, or null without values.
+
+    Both scalings are linear, so their moments follow from the original ones without a second pass.
+    """
+    scale, variance = Scale(*(aggregate(value) for aggregate in _AGGREGATES.values())), F.var_samp(value)
+    versions = {
+        ORIGINAL: (scale.mean, variance),
+        MIN_MAX: (scale.min_max(scale.mean), scale.unless_constant(ratio(variance, (scale.hi - scale.lo) ** 2))),
+        Z_SCORE: (scale.z_score(scale.mean), scale.unless_constant(ratio(variance, variance))),
+    }
     moments = (
         F.struct(
             F.lit(version).alias("version"),
-            for_display(F.avg(scaled), 4).alias("mean"),
-            for_display(F.var_samp(scaled), 4).alias("variance"),
+            for_display(mean, 4).alias("mean"),
+            for_display(F.when(variance.isNotNull(), spread), 4).alias("variance"),
         )
-        for version, scaled in versions.items()
+        for version, (mean, spread) in versions.items()
     )
-    summary = _by_feature(rows, features, by).groupBy(*by, "feature").agg(F.array(*moments).alias("versions"))
-    return summary.select(*by, "feature", F.inline("versions"))
+    return F.when(scale.mean.isNotNull(), F.array(*moments))
 
 
 def scaled_histograms(
@@ -110,11 +120,11 @@ def scaled_histograms(
     return counts.select("feature", F.inline(F.array(*versions)), "titles")
 
 
-def _by_feature(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def _by_feature(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per input row and ``feature``, with its ``value`` and the columns of ``Scale.of("value")``."""
     suffixes = ["", *(f"_{figure}" for figure in Scale._fields)]
     entries = (
         F.struct(F.lit(name).alias("feature"), *(F.col(name + end).alias("value" + end) for end in suffixes))
         for name in features
     )
-    return with_group_figures(rows, scaling_figures(rows, features, by), by).select(*by, F.inline(F.array(*entries)))
+    return with_group_figures(rows, scaling_figures(rows, features)).select(F.inline(F.array(*entries)))

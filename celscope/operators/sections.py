@@ -1,6 +1,8 @@
 """The two report views, each as one long table that holds all its sections."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,8 @@ from celscope.functions.numeric import denoised
 from celscope.operators import breakdowns, correlation, distributions, quality, scaling
 from celscope.operators.joins import union_all
 from celscope.operators.ordered import moving_average, top_rows
-from celscope.operators.selection import complete_cases
 from celscope.schema import KEY
+from celscope.sources.workspace import materialize
 
 EXPLORATION_SECTIONS = ("kpi", "type", "source", "genre", "studio", "era", "year")
 STATISTICS_SECTIONS = ("shape", "missing", "histogram", "box", "scaling", "correlation")
@@ -71,36 +73,43 @@ def exploration_sections(
     )
 
 
+def catalog_profile(catalog: DataFrame) -> dict:
+    """The ``rows``, ``columns`` and ``missing`` percentages of the whole catalogue, which no selection changes."""
+    profile = quality.missing_profile(catalog).collect()
+    missing = {column.column_name: column.missing_pct for column in profile}
+    return {"rows": profile[0].rows, "columns": len(catalog.columns), "missing": missing}
+
+
 def statistics_sections(
-    selection: DataFrame, catalog: DataFrame, scaling_feature: str = "score", by: Sequence[str] = ()
+    selection: DataFrame, profile: dict, scaling_feature: str = "score", by: Sequence[str] = ()
 ) -> DataFrame:
     """Shape, missing values, distributions, the scaling check and correlations, as named values.
 
-    A section with too little data is absent. The selection is read several times.
+    ``profile`` is the ``catalog_profile``. A section with too little data is absent. The selection is read
+    three times: for the scores' counts, for its size with the scaling check, and for the correlations.
     """
     scores = distributions.value_counts(selection, "score", by)
     histogram, box = distributions.histogram(scores, by), distributions.box_summary(scores, by)
-    scaled = scaling.scaling_summary(complete_cases(selection, rules.SCALING_FEATURES), [scaling_feature], by)
+    is_complete = reduce(and_, (F.col(name).isNotNull() for name in rules.SCALING_FEATURES))
+    moments = scaling.version_moments(F.when(is_complete, F.col(scaling_feature))).alias("versions")
+    figures = materialize(selection.groupBy(*by).agg(breakdowns.title_count(), moments))
     matrix = correlation.correlation_matrix(selection, by=by)
     return union_all(
         [
-            _overview(selection, catalog, by),
+            _overview(figures.where("titles > 0"), profile, by),
             _section("histogram", histogram, by, F.col("bin"), ["bin_lo", "bin_hi", "titles"]),
             _section("box", box, by, F.lit("score"), box.drop(*by).columns),
-            _section("scaling", scaled, by, F.col("version"), ["mean", "variance"]),
+            _section("scaling", figures.select(*by, F.inline("versions")), by, F.col("version"), ["mean", "variance"]),
             matrix.selectExpr(*by, "'correlation' AS section", "col_x AS item", "col_y AS metric", "r AS value"),
         ]
     )
 
 
-def _overview(selection: DataFrame, catalog: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The shape and missing sections. But for the selection's size they describe the whole catalogue."""
-    profile = quality.missing_profile(catalog).collect()
-    shape = {"rows": F.lit(profile[0].rows), "filtered_rows": F.col("titles"), "columns": F.lit(len(catalog.columns))}
+def _overview(sizes: DataFrame, profile: dict, by: Sequence[str]) -> DataFrame:
+    shape = {"rows": F.lit(profile["rows"]), "filtered_rows": F.col("titles"), "columns": F.lit(profile["columns"])}
     entries = _entries("shape", F.lit("catalog"), shape)
-    for column in profile:
-        entries += _entries("missing", F.lit(column.column_name), {"missing_pct": F.lit(column.missing_pct)})
-    sizes = selection.groupBy(*by).agg(breakdowns.title_count()).where("titles > 0")
+    for column, share in profile["missing"].items():
+        entries += _entries("missing", F.lit(column), {"missing_pct": F.lit(share)})
     return sizes.select(*by, F.inline(F.array(*entries)))
 
 
