@@ -4,19 +4,20 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Ignore case in every script, and let only a line feed end a line.
-_FLAGS = "(?iUd)"
+# Both ignore case in every script. The explorer's also gives classes like \w their Unicode meaning
+# and lets only a line feed end a line.
+PLAIN_FLAGS, EXPLORER_FLAGS = "(?iu)", "(?iUd)"
 
 
-def contains_match(title: Column, pattern: Column | str) -> Column:
+def contains_match(title: Column, pattern: Column | str, flags: str = EXPLORER_FLAGS) -> Column:
     """Whether the pattern matches anywhere in the title, ignoring case but not accents."""
-    return F.rlike(title, F.concat(F.lit(_FLAGS), F.lit(pattern)))
+    return F.rlike(title, F.concat(F.lit(flags), F.lit(pattern)))
 
 
-def pattern_error(spark: SparkSession, pattern: str) -> str | None:
+def pattern_error(spark: SparkSession, pattern: str, flags: str = EXPLORER_FLAGS) -> str | None:
     """Why the pattern would fail a query, or None if it is valid. SQL has no lenient ``rlike``."""
     try:
-        spark._jvm.java.util.regex.Pattern.compile(_FLAGS + pattern)
+        spark._jvm.java.util.regex.Pattern.compile(flags + pattern)
     except IllegalArgumentException as error:
         return str(error).partition(" near index")[0]
     return None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from celscope import rules
 from celscope.functions.features import first_match
-from celscope.functions.search import contains_match, pattern_error
+from celscope.functions.search import PLAIN_FLAGS, contains_match, pattern_error
 from celscope.operators import breakdowns, correlation, selection
 from celscope.operators.pushdown import unnest
 from celscope.operators.skew import balanced_join
@@ -17,10 +17,6 @@ from celscope.schema import KEY
 
 PRESET = "preset_id"
 
-# A pattern that is a constant of the plan is compiled once per task. Any beyond this number are
-# read from the row instead, which is slower and gives the same result.
-_MAX_CONSTANT_PATTERNS = 64
-
 
 def resolve_presets(presets: DataFrame, catalog: DataFrame) -> DataFrame:
     """The presets with the default in place of every control that was left null."""
@@ -92,15 +88,11 @@ def facet_counts(catalog: DataFrame, presets: DataFrame) -> DataFrame:
 def title_search(catalog: DataFrame, presets: DataFrame) -> DataFrame:
     """Every preset's search ``status``, selected ``titles`` and ``hits``; null hits for an invalid pattern."""
     pattern, status = F.col("search_text"), F.col("status")
-    valid, invalid = _screen_patterns(presets)
+    invalid = _invalid_patterns(presets)
     screened = presets.withColumn(
         "status", first_match([(pattern == "", "off"), (pattern.isin(invalid), "invalid")], "searched")
     )
-    title = F.col("title")
-    is_hit = first_match(
-        [(status != "searched", True), *((pattern == text, contains_match(title, text)) for text in valid)],
-        contains_match(title, pattern),
-    )
+    is_hit = F.when(status == "searched", contains_match(F.col("title"), pattern, PLAIN_FLAGS)).otherwise(True)
     counts = select_for_presets(catalog, screened).groupBy(PRESET).agg(
         breakdowns.title_count(), F.count_if(is_hit).alias("hits")
     )
@@ -108,12 +100,7 @@ def title_search(catalog: DataFrame, presets: DataFrame) -> DataFrame:
     return report.withColumn("hits", F.when(status != "invalid", F.col("hits")))
 
 
-def _screen_patterns(presets: DataFrame) -> tuple[list[str], list[str]]:
-    """The valid patterns to be made constants, and all invalid ones."""
-    valid, invalid = [], []
-    for (pattern,) in presets.select("search_text").where("search_text <> ''").distinct().toLocalIterator():
-        if pattern_error(presets.sparkSession, pattern):
-            invalid.append(pattern)
-        elif len(valid) < _MAX_CONSTANT_PATTERNS:
-            valid.append(pattern)
-    return valid, invalid
+def _invalid_patterns(presets: DataFrame) -> list[str]:
+    """Only the JVM's compiler can tell, so the distinct patterns stream past it and just these are kept."""
+    patterns = presets.select("search_text").where("search_text <> ''").distinct().toLocalIterator()
+    return [pattern for (pattern,) in patterns if pattern_error(presets.sparkSession, pattern, PLAIN_FLAGS)]

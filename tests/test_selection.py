@@ -82,6 +82,14 @@ def test_explorer_columns_and_errors(spark):
         selection.explore(catalog, "(recap")
 
 
+def test_saved_searches_keep_to_the_plain_java_dialect(spark):
+    titles = ["Dr\r\nx", "moon\r\n", "\N{FULLWIDTH DIGIT ONE}", "ÉTOILE"]
+    catalog = catalog_of(spark, [{"title": title, "score": 5, "year": 2000} for title in titles])
+    saved = [{"preset_id": n, "search_text": text} for n, text in enumerate(["dr.", "moon$", r"\d", "étoile"])]
+    resolved = presets.resolve_presets(frame(spark, "filter_presets", saved), catalog)
+    assert tuples(presets.title_search(catalog, resolved), "preset_id", "hits") == [(0, 0), (1, 1), (2, 0), (3, 1)]
+
+
 def test_any_number_of_saved_searches(spark):
     catalog = catalog_of(spark, [{"title": "a" * length, "score": 7, "year": 2000} for length in range(1, 101)])
     catalog = catalog.withColumn("status", F.lit("an extra column of the input"))
