@@ -38,13 +38,19 @@ def _list(_args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder and show its first rows."""
-    query, spark = all_queries()[args.name], get_session()
-    if "output" in inspect.signature(query).parameters:
-        result = query(spark, args.data_dir, output=args.output)
-    elif args.output:
-        result = publish_table(query(spark, args.data_dir), args.output, args.name)
-    else:
-        result = query(spark, args.data_dir)
+    query = all_queries()[args.name]
+    accepted = inspect.signature(query).parameters
+    filters = _filters(args)
+    choices = {"filters": None if filters == Filters() else filters}
+    choices |= {"top_n": args.top_n, "column": args.column, "pattern": args.search}
+    given = {name: value for name, value in choices.items() if value is not None}
+    if refused := [name for name in given if name not in accepted]:
+        raise InputError(f"{args.name} takes no {' or '.join(refused)}")
+    if "output" in accepted:
+        given["output"] = args.output
+    result = query(get_session(), args.data_dir, **given)
+    if args.output and "output" not in accepted:
+        result = publish_table(result, args.output, args.name)
     result.show(args.rows, truncate=40)
 
 
@@ -78,7 +84,8 @@ def _summarise(report: reports.Report, output: str) -> None:
 
 
 def _filters(args: argparse.Namespace) -> Filters:
-    return Filters(**{field.name: getattr(args, field.name) for field in fields(Filters)})
+    settings = {field.name: getattr(args, field.name) for field in fields(Filters)}
+    return Filters(**settings | {"selected_genres": tuple(args.selected_genres)})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -92,16 +99,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
 
-    query = command("query", _query)
+    query = command("query", _query, _filter_options())
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder that holds the Parquet tables")
     query.add_argument("--output", help="where to publish; jobs that keep state continue from what is there")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    query.add_argument("--top-n", type=int, help="the length of a ranking")
+    query.add_argument("--column", help="the measure of a histogram or box summary")
+    query.add_argument("--search", help="the regular expression of a title search")
 
     load = command("load", _load)
     load.add_argument("input_dir", help="the folder that holds details.csv and stats.csv")
     load.add_argument("output", help="where to publish the catalogue")
-    load.add_argument("--single-line", action="store_true", help="no cell holds a line break, so files may be split")
+    load.add_argument("--single-line", action="store_true", help="reject cells that hold a line break")
 
     selection = _selection_options()
     exploration = command("exploration", _exploration, selection)
@@ -115,9 +125,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _selection_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False)
+    options = argparse.ArgumentParser(add_help=False, parents=[_filter_options()])
     options.add_argument("catalog", help="where the catalogue was published")
     options.add_argument("output", help="where to publish the result")
+    return options
+
+
+def _filter_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
     filters = options.add_argument_group("filters", "Ranges include their ends and default to the catalogue's own.")
     for end in ("lo", "hi"):
         filters.add_argument(f"--score-{end}", type=float)

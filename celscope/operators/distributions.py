@@ -1,6 +1,6 @@
 """Histograms, exact quantiles and box summaries.
 
-They all start from value counts, which collapse repeats before the shuffle. Exact quantiles then
+They start from value counts, which collapse repeats before the shuffle. Exact quantiles then
 come from a distributed running count, so no task holds all the values of a group.
 """
 
@@ -19,10 +19,14 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _FENCE_IQRS = 1.5
 
 
+def single_values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Every non-null ``value`` of a column with a ``frequency`` of 1: for a histogram of values that seldom repeat."""
+    return rows.select(*by, F.col(column).alias("value"), F.lit(1).alias("frequency")).where("value IS NOT NULL")
+
+
 def value_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """The stored ``frequency`` of each non-null ``value`` of a column, for the operators below."""
-    values = rows.select(*by, F.col(column).alias("value")).where(F.col("value").isNotNull())
-    return materialize(values.groupBy(*by, "value").agg(F.count("*").alias("frequency")))
+    return materialize(single_values(rows, column, by).groupBy(*by, "value").agg(F.count("*").alias("frequency")))
 
 
 def histogram(counts: DataFrame, by: Sequence[str] = (), bins: int = rules.HISTOGRAM_BINS) -> DataFrame:

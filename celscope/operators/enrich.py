@@ -27,9 +27,7 @@ def clean_cells(raw: DataFrame, declared: Sequence[str] = (*DETAIL_CELLS, *STATS
 
 def add_title_features(details: DataFrame, rules: FeatureRules = STANDARD_RULES) -> DataFrame:
     """Add the sixteen features that depend on cleaned details alone."""
-    for layer in _title_feature_layers(rules, _array_columns(details)):
-        details = details.withColumns(layer)
-    return details
+    return _add_other_features(_add_release_year(details, rules), rules)
 
 
 def add_retention_ratios(stats: DataFrame) -> DataFrame:
@@ -60,7 +58,8 @@ def enrich_catalog(
     and the plain name holds the one from the input that declares it. ``validate`` and ``null_keys``
     are those of ``join_one_to_one``.
     """
-    details, stats = clean_cells(details, DETAIL_CELLS), clean_cells(stats, STATS_CELLS)
+    details = _add_release_year(clean_cells(details, DETAIL_CELLS), rules)
+    stats = clean_cells(stats, STATS_CELLS).drop("year_clean")
     joined = join_one_to_one(details, stats, validate=validate, null_keys=null_keys)
     in_both = set(details.columns) & set(stats.columns)
     restored = {
@@ -69,12 +68,23 @@ def enrich_catalog(
         for name in names
         if name in in_both
     }
-    catalog = add_retention_ratios(add_title_features(joined.withColumns(restored), rules))
+    catalog = add_retention_ratios(_add_other_features(joined.withColumns(restored), rules))
     declared = [name for name in CATALOG_COLUMNS if name in catalog.columns]
     extra = [name for name in catalog.columns if name not in CATALOG_COLUMNS]
     return catalog.selectExpr(*map(quoted, declared + extra))
 
 
+def _add_release_year(details: DataFrame, rules: FeatureRules) -> DataFrame:
+    """Nearly every query filters on the year, and each comparison would otherwise parse the date again."""
+    return parse_once(details.withColumn("year_clean", _release_year(rules)))
+
+
+def _add_other_features(details: DataFrame, rules: FeatureRules) -> DataFrame:
+    for layer in _title_feature_layers(rules, _array_columns(details)):
+        details = details.withColumns(layer)
+    return details
+
+
 def _array_columns(table: DataFrame) -> frozenset[str]:
     """The list columns that arrive as arrays and so need no parsing."""
     return frozenset(f.name for f in table.schema if f.name in LIST_CELLS and isinstance(f.dataType, ArrayType))
@@ -85,6 +95,11 @@ def _cleaned(name: str) -> Column:
     return cells.number(name) if name in NUMBER_CELLS else cells.text(name)
 
 
+@built_once
+def _release_year(rules: FeatureRules) -> Column:
+    return features.release_year(F.col("year"), F.col("start_date"), rules.date_formats)
+
+
 @built_once
 def _retention_ratios() -> dict[str, Column]:
     return {
@@ -96,9 +111,8 @@ def _retention_ratios() -> dict[str, Column]:
 
 @built_once
 def _title_feature_layers(rules: FeatureRules, arrays: frozenset[str]) -> tuple[dict[str, Column], ...]:
-    """The features in layers, each of which uses only cells and the layers before it."""
+    """The features in layers, each of which uses only cells, the year and the layers before it."""
     from_cells = {
-        "year_clean": features.release_year(F.col("year"), F.col("start_date"), rules.date_formats),
         **{f"{name}_list": (cells.trimmed_items if name in arrays else cells.items)(name) for name in LIST_CELLS},
         "engagement_ratio": ratio("favorites", "members"),
         "hype_vs_action_ratio": ratio("scored_by", "members"),

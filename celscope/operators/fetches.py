@@ -118,8 +118,9 @@ def audience_points(stats_updates: DataFrame) -> DataFrame:
 
 def audience_as_of_details(snapshot: DataFrame, detail_updates: DataFrame, stats_updates: DataFrame) -> DataFrame:
     """Every stats fetch with the type and score that held when it was made, and their ``origin``."""
-    known = clean_cells(union_all([as_fetches(snapshot), usable(detail_updates)]))
-    versions = known.select(KEY, *FETCH_ORDER, "removed", "type", "score").distinct()
+    columns = (KEY, *FETCH_ORDER, "removed", "type", "score")
+    fetched = usable(detail_updates).select(*columns).distinct()
+    versions = clean_cells(union_all([as_fetches(snapshot).select(*columns), fetched]))
     matched = as_of_join(audience_points(stats_updates), versions, KEY, *FETCH_ORDER)
 
     match = F.col("match")

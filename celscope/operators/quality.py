@@ -18,10 +18,10 @@ _READERS = {"start_date": cells.calendar_date} | dict.fromkeys(NUMBER_CELLS, cel
 _TOTAL_TOLERANCE = 0.5
 
 
-def dataset_shape(selection: DataFrame, catalog: DataFrame) -> DataFrame:
+def dataset_shape(selection: DataFrame, titles: DataFrame, columns: int) -> DataFrame:
     """One row with the titles before and after filtering, and the catalogue's width."""
-    return catalog.agg(F.count("*").alias("rows")).withColumns(
-        {"filtered_rows": selection.agg(F.count("*")).scalar(), "columns": F.lit(len(catalog.columns))}
+    return titles.agg(F.count("*").alias("rows")).withColumns(
+        {"filtered_rows": selection.agg(F.count("*")).scalar(), "columns": F.lit(columns)}
     )
 
 

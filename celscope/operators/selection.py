@@ -15,7 +15,7 @@ from celscope.functions.names import quoted
 from celscope.functions.numeric import truncated
 from celscope.functions.search import contains_match, pattern_error
 from celscope.operators.ordered import running
-from celscope.operators.pushdown import unnest
+from celscope.operators.pushdown import parse_once, unnest
 from celscope.schema import KEY
 from celscope.sources.workspace import materialize
 
@@ -82,7 +82,9 @@ def genres_pass(wanted: Column | Sequence[str]) -> Column:
 
 def select_titles(catalog: DataFrame, filters: Filters = Filters()) -> DataFrame:
     """The titles that pass the type, score, year and genre filters together."""
-    return catalog.where(reduce(and_, filters.resolved(catalog).conditions().values()))
+    *cheap, has_genre = filters.resolved(catalog).conditions().values()
+    narrowed = catalog.where(reduce(and_, cheap))
+    return parse_once(narrowed).where(has_genre) if filters.selected_genres else narrowed
 
 
 def selection_funnel(catalog: DataFrame, filters: Filters = Filters()) -> DataFrame:

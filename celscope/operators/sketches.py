@@ -49,9 +49,11 @@ def distinct_titles_by_day(feed: DataFrame) -> DataFrame:
 
     One sketch is built per day; the longer spans are unions of those, not further passes.
     """
-    lanes = usable(feed).select(KEY, utc_day("fetched_at").alias("fetch_day"), merge_lane()).groupBy("fetch_day", "lane")
     daily = (
-        lanes.agg(F.count("*").alias("feed_rows"), F.hll_sketch_agg(KEY, _HLL_PRECISION).alias("sketch"))
+        usable(feed)
+        .select(KEY, utc_day("fetched_at").alias("fetch_day"), merge_lane())
+        .groupBy("fetch_day", "lane")
+        .agg(F.count("*").alias("feed_rows"), F.hll_sketch_agg(KEY, _HLL_PRECISION).alias("sketch"))
         .groupBy("fetch_day")
         .agg(F.sum("feed_rows").alias("feed_rows"), F.hll_union_agg("sketch").alias("sketch"))
     )
@@ -73,7 +75,7 @@ def frequent_studios(catalog: DataFrame, min_share: float = 0.005, error: float
     """Every studio with ``min_share`` of all credits, and none with less than ``min_share - error``.
 
     The estimated ``credits`` are off by less than ``error`` of ``all_credits``. Studio names are
-    never shuffled: each task sends one sketch.
+    never shuffled: each task sends one sketch, and those are merged in two steps.
     """
     cutoff = min_share - error / 2
     most_reported, counters = math.ceil(1 / (min_share - error)), math.ceil(_COUNTERS_PER_UNIT_ERROR / error)

@@ -14,7 +14,7 @@ def numeric_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres, studios and themes as lists, with the genre count, primary studio and top-tier flag."""
-    return inputs.titles(spark, data_dir, spread=True).select(
+    return inputs.titles(spark, data_dir).select(
         KEY, "genres_list", "studios_list", "themes_list", "genre_count", "primary_studio", "top_tier_studio_flag"
     )
 
@@ -60,4 +60,4 @@ def audience_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types, genres, themes and studios that split off from a commoner label by case or spacing alone."""
-    return quality.spelling_variants(inputs.titles(spark, data_dir, spread=True))
+    return quality.spelling_variants(inputs.titles(spark, data_dir))

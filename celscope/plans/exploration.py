@@ -1,7 +1,8 @@
-"""The exploration view of the default selection: filters, breakdowns, rankings, samples and search."""
+"""The exploration view of a selection: filters, breakdowns, rankings, samples and search."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celscope import rules
 from celscope.jobs import reports
 from celscope.operators import breakdowns, sampling, selection
 from celscope.operators.selection import Filters
@@ -32,9 +33,9 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.filter_options(inputs.titles(spark, data_dir))
 
 
-def default_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_selection(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The titles that every report covers when no filter has been touched."""
-    return inputs.selected_titles(spark, data_dir).select(KEY, "score", "year_clean")
+    return inputs.selected_titles(spark, data_dir, filters).select(KEY, "score", "year_clean")
 
 
 def selection_funnel(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
@@ -44,70 +45,80 @@ def selection_funnel(spark: SparkSession, data_dir: str, filters: Filters = Filt
 
 def custom_selection(spark: SparkSession, data_dir: str, filters: Filters = WELL_RATED_MOVIES) -> DataFrame:
     """The titles that pass a score range, a year range, a type and a choice of genres together."""
-    selected = selection.select_titles(inputs.titles(spark, data_dir), filters)
-    return selected.select(KEY, "score", "year_clean", "genres_list")
+    return inputs.selected_titles(spark, data_dir, filters).select(KEY, "score", "year_clean", "genres_list")
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The headline figures: titles, their mean score, episodes and members, and the genres on offer."""
-    titles = inputs.titles(spark, data_dir)
-    return breakdowns.kpi_summary(selection.select_titles(titles), titles)
+    return breakdowns.kpi_summary(inputs.selected_titles(spark, data_dir, filters), inputs.titles(spark, data_dir))
 
 
-def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_counts(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The selected titles by type, commonest first."""
-    return breakdowns.type_counts(inputs.selected_titles(spark, data_dir))
+    return breakdowns.type_counts(inputs.selected_titles(spark, data_dir, filters))
 
 
-def source_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_stats(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The classes of source material by number of titles and mean score."""
-    return breakdowns.source_stats(inputs.selected_titles(spark, data_dir))
+    return breakdowns.source_stats(inputs.selected_titles(spark, data_dir, filters))
 
 
-def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_genres(spark: SparkSession, data_dir: str, filters: Filters = Filters(), top_n: int = rules.TOP_N) -> DataFrame:
     """The twelve genres listed most often."""
-    return breakdowns.top_genres(inputs.selected_titles(spark, data_dir))
+    return breakdowns.top_genres(inputs.selected_titles(spark, data_dir, filters), top_n)
 
 
-def top_studios(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_studios(
+    spark: SparkSession, data_dir: str, filters: Filters = Filters(), top_n: int = rules.TOP_N
+) -> DataFrame:
     """The twelve studios with the best mean score among those with at least ten scored titles."""
-    return breakdowns.top_studios(inputs.selected_titles(spark, data_dir))
+    return breakdowns.top_studios(inputs.selected_titles(spark, data_dir, filters), top_n)
 
 
-def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_trend(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Titles and mean score per release year, each with a moving average."""
-    return breakdowns.yearly_trend(inputs.selected_titles(spark, data_dir))
+    return breakdowns.yearly_trend(inputs.selected_titles(spark, data_dir, filters))
 
 
-def era_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def era_stats(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The release eras, oldest first, by number of titles, mean score and mean members."""
-    return breakdowns.era_stats(inputs.selected_titles(spark, data_dir)).orderBy("era_order")
+    return breakdowns.era_stats(inputs.selected_titles(spark, data_dir, filters)).orderBy("era_order")
 
 
-def sample_score_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_score_members(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """A repeatable sample of titles for the plot of score against members."""
-    return sampling.scatter_sample(inputs.selected_titles(spark, data_dir), "members", log_axis=True)
+    return sampling.scatter_sample(inputs.selected_titles(spark, data_dir, filters), "members", log_axis=True)
 
 
-def sample_score_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_score_completion(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """A repeatable sample of titles for the plot of score against completion ratio."""
-    return sampling.scatter_sample(inputs.selected_catalog(spark, data_dir), "completion_ratio")
+    return sampling.scatter_sample(inputs.selected_catalog(spark, data_dir, filters), "completion_ratio")
 
 
-def score_members_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_members_density(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """All selected titles counted on a grid of score against members, where a sample would hide too much."""
-    return breakdowns.score_members_density(inputs.selected_titles(spark, data_dir))
+    return breakdowns.score_members_density(inputs.selected_titles(spark, data_dir, filters))
 
 
-def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    filters: Filters = Filters(),
+    top_n: int = rules.TOP_N,
+) -> DataFrame:
     """The headline figures, breakdowns, rankings and yearly trend, published together."""
-    titles, filters = inputs.titles(spark, data_dir, spread=True), inputs.default_filters(spark, data_dir)
-    return reports.exploration_report(titles, output or fresh_location(spark, "exploration"), filters).rows
+    titles, filters = inputs.titles(spark, data_dir), inputs.resolved(spark, data_dir, filters)
+    return reports.exploration_report(titles, output or fresh_location(spark, "exploration"), filters, top_n).rows
 
 
 def explorer_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, pattern: str = EXAMPLE_SEARCH
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pattern: str = EXAMPLE_SEARCH,
+    filters: Filters = Filters(),
 ) -> DataFrame:
     """All selected titles that match a search, exported with the explorer's usual columns."""
-    catalog, filters = inputs.catalog(spark, data_dir), inputs.default_filters(spark, data_dir)
+    catalog, filters = inputs.catalog(spark, data_dir), inputs.resolved(spark, data_dir, filters)
     return reports.export_titles(catalog, output or fresh_location(spark, "export"), filters, pattern)

@@ -6,9 +6,10 @@ The snapshot tables were validated when they were accepted, so their keys are kn
 from pyspark.sql import DataFrame, SparkSession
 
 from celscope import rules
+from celscope.errors import InputError
 from celscope.operators.enrich import enrich_catalog, enrich_details, enrich_stats
 from celscope.operators.joins import join_one_to_one
-from celscope.operators.selection import Filters, complete_cases, select_titles
+from celscope.operators.selection import Filters, complete_cases, select_titles, type_passes
 from celscope.schema import KEY
 from celscope.sources.tables import read_table
 from celscope.sources.workspace import materialize
@@ -24,9 +25,12 @@ def feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "detail_updates"), read_table(spark, data_dir, "stats_updates")
 
 
-def titles(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """All titles with the features that need no stats, and so no join. For ``spread`` see ``read_table``."""
-    return enrich_details(read_table(spark, data_dir, "title_details", spread))
+def titles(spark: SparkSession, data_dir: str, of_type: str = rules.ALL_TYPES) -> DataFrame:
+    """The titles with the features that need no stats, and so no join.
+
+    A choice of type is tested on the raw cell, before any parsing, so that it reaches the file reader.
+    """
+    return enrich_details(read_table(spark, data_dir, "title_details").where(type_passes(of_type)))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,28 +38,42 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_catalog(*snapshot(spark, data_dir), validate=False, null_keys=False)
 
 
-def default_filters(spark: SparkSession, data_dir: str) -> Filters:
-    """The filters with nothing touched. Their ranges are found in the details alone."""
-    return Filters().resolved(titles(spark, data_dir))
+def resolved(spark: SparkSession, data_dir: str, filters: Filters) -> Filters:
+    """The filters with their open range ends set. Those are found in the details alone."""
+    return filters.resolved(titles(spark, data_dir))
+
+
+def selected_titles(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
+    """The selection, without stats."""
+    return select_titles(titles(spark, data_dir, filters.selected_type), resolved(spark, data_dir, filters))
 
 
-def selected_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default selection, without stats."""
-    return select_titles(titles(spark, data_dir))
+def selected_catalog(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
+    """The selection, with stats and their ratios."""
+    return _with_stats(selected_titles(spark, data_dir, filters), data_dir)
 
 
-def selected_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default selection, with stats and their ratios."""
-    stats = enrich_stats(read_table(spark, data_dir, "title_stats", spread=False))
-    return join_one_to_one(selected_titles(spark, data_dir), stats, validate=False, null_keys=False)
+def selected_measure(spark: SparkSession, data_dir: str, column: str, filters: Filters = Filters()) -> DataFrame:
+    """One numeric column of the selection. The stats are joined only if the details lack it."""
+    selection = selected_titles(spark, data_dir, filters)
+    if column not in selection.columns:
+        selection = _with_stats(selection, data_dir)
+    if dict(selection.dtypes).get(column) not in ("double", "int", "bigint"):
+        raise InputError(f"the catalogue has no numeric column {column}")
+    return selection.select(selection[column].cast("double"))
 
 
-def complete_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_features(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The seven scaling features of the selected titles that have them all."""
-    features = selected_catalog(spark, data_dir).select(KEY, *rules.SCALING_FEATURES)
+    features = selected_catalog(spark, data_dir, filters).select(KEY, *rules.SCALING_FEATURES)
     return complete_cases(features, rules.SCALING_FEATURES)
 
 
-def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_features(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The same, parsed and joined only once, for the queries that pass over them several times."""
-    return materialize(complete_features(spark, data_dir))
+    return materialize(complete_features(spark, data_dir, filters))
+
+
+def _with_stats(selection: DataFrame, data_dir: str) -> DataFrame:
+    stats = enrich_stats(read_table(selection.sparkSession, data_dir, "title_stats"))
+    return join_one_to_one(selection, stats, validate=False, null_keys=False)

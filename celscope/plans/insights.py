@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from celscope.operators import breakdowns, genres, network, ranks, sketches, studios, trends
+from celscope.operators.selection import Filters
 from celscope.plans import inputs
 from celscope.sources.publication import publish_table
 from celscope.sources.workspace import fresh_location
@@ -14,39 +15,39 @@ def catalog_cube(spark: SparkSession, data_dir: str, output: str | None = None)
     return publish_table(cells, output or fresh_location(spark, "cube"), "cube")
 
 
-def genre_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_year_trend(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Each genre over the years: its titles, its share of releases and its smoothed mean score."""
-    return genres.genre_year_trend(inputs.selected_titles(spark, data_dir))
+    return genres.genre_year_trend(inputs.selected_titles(spark, data_dir, filters))
 
 
-def genre_theme_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_theme_affinity(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Which genres and themes go together more often than chance, and how those combinations score."""
-    return genres.genre_theme_affinity(inputs.selected_titles(spark, data_dir))
+    return genres.genre_theme_affinity(inputs.selected_titles(spark, data_dir, filters))
 
 
-def genre_members_box(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_members_box(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """An exact box summary of the heavy-tailed members count for every genre."""
-    return genres.genre_members_box(inputs.selected_titles(spark, data_dir))
+    return genres.genre_members_box(inputs.selected_titles(spark, data_dir, filters))
 
 
-def genre_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_top_titles(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """In every genre, the twelve titles that gathered members fastest for their age."""
-    return genres.genre_top_titles(inputs.selected_titles(spark, data_dir))
+    return genres.genre_top_titles(inputs.selected_titles(spark, data_dir, filters))
 
 
-def top_tier_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_tier_by_era(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Titles of top-tier studios against all others, era by era."""
-    return breakdowns.top_tier_by_era(inputs.selected_titles(spark, data_dir))
+    return breakdowns.top_tier_by_era(inputs.selected_titles(spark, data_dir, filters))
 
 
-def binge_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def binge_retention(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """How completion, backlog and dropping vary with the viewing time that a title demands."""
-    return breakdowns.binge_retention(inputs.selected_catalog(spark, data_dir))
+    return breakdowns.binge_retention(inputs.selected_catalog(spark, data_dir, filters))
 
 
-def trend_outperformers(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_outperformers(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """In every type, the twelve titles that score furthest above what their audience size suggests."""
-    return trends.trend_outperformers(inputs.selected_titles(spark, data_dir))
+    return trends.trend_outperformers(inputs.selected_titles(spark, data_dir, filters))
 
 
 def rank_recompute(spark: SparkSession, data_dir: str) -> DataFrame:

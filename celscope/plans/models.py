@@ -36,4 +36,4 @@ def drop_risk_prediction(spark: SparkSession, data_dir: str, output: str | None
 def genre_suggestion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A likely genre for every title, so that those listed without any can be found by the genre filter."""
     output = output or fresh_location(spark, "genre-model")
-    return train_genre_model(inputs.titles(spark, data_dir, spread=True), output).predictions
+    return train_genre_model(inputs.titles(spark, data_dir), output).predictions

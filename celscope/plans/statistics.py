@@ -1,75 +1,81 @@
-"""The statistics view of the default selection: scaling, distributions, correlations and trends."""
+"""The statistics view of a selection: scaling, distributions, correlations and trends."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from celscope.jobs import reports
 from celscope.operators import correlation, distributions, scaling, sketches, trends
+from celscope.operators.selection import Filters
 from celscope.plans import inputs
 from celscope.schema import KEY
 from celscope.sources.workspace import fresh_location
 
 
-def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_features(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Seven features of the titles that have them all, each also normalised and standardised."""
-    return scaling.scale_features(inputs.stored_features(spark, data_dir))
+    return scaling.scale_features(inputs.stored_features(spark, data_dir, filters))
 
 
-def scaling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaling_summary(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The check of the scaling: each feature's mean and variance in its three versions."""
-    return scaling.scaling_summary(inputs.stored_features(spark, data_dir))
+    return scaling.scaling_summary(inputs.complete_features(spark, data_dir, filters))
 
 
-def scaled_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_histograms(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The distribution of each feature in its original, min-max and z-score version."""
-    return scaling.scaled_histograms(inputs.stored_features(spark, data_dir))
+    return scaling.scaled_histograms(inputs.stored_features(spark, data_dir, filters))
 
 
-def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_histogram(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The distribution of scores in 40 bins of equal width."""
-    return distributions.histogram(distributions.value_counts(inputs.selected_titles(spark, data_dir), "score"))
+    selected = inputs.selected_titles(spark, data_dir, filters)
+    return distributions.histogram(distributions.value_counts(selected, "score"))
 
 
-def score_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_box_summary(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The exact quartiles, whiskers and number of outliers of the scores."""
-    return distributions.box_summary(distributions.value_counts(inputs.selected_titles(spark, data_dir), "score"))
+    selected = inputs.selected_titles(spark, data_dir, filters)
+    return distributions.box_summary(distributions.value_counts(selected, "score"))
 
 
-def score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_outliers(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The titles whose score lies beyond the box plot's whiskers."""
-    return distributions.outliers(inputs.selected_titles(spark, data_dir).select(KEY, "title", "score"), "score")
+    selected = inputs.selected_titles(spark, data_dir, filters)
+    return distributions.outliers(selected.select(KEY, "title", "score"), "score")
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Estimated quartiles and tail percentiles of the seven features, from one pass."""
-    return sketches.feature_quantiles(inputs.selected_catalog(spark, data_dir))
+    return sketches.feature_quantiles(inputs.selected_catalog(spark, data_dir, filters))
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Pearson correlations among the measures that have enough values, over every available pair."""
-    return correlation.correlation_matrix(inputs.selected_catalog(spark, data_dir))
+    return correlation.correlation_matrix(inputs.selected_catalog(spark, data_dir, filters))
 
 
-def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_correlation(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Spearman correlations among the seven features, which heavy tails distort less."""
-    return correlation.spearman(inputs.stored_features(spark, data_dir))
+    return correlation.spearman(inputs.stored_features(spark, data_dir, filters))
 
 
-def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_trend(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The straight trend line of score against completion ratio."""
-    return trends.linear_trend(inputs.selected_catalog(spark, data_dir), "completion_ratio", "score")
+    return trends.linear_trend(inputs.selected_catalog(spark, data_dir, filters), "completion_ratio", "score")
 
 
-def log_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_trend(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The logarithmic trend line of score against members."""
-    return trends.log_trend(inputs.selected_titles(spark, data_dir), "members", "score")
+    return trends.log_trend(inputs.selected_titles(spark, data_dir, filters), "members", "score")
 
 
-def robust_log_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_log_trend(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The trend of score against logarithmic members, fitted so that extreme scores barely pull it."""
-    return trends.robust_log_trend(inputs.selected_titles(spark, data_dir), "members", "score")
+    return trends.robust_log_trend(inputs.selected_titles(spark, data_dir, filters), "members", "score")
 
 
-def statistics_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def statistics_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, filters: Filters = Filters()
+) -> DataFrame:
     """Shape, missing values, distributions, the scaling check and correlations, published together."""
-    catalog, filters = inputs.catalog(spark, data_dir), inputs.default_filters(spark, data_dir)
+    catalog, filters = inputs.catalog(spark, data_dir), inputs.resolved(spark, data_dir, filters)
     return reports.statistics_report(catalog, output or fresh_location(spark, "statistics"), filters).rows

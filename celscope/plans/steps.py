@@ -11,7 +11,7 @@ from celscope.operators.enrich import clean_cells
 from celscope.operators.selection import Filters
 from celscope.plans import inputs
 from celscope.plans.exploration import EXAMPLE_SEARCH, WELL_RATED_MOVIES
-from celscope.schema import KEY, LIST_CELLS, STATS_CELLS
+from celscope.schema import CATALOG_COLUMNS, KEY, LIST_CELLS, STATS_CELLS
 from celscope.sources.tables import read_table
 
 RECENT_SERIES = Filters(score_lo=7.0, year_lo=2011, selected_type="TV", selected_genres=("Drama", "Comedy"))
@@ -104,7 +104,8 @@ def filter_year(spark: SparkSession, data_dir: str, filters: Filters = RECENT_SE
 
 def filter_type(spark: SparkSession, data_dir: str, filters: Filters = WELL_RATED_MOVIES) -> DataFrame:
     """The titles that pass the choice of type alone."""
-    return _passing(inputs.titles(spark, data_dir), filters, "type").select(KEY, "type")
+    wanted = filters.selected_type
+    return inputs.titles(spark, data_dir, wanted).where(selection.type_passes(wanted)).select(KEY, "type")
 
 
 def filter_genres(spark: SparkSession, data_dir: str, filters: Filters = WELL_RATED_MOVIES) -> DataFrame:
@@ -114,23 +115,24 @@ def filter_genres(spark: SparkSession, data_dir: str, filters: Filters = WELL_RA
 
 def apply_filters(spark: SparkSession, data_dir: str, filters: Filters = RECENT_SERIES) -> DataFrame:
     """The titles that pass all four filters, where open range ends take the catalogue's bounds."""
-    selected = selection.select_titles(inputs.titles(spark, data_dir), filters)
-    return selected.select(KEY, "score", "year_clean", "type", "genres")
+    return inputs.selected_titles(spark, data_dir, filters).select(KEY, "score", "year_clean", "type", "genres")
 
 
-def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_cases(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The selected titles that have all seven scaling features."""
-    return inputs.complete_features(spark, data_dir)
+    return inputs.complete_features(spark, data_dir, filters)
 
 
-def search_title(spark: SparkSession, data_dir: str, pattern: str = EXAMPLE_SEARCH) -> DataFrame:
+def search_title(
+    spark: SparkSession, data_dir: str, pattern: str = EXAMPLE_SEARCH, filters: Filters = Filters()
+) -> DataFrame:
     """The selected titles that a search finds."""
-    return selection.search_titles(inputs.selected_titles(spark, data_dir), pattern).select(KEY, "title")
+    return selection.search_titles(inputs.selected_titles(spark, data_dir, filters), pattern).select(KEY, "title")
 
 
-def explore(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The explorer as it opens: every selected title, with the usual columns."""
-    return selection.explore(inputs.selected_catalog(spark, data_dir))
+    return selection.explore(inputs.selected_catalog(spark, data_dir, filters))
 
 
 def type_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,14 +145,15 @@ def genre_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.genre_domain(inputs.titles(spark, data_dir)).orderBy("genre")
 
 
-def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of titles before and after the default filters, and of catalogue columns."""
-    return quality.dataset_shape(inputs.selected_titles(spark, data_dir), inputs.catalog(spark, data_dir))
+def dataset_shape(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
+    """The number of titles before and after the filters, and of catalogue columns."""
+    selected = inputs.selected_titles(spark, data_dir, filters)
+    return quality.dataset_shape(selected, inputs.titles(spark, data_dir), len(CATALOG_COLUMNS))
 
 
-def yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_stats(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Titles and mean score per release year, oldest first and unsmoothed."""
-    return breakdowns.yearly_stats(inputs.selected_titles(spark, data_dir)).orderBy("year_clean")
+    return breakdowns.yearly_stats(inputs.selected_titles(spark, data_dir, filters)).orderBy("year_clean")
 
 
 def yearly_count_ma3(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,31 +166,37 @@ def yearly_score_ma3(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.yearly_trend(inputs.titles(spark, data_dir)).select("year_clean", "avg_score", "avg_score_ma3")
 
 
-def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_minmax(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The seven features on a scale from 0 to 1."""
-    scaled = scaling.scale_features(inputs.stored_features(spark, data_dir))
+    scaled = scaling.scale_features(inputs.stored_features(spark, data_dir, filters))
     return scaled.select(KEY, *(f"{name}_minmax" for name in rules.SCALING_FEATURES))
 
 
-def scale_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_zscore(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The seven features in standard deviations from their means."""
-    scaled = scaling.scale_features(inputs.stored_features(spark, data_dir))
+    scaled = scaling.scale_features(inputs.stored_features(spark, data_dir, filters))
     return scaled.select(KEY, *(f"{name}_zscore" for name in rules.SCALING_FEATURES))
 
 
-def histogram(spark: SparkSession, data_dir: str, column: str = "total_watch_time_hours") -> DataFrame:
+def histogram(
+    spark: SparkSession, data_dir: str, column: str = "total_watch_time_hours", filters: Filters = Filters()
+) -> DataFrame:
     """The distribution of any numeric column of the selected titles; by default their viewing time."""
-    return distributions.histogram(distributions.value_counts(inputs.selected_titles(spark, data_dir), column))
+    values = inputs.selected_measure(spark, data_dir, column, filters)
+    return distributions.histogram(distributions.single_values(values, column))
 
 
-def box_summary(spark: SparkSession, data_dir: str, column: str = "favorites") -> DataFrame:
+def box_summary(
+    spark: SparkSession, data_dir: str, column: str = "favorites", filters: Filters = Filters()
+) -> DataFrame:
     """The box summary of any numeric column of the selected titles; by default their favourites."""
-    return distributions.box_summary(distributions.value_counts(inputs.selected_titles(spark, data_dir), column))
+    values = inputs.selected_measure(spark, data_dir, column, filters)
+    return distributions.box_summary(distributions.value_counts(values, column))
 
 
-def corr_eligible_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which measures have enough values in the default selection to be correlated."""
-    return correlation.coverage(correlation.count_values(inputs.selected_catalog(spark, data_dir)))
+def corr_eligible_columns(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
+    """Which measures have enough values in the selection to be correlated."""
+    return correlation.coverage(correlation.count_values(inputs.selected_catalog(spark, data_dir, filters)))
 
 
 def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

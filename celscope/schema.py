@@ -16,8 +16,7 @@ CELLS_BY_SIDE = {"details": DETAIL_CELLS, "stats": STATS_CELLS}
 # No feature depends on these, so a file may leave them out.
 OPTIONAL_CELLS = ("on_hold",)
 
-# The same columns by the way they are read.
-TEXT_CELLS = ("title", "type", "source", "start_date")
+# Those that are read as lists or numbers. The others stay text.
 LIST_CELLS = ("genres", "studios", "themes")
 DETAIL_NUMBERS = ("score", "scored_by", "rank", "popularity", "members", "favorites", "episodes", "year")
 NUMBER_CELLS = (*DETAIL_NUMBERS, *STATS_CELLS)

@@ -29,3 +29,11 @@ def test_from_csv_to_report_and_export(spark, tmp_path, output, capsys):
     store = Publication(spark, output)
     assert tuples(store.read("report").where("section = 'kpi'"), "n", "avg_score") == [(2, 7)]
     assert tuples(store.read("export")) == [(3, "Sun")]
+
+
+def test_query_takes_filters_and_refuses_options_it_has_no_use_for(spark, data_root, output, capsys):
+    data_dir = str(data_root / "sf0.001")
+    assert main(["query", "type_counts", data_dir, "--type", "Movie", "--output", output]) == 0
+    assert tuples(Publication(spark, output).read("type_counts"), "type") == [("Movie",)]
+    assert main(["query", "missing_profile", data_dir, "--genre", "Drama", "--top-n", "3"]) == 1
+    assert "takes no filters or top_n" in capsys.readouterr().err

@@ -4,13 +4,15 @@ import re
 
 import pytest
 
+from celscope import rules
+from celscope.errors import InputError
 from celscope.jobs.catalog import CATALOG
 from celscope.operators.selection import Filters, select_titles
-from celscope.plans import exploration, inputs, insights, steps, streams
+from celscope.plans import exploration, inputs, insights, statistics, steps, streams
 from celscope.plans.equivalent_sql import stated_queries
 from celscope.plans.index import all_queries
 from celscope.sources.publication import publish_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, tuples, write_tables
 
 QUERIES = all_queries()
 
@@ -61,3 +63,52 @@ def test_filters_reach_the_files_of_a_published_catalog(spark, data_root, output
     )
     assert "EqualTo(type,TV)" in pushed
     assert "GreaterThanOrEqual(score,7.0)" in pushed
+
+
+@pytest.mark.parametrize(
+    ("name", "kind"), [("custom_selection", "Movie"), ("filter_type", "Movie"), ("apply_filters", "TV")]
+)
+def test_type_filter_reaches_the_raw_files(spark, data_root, plan_of, name, kind):
+    assert f"EqualTo(type,{kind})" in plan_of(QUERIES[name](spark, str(data_root / "sf0.001")))
+
+
+def test_filters_do_not_parse_dates_or_lists_again(spark, data_root, plan_of):
+    plan = plan_of(exploration.custom_selection(spark, str(data_root / "sf0.001")))
+    assert plan.count("try_cast(start_date") == plan.count("substring(genres") == 1
+    assert plan_of(exploration.yearly_trend(spark, str(data_root / "sf0.001"))).count("try_cast(start_date") == 1
+
+
+def test_shape_needs_no_join(spark, data_root, plan_of):
+    assert "Join" not in plan_of(steps.dataset_shape(spark, str(data_root / "sf0.001")))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith(("sample_", "approx_"))])
+def test_samples_and_sketches_leave_the_scan_its_tasks(spark, data_root, plan_of, name):
+    assert "Coalesce" not in plan_of(QUERIES[name](spark, str(data_root / "sf0.001")))
+
+
+@pytest.fixture(scope="module")
+def three_films_and_a_series(tmp_path_factory):
+    counts = {"members": "10", "favorites": "1", "episodes": "1", "completed": "5", "total": "10", "year": "2000"}
+    rows = [
+        counts | {"title_id": n, "type": "Movie" if n else "TV", "score": str(n), "dropped": str(n), "genres": f"G{n}"}
+        for n in range(4)
+    ]
+    return write_tables(tmp_path_factory.mktemp("films"), title_details=rows, title_stats=rows)
+
+
+def test_distributions_take_any_numeric_column(spark, three_films_and_a_series):
+    films = Filters(0, 10, 2000, 2000, selected_type="Movie")
+    for column in rules.SCALING_FEATURES:
+        assert sum(n for n, in tuples(steps.histogram(spark, three_films_and_a_series, column, films), "titles")) == 3
+    assert tuples(steps.box_summary(spark, three_films_and_a_series, "drop_rate", films), "n", "median") == [(3, 0.2)]
+    with pytest.raises(InputError, match="no numeric column title"):
+        steps.histogram(spark, three_films_and_a_series, "title", films)
+
+
+def test_single_charts_follow_the_filters(spark, three_films_and_a_series):
+    arguments = (spark, three_films_and_a_series, Filters(score_hi=2, selected_type="Movie"))
+    assert tuples(exploration.sample_score_completion(*arguments), "title_id") == [(1,), (2,)]
+    assert tuples(exploration.top_genres(*arguments, top_n=1)) == [("G1", 1, 1)]
+    scaled = statistics.scaled_histograms(*arguments).where("feature = 'score' AND version = 'Min-Max'")
+    assert tuples(scaled, "bin", "titles") == [(1, 1), (40, 1)]
