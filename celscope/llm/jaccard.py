@@ -67,10 +67,10 @@ def similar_pairs(docs: DataFrame, similarity: float = SIMILARITY, words: int =
 def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE_WORDS) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links reach.
 
-    Sets that are known to be connected are not compared. A large neighbourhood is first dealt into small
-    tiles in two different ways, which connects a group of near copies of any size in linear time. Only
-    the sets left outside its largest component are then compared with all the others, so no link that
-    could matter is missed.
+    Sets that are known to be connected are not compared. At first each set sits only in the neighbourhood
+    of its least pivot, and a large one is dealt into small tiles in two different ways. That connects a
+    group of near copies of any size in linear time. In any neighbourhood that this has not settled, the sets
+    outside its largest component are then compared with all the others, so no link that matters is missed.
     """
     threshold = Threshold.of(similarity)
     with unit_of_work():
@@ -80,9 +80,11 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int =
             links = _verified(tiles, sets, threshold, spanning=True).select("a", "b").union(known)
             return connected_components(links).toDF("doc_id", "component")
 
-        seats = materialize(_with_summary(seats, _tile_count(F.lit(True), CONNECTING_TILE_SETS).alias("tiles")))
-        components = connected(members.select("doc_id", "representative"), _dealt_tiles(seats))
-        unsettled = _outsiders_marked(_labelled(seats.where("tiles > 1"), components))
+        tiles = _tile_count(F.col("is_first"), CONNECTING_TILE_SETS)
+        seats = seats.withColumn("is_first", F.col("pivot") == F.min("pivot").over(Window.partitionBy("set_id")))
+        seats = materialize(_with_summary(seats, tiles.alias("tiles"), F.every("is_first").alias("all_first")))
+        components = connected(members.select("doc_id", "representative"), _dealt_tiles(seats.where("is_first")))
+        unsettled = _outsiders_marked(_labelled(seats.where("tiles > 1 OR NOT all_first"), components))
         if not unsettled.isEmpty():
             components = connected(components, _crossed_tiles(unsettled))
         groups = _labelled(members, components).selectExpr("doc_id", "n_shingles", "component AS component_id")
@@ -233,5 +235,6 @@ def _verified(tiles: DataFrame, sets: DataFrame, threshold: Threshold, spanning:
         return pa.table(list(map(np.concatenate, zip(*found))), _LINKS)
 
     columns, place = ("doc_id", "component", "probes", "answers"), ("pivot", "row", "column")
-    filled = tiles.select("set_id", *place, *columns).join(sets.select("set_id", "shingles"), "set_id")
+    places = materialize(tiles.select("set_id", *place, *columns))
+    filled = join_keys(sets.select("set_id", "shingles"), places, ["set_id"], "inner")
     return filled.groupBy(*place).applyInArrow(links_in, "a bigint, b bigint, similarity double")

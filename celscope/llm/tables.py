@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from celscope.operators.ordered import lowest_lots
 from celscope.sources.workspace import materialize
 
-# Rows of a key and a number or two, so under 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
+# Rows of a key and a few numbers, so under 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
 MAX_EXAMPLES = 20_000
 
 
