@@ -131,7 +131,7 @@ def cross_entropy_difference(
             rows, bigrams, uses = vocabulary.postings(batch["text"])
             rare = common.get_indexer(bigrams) < 0
             owners = batch.select(["doc_id", "is_target"]).take(rows[rare])
-            yield pa.record_batch([*owners.columns, bigrams[rare], uses[rare]], [*owners.schema.names, "bigram", "uses"])
+            yield owners.append_column("bigram", pa.array(bigrams[rare])).append_column("uses", pa.array(uses[rare]))
 
     def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +169,7 @@ def _target_words(texts: DataFrame, min_count: int, most: int) -> pd.Index:
 
 
 def _common_bigrams(texts: DataFrame, vocabulary: Vocabulary, most: int) -> pd.Index:
-    """The bigrams that the most documents of a sample have. One in a thousandth of all is almost sure to recur there."""
+    """The bigrams in the most documents of a sample. One that a thousandth of all have almost surely recurs there."""
     sample = texts.sample(min(_PLACEMENT_DOCUMENTS / max(texts.count(), 1), 1.0), seed=0)
     return _most_frequent(sample, lambda cells: vocabulary.postings(cells)[1], 2, most)
 

@@ -87,7 +87,7 @@ def fit_rates(
         gradient = sum(F.col("posterior")[k] * ((expected[k] - wanted[k]) / natural[k]) for k in present)
         stepped = state.withColumn("next", F.greatest(F.col("ahead") - gradient, F.lit(0.0)))
         ahead = F.col("next") + (step - 1) / (step + 2) * (F.col("next") - F.col("rate"))
-        state = stepped.select(*columns, F.col("next").alias("rate"), ahead.alias("ahead"), F.expr("next - ahead AS move"))
+        state = stepped.withColumns({"rate": F.col("next"), "ahead": ahead, "move": F.col("next") - F.col("ahead")})
         if step % _STEPS_PER_TABLE == 0:
             state = materialize(state)
         *expected, moved = totals(state, F.col("ahead"), F.col("move") ** 2)

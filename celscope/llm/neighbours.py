@@ -32,7 +32,10 @@ _GAPS_PER_BATCH = 1 << 21
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """The stored ``rows`` (``vec_id``, ``embedding``, ``cell``) and the number of ``shards`` of each of the ``cells``."""
+    """The stored ``rows``, each with its ``cell``, and the ``cells`` with their numbers of ``shards``.
+
+    There are fewer cells than sampled vectors, so tables with a row per cell may be broadcast.
+    """
 
     projection: Projection
     tree: KdTree
@@ -134,16 +137,18 @@ def _search(index: NeighbourIndex, visits: DataFrame, k: int) -> DataFrame:
         if len(block) and len(shard):
             shard = shard.sort_by("vec_id")
             queries = (block["query_id"].to_numpy(), projection.dense(block["query"]), block["floor"].to_numpy())
-            hits = ShardSearch(projection, k, *queries).run(shard["vec_id"].to_numpy(), projection.dense(shard["embedding"]))
+            rows = (shard["vec_id"].to_numpy(), projection.dense(shard["embedding"]))
+            hits = ShardSearch(projection, k, *queries).run(*rows)
         return pa.table(list(hits), ["query_id", "vec_id", "score"])
 
-    # There is at most a row per cell, and so half a row per sampled vector.
-    load = visits.groupBy("cell", "shards").agg(F.ceil(F.count("*") / F.col("shards") / QUERIES_PER_BLOCK).alias("blocks"))
-    load = F.broadcast(materialize(load))
+    block_count = F.ceil(F.count("*") / F.col("shards") / QUERIES_PER_BLOCK).alias("blocks")
+    load = F.broadcast(materialize(visits.groupBy("cell", "shards").agg(block_count)))
     place = ("cell", "shard", "block")
     blocks = visits.drop("shards").join(load, "cell").withColumn("block", F.expr("pmod(xxhash64(1, query_id), blocks)"))
-    shards = index.rows.join(load, "cell").selectExpr(
-        "vec_id", "embedding", "cell", "pmod(xxhash64(vec_id), shards) AS shard", "explode(sequence(0, blocks - 1)) AS block"
+    shards = (
+        index.rows.join(load, "cell")
+        .selectExpr("*", "pmod(xxhash64(vec_id), shards) AS shard", "explode(sequence(0, blocks - 1)) AS block")
+        .select(*place, "vec_id", "embedding")
     )
     grouped = blocks.select(*place, "query_id", "query", "floor").groupBy(*place).cogroup(shards.groupBy(*place))
     return grouped.applyInArrow(search, "query_id bigint, vec_id bigint, score double")

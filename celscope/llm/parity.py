@@ -61,7 +61,7 @@ class Threshold:
         return smaller * (self.whole - self.part) // self.part
 
     def blocks(self, sets: Ragged, all_filled: bool) -> Blocks:
-        """Sketch sorted sets and keep the ``slack + 1`` fullest blocks, and if ``all_filled`` any others with shingles."""
+        """The ``slack + 1`` fullest blocks of sorted sets, and if ``all_filled`` any others that have shingles."""
         sizes = sets.sizes
         lowest = _band(-(-sizes * self.part // self.whole))
         visits = np.where(sizes > 0, _band(sizes) - lowest + 1, 0)

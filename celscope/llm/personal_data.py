@@ -32,7 +32,9 @@ _PRIOR_RIGHT, _PRIOR_VOTES = 16, 20
 _RELIABILITY_RANGE = (0.6, 0.99)
 _EM_TOLERANCE = 1e-9
 _L2 = 1.0
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_(), "score": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_(), "score": pa.float64()}
+)
 
 
 @dataclass(frozen=True)

@@ -84,12 +84,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    return found.selectExpr(
-        "doc_id",
-        *(f"bigint(size(filter(spans, span -> span.base AND span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
-        f"sha2({listed('filter(spans, span -> span.base)')}, 256) AS base_sha256",
-        f"{listed('spans')} AS spans",
-    )
+    base = "filter(spans, span -> span.base)"
+    counts = (f"bigint(size(filter({base}, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS)
+    digest = f"sha2({listed(base)}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{listed('spans')} AS spans")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

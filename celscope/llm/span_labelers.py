@@ -57,11 +57,13 @@ class Gazetteer:
     """Lists of known names and prefixes, in lower case. These are starters; pass fuller ones for real use."""
 
     given_names: frozenset[str] = frozenset(
-        """ahmed alice anna barbara carlos charles daniel david elizabeth emily emma fatima hans james jane jean jennifer
-        jessica john jose joseph juan julia karen laura linda maria marie mary michael mohammed olivia patricia paul
-        peter pierre priya richard robert sarah sofia susan thomas wei william yuki""".split()
+        """ahmed alice anna barbara carlos charles daniel david elizabeth emily emma fatima hans james jane jean
+        jennifer jessica john jose joseph juan julia karen laura linda maria marie mary michael mohammed olivia
+        patricia paul peter pierre priya richard robert sarah sofia susan thomas wei william yuki""".split()
+    )
+    street_types: frozenset[str] = frozenset(
+        "ave avenue boulevard court drive lane place rd road st street way".split()
     )
-    street_types: frozenset[str] = frozenset("avenue ave boulevard court drive lane place road rd street st way".split())
     mail_domains: frozenset[str] = frozenset("com de edu es fr gov io net org uk".split())
     card_issuers: tuple[str, ...] = ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
     key_prefixes: tuple[str, ...] = ("aiza", "akia", "asia", "gho_", "ghp_", "sk-", "sk_", "xoxb-", "xoxp-")

@@ -24,7 +24,9 @@ _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _ADDED = ("host", "path", "rule", "verdict")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = PREFIX_BYTES
+) -> DataFrame:
     """Add the ``host`` and ``path`` of each row's ``url``, the ``rule`` that decides it and the ``verdict``.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#`` and has A-Z in lower case. The
@@ -35,14 +37,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     longest rule wins, then ``block``, then the longer host. With none, ``rule`` is null and the verdict
     is ``default``. Repeated rows and rules change nothing for any other row.
     """
-    listed = materialize(_digested(rules, prefix_bytes))
+    listed = materialize(_digested(rules, prefix_bytes).withColumnRenamed("digest", "listed"))
     located = pages.select(
         F.struct("*").alias("row"),
         _ascii_lower(_address_part(1)).alias("host"),
         _address_part(2).alias("path"),
     )
     expressions = _with_digest(_expand(located.select("host", "path").distinct(), listed), "expression", prefix_bytes)
-    hits = balanced_join(expressions, listed.withColumnRenamed("digest", "listed"), ["prefix"], "inner", ["host", "path"])
+    hits = balanced_join(expressions, listed, ["prefix"], "inner", ["host", "path"])
     confirmed = F.when(F.col("digest") == F.col("listed"), F.col("precedence"))
     winners = hits.groupBy("host", "path").agg(F.max(confirmed).alias("winner")).where("winner IS NOT NULL")
     decided = materialize(winners.select("host", "path", "winner.rule", "winner.verdict"))
@@ -60,7 +62,7 @@ def _digested(rules: DataFrame, prefix_bytes: int) -> DataFrame:
         "host || path AS rule",
         "size(split(host, '[.]')) AS labels",
         "length(path) AS path_length",
-        "struct(length(host || path) AS length, verdict, length(host) AS host_length, host || path AS rule) AS precedence",
+        "struct(length(rule) AS length, verdict, length(host) AS host_length, rule AS rule) AS precedence",
         f"""verdict IN {VERDICTS} AND length(host || path) <= {MAX_RULE_LENGTH}
             AND NOT contains(host, '/') AND (path = '' OR startswith(path, '/')) AS valid""",
     )

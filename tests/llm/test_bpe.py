@@ -17,8 +17,10 @@ from tests.support import random_texts, tuples
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 PIECES = [
-    *"ael0.-=' \n\t\r\x1c\x85\xa0\0é́日😀 　﻿՘Ᲊ\U000323b0",
+    *"ael0.-=' \n\t\r\x1c\x85\xa0\0é日😀\N{COMBINING ACUTE ACCENT}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}\ufeff",
     *("'s", "'ll", " the", "ing", "<|endoftext|>", "<|"),
+    # Letters so new that only some regex engines know them.
+    *"\u0558\u1c89\U000323b0",
 ]
 
 

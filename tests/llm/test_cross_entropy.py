@@ -28,7 +28,8 @@ def brute_force(rows, most_words):
         for (context, word), count in bigrams[n].items():
             unigram = (scale * words[word] + 1) / (unigrams[0].total() + len(known) + 2)
             after_context = sum(seen for (first, _), seen in others.items() if first == context)
-            total -= count * math.log((scale * others[context, word] + SMOOTHING * unigram) / (scale * after_context + SMOOTHING))
+            probability = (scale * others[context, word] + SMOOTHING * unigram) / (scale * after_context + SMOOTHING)
+            total -= count * math.log(probability)
         return total
 
     sums = defaultdict(int)
@@ -54,8 +55,9 @@ def test_no_target_and_no_rows(spark):
 
 def test_junk_scores_higher_and_target_documents_gain_nothing_from_being_seen(spark, data_root):
     docs, labels = (read_corpus(spark, str(data_root / "sf0.01"), name) for name in ("documents", "labels"))
-    labels = labels.selectExpr("doc_id", "CASE WHEN quality = 0 THEN 'junk' WHEN doc_id % 4 = 0 THEN 'held' ELSE 'seen' END AS role")
+    labels = labels.selectExpr("doc_id", "if(quality = 0, 'junk', if(doc_id % 4 = 0, 'held', 'seen')) AS role")
     marked = docs.join(labels, "doc_id", "left").selectExpr("*", "role = 'seen' AS good")
-    scores = dict(list(cross_entropy_difference(marked, "good").join(labels, "doc_id").toPandas().groupby("role").score))
+    scored = cross_entropy_difference(marked, "good").join(labels, "doc_id").toPandas()
+    scores = dict(list(scored.groupby("role").score))
     assert share_ranked_above(scores["junk"], scores["held"]) > 0.8
     assert share_ranked_above(scores["held"], scores["seen"]) == pytest.approx(0.5, abs=0.2)

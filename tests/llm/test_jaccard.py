@@ -39,7 +39,7 @@ def mixed_texts():
 def brute_force(texts, similarity, n):
     words = [text.split() for text in texts]
     sets = [{tuple(row[at : at + n]) for at in range(max(len(row) - n + 1, 1))} for row in words]
-    measured = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2)}
+    measured = {(a, b): Fraction(len(x & y), len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2)}
     return sets, {pair: value for pair, value in measured.items() if value >= Fraction(str(similarity))}
 
 
@@ -67,7 +67,7 @@ def test_pairs_match_brute_force(spark, tiny_tiles, as_if_large):
     joined = jaccard.similar_pairs(corpus(spark, enumerate(texts)), 0.9, 3)
     assert Fraction(9, 10) in links.values()
     assert tuples(joined.members, "doc_id", "representative") == list(enumerate(first))
-    assert tuples(joined.links) == [(a, b, float(value)) for (a, b), value in links.items() if (first[a], first[b]) == (a, b)]
+    assert tuples(joined.links) == [(*pair, float(value)) for pair, value in links.items() if set(pair) <= set(first)]
 
 
 @pytest.mark.parametrize("similarity", [0.3, 0.8, 0.9, 1.0])
@@ -94,6 +94,7 @@ def test_crowd_of_near_copies_and_shared_passage_need_no_grid_of_tiles(spark, mo
 
 def test_odd_rows(spark):
     long = prose(random.Random(1), 200_000)
-    kept = [(None, "a b"), (1, None), (2, None), (3, " "), (4, "a b"), (4, "a b"), (4, "other"), (6, "É"), (7, "é"), (8, long)]
+    kept = [(None, "a b"), (1, None), (2, None), (3, " "), (4, "a b"), (4, "a b"), (4, "other")]
+    kept += [(6, "É"), (7, "é"), (8, long)]
     surplus = [(5, " A\v\tB"), (9, f"{long} end"), (10, "OTHER")]
     assert_same_rows(jaccard.drop_near_copies(corpus(spark, kept + surplus)), corpus(spark, kept))

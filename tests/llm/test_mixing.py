@@ -7,7 +7,7 @@ import pytest
 from celscope.errors import InputError
 from celscope.llm import mixing
 from tests.llm.support import corpus, prose
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame
 
 LABELS = "doc_id bigint, domain string"
 

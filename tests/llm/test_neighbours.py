@@ -25,8 +25,9 @@ def recall(found, vectors, query_ids, k):
         scores = np.cumsum(vectors.astype(float) * vectors[query], axis=1)[:, -1]
         best = [row for row in np.argsort(-scores, kind="stable") if row != query]
         ids = [row[2] for row in found if row[0] == query]
-        in_order = [row for row in best if row in ids]
-        assert [row[1:] for row in found if row[0] == query] == [(n + 1, in_order[n], scores[in_order[n]]) for n in range(k)]
+        in_order = enumerate((row for row in best if row in ids), 1)
+        assert len(ids) == k
+        assert [row[1:] for row in found if row[0] == query] == [(rank, row, scores[row]) for rank, row in in_order]
         hits += len(set(ids) & set(best[:k]))
     return hits / (k * len(query_ids))
 
@@ -51,7 +52,8 @@ def test_query_recall(spark, data_root):
 
 
 def test_odd_vectors_ties_and_few_candidates(spark):
-    unusable = [(5, None), (6, []), (7, [0, 0]), (8, [1, None]), (9, [math.nan, 1]), (10, [math.inf, 1]), (None, [9, 9])]
+    unusable = [(5, None), (6, []), (7, [0, 0]), (8, [1, None]), (9, [math.nan, 1]), (10, [math.inf, 1])]
+    unusable += [(None, [9, 9])]
     table = vector_table(spark, [(0, [1, 2]), (1, [-1, 0]), (3, [2]), (2, [0, 1]), (2, [0, 1]), *unusable])
     asked = table.where("vec_id NOT IN (1, 2, 3)")
     found = neighbours.nearest_neighbours(neighbours.build_index(table), asked, k=20)

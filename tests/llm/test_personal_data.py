@@ -29,7 +29,12 @@ def plain_base_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and luhn(value)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
     }
-    found = [(kind, *m.span()) for kind, (pattern, valid) in formats.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in formats.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -73,7 +78,9 @@ def test_odd_rows_and_very_long_runs(spark):
     long = "a" * 500_000 + " " + "7" * 500_000 + " x@y.org"
     docs = corpus(spark, [(1, None), (2, ""), (None, "8.8.8.8"), (3, "8.8.8.8"), (3, "8.8.8.8"), (4, long)])
     found = personal_data.find_personal_data(docs.withColumn("spans", docs.text), personal_data.train_span_model(docs))
-    assert tuples(found.selectExpr("doc_id", "spans.start")) == [(None, [0]), (1, []), (2, []), (3, [0]), (3, [0]), (4, [1_000_002])]
+    assert tuples(found.selectExpr("doc_id", "spans.start")) == [
+        (None, [0]), (1, []), (2, []), (3, [0]), (3, [0]), (4, [1_000_002])
+    ]
     assert tuples(personal_data.find_personal_data(docs.limit(0), personal_data.train_span_model(docs.limit(0)))) == []
 
 

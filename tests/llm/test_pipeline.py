@@ -26,8 +26,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     languages = draw.choices(list(queries.LANGUAGE_WEIGHTS), [7, 1, 1, 1], k=600)
     # "zorgle" is an insult made up for the test.
     rows = [(n, prose(draw, 60, lang, 300) + " zorgle" * (n % 10 == 0), lang) for n, lang in enumerate(languages)]
-    odd = [(600, f" {rows[1][1]}", None), (601, f"{rows[2][1]} more", None), rows[3], (602, None, None), (603, "", None)]
-    docs = write_corpus(tmp_path, [*rows, *odd, (None, "en1", None)], [(n, 1, int(n % 10 == 0)) for n in range(300)])
+    odd = [(600, f" {rows[1][1]}", None), (601, f"{rows[2][1]} more", None), rows[3]]
+    odd += [(602, None, None), (603, "", None), (None, "en1", None)]
+    docs = write_corpus(tmp_path, rows + odd, [(n, 1, int(n % 10 == 0)) for n in range(300)])
 
     given = []
 

@@ -48,13 +48,14 @@ def test_held_out_accuracy(spark, data_root):
     docs, labels = (read_corpus(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     trained = toxicity.train_chain(docs, labels.where("doc_id % 5 > 0"))
     held = toxicity.score_toxicity(docs.join(labels.where("doc_id % 5 = 0"), "doc_id"), trained)
-    (_, false_alarms), (_, recall) = tuples(held.selectExpr("toxic", "int(rejected) AS hit").groupBy("toxic").avg("hit"))
+    false_alarms, recall = held.select("toxic", "rejected").toPandas().groupby("toxic").rejected.mean()
     assert false_alarms < 0.01
     assert recall > 0.8
 
 
 def test_sample_of_examples_is_bounded(spark):
-    docs, labels = corpus(spark, [(n // 2, "x") for n in range(200)]), frame(spark, LABELS, [(n, 1) for n in range(100)])
+    docs = corpus(spark, [(n // 2, "x") for n in range(200)])
+    labels = frame(spark, LABELS, [(n, 1) for n in range(100)])
     assert labelled_sample(docs, labels, max_examples=7).count() == 7
 
 

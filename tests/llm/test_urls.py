@@ -43,7 +43,11 @@ def test_matches_brute_force_although_hash_prefixes_collide(spark, as_if_large):
     addresses = [address(draw.randint(1, 4), draw.randint(0, 5)) for _ in range(400)] + [rules[0][:2]] * 200
     expected = []
     for number, (host, path) in enumerate(addresses):
-        fitting = [(len(h + p), v, len(h), h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(suffix + prefix), ruling, len(suffix), suffix + prefix)
+            for suffix, prefix, ruling in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
+        ]
         _, verdict, _, rule = max(fitting, default=(0, "block", 0, None))
         expected.append((number, rule, verdict))
     pages = corpus(spark, enumerate(f"https://{host}{path}" for host, path in addresses), PAGES)
