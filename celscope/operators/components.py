@@ -1,6 +1,7 @@
 """Connected components of a network of any size."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from celscope.operators.skew import balanced_join
 from celscope.sources.workspace import materialize, unit_of_work
@@ -16,13 +17,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     with unit_of_work():
         links = materialize(_directed(links))
-        while True:
-            parents = materialize(links.groupBy("a").agg({"b": "min"}).toDF("node", "parent"))
-            linked = materialize(_with_parent(_with_parent(links, "a", parents, links), "b", parents, links))
-            if linked.where("b <> a_parent OR b_parent IS NOT NULL").isEmpty():
-                return materialize(links.toDF("node", "component"), outlive_unit=True)
-            moved = linked.selectExpr("if(b = a_parent, a, a_parent) AS a", "coalesce(b_parent, b) AS b")
+        while not (parents := materialize(_unsettled_nodes(links))).isEmpty():
+            linked = _with_parent(_with_parent(links, "a", parents, links), "b", parents, links)
+            moved = linked.selectExpr("if(b > a_parent, a_parent, a) AS a", "coalesce(b_parent, b) AS b")
             links = materialize(_directed(moved))
+        return materialize(links.toDF("node", "component"), outlive_unit=True)
+
+
+def _unsettled_nodes(links: DataFrame) -> DataFrame:
+    """The parent of each node that has one and another neighbour besides. No other node moves a link."""
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    nodes = ends.groupBy("node").agg(F.min("neighbour").alias("parent"), F.count("*").alias("degree"))
+    return nodes.where("parent < node AND degree > 1").drop("degree")
 
 
 def _directed(links: DataFrame) -> DataFrame:
