@@ -54,17 +54,21 @@ def exact_copies(docs: DataFrame, rule: CopyRule = CopyRule()) -> DataFrame:
     is ``kept`` each time. Other columns of ``docs`` are ignored, and an empty table gives no rows.
     """
     rows = rule.describe(docs).withColumn("text_sha256", F.sha2("content", 256))
-    size = F.count("*").alias("group_size")
-    hashes = materialize(rows.groupBy("hash").agg(size, *(F.min(name).alias(name) for name in ("doc_id", "text_sha256"))))
+    size, firsts = F.count("*").alias("group_size"), (F.min(name).alias(name) for name in ("doc_id", "text_sha256"))
+    hashes = materialize(rows.groupBy("hash").agg(size, *firsts))
     alone = hashes.where("group_size = 1").selectExpr(
         "doc_id", "doc_id AS keep_id", "group_size", "true AS kept", "text_sha256"
     )
 
     repeated = hashes.where("group_size > 1").select("hash")
-    suspects = materialize(join_keys(rows.select("hash", "content", "rank"), repeated, ["hash"], "left_semi"))
+    suspects = materialize(_by_hash(rows.select("hash", "content", "rank"), repeated, "left_semi"))
     groups = materialize(suspects.groupBy("hash", "content").agg(size, F.min("rank").alias("best")))
     compared = balanced_join(suspects, groups, ["hash", "content"], "inner", ["rank"]).selectExpr(
-        "rank.doc_id", "best.doc_id AS keep_id", "group_size", "rank = best AS kept", "sha2(content, 256) AS text_sha256"
+        "rank.doc_id",
+        "best.doc_id AS keep_id",
+        "group_size",
+        "rank = best AS kept",
+        "sha2(content, 256) AS text_sha256",
     )
     return alone.unionByName(compared)
 
@@ -73,6 +77,9 @@ def drop_exact_copies(docs: DataFrame, rule: CopyRule = CopyRule()) -> DataFrame
     """Exactly one row of each group of equal texts, with its columns as they were, even if rows tie."""
     rows = rule.describe(docs)
     repeated = materialize(rows.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = join_keys(rows, repeated, ["hash"], "left_semi")
-    winners = suspects.groupBy("hash", "content").agg(F.min_by("row", "rank").alias("row"))
-    return join_keys(rows, repeated, ["hash"], "left_anti").select("row").union(winners.select("row")).select("row.*")
+    winners = _by_hash(rows, repeated, "left_semi").groupBy("hash", "content").agg(F.min_by("row", "rank").alias("row"))
+    return _by_hash(rows, repeated, "left_anti").select("row").union(winners.select("row")).select("row.*")
+
+
+def _by_hash(rows: DataFrame, hashes: DataFrame, how: str) -> DataFrame:
+    return join_keys(rows, hashes, ["hash"], how, spread_by=["rank"])

@@ -59,8 +59,7 @@ def similar_pairs(docs: DataFrame, similarity: float = SIMILARITY, words: int =
     """
     threshold = Threshold.of(similarity)
     members, sets, seats = _neighbourhoods(docs, threshold, words)
-    everyone = seats.withColumns({"component": F.col("doc_id"), "probes": F.lit(True)})
-    links = _verified(_crossed_tiles(everyone), sets, threshold, spanning=False)
+    links = _verified(_crossed_tiles(seats.withColumn("probes", F.lit(True))), sets, threshold, spanning=False)
     return SimilarPairs(members, materialize(links.groupBy("a", "b").agg(F.max("similarity").alias("similarity"))))
 
 
@@ -75,30 +74,28 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int =
     threshold = Threshold.of(similarity)
     with unit_of_work():
         members, sets, seats = _neighbourhoods(docs, threshold, words)
-
-        def connected(known: DataFrame, tiles: DataFrame) -> DataFrame:
-            links = _verified(tiles, sets, threshold, spanning=True).select("a", "b").union(known)
-            return connected_components(links).toDF("doc_id", "component")
-
         tiles = _tile_count(F.col("is_first"), CONNECTING_TILE_SETS)
-        seats = seats.withColumn("is_first", F.col("pivot") == F.min("pivot").over(Window.partitionBy("set_id")))
-        seats = materialize(_with_summary(seats, tiles.alias("tiles"), F.every("is_first").alias("all_first")))
-        components = connected(members.select("doc_id", "representative"), _dealt_tiles(seats.where("is_first")))
-        unsettled = _outsiders_marked(_labelled(seats.where("tiles > 1 OR NOT all_first"), components))
+        seats = _with_summary(seats, tiles.alias("tiles"), F.every("is_first").alias("all_first"))
+        links = _verified(_dealt_tiles(seats.where("is_first")), sets, threshold, spanning=True)
+        merges = connected_components(links.drop("similarity").union(members.select("doc_id", "representative")))
+        groups = _relabelled(members.selectExpr("doc_id", "n_shingles", "doc_id AS component"), merges, "doc_id")
+
+        unsettled = _outsiders_marked(_relabelled(seats.where("tiles > 1 OR NOT all_first"), merges, "set_id"))
         if not unsettled.isEmpty():
-            components = connected(components, _crossed_tiles(unsettled))
-        groups = _labelled(members, components).selectExpr("doc_id", "n_shingles", "component AS component_id")
-        return materialize(groups, outlive_unit=True)
+            links = _verified(_crossed_tiles(unsettled), sets, threshold, spanning=True)
+            groups = _relabelled(groups, connected_components(links), "doc_id")
+        return materialize(groups.selectExpr("doc_id", "n_shingles", "component AS component_id"), outlive_unit=True)
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of the least ``doc_id`` of each group, and those without an id, with their columns as they were."""
     surplus = similar_groups(docs, similarity, words).where("doc_id <> component_id").select("doc_id")
-    return join_keys(docs.select("doc_id", F.struct("*").alias("row")), surplus, ["doc_id"], "left_anti").select("row.*")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return join_keys(rows, surplus, ["doc_id"], "left_anti").select("row.*")
 
 
 def _neighbourhoods(docs: DataFrame, threshold: Threshold, words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The members, the sets that may have a partner, and the seats of those in neighbourhoods."""
+    """The members, the sets that may have a partner, and their seats, whose ``component`` starts as their id."""
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of(docs))
 
     def shingle_sets(cells: pa.Array) -> Ragged:
@@ -120,14 +117,15 @@ def _neighbourhoods(docs: DataFrame, threshold: Threshold, words: int) -> tuple[
             "monotonically_increasing_id() AS set_id", "doc_id", "length(shingles) div 8 AS size", "shingles"
         )
         sets = materialize(numbered, outlive_unit=True)
-        seats = _seats(sets, threshold).join(sets.drop("shingles"), "set_id")
+        seats = _seats(sets, threshold).join(sets.selectExpr("set_id", "size", "doc_id AS component"), "set_id")
         return members.drop("n_keys"), sets, materialize(seats, outlive_unit=True)
 
 
 def _with_representative(sketched: DataFrame) -> DataFrame:
     takes_part = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = sketched.where(takes_part).groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    classed = balanced_join(sketched, materialize(classes.where("first < last")), ["digest"], "left", ["doc_id"])
+    extremes = (F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    classes = materialize(sketched.where(takes_part).groupBy("digest").agg(*extremes).where("first < last"))
+    classed = join_keys(sketched, classes, ["digest"], "left", spread_by=["doc_id"])
     representative = F.coalesce(F.when(takes_part, F.col("first")), "doc_id")
     return classed.select("doc_id", "n_shingles", representative.alias("representative"), "n_keys")
 
@@ -142,7 +140,11 @@ def _sharing_a_key(sketched: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _seats(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The ``pivot`` of each shared block that is among the ``slack + 1`` rarest of a ``set_id`` in some band."""
+    """The ``pivot`` of each shared block that is among the ``slack + 1`` rarest of a ``set_id`` in some band.
+
+    That is so if it and the commoner ones, which are all shared too, are as many as ``needed`` to agree.
+    The seat at a set's least pivot ``is_first``.
+    """
 
     def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "shingles"):
@@ -159,29 +161,32 @@ def _seats(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return (
         shared.groupBy("set_id", "band", "needed", "holders", "pivot")
         .count()
+        .repartition("set_id")
         .withColumn("reached", F.sum("count").over(commonest_first))
         .where("reached >= needed")
         .select("pivot", "set_id")
         .distinct()
+        .withColumn("is_first", F.col("pivot") == F.min("pivot").over(Window.partitionBy("set_id")))
     )
 
 
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def _relabelled(rows: DataFrame, merges: DataFrame, row_key: str) -> DataFrame:
+    merged = join_keys(rows, merges.toDF("component", "merged"), ["component"], "left", spread_by=[row_key])
+    return merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _with_summary(seats: DataFrame, *figures: Column) -> DataFrame:
     """Add aggregates of each seat's neighbourhood, and leave out the neighbourhoods of a single set."""
     summary = seats.groupBy("pivot").agg(F.count("*").alias("seats"), *figures).where("seats > 1").drop("seats")
-    return balanced_join(seats, materialize(summary), ["pivot"], "inner", ["set_id"])
+    return join_keys(seats, materialize(summary), ["pivot"], "inner", spread_by=["set_id"])
 
 
 def _outsiders_marked(seats: DataFrame) -> DataFrame:
     """The neighbourhoods of several components, in which every set outside the largest one ``probes``."""
-    sizes = seats.groupBy("pivot", "component").count()
-    largest = sizes.groupBy("pivot").agg(F.count("*").alias("parts"), F.max(F.struct("count", "component")).alias("main"))
-    marked = balanced_join(seats, materialize(largest.where("parts > 1")), ["pivot"], "inner", ["set_id"])
-    return materialize(marked.select(*seats.columns, F.expr("component <> main.component AS probes")))
+    parts = seats.groupBy("pivot", "component").count().groupBy("pivot")
+    largest = parts.agg(F.count("*").alias("parts"), F.max_by("component", "count").alias("main"))
+    marked = join_keys(seats, materialize(largest.where("parts > 1")), ["pivot"], "inner", spread_by=["set_id"])
+    return materialize(marked.selectExpr("pivot", "set_id", "size", "component", "component <> main AS probes"))
 
 
 def _tile_count(counted: Column, most_sets: int) -> Column:
@@ -196,15 +201,13 @@ def _lot(seed: Column | str, tiles: str) -> Column:
 def _dealt_tiles(seats: DataFrame) -> DataFrame:
     """A small neighbourhood as one tile, and a large one dealt into tiles twice over."""
     dealt = seats.withColumn("row", F.expr("explode(sequence(1, least(tiles, 2)))"))
-    placed = dealt.withColumn("column", _lot("row", "tiles"))
-    return placed.selectExpr("*", "doc_id AS component", "true AS probes", "true AS answers")
+    return dealt.withColumns({"column": _lot("row", "tiles"), "probes": F.lit(True), "answers": F.lit(True)})
 
 
 def _crossed_tiles(seats: DataFrame) -> DataFrame:
     """A grid of tiles for each neighbourhood, in which each set that ``probes`` meets every other set."""
-    grid = _with_summary(
-        seats, _tile_count(F.col("probes"), TILE_SETS).alias("rows"), _tile_count(F.lit(True), TILE_SETS).alias("columns")
-    )
+    height, width = (_tile_count(counted, TILE_SETS) for counted in (F.col("probes"), F.lit(True)))
+    grid = _with_summary(seats, height.alias("rows"), width.alias("columns"))
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         roles = {"probes": F.lit(own == "row"), "answers": F.lit(own == "column")}
@@ -215,13 +218,18 @@ def _crossed_tiles(seats: DataFrame) -> DataFrame:
 
 
 def _verified(tiles: DataFrame, sets: DataFrame, threshold: Threshold, spanning: bool) -> DataFrame:
-    """The links from the sets that probe to those that answer in each tile; if ``spanning``, just enough to connect them."""
+    """In each tile, the links from the sets that probe to those that answer, with their components for ends.
+
+    If ``spanning``, only links that connect something new are looked for.
+    """
+    place, roles = ("pivot", "row", "column"), ("component", "probes", "answers")
 
     def links_in(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
+        tile = tile.sort_by("component")
         shingles = Ragged.unpack(tile["shingles"], np.uint64)
         sketches = bit_sketches(shingles)
-        ids, component, probes, answers = (tile[name].to_numpy().copy() for name in columns)
+        component, probes, answers = (tile[name].to_numpy().copy() for name in roles)
+        ids = component.copy()
         found = [(ids[:0], ids[:0], np.empty(0))]
         for probe in np.flatnonzero(probes):
             answers[probe] = False
@@ -234,7 +242,6 @@ def _verified(tiles: DataFrame, sets: DataFrame, threshold: Threshold, spanning:
             found.append((np.full(len(linked), ids[probe]), ids[linked], similarity))
         return pa.table(list(map(np.concatenate, zip(*found))), _LINKS)
 
-    columns, place = ("doc_id", "component", "probes", "answers"), ("pivot", "row", "column")
-    places = materialize(tiles.select("set_id", *place, *columns))
+    places = materialize(tiles.select("set_id", *place, *roles))
     filled = join_keys(sets.select("set_id", "shingles"), places, ["set_id"], "inner")
     return filled.groupBy(*place).applyInArrow(links_in, "a bigint, b bigint, similarity double")

@@ -1,9 +1,12 @@
 """Reading the corpus tables, and joining narrow tables to texts without moving the texts if that can be helped."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celscope.operators.ordered import lowest_lots
+from celscope.operators.skew import HotKeys
 from celscope.sources.workspace import materialize
 
 # Rows of a key and a few numbers, so under 100 MB.
@@ -16,15 +19,16 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def join_keys(rows: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join of wide ``rows`` with a stored table of fixed-width ``keys``.
+def join_keys(rows: DataFrame, keys: DataFrame, on: list[str], how: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows`` with a stored table of fixed-width ``keys``.
 
     Shuffling texts costs far more than broadcasting keys, so up to ``MAX_BROADCAST_KEYS`` of them are
-    broadcast. Beyond that both sides are shuffled, and adaptive execution splits a hot key's partition.
+    broadcast. Beyond that both sides are shuffled, and hot keys are salted if ``spread_by`` names columns to do it by.
     """
     if keys.count() <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(keys), on, how)
-    return rows.join(keys.hint("shuffle_hash"), on, how)
+    keys = keys.hint("shuffle_hash")
+    return HotKeys.find(rows, on).join(rows, keys, how, spread_by) if spread_by else rows.join(keys, on, how)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
