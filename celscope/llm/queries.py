@@ -45,10 +45,10 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain
 def language_rates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The rates that mix ``docs`` to ``LANGUAGE_WEIGHTS``.
 
-    Only the language tags of documents reviewed as good are trusted; the classifier places all the others.
+    Only the language tags of documents labelled as good are trusted; the classifier places all the others.
     """
-    reviewed = read_corpus(spark, data_dir).join(_good_documents(spark, data_dir), "doc_id", "left_semi")
-    return mixing.mixing_rates(docs, reviewed.selectExpr("doc_id", "lang AS domain"), LANGUAGE_WEIGHTS, TOKEN_BUDGET)
+    trusted = read_corpus(spark, data_dir).join(_good_documents(spark, data_dir), "doc_id", "left_semi")
+    return mixing.mixing_rates(docs, trusted.selectExpr("doc_id", "lang AS domain"), LANGUAGE_WEIGHTS, TOKEN_BUDGET)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +105,9 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's importance weight against those reviewed as good, and whether it is drawn.
+    """Every document's importance weight against those labelled as good, and whether it is drawn.
 
-    The share drawn is the share of good documents among the reviewed ones, or everything if there are none.
+    The share drawn is the share of good documents among the labelled ones, or everything if there are none.
     """
     docs = _marked_if_good(spark, data_dir)
     share = read_corpus(spark, data_dir, "labels").agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
@@ -120,7 +120,7 @@ def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's cross-entropy under a model of those reviewed as good, less that under a model of all."""
+    """Every document's cross-entropy under a model of those labelled as good, less that under a model of all."""
     return cross_entropy.cross_entropy_difference(_marked_if_good(spark, data_dir), "good")
 
 
