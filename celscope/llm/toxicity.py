@@ -33,6 +33,8 @@ STEM_BYTES = 4
 WORDS_PER_LINK = 20_000
 THRESHOLD = 0.5
 
+# A link weighs a few thousand words, so at 32 bits about one word in a million is mistaken for one of them.
+_WORD_HASH = np.uint32
 _L1, _L2 = 0.2, 0.002
 # Words are screened by a G-test. This is the 99.9% point of its distribution for an unrelated word.
 _MIN_EVIDENCE = 10.8
@@ -67,7 +69,8 @@ class ToxicityChain:
 
 def word_sets(texts: pa.Array) -> Ragged:
     """The distinct words of each text. Their stems count as words too, and cover forms never seen in training."""
-    return words_and_stems(texts, STEM_BYTES).distinct()
+    words = words_and_stems(texts, STEM_BYTES)
+    return Ragged(words.values.astype(_WORD_HASH), words.offsets).distinct()
 
 
 def train_chain(
@@ -91,7 +94,7 @@ def train_chain(
     labelled = examples.withColumns(targets)
     worded = with_computed(labelled, F.col("text"), lambda texts: [word_sets(texts).pack()], "text binary")
     sample = worded.toArrow().sort_by("doc_id")
-    texts = Ragged.unpack(sample["text"], np.uint64)
+    texts = Ragged.unpack(sample["text"], _WORD_HASH)
     return fit_chain(texts, {name: sample[name].to_numpy() for name in targets}, folds)
 
 
