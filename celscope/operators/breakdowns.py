@@ -5,6 +5,8 @@ the shuffle. Windows only ever see one row per label or year.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from celscope.functions.features import era_order, or_unknown
 from celscope.functions.numeric import denoised, power_of_two_band
 from celscope.operators.ordered import moving_average, numbered, top_rows
 from celscope.operators.pushdown import unnest
-from celscope.operators.selection import genre_domain
+from celscope.operators.selection import Filters, genre_domain
 
 _SCORE_BAND_WIDTH = 0.25
 
@@ -39,10 +41,28 @@ def genre_total(catalog: DataFrame) -> Column:
     return genre_domain(catalog).agg(F.count("*")).scalar()
 
 
-def kpi_summary(selection: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The selection's headline figures beside the catalogue's size and genres; no row if it is empty."""
-    totals = {"catalog_titles": catalog.agg(F.count("*")).scalar(), "available_genres": genre_total(catalog)}
-    return headline_figures(selection).where("titles > 0").withColumns(totals)
+def kpi_summary(catalog: DataFrame, filters: Filters = Filters()) -> DataFrame:
+    """The selection's headline figures beside the catalogue's size and genres; no row if it is empty.
+
+    One pass groups the catalogue by genre, and a title adds to the figures under its first genre only.
+    """
+    measures = ("score", "episodes", "members")
+    marked = catalog.withColumn("selected", reduce(and_, filters.resolved(catalog).conditions().values()))
+    listings = marked.select("selected", *measures, F.posexplode_outer("genres_list").alias("place", "genre"))
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    counted = {name: F.when(is_first & F.col("selected"), F.col(name)) for name in measures}
+    per_genre = listings.groupBy("genre").agg(
+        F.count_if(is_first).alias("catalog_titles"),
+        F.count_if(is_first & F.col("selected")).alias("titles"),
+        *(F.sum(value).alias(f"{name}_sum") for name, value in counted.items()),
+        *(F.count(value).alias(f"{name}_count") for name, value in counted.items()),
+    )
+    return per_genre.selectExpr(
+        "sum(titles) AS titles",
+        *(f"try_divide(sum({name}_sum), sum({name}_count)) AS avg_{name}" for name in measures),
+        "sum(catalog_titles) AS catalog_titles",
+        "count(genre) AS available_genres",
+    ).where("titles > 0")
 
 
 def type_counts(selection: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def custom_selection(spark: SparkSession, data_dir: str, filters: Filters = WELL
 
 def kpi_summary(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The headline figures: titles, their mean score, episodes and members, and the genres on offer."""
-    return breakdowns.kpi_summary(inputs.selected_titles(spark, data_dir, filters), inputs.titles(spark, data_dir))
+    return breakdowns.kpi_summary(inputs.titles(spark, data_dir), filters)
 
 
 def type_counts(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:

@@ -78,6 +78,10 @@ def test_filters_do_not_parse_dates_or_lists_again(spark, data_root, plan_of):
     assert plan_of(exploration.yearly_trend(spark, str(data_root / "sf0.001"))).count("try_cast(start_date") == 1
 
 
+def test_tables_of_any_size_are_read_without_a_shuffle(spark, data_root, plan_of):
+    assert "Exchange" not in plan_of(QUERIES["list_features"](spark, str(data_root / "sf0.1")))
+
+
 def test_shape_needs_no_join(spark, data_root, plan_of):
     assert "Join" not in plan_of(steps.dataset_shape(spark, str(data_root / "sf0.001")))
 

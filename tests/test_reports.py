@@ -1,6 +1,7 @@
 from dataclasses import asdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from celscope.errors import InputError, InvalidPatternError
 from celscope.jobs import preset_reports, reports
@@ -131,3 +132,12 @@ def test_preset_run_resumes_and_matches_the_single_reports(spark, catalog, tmp_p
         finished.read(preset_reports.STATISTICS).where("preset_id = 4").drop("preset_id"),
         reports.statistics_report(catalog, str(tmp_path / "four"), studied).rows,
     )
+
+
+def test_statistics_sections_pass_over_the_selection_three_times(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: rows_read.add(1) or True, "boolean").asNondeterministic()
+    columns = (f"double(hash(id, '{name}')) AS {name}" for name in sections.STATISTICS_COLUMNS)
+    selection = spark.range(50, numPartitions=1).where(counted("id")).selectExpr(*columns)
+    sections.statistics_sections(selection, {"rows": 50, "columns": 41, "missing": {}}).collect()
+    assert rows_read.value == 3 * 50
