@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = ord(" ")
@@ -154,8 +155,12 @@ def text_of(docs: DataFrame) -> Column:
 def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Iterable], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns in that order for each chunk of ``source``.
 
-    Only ``source`` crosses into Python, and only once however many of the columns are used.
+    Only ``source`` crosses into Python, and only once however many of the columns are used. Spark's
+    batches of 64 MB are held several times over outside the heap, so a session that has not chosen a size
+    of its own is given ``BATCH_BYTES``.
     """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     names = fields.names
 

@@ -16,12 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celscope.llm.logistic import SparseRows, fit_logistic, sigmoid
 from celscope.llm.tables import MAX_EXAMPLES, labelled_sample
 from celscope.llm.text import Ragged, text_of, with_computed, words_and_stems
+from celscope.sources.workspace import materialize, unit_of_work
 
 # Words that sort texts already labelled toxic into finer categories. They never make a text toxic.
 CATEGORY_SEEDS = {
@@ -38,7 +39,7 @@ _WORD_HASH = np.uint32
 _L1, _L2 = 0.2, 0.002
 # Words are screened by a G-test. This is the 99.9% point of its distribution for an unrelated word.
 _MIN_EVIDENCE = 10.8
-_MIN_LIFT = 3
+_CANDIDATE_LIFT, _MIN_LIFT = 2, 3
 
 
 @dataclass(frozen=True)
@@ -91,16 +92,26 @@ def train_chain(
     overall = F.col(categories[-1]).cast("double")
     targets = {name: overall * F.col("text").rlike(_any_word(words)).cast("int") for name, words in seeds.items()}
     targets |= {name: F.col(name).cast("double") for name in categories}
-    labelled = examples.withColumns(targets)
-    worded = with_computed(labelled, F.col("text"), lambda texts: [word_sets(texts).pack()], "text binary")
-    sample = worded.toArrow().sort_by("doc_id")
-    texts = Ragged.unpack(sample["text"], _WORD_HASH)
-    return fit_chain(texts, {name: sample[name].to_numpy() for name in targets}, folds)
+    fold = F.pmod(F.xxhash64("text"), F.lit(folds))
 
+    with unit_of_work():
+        labelled = examples.withColumns({**targets, "fold": fold})
+        worded = with_computed(labelled, F.col("text"), lambda texts: [word_sets(texts).lists()], "words array<int>")
+        stored = materialize(worded.drop("text"))
+        candidates = _candidate_words(stored, list(targets))
 
-def fit_chain(texts: Ragged, targets: Mapping[str, np.ndarray], folds: int = FOLDS) -> ToxicityChain:
-    """Fit each link on the out-of-fold probabilities of those before it. Copies of a text share a fold."""
-    fold = np.array([words.sum() % folds for words in texts])
+        def shortlist(cells: pa.Array) -> list[pa.Array]:
+            words = Ragged.of_sizes(cells.flatten().to_numpy(), cells.value_lengths().to_numpy())
+            kept = np.flatnonzero(candidates.get_indexer(words.values) >= 0)
+            return [Ragged(words.values[kept], np.searchsorted(kept, words.offsets)).pack()]
+
+        sample = with_computed(stored, F.col("words"), shortlist, "words binary").toArrow().sort_by("doc_id")
+    texts = Ragged.unpack(sample["words"], _WORD_HASH)
+    return fit_chain(texts, {name: sample[name].to_numpy() for name in targets}, sample["fold"].to_numpy())
+
+
+def fit_chain(texts: Ragged, targets: Mapping[str, np.ndarray], fold: np.ndarray) -> ToxicityChain:
+    """Fit each link on the out-of-fold probabilities of those before it. Copies of a text should share a fold."""
     codes, vocabulary = pd.factorize(texts.values)
     sizes = texts.sizes
 
@@ -114,8 +125,9 @@ def fit_chain(texts: Ragged, targets: Mapping[str, np.ndarray], folds: int = FOL
     for name, target in targets.items():
         links[name] = fit(target, earlier)
         if len(links) < len(targets):
-            unseen = [fit(np.where(fold == held, np.nan, target), earlier) for held in range(folds)]
-            guesses = np.choose(fold.astype(int), [link.predict(texts, earlier) for link in unseen])
+            guesses = np.empty(len(texts))
+            for held in (fold == number for number in np.unique(fold)):
+                guesses[held] = fit(np.where(held, np.nan, target), earlier).predict(texts, earlier)[held]
             earlier = np.column_stack([earlier, guesses])
     return ToxicityChain(links)
 
@@ -145,6 +157,24 @@ def _any_word(words: Sequence[str]) -> str:
     return rf"(?iu)\b(?:{'|'.join(map(re.escape, words))})\b"
 
 
+def _candidate_words(examples: DataFrame, categories: Sequence[str]) -> pd.Index:
+    """The words that lean towards some category, so that only a few of each example have to be collected.
+
+    This test is looser than the one that each link then makes on its own examples.
+    """
+    sizes = [F.count_if(F.col(name) == label).alias(f"{name}_{label}") for name in categories for label in (0, 1)]
+    total = examples.agg(*sizes).first()
+    counts = examples.select(*categories, F.explode("words").alias("word")).groupBy("word").agg(*sizes)
+
+    def support(name: str) -> Column:
+        positive, negative = F.col(f"{name}_1"), F.col(f"{name}_0")
+        return F.when(positive * total[f"{name}_0"] > _CANDIDATE_LIFT * negative * total[f"{name}_1"], positive)
+
+    leaning = counts.select("word", F.greatest(F.lit(0), *map(support, categories)).alias("support"))
+    best = leaning.where("support > 1").orderBy(F.desc("support"), "word").limit(WORDS_PER_LINK * len(categories))
+    return pd.Index(best.toArrow()["word"].to_numpy())
+
+
 def _features(texts: Ragged, words: np.ndarray, earlier: np.ndarray) -> SparseRows:
     """Whether a text has each of the words, and then the earlier links' probabilities."""
     columns = pd.Index(words).get_indexer(texts.values)

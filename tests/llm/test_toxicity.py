@@ -39,7 +39,7 @@ def test_later_links_learn_from_out_of_fold_probabilities(monkeypatch):
     target = (np.arange(480) % 3 == 0).astype(float)
     fit, seen = toxicity.fit_logistic, []
     monkeypatch.setattr(toxicity, "fit_logistic", lambda features, *rest: seen.append(features) or fit(features, *rest))
-    fitted = toxicity.fit_chain(texts, {"first": target, "second": target})
+    fitted = toxicity.fit_chain(texts, {"first": target, "second": target}, fold=np.arange(480) % 4)
     assert fitted.predict(texts)[target == 1, 0].min() > 0.9
     assert seen[-1].values[-480:].max() < 0.5
 
