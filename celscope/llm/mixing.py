@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from celscope.errors import ConvergenceError, InputError
 from celscope.llm.tables import MAX_EXAMPLES, join_keys, labelled_sample
+from celscope.operators.pushdown import parse_once
 from celscope.sources.workspace import materialize
 
 WORD_BUCKETS = 1 << 16
@@ -92,7 +93,8 @@ def fit_rates(
             state = materialize(state)
         *expected, moved = totals(state, F.col("ahead"), F.col("move") ** 2)
         if math.sqrt(moved / all_tokens) <= tolerance * budget:
-            return state.select(*columns, "rate")
+            # A filter pushed down through the steps would inline each of them into the next, several times over.
+            return parse_once(state.select(*columns, "rate"))
     raise ConvergenceError(f"the rates did not settle in {_MAX_STEPS} steps")
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -43,19 +44,24 @@ def test_sources_are_recognised_and_mixed_to_their_targets(spark, as_if_large):
 def fitted(spark, first_posteriors, weights):
     columns = {"posterior": [[p, 1 - p] for p in first_posteriors], "n_tokens": [10] * len(first_posteriors)}
     rows = spark.createDataFrame(pa.table(columns)).coalesce(1).selectExpr("*", "1 AS n_rows")
-    return mixing.fit_rates(rows, weights, tolerance=1e-3).toPandas()
+    return mixing.fit_rates(rows, weights, tolerance=1e-3)
 
 
 def test_soft_memberships_meet_targets_without_negative_rates(spark):
     """Without the projection, descent would end with the first rate at -0.25."""
-    rates = fitted(spark, np.linspace(0, 1, 11), [0.75, 0.25])
+    rates = fitted(spark, np.linspace(0, 1, 11), [0.75, 0.25]).toPandas()
     assert expected_tokens(rates) == pytest.approx([82.5, 27.5], rel=0.02)
     assert rates.rate.min() >= 0
 
 
 def test_targets_out_of_reach_get_the_least_squares_rates(spark):
     """Only the first document is of use, and (0.8 r - 2) ** 2 + (0.2 r) ** 2 is least at r = 1.6 / 0.68."""
-    assert fitted(spark, [0.8, 0.2], [1, 0]).rate.tolist() == pytest.approx([1.6 / 0.68, 0], abs=0.01)
+    assert fitted(spark, [0.8, 0.2], [1, 0]).toPandas().rate.tolist() == pytest.approx([1.6 / 0.68, 0], abs=0.01)
+
+
+def test_filter_on_the_rates_does_not_inline_the_steps(spark, capsys):
+    fitted(spark, [0.0, 1.0], [3, 1]).where("rate > 1").explain()
+    assert not re.search("Filter.*greatest", capsys.readouterr().out)
 
 
 def test_without_examples_a_corpus_stays_as_it_is(spark):
