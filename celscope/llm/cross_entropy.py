@@ -6,14 +6,16 @@ that smoothing weighs the same in both. A document's score is its mean loss per
 model less that under the background model; lower is more like the target. Its own bigrams are taken out
 of both models first, or every target document would win merely for having been seen.
 
-No bigram is pruned, so their table grows with the corpus and is never collected. The commonest ones are
-counted into an array of fixed size and scored where the text lies. All the others are shuffled by
-bigram, once per document, and are counted and scored in one window, whose groups are small because the
-common ones are gone. Which bigrams count as common only places the work and changes no score.
+Neither words nor bigrams are capped, so their tables grow with the corpus. A bigram is scored in one of
+three places, and which one changes no score:
+
+* The commonest are counted into an array of fixed size and scored where the text lies.
+* Rare ones are shuffled by bigram, once per document, and are counted and scored in one window, whose
+  groups are small because the common ones are gone.
+* If the vocabulary outgrows a task, those with a word that is not resident are resolved and counted by joins.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,84 +23,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from celscope.llm.bigrams import NAT_UNIT, SIGN_BIT, UNKNOWN, MatchedModels, Vocabulary
 from celscope.llm.counts import count_slots, marked_texts
 from celscope.llm.text import Ragged, small_batches, words_and_marks
+from celscope.operators.skew import balanced_join
 from celscope.sources.workspace import materialize, unit_of_work
 
 MIN_WORD_COUNT = 2
-MAX_VOCABULARY = 1 << 20
+RESIDENT_WORDS = 1 << 20
 COMMON_BIGRAMS = 1 << 18
-# A context's counts are mixed with this many tokens' worth of the unigram model.
-SMOOTHING = 100.0
 
-_UNKNOWN, _BOUNDARY, _FIRST_WORD = 0, 1, 2
 _PLACEMENT_DOCUMENTS = 8000
-# Losses are added up as whole multiples of this, so that no order of addition can change a score.
-_NAT_UNIT = 1e-6
 _LOSSES = ("doc_id", "n_tokens", "target_loss", "background_loss")
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the known ``words``. A bigram is the number ``previous * size + word``."""
-
-    words: pd.Index
-
-    @property
-    def size(self) -> int:
-        return _FIRST_WORD + len(self.words)
-
-    def bigrams(self, texts: pa.Array) -> Ragged:
-        """For each word of a text, and for its end, the bigram that predicts it."""
-        words = words_and_marks(texts)
-        known = self.words.get_indexer(words.values.view(np.int64))
-        tokens = np.insert(np.where(known < 0, _UNKNOWN, known + _FIRST_WORD), words.offsets[1:], _BOUNDARY)
-        return Ragged.of_sizes(np.roll(tokens, 1) * self.size + tokens, words.sizes + 1)
-
-    def postings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, bigram and count of each distinct bigram of each text."""
-        bigrams = self.bigrams(texts)
-        places, counts = np.unique(bigrams.rows * self.size**2 + bigrams.values, return_counts=True)
-        return *np.divmod(places, self.size**2), counts
-
-
-class MatchedModels:
-    """Both models' losses, in rows of target and background, given their ``word_counts`` in the same rows.
-
-    ``P(word | context)`` is ``(bigram count + SMOOTHING * P(word)) / (context count + SMOOTHING)``, so a loss
-    is the sum of one part for each. Every token is once a word and once a context, the end of a text
-    standing in for its start, so the word counts are also the context counts.
-    """
-
-    def __init__(self, word_counts: np.ndarray):
-        self.word_counts, self.size = word_counts, word_counts.shape[1]
-        self.target_tokens, all_tokens = word_counts.sum(axis=1)
-        self.scale = np.array([[1], [self.target_tokens / max(all_tokens, 1)]])
-
-    def word_loss(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        unigram = (self.scale * self.word_counts[:, bigrams % self.size] + 1) / (self.target_tokens + self.size)
-        return -_log_units(self.scale * counts + SMOOTHING * unigram)
-
-    def context_loss(self, contexts: np.ndarray, own_counts: np.ndarray) -> np.ndarray:
-        return _log_units(self.scale * (self.word_counts[:, contexts] - own_counts) + SMOOTHING)
+_LOSS_SCHEMA = ", ".join(f"{name} bigint" for name in _LOSSES)
+_TARGET_USES = "if(is_target, uses, 0)"
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     target: str,
     min_word_count: int = MIN_WORD_COUNT,
-    max_vocabulary: int = MAX_VOCABULARY,
+    resident_words: int = RESIDENT_WORDS,
     common_bigrams: int = COMMON_BIGRAMS,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``target_entropy``, ``background_entropy`` and their difference ``score``, in nats.
 
-    The target is the rows whose column ``target`` is true. Its words with ``min_word_count`` uses are the
-    vocabulary; that count rises if there would be more than ``max_vocabulary``. Any other word is counted
-    and scored as one unknown word. The end of a text is a token too, so a null or empty text has one.
-    Rows that share a ``doc_id``, null included, are scored together. Without target rows every score is 0.
+    The target is the rows whose column ``target`` is true. All its words with ``min_word_count`` uses are the
+    vocabulary, and any other word is counted and scored as one unknown word. ``resident_words`` and
+    ``common_bigrams`` only bound a task's memory. The end of a text is a token too, so a null or empty text
+    has one. Rows that share a ``doc_id``, null included, are scored together. Without target rows every score is 0.
     """
     texts = marked_texts(docs, target)
-    vocabulary = Vocabulary(_target_words(texts, min_word_count, max_vocabulary))
+    words = _totals(texts.where("is_target"), _word_hashes, min_word_count)
+    vocabulary = Vocabulary(_most_frequent(words, resident_words), words.count())
     common = _common_bigrams(texts, vocabulary, common_bigrams)
 
     def slots_of(cells: pa.Array) -> list[Ragged]:
@@ -108,84 +65,149 @@ def cross_entropy_difference(
         return [Ragged(values, bigrams.offsets) for values in slots]
 
     counts = count_slots(texts, slots_of, vocabulary.size + 1 + len(common))
-    models, common_counts = MatchedModels(counts[:, : vocabulary.size]), counts[:, vocabulary.size + 1 :]
+    models = MatchedModels(counts[:, : vocabulary.size], vocabulary.n_words)
+    parts = _losses_in_place(texts, vocabulary, models, common, counts[:, vocabulary.size + 1 :])
+    parts = parts.union(_rare_losses(texts, vocabulary, models, common))
+    if vocabulary.is_partial:
+        parts = parts.union(_pending_losses(_pending_postings(texts, vocabulary, words), models))
+    entropies = (
+        (F.sum(f"{model}_loss") * NAT_UNIT / F.sum("n_tokens")).alias(f"{model}_entropy")
+        for model in ("target", "background")
+    )
+    scored = parts.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *entropies)
+    return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
+
 
-    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _losses_in_place(
+    texts: DataFrame, vocabulary: Vocabulary, models: MatchedModels, common: pd.Index, common_counts: np.ndarray
+) -> DataFrame:
+    """Each text's number of tokens, and the losses of its common bigrams and of all contexts that are not pending."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows, bigrams, uses = vocabulary.postings(batch["text"])
             own = uses * np.stack([batch["is_target"].to_numpy(zero_copy_only=False)[rows], np.ones_like(uses)])
             slots = common.get_indexer(bigrams)
             here = np.flatnonzero(slots >= 0)
             losses = np.zeros_like(own)
-            losses[:, here] = uses[here] * models.word_loss(bigrams[here], common_counts[:, slots[here]] - own[:, here])
+            others = common_counts[:, slots[here]] - own[:, here]
+            losses[:, here] = uses[here] * models.settled_word_loss(bigrams[here], others)
+
             contexts = bigrams // vocabulary.size
             first = np.flatnonzero(np.diff(rows * vocabulary.size + contexts, prepend=-1))
-            own = np.add.reduceat(own, first, axis=1)
-            losses[:, first] += own[1] * models.context_loss(contexts[first], own)
+            contexts, own = contexts[first], np.add.reduceat(own, first, axis=1)
+            settled_uses = np.where(vocabulary.is_pending(contexts), 0, own[1])
+            losses[:, first] += settled_uses * models.context_loss(models.word_counts[:, contexts] - own)
             starts = np.flatnonzero(np.diff(rows, prepend=-1))
             sums = (np.add.reduceat(amounts, starts) for amounts in (uses, *losses))
             yield pa.record_batch([batch["doc_id"], *sums], _LOSSES)
 
-    def rare_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return texts.mapInArrow(score, _LOSS_SCHEMA)
+
+
+def _rare_losses(texts: DataFrame, vocabulary: Vocabulary, models: MatchedModels, common: pd.Index) -> DataFrame:
+    """The word losses of the bigrams that are settled but not common."""
+
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows, bigrams, uses = vocabulary.postings(batch["text"])
-            rare = common.get_indexer(bigrams) < 0
+            rare = (common.get_indexer(bigrams) < 0) & vocabulary.is_settled(bigrams)
             owners = batch.select(["doc_id", "is_target"]).take(rows[rare])
             yield owners.append_column("bigram", pa.array(bigrams[rare])).append_column("uses", pa.array(uses[rare]))
 
-    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bigrams, uses, *others = (column.to_numpy() for column in batch.columns[1:])
-            losses = uses * models.word_loss(bigrams, np.array(others))
+            losses = uses * models.settled_word_loss(bigrams, np.array(others))
             yield pa.record_batch([batch["doc_id"], np.zeros_like(uses), *losses], _LOSSES)
 
-    schema = ", ".join(f"{name} bigint" for name in _LOSSES)
-    same, target_uses = Window.partitionBy("bigram"), F.expr("if(is_target, uses, 0)")
-    rare = texts.mapInArrow(rare_postings, "doc_id bigint, is_target boolean, bigram bigint, uses bigint").select(
+    same, target_uses = Window.partitionBy("bigram"), F.expr(_TARGET_USES)
+    counted = texts.mapInArrow(postings, "doc_id bigint, is_target boolean, bigram bigint, uses bigint").select(
         "doc_id",
         "bigram",
         "uses",
         (F.sum(target_uses).over(same) - target_uses).alias("others_in_target"),
         (F.sum("uses").over(same) - F.col("uses")).alias("others_in_all"),
     )
-    parts = texts.mapInArrow(score_common, schema).union(rare.mapInArrow(score_rare, schema))
-    entropies = (
-        (F.sum(f"{model}_loss") * _NAT_UNIT / F.sum("n_tokens")).alias(f"{model}_entropy")
-        for model in ("target", "background")
-    )
-    scored = parts.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *entropies)
-    return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
+    return counted.mapInArrow(score, _LOSS_SCHEMA)
+
+
+def _pending_postings(texts: DataFrame, vocabulary: Vocabulary, words: DataFrame) -> DataFrame:
+    """Each row's ``uses`` of the bigrams with a pending word, once those missing from ``words`` are ``UNKNOWN``."""
+
+    def pending(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            rows, contexts, predicted = vocabulary.pending_bigrams(batch["text"])
+            owners = batch.select(["row", "doc_id", "is_target"]).take(rows)
+            yield owners.append_column("context", pa.array(contexts)).append_column("word", pa.array(predicted))
+
+    # Rows are numbered and stored by the same task, so a retry cannot mix two numberings.
+    schema = "row bigint, doc_id bigint, is_target boolean, context bigint, word bigint"
+    bigrams = stored = materialize(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(pending, schema))
+    for end in ("context", "word"):
+        known = words.select(F.col("item").bitwiseOR(SIGN_BIT).alias(end), F.lit(True).alias("known"))
+        looked_up = balanced_join(bigrams, known, [end], "left", ["row"], keys_like=stored)
+        bigrams = looked_up.withColumn(end, F.expr(f"if(known OR {end} >= 0, {end}, {UNKNOWN})")).drop("known")
+    return materialize(bigrams.groupBy(*stored.columns).agg(F.count("*").alias("uses")))
+
 
+def _pending_losses(postings: DataFrame, models: MatchedModels) -> DataFrame:
+    """The word losses of these postings, and the losses that their pending words cause as contexts."""
 
-def _log_units(values: np.ndarray) -> np.ndarray:
-    return np.rint(np.log(values) / _NAT_UNIT).astype(np.int64)
+    def with_totals(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        sums = (F.sum(F.expr(_TARGET_USES)).alias(f"{name}_target"), F.sum("uses").alias(f"{name}_all"))
+        totals = materialize(postings.groupBy(*keys).agg(*sums))
+        return balanced_join(rows, totals, keys, "inner", ["row"], keys_like=postings)
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, uses, word_uses = (batch[name].to_numpy() for name in ("word", "uses", "word_uses"))
+            of_word, of_bigram = (
+                np.stack([batch[f"{name}_target"], batch[f"{name}_all"]]) for name in ("word", "bigram")
+            )
+            in_model = np.stack([batch["is_target"].to_numpy(zero_copy_only=False), np.ones_like(uses)])
+            pending = words <= UNKNOWN
+            of_word[:, ~pending] = models.word_counts[:, words[~pending]]
+            as_word = models.word_loss(of_word, of_bigram - in_model * uses)
+            as_context = pending * models.context_loss(of_word - in_model * word_uses)
+            yield pa.record_batch([batch["doc_id"], np.zeros_like(uses), *(uses * (as_word + as_context))], _LOSSES)
+
+    own = postings.withColumn("word_uses", F.sum("uses").over(Window.partitionBy("row", "word")))
+    counted = with_totals(with_totals(own, "word", "word"), "bigram", "context", "word")
+    return counted.drop("row", "context").mapInArrow(score, _LOSS_SCHEMA)
 
-def _target_words(texts: DataFrame, min_count: int, most: int) -> pd.Index:
-    def words(cells: pa.Array) -> np.ndarray:
-        return words_and_marks(cells).values.view(np.int64)
 
-    return _most_frequent(texts.where("is_target"), words, min_count, most)
+def _word_hashes(texts: pa.Array) -> np.ndarray:
+    return words_and_marks(texts).values.view(np.int64)
 
 
 def _common_bigrams(texts: DataFrame, vocabulary: Vocabulary, most: int) -> pd.Index:
     """The bigrams in the most documents of a sample. One that a thousandth of all have almost surely recurs there."""
+
+    def settled_bigrams(cells: pa.Array) -> np.ndarray:
+        _, bigrams, _ = vocabulary.postings(cells)
+        return bigrams[vocabulary.is_settled(bigrams)]
+
     sample = texts.sample(min(_PLACEMENT_DOCUMENTS / max(texts.count(), 1), 1.0), seed=0)
-    return _most_frequent(sample, lambda cells: vocabulary.postings(cells)[1], 2, most)
+    with unit_of_work():
+        return _most_frequent(_totals(sample, settled_bigrams, 2), most)
 
 
-def _most_frequent(texts: DataFrame, items_of: Callable[[pa.Array], np.ndarray], min_count: int, most: int) -> pd.Index:
-    """The items that occur ``min_count`` times, or as much more often as leaves at most ``most`` of them."""
+def _totals(texts: DataFrame, items_of: Callable[[pa.Array], np.ndarray], min_count: int) -> DataFrame:
+    """A stored table of every ``item`` that has at least ``min_count`` ``uses``."""
 
     def chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             yield pa.record_batch(list(np.unique(items_of(batch["text"]), return_counts=True)), ["item", "uses"])
 
-    with unit_of_work():
-        partial = texts.select("text").mapInArrow(chunk_counts, "item bigint, uses bigint")
-        totals = materialize(partial.groupBy("item").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count))
-        # A row per distinct count: under the square root of twice the number of tokens.
-        levels = totals.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
-        too_many = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > most]
-        kept = totals.where(F.col("uses") > int(too_many.max(initial=0))).select("item").toArrow()
+    partial = texts.select("text").mapInArrow(chunk_counts, "item bigint, uses bigint")
+    return materialize(partial.groupBy("item").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count))
+
+
+def _most_frequent(totals: DataFrame, most: int) -> pd.Index:
+    """The items with as many uses as leaves at most ``most`` of them."""
+    # A row per distinct count: under the square root of twice the number of tokens.
+    levels = totals.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
+    too_many = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > most]
+    kept = totals.where(F.col("uses") > int(too_many.max(initial=0))).select("item").toArrow()
     return pd.Index(np.sort(kept["item"].to_numpy()))

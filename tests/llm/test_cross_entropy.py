@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from celscope.llm.cross_entropy import SMOOTHING, cross_entropy_difference
+from celscope.llm.bigrams import SMOOTHING
+from celscope.llm.cross_entropy import cross_entropy_difference
 from celscope.llm.tables import read_corpus
 from tests.llm.support import corpus, prose, share_ranked_above
 from tests.support import tuples
@@ -14,9 +15,9 @@ from tests.support import tuples
 MARKED = "doc_id bigint, text string, good boolean"
 
 
-def brute_force(rows, most_words):
+def brute_force(rows):
     uses = Counter(word for _, text, good in rows if good for word in (text or "").split())
-    known = {word for word, n in uses.items() if n >= 2 and sum(other >= n for other in uses.values()) <= most_words}
+    known = {word for word, n in uses.items() if n >= 2}
     tokens = [["<end>", *(w if w in known else "<unk>" for w in (text or "").split()), "<end>"] for _, text, _ in rows]
     bigrams = [Counter(pairwise(row)) for row in tokens]
     models = [{n for n, row in enumerate(rows) if row[2]}, set(range(len(rows)))]
@@ -38,13 +39,21 @@ def brute_force(rows, most_words):
     return {key: pytest.approx([n, a / n, b / n, (a - b) / n], abs=1e-5) for key, (n, a, b) in sums.items()}
 
 
-@pytest.mark.parametrize(("common_bigrams", "max_vocabulary"), [(0, 1000), (30, 8)])
-def test_scores_of_odd_rows_match_brute_force_wherever_bigrams_are_counted(spark, common_bigrams, max_vocabulary):
+def assert_odd_rows_match_brute_force(spark, **bounds):
     draw = random.Random(1)
     rows = [(n, prose(draw, n, vocabulary=(6, 10, 60, 300)[n % 4]), (True, False, None)[n % 3]) for n in range(40)]
     rows += [(40, None, True), (None, "w1 w2", True), (None, "w3", None), rows[9], (41, "w1 w2 w9 " * 150_000, False)]
-    scored = cross_entropy_difference(corpus(spark, rows, MARKED), "good", 2, max_vocabulary, common_bigrams)
-    assert {doc_id: figures for doc_id, *figures in tuples(scored)} == brute_force(rows, max_vocabulary)
+    scored = cross_entropy_difference(corpus(spark, rows, MARKED), "good", **bounds)
+    assert {doc_id: figures for doc_id, *figures in tuples(scored)} == brute_force(rows)
+
+
+@pytest.mark.parametrize(("common_bigrams", "resident_words"), [(0, 1000), (30, 1000), (30, 8)])
+def test_scores_match_brute_force_wherever_words_and_bigrams_are_counted(spark, common_bigrams, resident_words):
+    assert_odd_rows_match_brute_force(spark, common_bigrams=common_bigrams, resident_words=resident_words)
+
+
+def test_scores_match_brute_force_when_even_hot_words_go_through_joins(spark, as_if_large):
+    assert_odd_rows_match_brute_force(spark, resident_words=0)
 
 
 def test_no_target_and_no_rows(spark):
