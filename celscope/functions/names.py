@@ -1,6 +1,6 @@
 """Ways to refer to a column."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,3 +12,11 @@ def column(value: Column | str) -> Column:
 def quoted(name: str) -> str:
     """A name taken from a file header, made safe to select even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """The name, with as many underscores in front as it takes to differ from every column of the tables."""
+    taken = {found.lower() for table in tables for found in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celscope.functions.names import unused_name
+
 # A key with fewer rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 20_000
 
@@ -14,7 +16,6 @@ _MAX_PIECES = 4096
 _COUNTERS_PER_PIECE = 16
 # The square root of a million scan tasks, so that both steps merge equally many sketches at 100 TB.
 _MERGE_LANES = 1024
-_SALT = "_salt"
 
 
 def piece_count(spark: SparkSession) -> int:
@@ -77,10 +78,11 @@ class HotKeys:
         """
         if not self:
             return rows.join(table, list(self.keys), how)
+        salt = unused_name("_salt", rows, table)
         copies = F.when(self.matches, self.pieces).otherwise(1).cast("bigint")
-        dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), copies))
-        copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-        return dealt.join(copied, [*self.keys, _SALT], how).drop(_SALT)
+        dealt = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), copies))
+        copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1)))
+        return dealt.join(copied, [*self.keys, salt], how).drop(salt)
 
 
 def estimated_bytes(table: DataFrame) -> int:

@@ -39,6 +39,12 @@ def test_broadcast_follows_the_measured_size(spark):
         assert not fits_broadcast(table)
 
 
+def test_salted_join_keeps_columns_that_are_named_like_its_salt(spark, as_if_large):
+    rows = spark.range(100).selectExpr("id", "0L AS key", "'left' AS _salt")
+    table = spark.range(1).selectExpr("id AS key", "'right' AS __SALT")
+    assert_same_rows(balanced_join(rows, table, ["key"], "inner", ["id"]), rows.join(table, "key"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, as_if_large, how):
     rows = frame(
