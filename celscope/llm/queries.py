@@ -18,8 +18,7 @@ from celscope.llm import (
     urls,
 )
 from celscope.llm.span_labelers import BASE_KINDS
-from celscope.llm.tables import join_keys, read_corpus
-from celscope.sources.workspace import materialize
+from celscope.llm.tables import read_corpus, with_membership
 
 COPY_RULE = exact_dedup.CopyRule(ignore_white_space=True, prefer_longest=True)
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -125,9 +124,9 @@ def entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _marked_if_good(spark: SparkSession, data_dir: str) -> DataFrame:
-    good = materialize(_good_documents(spark, data_dir).withColumn("good", F.lit(True)))
-    return join_keys(read_corpus(spark, data_dir).select("doc_id", "text"), good, ["doc_id"], "left")
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    return with_membership(docs, _good_documents(spark, data_dir), "good")
 
 
 def _good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    return read_corpus(spark, data_dir, "labels").where("quality = 1").select("doc_id")

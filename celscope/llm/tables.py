@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celscope.functions.names import unused_name
 from celscope.operators.ordered import lowest_lots
 from celscope.operators.skew import HotKeys
 from celscope.sources.workspace import materialize
@@ -31,6 +32,19 @@ def join_keys(rows: DataFrame, keys: DataFrame, on: list[str], how: str, spread_
     return HotKeys.find(rows, on).join(rows, keys, how, spread_by) if spread_by else rows.join(keys, on, how)
 
 
+def with_membership(rows: DataFrame, ids: DataFrame, flag: str, spread_by: Sequence[str] = ("text",)) -> DataFrame:
+    """Add the column ``flag``: whether a row's ``doc_id`` is among those of ``ids``, which a null one never is.
+
+    Each 64 consecutive ids are joined as one bit mask, so up to 64 times as many can be broadcast to the texts.
+    """
+    block, mask = unused_name("block", rows), unused_name("mask", rows)
+    block_of_id, bit = F.expr("shiftright(bigint(doc_id), 6)"), F.expr("shiftleft(1L, int(bigint(doc_id) & 63))")
+    masks = materialize(ids.groupBy(block_of_id.alias(block)).agg(F.bit_or(bit).alias(mask)))
+    masked = join_keys(rows.withColumn(block, block_of_id), masks, [block], "left", spread_by)
+    is_member = F.coalesce(F.col(mask).bitwiseAND(bit) != 0, F.lit(False))
+    return masked.withColumn(flag, is_member).drop(block, mask)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """``doc_id``, ``text`` and the other columns of ``labels`` for at most ``max_examples`` labelled documents.
 
