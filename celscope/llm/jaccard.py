@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celscope.llm.parity import Threshold, bit_sketches, similar_sets
-from celscope.llm.tables import join_keys
+from celscope.llm.tables import join_keys, with_membership
 from celscope.llm.text import Ragged, ngrams, small_batches, spaced_words, text_of, with_computed
 from celscope.operators.components import connected_components
 from celscope.operators.skew import balanced_join
@@ -91,7 +91,7 @@ def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int
     """The rows of the least ``doc_id`` of each group, and those without an id, with their columns as they were."""
     surplus = similar_groups(docs, similarity, words).where("doc_id <> component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return join_keys(rows, surplus, ["doc_id"], "left_anti").select("row.*")
+    return with_membership(rows, surplus, "surplus", spread_by=["row.text"]).where("NOT surplus").select("row.*")
 
 
 def _neighbourhoods(docs: DataFrame, threshold: Threshold, words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -111,7 +111,7 @@ def _neighbourhoods(docs: DataFrame, threshold: Threshold, words: int) -> tuple[
         schema = "n_shingles bigint, digest binary, n_keys bigint, keys array<bigint>"
         sketched = materialize(with_computed(texts, F.col("text"), sketch, schema).drop("text"))
         members = materialize(_with_representative(sketched.drop("keys")), outlive_unit=True)
-        suspects = join_keys(texts, materialize(_sharing_a_key(sketched, members)), ["doc_id"], "left_semi")
+        suspects = with_membership(texts, _sharing_a_key(sketched, members), "suspect").where("suspect")
         shingled = with_computed(suspects, F.col("text"), lambda cells: [shingle_sets(cells).pack()], "shingles binary")
         numbered = shingled.selectExpr(
             "monotonically_increasing_id() AS set_id", "doc_id", "length(shingles) div 8 AS size", "shingles"
