@@ -108,9 +108,10 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The share drawn is the share of good documents among the labelled ones, or everything if there are none.
     """
-    docs = _marked_if_good(spark, data_dir)
+    docs = read_corpus(spark, data_dir)
+    log_ratios = importance.fit_log_ratios(_marked_if_good(spark, data_dir), "good")
     share = read_corpus(spark, data_dir, "labels").agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
-    return importance.resample(docs, importance.fit_log_ratios(docs, "good"), k=round(share * docs.count()))
+    return importance.resample(docs, log_ratios, k=round(share * docs.count()))
 
 
 def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
