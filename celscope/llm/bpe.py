@@ -7,32 +7,27 @@ and the rank of a pair is found by binary search in the sorted keys of the merge
 
 import json
 import os
-import re
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType
-from tokenizers import Regex
-from tokenizers.pre_tokenizers import Split
 
 from celscope.errors import InputError
 from celscope.llm.text import Ragged, text_of, with_computed
+from celscope.llm.word_split import split_words
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# How byte-level tokenizers split a text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that stand for themselves in a vocabulary file. The others are written as U+0100 onwards.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-_UNASSIGNED_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
 _NO_MERGE = np.iinfo(np.int32).max
 _ID = "<u4"
+_USUAL_PAIRS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -70,11 +65,10 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
-        has_new_characters = pc.match_substring_regex(texts, _UNASSIGNED_CHARACTER).to_pylist()
-        split = list(map(self._words, texts.fill_null("").to_pylist(), has_new_characters))
-        words = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
+        split, offsets = split_words(texts, self.special_ids)
+        words = split.dictionary_encode()
         tokens = self._merge(self._symbols(words.dictionary)).take(words.indices.to_numpy())
-        return Ragged(tokens.values.astype(_ID), tokens.offsets[np.cumsum([0, *map(len, split)])])
+        return Ragged(tokens.values.astype(_ID), tokens.offsets[offsets])
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each list of ids. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
@@ -82,24 +76,10 @@ class ByteBpe:
         texts = Ragged(spelled.values, spelled.offsets[ids.offsets])
         return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
-    def _words(self, text: str, has_new_characters: bool) -> list[str]:
-        """Split at special tokens, which are words of their own, and then by ``WORD_PATTERN``."""
-        specials = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True)))
-        words = []
-        for place, part in enumerate(re.split(f"({specials})", text) if specials else [text]):
-            if place % 2:
-                words.append(part)
-            elif has_new_characters:
-                # Regex engines disagree on the newest letters, so the file format's own engine decides.
-                words += (word for word, _ in Split(Regex(WORD_PATTERN), "isolated").pre_tokenize_str(part))
-            else:
-                words += regex.findall(WORD_PATTERN, part)
-        return words
-
     def _symbols(self, words: pa.Array) -> Ragged:
         """A symbol for each byte of a word, or a single one for a special token."""
         spelled = Ragged.unpack(words, np.uint8)
-        special = pc.index_in(words, pa.array(self.special_ids, pa.string())).fill_null(-1).to_numpy()
+        special = pc.index_in(words, pa.array(self.special_ids, pa.binary())).fill_null(-1).to_numpy()
         both = Ragged.of_sizes(
             np.append(self.byte_ids[spelled.values], np.array(list(self.special_ids.values()), np.int32)),
             np.append(spelled.sizes, np.ones(len(self.special_ids), int)),
@@ -115,24 +95,26 @@ class ByteBpe:
             starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(owners)))
             stays = lowest != _NO_MERGE
-            finished.append((symbols[~stays], owners[~stays]))
+            done = np.flatnonzero(~stays)
+            finished.append((symbols[done], owners[done]))
             at = _without_overlaps(np.flatnonzero((ranks == lowest) & stays))
             symbols[at] = self.merged[ranks[at]]
             stays[at + 1] = False
             ranks[at] = ranks[at - 1] = -1
-            symbols, owners, ranks = symbols[stays], owners[stays], ranks[stays]
+            kept = np.flatnonzero(stays)
+            symbols, owners, ranks = symbols[kept], owners[kept], ranks[kept]
             changed = np.flatnonzero(ranks < 0)
             ranks[changed] = self._ranks(symbols, owners, changed)
         symbols, owners = map(np.concatenate, zip(*finished))
         return Ragged.of_sizes(symbols[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words)))
 
     def _ranks(self, symbols: np.ndarray, owners: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The rank of the pair that starts at each of these places."""
+        """The rank of the pair that starts at each of these places. Each distinct pair is searched for once."""
         following = np.minimum(at + 1, len(symbols) - 1)
-        keys = symbols[at].astype(np.int64) << 32 | symbols[following]
+        pairs, keys = pd.factorize(symbols[at].astype(np.int64) << 32 | symbols[following], size_hint=_USUAL_PAIRS)
         found = np.searchsorted(self.pair_keys, keys)
-        is_pair = (self.pair_keys[found] == keys) & (owners[at] == owners[following]) & (following > at)
-        return np.where(is_pair, self.pair_ranks[found], _NO_MERGE)
+        ranks = np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NO_MERGE)
+        return np.where((owners[at] == owners[following]) & (following > at), ranks[pairs], _NO_MERGE)
 
 
 def encode_texts(docs: DataFrame, tokenizer: ByteBpe, packed: bool = False, round_trip: bool = False) -> DataFrame:
