@@ -3,10 +3,14 @@
 A task splits a chunk of texts into words and keeps each distinct one once. The symbols of all these
 words lie in one flat array. In every round each word merges its lowest-ranked pair wherever it occurs,
 and the rank of a pair is found by binary search in the sorted keys of the merge list. No shuffle is needed.
+
+A pair can only be pre-empted by one of lower rank within the length of a token. The stretches of a very
+long word therefore merge side by side, and the number of rounds hardly grows with its length.
 """
 
 import json
 import os
+import sys
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -32,7 +36,10 @@ _USUAL_PAIRS = 1 << 14
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A vocabulary as arrays. ``pair_keys`` is sorted, ``pair_ranks`` follows it, and ``merged`` is by rank."""
+    """A vocabulary as arrays. ``pair_keys`` is sorted, ``pair_ranks`` follows it, and ``merged`` is by rank.
+
+    Whether a pair merges depends on no lower rank that is more than ``reach`` symbols away.
+    """
 
     byte_ids: np.ndarray
     pair_keys: np.ndarray
@@ -40,6 +47,7 @@ class ByteBpe:
     merged: np.ndarray
     spellings: Ragged
     special_ids: dict[str, int]
+    reach: int
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "ByteBpe":
@@ -61,6 +69,7 @@ class ByteBpe:
             merged=np.array([ids[left + right] for left, right in pairs], np.int32),
             spellings=Ragged.unpack(pa.array(map(spelled.get, range(max(spelled) + 2)), pa.binary()), np.uint8),
             special_ids=special_ids,
+            reach=_reach(pairs),
         )
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -92,12 +101,12 @@ class ByteBpe:
         ranks = self._ranks(symbols, owners, np.arange(len(symbols)))
         finished = [(symbols[:0], owners[:0])]
         while len(symbols):
-            starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(owners)))
-            stays = lowest != _NO_MERGE
+            at = self._due(ranks, owners)
+            is_merging = np.zeros(len(words), bool)
+            is_merging[owners[at]] = True
+            stays = is_merging[owners]
             done = np.flatnonzero(~stays)
             finished.append((symbols[done], owners[done]))
-            at = _without_overlaps(np.flatnonzero((ranks == lowest) & stays))
             symbols[at] = self.merged[ranks[at]]
             stays[at + 1] = False
             ranks[at] = ranks[at - 1] = -1
@@ -108,6 +117,20 @@ class ByteBpe:
         symbols, owners = map(np.concatenate, zip(*finished))
         return Ragged.of_sizes(symbols[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words)))
 
+    def _due(self, ranks: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The places of the lowest rank in each word, or in each stretch of a long one and the two beside it."""
+        opens_word = np.append(True, owners[1:] != owners[:-1])
+        opens_stretch = opens_word.copy()
+        opens_stretch[:: self.reach] = True
+        starts = np.flatnonzero(opens_stretch)
+        lowest = np.minimum.reduceat(ranks, starts)
+        inner = np.flatnonzero(~opens_word[starts])
+        shared = np.minimum(lowest[inner - 1], lowest[inner])
+        lowest[inner] = shared
+        lowest[inner - 1] = np.minimum(lowest[inner - 1], shared)
+        is_lowest = ranks == np.repeat(lowest, np.diff(starts, append=len(ranks)))
+        return _without_overlaps(np.flatnonzero(is_lowest & (ranks != _NO_MERGE)), ranks)
+
     def _ranks(self, symbols: np.ndarray, owners: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each of these places. Each distinct pair is searched for once."""
         following = np.minimum(at + 1, len(symbols) - 1)
@@ -146,10 +169,20 @@ def decode_tokens(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     return with_computed(rows, rows["token_ids"], decode, "decoded string")
 
 
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Of consecutive places, as the pairs in ``aaaa`` are, every other one from the left."""
-    run_starts = np.where(np.diff(places, prepend=-2) == 1, 0, places)
-    return places[(places - np.maximum.accumulate(run_starts)) % 2 == 0]
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of consecutive places, as the pairs in ``aaaa`` are, every other one from the left.
+
+    If the run of equal pairs begins before the first of them, they all wait until that part is settled.
+    """
+    run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) == 1, 0, places))
+    return places[((places - run_starts) % 2 == 0) & (ranks[run_starts - 1] != ranks[run_starts])]
+
+
+def _reach(pairs: list[list[str]]) -> int:
+    """The length of the longest token; unlimited if some merge ranks before one that makes a part of it."""
+    made_at = {left + right: rank for rank, (left, right) in enumerate(pairs)}
+    in_order = all(made_at.get(part, -1) < rank for rank, pair in enumerate(pairs) for part in pair)
+    return max(map(len, made_at), default=1) if in_order else sys.maxsize
 
 
 def _require_plain_byte_level(spec: dict) -> None:

@@ -42,6 +42,25 @@ def test_ids_are_those_of_the_tokenizers_library(ours, library):
     assert ours.decode(ids).to_pylist() == texts
 
 
+def test_long_words_of_runs_merge_as_in_the_tokenizers_library(ours, library):
+    draw = random.Random(2)
+    alphabets = (["a", "l", "o", "ab", "the", "in"], ["-", "=", "*", "_", "."], ["0", "1", "20"], ["ÃÂ", "é", "日"])
+    texts = [
+        "".join(draw.choice(pieces) * draw.choice([1, 2, 3, draw.randrange(700)]) for _ in range(40))
+        for pieces in alphabets * 25
+    ]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [row.tolist() for row in ours.encode(pa.array(texts))] == expected
+
+
+def test_one_very_long_word_takes_few_rounds(ours, library, monkeypatch):
+    rounds, due = [], bpe.ByteBpe._due
+    monkeypatch.setattr(bpe.ByteBpe, "_due", lambda *arguments: rounds.append(None) or due(*arguments))
+    word = "".join(random.Random(3).choices(string.ascii_lowercase, k=100_000))
+    assert ours.encode(pa.array([word]))[0].tolist() == library.encode(word, add_special_tokens=False).ids
+    assert len(rounds) < 400
+
+
 def test_any_ids_decode_as_in_the_tokenizers_library(spark, ours, library):
     draw = random.Random(1)
     lists = [[draw.choice([draw.randrange(300), draw.randrange(51_000), 50_256]) for _ in range(8)] for _ in range(500)]
