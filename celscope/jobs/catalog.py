@@ -22,7 +22,8 @@ def load_catalog(
     """
     with unit_of_work():
         details, stats = read_csv_inputs(spark, input_dir, multiline)
-        return publish_table(enrich_catalog(details, stats, rules=rules), output, CATALOG)
+        # Stats grow with the titles. Shuffling also spreads the enrichment of a file that could not be split.
+        return publish_table(enrich_catalog(details, stats.hint("merge"), rules=rules), output, CATALOG)
 
 
 def read_catalog(spark: SparkSession, location: str) -> DataFrame:

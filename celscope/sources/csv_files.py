@@ -9,6 +9,7 @@ once, into a stored table that everything else works from.
 """
 
 import re
+from functools import partial
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -21,6 +22,7 @@ from celscope.functions.features import first_match
 from celscope.functions.names import quoted
 from celscope.operators.joins import union_all
 from celscope.schema import CELLS_BY_SIDE, KEY, required_columns
+from celscope.sources.concurrency import concurrently
 from celscope.sources.filesystem import Folder
 from celscope.sources.workspace import materialize
 
@@ -68,14 +70,18 @@ def read_csv_inputs(spark: SparkSession, input_dir: str, multiline: bool = True)
         groups = sorted(([path] if len(own) == 1 else _paths_of(outlines, layout), layout) for layout in own)
         return _stored(union_all(_read_alike(spark, paths, layout) for paths, layout in groups))
 
-    return read("details"), read("stats")
+    details, stats = concurrently(spark, (partial(read, side) for side in ("details", "stats")))
+    return details, stats
 
 
 def write_csv_inputs(details: DataFrame, stats: DataFrame, output_dir: str) -> None:
     """Write two raw tables, unchanged, as the new inputs that :func:`read_csv_inputs` takes."""
-    for side, table in (("details", details), ("stats", stats)):
+
+    def write(table: DataFrame, side: str) -> None:
         table.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(f"{output_dir}/{side}.csv")
 
+    concurrently(details.sparkSession, [partial(write, details, "details"), partial(write, stats, "stats")])
+
 
 def _outline_files(spark: SparkSession, folder: Folder, side: str) -> DataFrame:
     """Per ``file``: a hash of its ``header``, its line endings, and whether it, or any line of it, ends inside quotes.
