@@ -7,6 +7,7 @@ early it claims to have been received.
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from celscope.operators.fetches import as_fetches, unusable, usable
 from celscope.operators.joins import require_unique_keys, union_all
 from celscope.operators.ordered import latest
 from celscope.schema import CATALOG_COLUMNS, DETAIL_CELLS, FETCH_ORDER, KEY, STATS_CELLS
+from celscope.sources.concurrency import concurrently
 from celscope.sources.incremental import KeyedTable, append_batch
 from celscope.sources.publication import Publication
 from celscope.sources.workspace import materialize, unit_of_work
@@ -73,7 +75,21 @@ def refresh_catalog(
 
 
 def merge_into_catalog(store: Publication, detail_batch: DataFrame, stats_batch: DataFrame) -> None:
-    """Within a release, derive anew just the titles that these fetches touch."""
+    """Within a release, derive anew just the titles that these fetches touch, and set the unusable ones aside."""
+    steps = (
+        partial(_rederive_titles, store, detail_batch, stats_batch),
+        partial(DETAILS_QUARANTINE.upsert, store, unusable(detail_batch)),
+        partial(STATS_QUARANTINE.upsert, store, unusable(stats_batch)),
+    )
+    concurrently(store.spark, steps)
+
+
+def refreshed_catalog(store: Publication) -> DataFrame:
+    """The enriched catalogue with the fetches behind each row. Stats that await their details stay hidden."""
+    return CATALOG_STATE.read(store).where("NOT removed").select(*CATALOG_COLUMNS, "details_fetch_id", "stats_fetch_id")
+
+
+def _rederive_titles(store: Publication, detail_batch: DataFrame, stats_batch: DataFrame) -> None:
     details, stats = (latest(usable(batch), [KEY], FETCH_ORDER) for batch in (detail_batch, stats_batch))
     fetched = materialize(_side_by_side(details, stats))
     candidates = union_all([fetched, CATALOG_STATE.versions_of(store, fetched).select(*fetched.columns, "revision")])
@@ -83,13 +99,6 @@ def merge_into_catalog(store: Publication, detail_batch: DataFrame, stats_batch:
         for side, columns in _SIDE_COLUMNS.items()
     )
     _store_titles(store, candidates.groupBy(KEY).agg(*newest).select(KEY, "details.*", "stats.*"))
-    DETAILS_QUARANTINE.upsert(store, unusable(detail_batch))
-    STATS_QUARANTINE.upsert(store, unusable(stats_batch))
-
-
-def refreshed_catalog(store: Publication) -> DataFrame:
-    """The enriched catalogue with the fetches behind each row. Stats that await their details stay hidden."""
-    return CATALOG_STATE.read(store).where("NOT removed").select(*CATALOG_COLUMNS, "details_fetch_id", "stats_fetch_id")
 
 
 def _merge_new_arrivals(
@@ -102,6 +111,9 @@ def _merge_new_arrivals(
     def unmerged(ledger: str, feed: DataFrame) -> DataFrame:
         return materialize(feed.join(store.read(ledger), "fetch_id", "left_anti")) if store.has(ledger) else feed
 
+    def record(ledger: str, fetches: DataFrame) -> None:
+        append_batch(store, ledger, fetches.select("fetch_id"), compact=lambda ids: ids.distinct())
+
     arrival = F.coalesce(F.unix_micros("received_at"), F.lit(0))
     with unit_of_work():
         pending = {ledger: unmerged(ledger, feed) for ledger, feed in feeds.items()}
@@ -113,9 +125,8 @@ def _merge_new_arrivals(
         for after, through in pairwise(sorted({first - 1, *cuts[:-1], last})):
             batch = {ledger: feed.where((arrival > after) & (arrival <= through)) for ledger, feed in pending.items()}
             with unit_of_work(), store.release():
-                merge(store, *batch.values())
-                for ledger, fetches in batch.items():
-                    append_batch(store, ledger, fetches.select("fetch_id"), compact=lambda ids: ids.distinct())
+                entries = (partial(record, ledger, fetches) for ledger, fetches in batch.items())
+                concurrently(store.spark, [partial(merge, store, *batch.values()), *entries])
 
 
 def _stored_details(fetches: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from celscope.errors import ConvergenceError
 from celscope.operators.components import connected_components
 from celscope.operators.skew import HotKeys, balanced_join
 from celscope.operators.studios import credited_studios
+from celscope.sources.concurrency import concurrently
 from celscope.sources.workspace import materialize
 
 DAMPING = 0.85
@@ -61,11 +62,13 @@ def studio_influence(
     """
     members = team_members(catalog)
     shared = members.where("size > 1")
+    steps = (lambda: materialize(_partner_counts(shared)), lambda: _visits(shared, damping, tolerance))
+    partners, visits = concurrently(catalog.sparkSession, steps)
     figures = materialize(
         members.select("studio")
         .distinct()
-        .join(_partner_counts(shared), "studio", "left")
-        .join(_visits(shared, damping, tolerance), "studio", "left")
+        .join(partners, "studio", "left")
+        .join(visits, "studio", "left")
         .fillna({"partners": 0, "visits": 1.0})
     )
     influence = F.col("visits") / figures.agg(F.sum("visits")).scalar()

@@ -3,7 +3,7 @@
 A publication is a folder of Parquet tables. Every write goes to a new part folder, and a numbered
 JSON file, written last, lists the parts that make up a release. A run that fails or is stopped
 leaves the previous release in force. Nothing is overwritten or deleted, so running readers are
-never disturbed. A publication has one writer at a time.
+never disturbed. A publication has one writer at a time, which may write different tables concurrently.
 """
 
 import copy
