@@ -19,16 +19,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celscope.llm.parcels import PARCELS, dealt, joined, lane_count, opened, pooled, records_of, with_totals
 from celscope.llm.parity import Threshold, bit_sketches, similar_sets
 from celscope.llm.tables import join_keys, with_membership
-from celscope.llm.text import Ragged, ngrams, small_batches, spaced_words, text_of, with_computed
+from celscope.llm.text import Ragged, ngrams, ranges, small_batches, spaced_words, text_of, with_computed
 from celscope.operators.components import connected_components
-from celscope.operators.skew import balanced_join
 from celscope.sources.workspace import materialize, unit_of_work
 
 SHINGLE_WORDS = 5
@@ -39,6 +40,8 @@ TILE_SETS = 512
 TILE_SHINGLES = 1 << 19
 
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
+_HOLDING = np.dtype([("key", np.int64), ("doc_id", np.int64), ("shares", bool)])
+_BLOCK = np.dtype([("key", np.uint64), ("set_id", np.int64), ("band", np.int8), ("needed", np.int32)])
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,7 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int =
 
         unsettled = _outsiders_marked(_relabelled(seats.where("tiles > 1 OR NOT all_first"), merges, "set_id"))
         if not unsettled.isEmpty():
-            links = _verified(_crossed_tiles(unsettled), sets, threshold, spanning=True)
+            links = _verified(_crossed_tiles(_overlaps_merged(unsettled)), sets, threshold, spanning=True)
             groups = _relabelled(groups, connected_components(links), "doc_id")
         return materialize(groups.selectExpr("doc_id", "n_shingles", "component AS component_id"), outlive_unit=True)
 
@@ -105,10 +108,10 @@ def _neighbourhoods(docs: DataFrame, threshold: Threshold, words: int) -> tuple[
         sets = shingle_sets(cells)
         blocks = threshold.blocks(sets, all_filled=False)
         keys = Ragged(blocks.keys.values, blocks.keys.offsets[np.searchsorted(blocks.owners, np.arange(len(sets) + 1))])
-        return [sets.sizes, pa.array(map(xxhash.xxh128_digest, sets), pa.binary()), keys.sizes, keys.lists()]
+        return [sets.sizes, pa.array(map(xxhash.xxh128_digest, sets), pa.binary()), keys.sizes, keys.pack()]
 
     with unit_of_work():
-        schema = "n_shingles bigint, digest binary, n_keys bigint, keys array<bigint>"
+        schema = "n_shingles bigint, digest binary, n_keys bigint, keys binary"
         sketched = materialize(with_computed(texts, F.col("text"), sketch, schema).drop("text"))
         members = materialize(_with_representative(sketched.drop("keys")), outlive_unit=True)
         suspects = with_membership(texts, _sharing_a_key(sketched, members), "suspect").where("suspect")
@@ -131,12 +134,32 @@ def _with_representative(sketched: DataFrame) -> DataFrame:
 
 
 def _sharing_a_key(sketched: DataFrame, members: DataFrame) -> DataFrame:
-    """The representatives that have more keys than they have to themselves. Counting needs no join on the keys."""
-    keys = sketched.select("doc_id", F.explode("keys").alias("key"))
-    holders = keys.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-    unshared = holders.where("holders = 1").select("doc_id", F.lit(-1))
-    balance = members.where("doc_id = representative").select("doc_id", "n_keys").union(unshared)
-    return balance.groupBy("doc_id").agg(F.sum("n_keys").alias("shared")).where("shared > 0").select("doc_id")
+    """The representatives that do not have all their keys to themselves."""
+    lanes = lane_count(members.sparkSession, members.agg(F.sum("n_keys")).first()[0])
+
+    def holdings(batch: pa.RecordBatch) -> list[np.ndarray]:
+        keys = Ragged.unpack(batch["keys"], np.int64)
+        return [records_of(_HOLDING, keys.values, np.repeat(batch["doc_id"].to_numpy(), keys.sizes), False)]
+
+    def compared(held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that are seen to share a key, and the place of one holding of each key."""
+        order = np.argsort(held["key"])
+        repeats = np.flatnonzero(np.diff(held["key"][order]) == 0)
+        sharing = np.concatenate([order[repeats], order[repeats + 1], np.flatnonzero(held["shares"])])
+        return pd.unique(held["doc_id"][sharing]), np.delete(np.arange(len(held)), order[repeats])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A key leaves a pool once, so none is hot. The holders that met there say so under their own ids."""
+        for [held] in pooled(map(holdings, small_batches(batches, "keys"))):
+            met, once = compared(held)
+            yield dealt(joined([held.take(once), records_of(_HOLDING, met, met, True)]), "key", lanes)
+
+    def sharers_in(lane: pa.Table) -> pa.Table:
+        return pa.table({"doc_id": compared(opened(lane, _HOLDING).values)[0]})
+
+    parcels = sketched.where("doc_id IS NOT NULL").select("doc_id", "keys").mapInArrow(deal, PARCELS)
+    sharing = parcels.groupBy("lane").applyInArrow(sharers_in, "doc_id bigint").distinct()
+    return sharing.join(members.where("doc_id = representative").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def _seats(sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -145,29 +168,33 @@ def _seats(sets: DataFrame, threshold: Threshold) -> DataFrame:
     That is so if it and the commoner ones, which are all shared too, are as many as ``needed`` to agree.
     The seat at a set's least pivot ``is_first``.
     """
+    lanes = lane_count(sets.sparkSession, sets.agg(F.sum("size")).first()[0])
+
+    def blocks_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+        blocks = threshold.blocks(Ragged.unpack(batch["shingles"], np.uint64), all_filled=True)
+        columns = (batch["set_id"].to_numpy()[blocks.owners], blocks.bands, blocks.keys.sizes - blocks.slack)
+        return [records_of(_BLOCK, blocks.keys.values, *(np.repeat(column, blocks.keys.sizes) for column in columns))]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for [blocks] in pooled(map(blocks_of, small_batches(batches, "shingles"))):
+            yield dealt(blocks, "set_id", lanes)
 
-    def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "shingles"):
-            blocks = threshold.blocks(Ragged.unpack(batch["shingles"], np.uint64), all_filled=True)
-            columns = [batch["set_id"].take(blocks.owners), blocks.bands, blocks.keys.sizes - blocks.slack]
-            yield pa.record_batch([*columns, blocks.keys.lists()], ["set_id", "band", "needed", "keys"])
-
-    schema = "set_id bigint, band bigint, needed bigint, keys array<bigint>"
-    sketches = materialize(sets.select("set_id", "shingles").mapInArrow(block_rows, schema))
-    blocks = sketches.withColumn("key", F.explode("keys")).drop("keys")
-    holders = blocks.groupBy("key").agg(F.count("*").alias("holders"), F.min("set_id").alias("pivot"))
-    shared = balanced_join(blocks, materialize(holders.where("holders > 1")), ["key"], "inner", ["set_id"])
-    commonest_first = Window.partitionBy("set_id", "band").orderBy(F.desc("holders"), F.desc("pivot"))
-    return (
-        shared.groupBy("set_id", "band", "needed", "holders", "pivot")
-        .count()
-        .repartition("set_id")
-        .withColumn("reached", F.sum("count").over(commonest_first))
-        .where("reached >= needed")
-        .select("pivot", "set_id")
-        .distinct()
-        .withColumn("is_first", F.col("pivot") == F.min("pivot").over(Window.partitionBy("set_id")))
-    )
+    def tally(blocks: np.ndarray) -> list[np.ndarray]:
+        return [blocks["key"], np.ones(len(blocks), np.int8), blocks["set_id"]]
+
+    def seat(blocks: np.ndarray, totals: np.ndarray) -> pa.Table:
+        shared = np.flatnonzero(totals[0] > 1)
+        blocks, (holders, pivots) = blocks.take(shared), totals[:, shared]
+        sketches = pd.factorize(pd.factorize(blocks["set_id"])[0] << 8 | blocks["band"])[0]
+        commonest_first, sizes = np.lexsort((-pivots, -holders, sketches)), np.bincount(sketches)
+        rare = commonest_first[ranges(np.ones_like(sizes), sizes) >= blocks["needed"][commonest_first]]
+        seats = pd.DataFrame({"pivot": pivots[rare], "set_id": blocks["set_id"][rare]}).drop_duplicates()
+        is_first = seats["pivot"] == seats.groupby("set_id")["pivot"].transform("min")
+        return pa.Table.from_pandas(seats.assign(is_first=is_first), preserve_index=False, nthreads=1)
+
+    parcels = sets.select("set_id", "shingles").mapInArrow(deal, PARCELS)
+    schema = "pivot bigint, set_id bigint, is_first boolean"
+    return with_totals(parcels, _BLOCK, lanes, tally, (np.add, np.minimum), seat, schema)
 
 
 def _relabelled(rows: DataFrame, merges: DataFrame, row_key: str) -> DataFrame:
@@ -182,11 +209,26 @@ def _with_summary(seats: DataFrame, *figures: Column) -> DataFrame:
 
 
 def _outsiders_marked(seats: DataFrame) -> DataFrame:
-    """The neighbourhoods of several components, in which every set outside the largest one ``probes``."""
+    """The neighbourhoods of several components, in which every set outside the largest, the ``main``, ``probes``."""
     parts = seats.groupBy("pivot", "component").count().groupBy("pivot")
-    largest = parts.agg(F.count("*").alias("parts"), F.max_by("component", "count").alias("main"))
+    main = F.max_by("component", F.struct("count", "component"))
+    largest = parts.agg(F.count("*").alias("parts"), main.alias("main"))
     marked = join_keys(seats, materialize(largest.where("parts > 1")), ["pivot"], "inner", spread_by=["set_id"])
-    return materialize(marked.selectExpr("pivot", "set_id", "size", "component", "component <> main AS probes"))
+    return materialize(marked.selectExpr("pivot", "set_id", "size", "component", "main", "component <> main AS probes"))
+
+
+def _overlaps_merged(seats: DataFrame) -> DataFrame:
+    """Make one neighbourhood of all that have the same ``main`` component, where that leaves fewer pairs.
+
+    A loose crowd of near copies fills dozens of them with much the same sets, which would meet in each.
+    """
+    pairs = (F.count_if("probes").cast("double") * F.count("*")).alias("pairs")
+    each = seats.groupBy("main", "pivot").agg(pairs)
+    apart = each.groupBy("main").agg(F.sum("pairs").alias("pairs_apart"), F.min("pivot").alias("joint"))
+    together = seats.select("main", "set_id", "probes").distinct().groupBy("main").agg(pairs)
+    cheaper = materialize(apart.join(together, "main").where("pairs < pairs_apart").select("main", "joint"))
+    merged = join_keys(seats, cheaper, ["main"], "left", spread_by=["set_id"])
+    return materialize(merged.withColumn("pivot", F.coalesce("joint", "pivot")).drop("main", "joint").distinct())
 
 
 def _tile_count(counted: Column, most_sets: int) -> Column:
@@ -224,24 +266,30 @@ def _verified(tiles: DataFrame, sets: DataFrame, threshold: Threshold, spanning:
     """
     place, roles = ("pivot", "row", "column"), ("component", "probes", "answers")
 
-    def links_in(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("component")
-        shingles = Ragged.unpack(tile["shingles"], np.uint64)
-        sketches = bit_sketches(shingles)
-        component, probes, answers = (tile[name].to_numpy().copy() for name in roles)
-        ids = component.copy()
-        found = [(ids[:0], ids[:0], np.empty(0))]
+    def links_in(shingles: Ragged, component: np.ndarray, probes: np.ndarray, answers: np.ndarray) -> Iterator[tuple]:
+        sketches, ids = bit_sketches(shingles), component.copy()
         for probe in np.flatnonzero(probes):
             answers[probe] = False
             open_ones = answers & (component != component[probe] if spanning else ids > ids[probe])
             linked, similarity = similar_sets(shingles, sketches, probe, np.flatnonzero(open_ones), threshold)
             if spanning and len(linked):
-                joined, first = np.unique(component[linked], return_index=True)
+                reached, first = np.unique(component[linked], return_index=True)
                 linked, similarity = linked[first], similarity[first]
-                component[np.isin(component, joined)] = component[probe]
-            found.append((np.full(len(linked), ids[probe]), ids[linked], similarity))
+                component[np.isin(component, reached)] = component[probe]
+            yield np.full(len(linked), ids[probe]), ids[linked], similarity
+
+    def links_in_lane(lane: pa.Table) -> pa.Table:
+        """Most tiles hold two or three sets, too few to be worth a group of their own."""
+        shingles = Ragged.unpack(lane["shingles"], np.uint64)
+        tile_of, columns = np.stack([lane[name] for name in place]), [lane[name].to_numpy() for name in roles]
+        order = np.lexsort((columns[0], *tile_of))
+        found = [(order[:0], order[:0], np.empty(0))]
+        for tile in np.split(order, np.flatnonzero(np.diff(tile_of[:, order]).any(axis=0)) + 1):
+            found.extend(links_in(shingles.take(tile), *(column[tile] for column in columns)))
         return pa.table(list(map(np.concatenate, zip(*found))), _LINKS)
 
-    places = materialize(tiles.select("set_id", *place, *roles))
-    filled = join_keys(sets.select("set_id", "shingles"), places, ["set_id"], "inner")
-    return filled.groupBy(*place).applyInArrow(links_in, "a bigint, b bigint, similarity double")
+    places = materialize(tiles.select("set_id", "size", *place, *roles))
+    lanes = lane_count(places.sparkSession, places.agg(F.sum("size")).first()[0])
+    filled = join_keys(sets.select("set_id", "shingles"), places.drop("size"), ["set_id"], "inner")
+    by_lane = filled.withColumn("lane", F.pmod(F.xxhash64(*place), F.lit(lanes))).groupBy("lane")
+    return by_lane.applyInArrow(links_in_lane, "a bigint, b bigint, similarity double")

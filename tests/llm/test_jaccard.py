@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from celscope.llm import jaccard
+from celscope.llm import jaccard, parcels
 from celscope.llm.parity import Threshold, bit_sketches
 from celscope.llm.text import Ragged
 from tests.llm.support import corpus, prose
@@ -92,6 +92,26 @@ def test_crowd_of_near_copies_and_shared_passage_need_no_grid_of_tiles(spark, mo
     assert tuples(groups, "doc_id", "component_id") == [(n, 1 if n % 2 else n) for n in range(6000)]
 
 
+def test_sets_of_a_loose_crowd_meet_in_one_neighbourhood(spark, monkeypatch):
+    draw = random.Random(1)
+    crowd = prose(draw, 200)
+    texts = [crowd, *(edited(draw, crowd, draw.randint(1, 9)) for _ in range(200))]
+    component = np.arange(len(texts))
+    for a, b in brute_force(texts, 0.8, 5)[1]:
+        component[np.isin(component, component[[a, b]])] = component[[a, b]].min()
+    seated, crossed_tiles = [], jaccard._crossed_tiles
+
+    def watched(seats):
+        seated.extend(tuples(seats, "set_id"))
+        return crossed_tiles(seats)
+
+    monkeypatch.setattr(jaccard, "_crossed_tiles", watched)
+    monkeypatch.setattr(parcels, "LANE_RECORDS", 1000)
+    groups = jaccard.similar_groups(corpus(spark, enumerate(texts)), 0.8, 5)
+    assert tuples(groups, "doc_id", "component_id") == list(enumerate(component))
+    assert 0 < len(seated) < 1.5 * len(set(seated))
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(1), 200_000)
     kept = [(None, "a b"), (1, None), (2, None), (3, " "), (4, "a b"), (4, "a b"), (4, "other")]
