@@ -21,7 +21,7 @@ class Vocabulary:
     """What a task holds of a vocabulary of ``n_words``: the hashes of the commonest, which are ``resident``.
 
     A bigram is the number ``context * size + word``. Any other word is numbered ``UNKNOWN``, and is pending
-    unless the whole vocabulary is resident: only a join can then tell whether it is known.
+    unless the whole vocabulary is resident: only its total can then tell whether it is known.
     """
 
     resident: pd.Index
@@ -77,7 +77,7 @@ class MatchedModels:
     """
 
     def __init__(self, word_counts: np.ndarray, n_words: int):
-        self.word_counts, self.n_kinds = word_counts, FIRST_WORD + n_words
+        self.word_counts, self.n_kinds = np.ascontiguousarray(word_counts), FIRST_WORD + n_words
         self.target_tokens, all_tokens = word_counts.sum(axis=1)
         self.scale = np.array([[1], [self.target_tokens / max(all_tokens, 1)]])
 
@@ -86,7 +86,7 @@ class MatchedModels:
         return -_log_units(self.scale * bigram_counts + SMOOTHING * unigram)
 
     def settled_word_loss(self, bigrams: np.ndarray, bigram_counts: np.ndarray) -> np.ndarray:
-        return self.word_loss(self.word_counts[:, bigrams % self.word_counts.shape[1]], bigram_counts)
+        return self.word_loss(self.word_counts.take(bigrams % self.word_counts.shape[1], axis=1), bigram_counts)
 
     def context_loss(self, context_counts: np.ndarray) -> np.ndarray:
         return _log_units(self.scale * context_counts + SMOOTHING)

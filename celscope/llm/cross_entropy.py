@@ -10,9 +10,10 @@ Neither words nor bigrams are capped, so their tables grow with the corpus. A bi
 three places, and which one changes no score:
 
 * The commonest are counted into an array of fixed size and scored where the text lies.
-* Rare ones are shuffled by bigram, once per document, and are counted and scored in one window, whose
-  groups are small because the common ones are gone.
-* If the vocabulary outgrows a task, those with a word that is not resident are resolved and counted by joins.
+* Rare ones are shuffled by bigram, once per document, in ``parcels``. Each lane is counted and scored as one
+  group, and the lanes are even because the common ones are gone.
+* If the vocabulary outgrows a task, those with a word that is not resident are shuffled by document. They fetch
+  the corpus totals of those words, which tell whether they are known, and then those of their bigrams.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,13 +21,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celscope.llm.bigrams import NAT_UNIT, SIGN_BIT, UNKNOWN, MatchedModels, Vocabulary
+from celscope.llm.bigrams import BOUNDARY, NAT_UNIT, UNKNOWN, MatchedModels, Vocabulary
 from celscope.llm.counts import count_slots, marked_texts
-from celscope.llm.text import Ragged, small_batches, words_and_marks
-from celscope.operators.skew import balanced_join
+from celscope.llm.parcels import PARCELS, dealt, lane_count, opened, pooled, records_of, with_totals
+from celscope.llm.text import Ragged, mix, small_batches, words_and_marks
 from celscope.sources.workspace import materialize, unit_of_work
 
 MIN_WORD_COUNT = 2
@@ -34,9 +35,14 @@ RESIDENT_WORDS = 1 << 20
 COMMON_BIGRAMS = 1 << 18
 
 _PLACEMENT_DOCUMENTS = 8000
+_PAIR_SEED = 0x5851F42D4C957F2D
 _LOSSES = ("doc_id", "n_tokens", "target_loss", "background_loss")
 _LOSS_SCHEMA = ", ".join(f"{name} bigint" for name in _LOSSES)
-_TARGET_USES = "if(is_target, uses, 0)"
+_DOCUMENT = [("doc_id", np.int64), ("unnamed", bool)]
+_OWNER = [*_DOCUMENT, ("is_target", bool)]
+_LOSS = np.dtype([*_DOCUMENT, *((name, np.int64) for name in _LOSSES[1:])])
+_POSTING = np.dtype([*_OWNER, ("bigram", np.int64), ("uses", np.uint32)])
+_PENDING = np.dtype([*_OWNER, ("row", np.int64), ("context", np.int64), ("word", np.int64)])
 
 
 def cross_entropy_difference(
@@ -66,10 +72,12 @@ def cross_entropy_difference(
 
     counts = count_slots(texts, slots_of, vocabulary.size + 1 + len(common))
     models = MatchedModels(counts[:, : vocabulary.size], vocabulary.n_words)
-    parts = _losses_in_place(texts, vocabulary, models, common, counts[:, vocabulary.size + 1 :])
-    parts = parts.union(_rare_losses(texts, vocabulary, models, common))
+    lanes = lane_count(docs.sparkSession, counts[1, vocabulary.size] + counts[1, BOUNDARY])
+    parts = _settled_losses(texts, vocabulary, models, common, counts[:, vocabulary.size + 1 :].copy(), lanes)
     if vocabulary.is_partial:
-        parts = parts.union(_pending_losses(_pending_postings(texts, vocabulary, words), models))
+        lanes = lane_count(docs.sparkSession, 2 * counts[1, UNKNOWN])
+        pending = _resolved(_pending_bigrams(texts, vocabulary, lanes), min_word_count, lanes)
+        parts = parts.union(_pending_losses(pending, models, lanes))
     entropies = (
         (F.sum(f"{model}_loss") * NAT_UNIT / F.sum("n_tokens")).alias(f"{model}_entropy")
         for model in ("target", "background")
@@ -78,103 +86,172 @@ def cross_entropy_difference(
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
-def _losses_in_place(
-    texts: DataFrame, vocabulary: Vocabulary, models: MatchedModels, common: pd.Index, common_counts: np.ndarray
+def _settled_losses(
+    texts: DataFrame,
+    vocabulary: Vocabulary,
+    models: MatchedModels,
+    common: pd.Index,
+    common_counts: np.ndarray,
+    lanes: int,
 ) -> DataFrame:
-    """Each text's number of tokens, and the losses of its common bigrams and of all contexts that are not pending."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            rows, bigrams, uses = vocabulary.postings(batch["text"])
-            own = uses * np.stack([batch["is_target"].to_numpy(zero_copy_only=False)[rows], np.ones_like(uses)])
-            slots = common.get_indexer(bigrams)
-            here = np.flatnonzero(slots >= 0)
-            losses = np.zeros_like(own)
-            others = common_counts[:, slots[here]] - own[:, here]
-            losses[:, here] = uses[here] * models.settled_word_loss(bigrams[here], others)
-
-            contexts = bigrams // vocabulary.size
-            first = np.flatnonzero(np.diff(rows * vocabulary.size + contexts, prepend=-1))
-            contexts, own = contexts[first], np.add.reduceat(own, first, axis=1)
-            settled_uses = np.where(vocabulary.is_pending(contexts), 0, own[1])
-            losses[:, first] += settled_uses * models.context_loss(models.word_counts[:, contexts] - own)
-            starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            sums = (np.add.reduceat(amounts, starts) for amounts in (uses, *losses))
-            yield pa.record_batch([batch["doc_id"], *sums], _LOSSES)
-
-    return texts.mapInArrow(score, _LOSS_SCHEMA)
-
-
-def _rare_losses(texts: DataFrame, vocabulary: Vocabulary, models: MatchedModels, common: pd.Index) -> DataFrame:
-    """The word losses of the bigrams that are settled but not common."""
-
-    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            rows, bigrams, uses = vocabulary.postings(batch["text"])
-            rare = (common.get_indexer(bigrams) < 0) & vocabulary.is_settled(bigrams)
-            owners = batch.select(["doc_id", "is_target"]).take(rows[rare])
-            yield owners.append_column("bigram", pa.array(bigrams[rare])).append_column("uses", pa.array(uses[rare]))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bigrams, uses, *others = (column.to_numpy() for column in batch.columns[1:])
-            losses = uses * models.settled_word_loss(bigrams, np.array(others))
-            yield pa.record_batch([batch["doc_id"], np.zeros_like(uses), *losses], _LOSSES)
-
-    same, target_uses = Window.partitionBy("bigram"), F.expr(_TARGET_USES)
-    counted = texts.mapInArrow(postings, "doc_id bigint, is_target boolean, bigram bigint, uses bigint").select(
-        "doc_id",
-        "bigram",
-        "uses",
-        (F.sum(target_uses).over(same) - target_uses).alias("others_in_target"),
-        (F.sum("uses").over(same) - F.col("uses")).alias("others_in_all"),
-    )
-    return counted.mapInArrow(score, _LOSS_SCHEMA)
+    """Each document's number of tokens, and the losses of all its bigrams and contexts that are not pending.
 
+    One reading of the texts gives both the losses in place and the rare postings. The losses pass the
+    shuffle of the postings in lanes of their own, which are negative. A rare bigram is charged in place as if
+    no other row had it, so its lane only sends a refund where one does. Losses travel negated, because
+    refunds are then small positive numbers, which compress well.
+    """
 
-def _pending_postings(texts: DataFrame, vocabulary: Vocabulary, words: DataFrame) -> DataFrame:
-    """Each row's ``uses`` of the bigrams with a pending word, once those missing from ``words`` are ``UNKNOWN``."""
+    def split(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        owners = _owners(batch)
+        rows, bigrams, uses = vocabulary.postings(batch["text"])
+        own = uses * _in_models(owners[2][rows])
+        slots = common.get_indexer(bigrams)
+        here = np.flatnonzero(slots >= 0)
+        others = common_counts.take(slots[here], axis=1) - own.take(here, axis=1)
+        as_words = uses[here] * models.settled_word_loss(bigrams[here], others)
+
+        contexts = bigrams // vocabulary.size
+        first = np.flatnonzero(np.diff(rows * vocabulary.size + contexts, prepend=-1))
+        contexts, own = contexts[first], _run_sums(own, first)
+        settled_uses = np.where(vocabulary.is_pending(contexts), 0, own[1])
+        as_contexts = settled_uses * models.context_loss(models.word_counts.take(contexts, axis=1) - own)
+
+        def per_row(amounts: np.ndarray, places: np.ndarray) -> np.ndarray:
+            return _run_sums(amounts, np.searchsorted(rows[places], np.arange(len(batch))))
+
+        rare = np.flatnonzero((slots < 0) & vocabulary.is_settled(bigrams))
+        as_unseen = uses[rare] * models.settled_word_loss(bigrams[rare], 0)
+        losses = per_row(as_words, here) + per_row(as_contexts, first) + per_row(as_unseen, rare)
+        rare_rows = rows[rare]
+        postings = records_of(_POSTING, *(column[rare_rows] for column in owners), bigrams[rare], uses[rare])
+        return records_of(_LOSS, *owners[:2], per_row(own, first)[1], *-losses), postings
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for losses, postings in pooled(map(split, small_batches(batches))):
+            yield dealt(losses, "doc_id", lanes, first_lane=-lanes)
+            yield dealt(postings, "bigram", lanes)
+
+    def score(lane: pa.Table) -> pa.Table:
+        if lane["lane"][0].as_py() < 0:
+            losses = opened(lane, _LOSS).values
+            summed = _per_document(losses, *(losses[name] for name in _LOSSES[1:]))
+        else:
+            postings = opened(lane, _POSTING).values
+            bigrams, uses = postings["bigram"].copy(), postings["uses"].astype(np.int64)
+            own, same = uses * _in_models(postings["is_target"]), pd.factorize(bigrams)[0]
+            others = np.stack([np.bincount(same, amounts)[same] for amounts in own]) - own
+            seen = np.flatnonzero(others[1])
+            charged, due = (models.settled_word_loss(bigrams[seen], n) for n in (0, others.take(seen, axis=1)))
+            summed = _per_document(postings.take(seen), np.zeros_like(seen), *(uses[seen] * (charged - due)))
+        return pa.table(dealt(summed, "doc_id", lanes))
+
+    def add_up(lane: pa.Table) -> pa.Table:
+        losses = opened(lane, _LOSS).values
+        return _as_rows(_per_document(losses, losses["n_tokens"], *(-losses[name] for name in _LOSSES[2:])))
+
+    scored = texts.mapInArrow(deal, PARCELS).groupBy("lane").applyInArrow(score, PARCELS)
+    return scored.groupBy("lane").applyInArrow(add_up, _LOSS_SCHEMA)
+
+
+def _pending_bigrams(texts: DataFrame, vocabulary: Vocabulary, lanes: int) -> DataFrame:
+    """Parcels of every use of a bigram with a pending word. All those of a row are in one lane."""
 
     def pending(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows, contexts, predicted = vocabulary.pending_bigrams(batch["text"])
-            owners = batch.select(["row", "doc_id", "is_target"]).take(rows)
-            yield owners.append_column("context", pa.array(contexts)).append_column("word", pa.array(predicted))
+            ends = Ragged(np.column_stack([contexts, predicted]).ravel(), 2 * rows.searchsorted(range(len(batch) + 1)))
+            yield batch.select(["row", "doc_id", "is_target"]).append_column("ends", ends.pack())
+
+    def uses_in(batch: pa.RecordBatch) -> list[np.ndarray]:
+        ends = Ragged.unpack(batch["ends"], np.int64)
+        owners = (np.repeat(column, ends.sizes // 2) for column in (*_owners(batch), batch["row"].to_numpy()))
+        return [records_of(_PENDING, *owners, ends.values[::2], ends.values[1::2])]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (dealt(uses, "row", lanes) for [uses] in pooled(map(uses_in, small_batches(batches, "ends"))))
 
     # Rows are numbered and stored by the same task, so a retry cannot mix two numberings.
-    schema = "row bigint, doc_id bigint, is_target boolean, context bigint, word bigint"
-    bigrams = stored = materialize(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(pending, schema))
-    for end in ("context", "word"):
-        known = words.select(F.col("item").bitwiseOR(SIGN_BIT).alias(end), F.lit(True).alias("known"))
-        looked_up = balanced_join(bigrams, known, [end], "left", ["row"], keys_like=stored)
-        bigrams = looked_up.withColumn(end, F.expr(f"if(known OR {end} >= 0, {end}, {UNKNOWN})")).drop("known")
-    return materialize(bigrams.groupBy(*stored.columns).agg(F.count("*").alias("uses")))
-
-
-def _pending_losses(postings: DataFrame, models: MatchedModels) -> DataFrame:
-    """The word losses of these postings, and the losses that their pending words cause as contexts."""
-
-    def with_totals(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        sums = (F.sum(F.expr(_TARGET_USES)).alias(f"{name}_target"), F.sum("uses").alias(f"{name}_all"))
-        totals = materialize(postings.groupBy(*keys).agg(*sums))
-        return balanced_join(rows, totals, keys, "inner", ["row"], keys_like=postings)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, uses, word_uses = (batch[name].to_numpy() for name in ("word", "uses", "word_uses"))
-            of_word, of_bigram = (
-                np.stack([batch[f"{name}_target"], batch[f"{name}_all"]]) for name in ("word", "bigram")
-            )
-            in_model = np.stack([batch["is_target"].to_numpy(zero_copy_only=False), np.ones_like(uses)])
-            pending = words <= UNKNOWN
-            of_word[:, ~pending] = models.word_counts[:, words[~pending]]
-            as_word = models.word_loss(of_word, of_bigram - in_model * uses)
-            as_context = pending * models.context_loss(of_word - in_model * word_uses)
-            yield pa.record_batch([batch["doc_id"], np.zeros_like(uses), *(uses * (as_word + as_context))], _LOSSES)
-
-    own = postings.withColumn("word_uses", F.sum("uses").over(Window.partitionBy("row", "word")))
-    counted = with_totals(with_totals(own, "word", "word"), "bigram", "context", "word")
-    return counted.drop("row", "context").mapInArrow(score, _LOSS_SCHEMA)
+    schema = "row bigint, doc_id bigint, is_target boolean, ends binary"
+    stored = materialize(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(pending, schema))
+    return stored.mapInArrow(deal, PARCELS)
+
+
+def _resolved(pending: DataFrame, min_word_count: int, lanes: int) -> DataFrame:
+    """The same parcels, with ``UNKNOWN`` for each pending word that the target uses too seldom."""
+
+    def tally(uses: np.ndarray) -> list[np.ndarray]:
+        ends = np.stack([uses["context"], uses["word"]])
+        counted = np.stack([np.zeros(len(uses), bool), uses["is_target"]])
+        return [ends[ends < 0], counted[ends < 0]]
+
+    def resolve(uses: np.ndarray, totals: np.ndarray) -> pa.Table:
+        ends = np.stack([uses["context"], uses["word"]])
+        ends[ends < 0] = np.where(totals[0] >= max(min_word_count, 1), ends[ends < 0], UNKNOWN)
+        uses["context"], uses["word"] = ends
+        return pa.table(dealt(uses, "row", lanes))
+
+    return with_totals(pending, _PENDING, lanes, tally, [np.add], resolve, PARCELS)
+
+
+def _pending_losses(pending: DataFrame, models: MatchedModels, lanes: int) -> DataFrame:
+    """The word losses of these resolved bigrams, and the losses that their pending words cause as contexts."""
+
+    def tally(uses: np.ndarray) -> list[np.ndarray]:
+        """The bigram of every use, and then the word of those in which it was pending."""
+        was_pending = uses["word"] <= UNKNOWN
+        keys = np.concatenate([_paired(uses["context"], uses["word"]), uses["word"][was_pending]])
+        return [keys, *_in_models(np.concatenate([uses["is_target"], uses["is_target"][was_pending]]))]
+
+    def score(uses: np.ndarray, totals: np.ndarray) -> pa.Table:
+        words, was_pending = uses["word"], uses["word"] <= UNKNOWN
+        keys, *in_models = tally(uses)
+        same = pd.factorize(_paired(np.concatenate([uses["row"], uses["row"][was_pending]]), keys))[0]
+        others = totals - np.stack(in_models) * np.bincount(same)[same]
+        of_word = models.word_counts.take(np.maximum(words, UNKNOWN), axis=1)
+        of_word[:, was_pending] = totals[:, len(uses) :]
+        losses = models.word_loss(of_word, others[:, : len(uses)])
+        losses[:, was_pending] += models.context_loss(others[:, len(uses) :])
+        return _as_rows(_per_document(uses, np.zeros_like(words), *losses))
+
+    return with_totals(pending, _PENDING, lanes, tally, [np.add, np.add], score, _LOSS_SCHEMA)
+
+
+def _owners(batch: pa.RecordBatch) -> list[np.ndarray]:
+    columns = (batch["doc_id"].fill_null(0), batch["doc_id"].is_null(), batch["is_target"])
+    return [column.to_numpy(zero_copy_only=False) for column in columns]
+
+
+def _in_models(is_target: np.ndarray) -> np.ndarray:
+    return np.stack([is_target, np.ones_like(is_target)])
+
+
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair, as a word has."""
+    return mix(mix(first ^ _PAIR_SEED) + second.astype(np.uint64)).view(np.int64)
+
+
+def _run_sums(amounts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """In each row, the sums of the runs that begin at ``starts``. A run may be empty."""
+    running = np.zeros((len(amounts), amounts.shape[1] + 1), np.int64)
+    np.cumsum(amounts, axis=1, out=running[:, 1:])
+    return np.diff(running.take(np.append(starts, amounts.shape[1]), axis=1))
+
+
+def _per_document(owned: np.ndarray, *amounts: np.ndarray) -> np.ndarray:
+    """A record of the summed tokens and losses for each document among these records."""
+    places, ids = pd.factorize(owned["doc_id"])
+    places[owned["unnamed"]] = len(ids)
+    sums = np.zeros((len(amounts), len(ids) + 1), np.int64)
+    for total, amount in zip(sums, amounts):
+        np.add.at(total, places, np.ascontiguousarray(amount))
+    summed = records_of(_LOSS, np.append(ids, 0), np.arange(len(ids) + 1) == len(ids), *sums)
+    return summed.take(np.flatnonzero(np.bincount(places)))
+
+
+def _as_rows(losses: np.ndarray) -> pa.Table:
+    doc_id = pa.array(losses["doc_id"].copy(), mask=losses["unnamed"].copy())
+    return pa.table([doc_id, *(losses[name].copy() for name in _LOSSES[1:])], _LOSSES)
 
 
 def _word_hashes(texts: pa.Array) -> np.ndarray:
@@ -197,8 +274,8 @@ def _totals(texts: DataFrame, items_of: Callable[[pa.Array], np.ndarray], min_co
     """A stored table of every ``item`` that has at least ``min_count`` ``uses``."""
 
     def chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield pa.record_batch(list(np.unique(items_of(batch["text"]), return_counts=True)), ["item", "uses"])
+        for [items] in pooled([items_of(batch["text"])] for batch in small_batches(batches)):
+            yield pa.record_batch(list(np.unique(items, return_counts=True)), ["item", "uses"])
 
     partial = texts.select("text").mapInArrow(chunk_counts, "item bigint, uses bigint")
     return materialize(partial.groupBy("item").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count))

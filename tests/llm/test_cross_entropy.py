@@ -10,7 +10,7 @@ from celscope.llm.bigrams import SMOOTHING
 from celscope.llm.cross_entropy import cross_entropy_difference
 from celscope.llm.tables import read_corpus
 from tests.llm.support import corpus, prose, share_ranked_above
-from tests.support import tuples
+from tests.support import shuffled_rows, tuples
 
 MARKED = "doc_id bigint, text string, good boolean"
 
@@ -56,6 +56,15 @@ def test_scores_match_brute_force_when_even_hot_words_go_through_joins(spark, as
     assert_odd_rows_match_brute_force(spark, resident_words=0)
 
 
+def test_rare_bigrams_and_words_beyond_a_task_take_no_shuffled_row_each(spark):
+    draw = random.Random(1)
+    docs = corpus(spark, [(n, prose(draw, 2000, vocabulary=20_000), n % 2 == 0) for n in range(40)], MARKED)
+    whole, partial = (cross_entropy_difference(docs, "good", resident_words=most) for most in (20_000, 2000))
+    assert shuffled_rows(whole) < 2000
+    assert shuffled_rows(partial) < 2000
+    assert tuples(partial) == tuples(whole)
+
+
 def test_no_target_and_no_rows(spark):
     docs = corpus(spark, [(1, "a b", False)], MARKED)
     assert tuples(cross_entropy_difference(docs, "good"), "n_tokens", "score") == [(3, 0)]

@@ -124,6 +124,22 @@ def assert_matches_sql(result: DataFrame, query: str, data_dir: Path | str) -> N
     assert_same_rows(result, run_sql(data_dir, equivalent_sql(query)))
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows pass through shuffles when the result is computed."""
+
+    def below(plan) -> int:
+        kind, children = plan.getClass().getSimpleName(), plan.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]):
     """Change session settings for the block."""
