@@ -10,10 +10,11 @@ from celscope.plans import inputs
 from celscope.schema import STATS_CELLS
 from celscope.sources.publication import Publication
 from celscope.sources.workspace import materialize
-from tests.support import assert_same_rows, catalog_of, tuples
+from tests.support import assert_same_rows, catalog_of, shuffled_rows, tuples
 
 # A title with nothing at all, and one with nothing that a model has seen.
 STRANGERS = [{}, {"type": "New", "genres": ["New"], "studios": ["New"], "members": 1e300, "year": -5, "episodes": -1}]
+LISTS = ("genres_list", "studios_list", "themes_list")
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +104,22 @@ def test_rare_genre_is_suggested_where_it_is_well_signalled(spark, output):
     assert tuples(suggested, "title_id") == [(key,) for key in range(3000, 3005)]
 
 
+def test_titles_are_not_shuffled_once_for_every_token_and_nominee(spark, as_if_large, monkeypatch, output):
+    known = [{"title": f"Tale w{n}", "genres": [f"Genre {n}"]} for n in range(20) for _ in range(5 + n)]
+    wordy = [{"title": " ".join(f"w{(n + step) % 21}" for step in range(15))} for n in range(500)]
+    titles = materialize(catalog_of(spark, known + wordy).select("title_id", "title", "type", "source", *LISTS))
+    expected = tuples(genres.train_genre_model(titles, output).predictions, "title_id", "suggested_genre")
+    tokens = 5 * len(known) + 18 * len(wordy)
+    assert len({genre for _, genre in expected}) > 10
+    assert shuffled_rows(genres.suggest_genres(Publication(spark, output), titles)) < 3 * tokens
+
+    for broadcast_bytes in (0, 7000):
+        monkeypatch.setattr(genres, "COMMON_WEIGHT_BYTES", broadcast_bytes)
+        suggested = genres.suggest_genres(Publication(spark, output), titles)
+        assert shuffled_rows(suggested) < 3 * tokens
+        assert tuples(suggested) == expected
+
+
 @pytest.mark.parametrize(
     ("train", "column"), [(score.train_score_model, "predicted_score"), (drop_risk.train_drop_risk_model, "risk")]
 )
