@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celscope.llm.parcels import PARCELS, dealt, joined, lane_count, opened, pooled, records_of, with_totals
+from celscope.llm.parcels import PARCELS, dealt, lane_count, pooled, records_of, with_totals
 from celscope.llm.parity import Threshold, bit_sketches, similar_sets
 from celscope.llm.tables import join_keys, with_membership
 from celscope.llm.text import Ragged, ngrams, ranges, small_batches, spaced_words, text_of, with_computed
@@ -40,7 +40,7 @@ TILE_SETS = 512
 TILE_SHINGLES = 1 << 19
 
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
-_HOLDING = np.dtype([("key", np.int64), ("doc_id", np.int64), ("shares", bool)])
+_HOLDING = np.dtype([("key", np.int64), ("text_id", np.int64), ("doc_id", np.int64)])
 _BLOCK = np.dtype([("key", np.uint64), ("set_id", np.int64), ("band", np.int8), ("needed", np.int32)])
 
 
@@ -112,8 +112,9 @@ def _neighbourhoods(docs: DataFrame, threshold: Threshold, words: int) -> tuple[
 
     with unit_of_work():
         schema = "n_shingles bigint, digest binary, n_keys bigint, keys binary"
-        sketched = materialize(with_computed(texts, F.col("text"), sketch, schema).drop("text"))
-        members = materialize(_with_representative(sketched.drop("keys")), outlive_unit=True)
+        sketches = with_computed(texts, F.col("text"), sketch, schema).drop("text")
+        sketched = materialize(sketches.withColumn("text_id", F.monotonically_increasing_id()))
+        members = materialize(_with_representative(sketched.drop("text_id", "keys")), outlive_unit=True)
         suspects = with_membership(texts, _sharing_a_key(sketched, members), "suspect").where("suspect")
         shingled = with_computed(suspects, F.col("text"), lambda cells: [shingle_sets(cells).pack()], "shingles binary")
         numbered = shingled.selectExpr(
@@ -134,31 +135,30 @@ def _with_representative(sketched: DataFrame) -> DataFrame:
 
 
 def _sharing_a_key(sketched: DataFrame, members: DataFrame) -> DataFrame:
-    """The representatives that do not have all their keys to themselves."""
+    """The representatives that do not have all their keys to themselves, at most once for each of their texts.
+
+    A near copy shares keys in ever more lanes as the corpus grows. So it is not reported where its keys meet,
+    but in a lane of its own, to which their counts come back.
+    """
     lanes = lane_count(members.sparkSession, members.agg(F.sum("n_keys")).first()[0])
 
     def holdings(batch: pa.RecordBatch) -> list[np.ndarray]:
         keys = Ragged.unpack(batch["keys"], np.int64)
-        return [records_of(_HOLDING, keys.values, np.repeat(batch["doc_id"].to_numpy(), keys.sizes), False)]
-
-    def compared(held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids that are seen to share a key, and the place of one holding of each key."""
-        order = np.argsort(held["key"])
-        repeats = np.flatnonzero(np.diff(held["key"][order]) == 0)
-        sharing = np.concatenate([order[repeats], order[repeats + 1], np.flatnonzero(held["shares"])])
-        return pd.unique(held["doc_id"][sharing]), np.delete(np.arange(len(held)), order[repeats])
+        holders = (np.repeat(batch[name].to_numpy(), keys.sizes) for name in ("text_id", "doc_id"))
+        return [records_of(_HOLDING, keys.values, *holders)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A key leaves a pool once, so none is hot. The holders that met there say so under their own ids."""
         for [held] in pooled(map(holdings, small_batches(batches, "keys"))):
-            met, once = compared(held)
-            yield dealt(joined([held.take(once), records_of(_HOLDING, met, met, True)]), "key", lanes)
+            yield dealt(held, "text_id", lanes)
+
+    def tally(held: np.ndarray) -> list[np.ndarray]:
+        return [held["key"], np.ones(len(held), np.int8)]
 
-    def sharers_in(lane: pa.Table) -> pa.Table:
-        return pa.table({"doc_id": compared(opened(lane, _HOLDING).values)[0]})
+    def sharers(held: np.ndarray, totals: np.ndarray) -> pa.Table:
+        return pa.table({"doc_id": pd.unique(held["doc_id"][totals[0] > 1])})
 
-    parcels = sketched.where("doc_id IS NOT NULL").select("doc_id", "keys").mapInArrow(deal, PARCELS)
-    sharing = parcels.groupBy("lane").applyInArrow(sharers_in, "doc_id bigint").distinct()
+    parcels = sketched.where("doc_id IS NOT NULL").select("text_id", "doc_id", "keys").mapInArrow(deal, PARCELS)
+    sharing = with_totals(parcels, _HOLDING, lanes, tally, (np.add,), sharers, "doc_id bigint")
     return sharing.join(members.where("doc_id = representative").select("doc_id").distinct(), "doc_id", "left_semi")
 
 

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData, PandasCogroupedOps
 
 from celscope.llm import jaccard, parcels
 from celscope.llm.parity import Threshold, bit_sketches
@@ -112,6 +113,29 @@ def test_sets_of_a_loose_crowd_meet_in_one_neighbourhood(spark, monkeypatch):
     assert 0 < len(seated) < 1.5 * len(set(seated))
 
 
+def test_text_that_shares_keys_in_many_lanes_is_reported_once(spark, monkeypatch):
+    draw = random.Random(1)
+    originals = [prose(draw, 400) for _ in range(60)]
+    texts = [*originals, *(f"{text} end" for text in originals[:40])]
+    reported = []
+
+    def watching(apply):
+        def watched(lanes, function, schema):
+            rows = apply(lanes, function, schema)
+            if rows.columns == ["doc_id"]:
+                reported.extend(doc_id for (doc_id,) in tuples(rows))
+            return rows
+
+        return watched
+
+    for grouping in (GroupedData, PandasCogroupedOps):
+        monkeypatch.setattr(grouping, "applyInArrow", watching(grouping.applyInArrow))
+    monkeypatch.setattr(parcels, "LANE_RECORDS", 200)
+    groups = jaccard.similar_groups(corpus(spark, enumerate(texts)), 0.9, 3)
+    assert tuples(groups, "doc_id", "component_id") == [(n, n % 60) for n in range(100)]
+    assert sorted(reported) == [n for n in range(100) if n % 60 < 40]
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(1), 200_000)
     kept = [(None, "a b"), (1, None), (2, None), (3, " "), (4, "a b"), (4, "a b"), (4, "other")]
